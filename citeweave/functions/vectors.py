@@ -1,6 +1,6 @@
-"""Arithmetic on sparse vectors held as ``struct<indices: array, values: array<double>>``.
+"""Arithmetic on sparse vectors held as maps from index to value.
 
-Indices ascend, so sums run in one fixed order and every result is exactly symmetric.
+Keys ascend, so sums run in one fixed order and every result is exactly symmetric.
 """
 
 from __future__ import annotations
@@ -11,24 +11,28 @@ from pyspark.sql import functions as F
 from citeweave.functions.columns import ColumnOrName, as_column
 
 
-def sparse(ml_vector: ColumnOrName) -> Column:
-    """Open an MLlib sparse vector to SQL."""
-    return F.unwrap_udt(ml_vector).dropFields("type", "size")
+def indices(ml_vector: ColumnOrName) -> Column:
+    """The ascending indices of an MLlib sparse vector."""
+    return F.unwrap_udt(ml_vector)["indices"]
 
 
-def value_at(vector: ColumnOrName, index: Column) -> Column:
-    """The value stored at an index, 0 if there is none."""
-    vector = as_column(vector)
-    position = F.array_position(vector["indices"], index).cast("int")
-    return F.coalesce(F.get(vector["values"], position - 1), F.lit(0.0))
+def values(ml_vector: ColumnOrName) -> Column:
+    """The stored values of an MLlib sparse vector."""
+    return F.unwrap_udt(ml_vector)["values"]
+
+
+def as_map(ml_vector: ColumnOrName) -> Column:
+    """An MLlib sparse vector as a map."""
+    return F.map_from_arrays(indices(ml_vector), values(ml_vector))
 
 
 def dot(vector_a: ColumnOrName, vector_b: ColumnOrName) -> Column:
-    """The dot product, which visits only the indices that both vectors use."""
-    shared = F.array_intersect(as_column(vector_a)["indices"], as_column(vector_b)["indices"])
-    return F.aggregate(shared, F.lit(0.0), lambda sum_, i: sum_ + value_at(vector_a, i) * value_at(vector_b, i))
+    """The dot product of two maps, which visits only the indices that both use."""
+    a, b = as_column(vector_a), as_column(vector_b)
+    shared = F.array_intersect(F.map_keys(a), F.map_keys(b))
+    return F.aggregate(shared, F.lit(0.0), lambda so_far, index: so_far + a[index] * b[index])
 
 
-def length(vector: ColumnOrName) -> Column:
-    """The Euclidean length."""
-    return F.sqrt(F.aggregate(as_column(vector)["values"], F.lit(0.0), lambda sum_, value: sum_ + value * value))
+def length(components: ColumnOrName) -> Column:
+    """The Euclidean length of an array of values."""
+    return F.sqrt(F.aggregate(components, F.lit(0.0), lambda so_far, value: so_far + value * value))

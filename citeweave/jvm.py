@@ -11,6 +11,7 @@ class Folder:
     """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,7 +29,7 @@ class Folder:
     def create_until_exit(self) -> None:
         """Create a new folder that disappears when the application ends."""
         if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 

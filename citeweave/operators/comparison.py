@@ -33,7 +33,7 @@ class PaperProfiles:
             "pub_year",
             author_entries("authors").alias("authors"),
             "journal",
-            *(vectors.sparse(f"{field}_weights").alias(field) for field in TEXT_FIELDS),
+            *(vectors.as_map(f"{field}_weights").alias(field) for field in TEXT_FIELDS),
         )
 
     @classmethod
@@ -64,7 +64,7 @@ class PaperProfiles:
 
     def cosines(self, pairs: DataFrame) -> DataFrame:
         """Add ``title_cosine`` and ``abstract_cosine``, which are 0 beside a vector of length 0."""
-        measured = self.table.withColumns({f"{field}_length": vectors.length(field) for field in TEXT_FIELDS})
+        measured = self.table.withColumns({f"{field}_length": vectors.length(F.map_values(field)) for field in TEXT_FIELDS})
         cosines = (
             ratio_or_zero(
                 vectors.dot(f"src_{field}", f"dst_{field}"), F.col(f"src_{field}_length") * F.col(f"dst_{field}_length")

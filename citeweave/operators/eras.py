@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +84,7 @@ def _fit_centres(histogram: DataFrame, ks: Sequence[int]) -> dict[int, list[floa
     if len(head) <= MAX_EXACT_YEARS:
         years, counts = np.array(head, float).reshape(-1, 2).T
         return {k: _best_centres(years, counts, k) for k in ks}
-    points = materialize(histogram.selectExpr("array(double(pub_year)) AS features", "papers").orderBy("features"))
+    points = materialize(histogram.orderBy("pub_year").withColumn("features", array_to_vector(F.array("pub_year"))))
     models = {k: KMeans(k=k, seed=KMEANS_SEED, weightCol="papers", tol=0.0, maxIter=1000).fit(points) for k in ks}
     return {k: sorted(float(centre[0]) for centre in model.clusterCenters()) for k, model in models.items()}
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.columns import flag, int_array
@@ -49,6 +49,23 @@ def threshold_curve(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
     return counts.withColumns(retrieval_scores("tp", F.col("tp") + F.col("fp"), "actual_links"))
 
 
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Per equal-width ``bin`` of probability: its rows, their mean probability and the share truly linked."""
+    bin_number = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(bin_number.alias("bin")).agg(
+        F.count("*").alias("test_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("linked_share"),
+    )
+
+
+def hit_rates(suggestions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per ``by`` group and ``place`` of labelled suggestions: the hits there, and the precision down to there."""
+    counts = suggestions.groupBy(*by, "place").agg(F.count("*").alias("suggestions"), F.sum("label").alias("hits"))
+    so_far = Window.partitionBy(*by).orderBy("place")
+    return counts.withColumn("precision_so_far", F.sum("hits").over(so_far) / F.sum("suggestions").over(so_far))
+
+
 def metrics_report(metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Turn rows of numeric metrics into ``keys, metric, value`` rows."""
     names = [name for name in metrics.columns if name not in keys]

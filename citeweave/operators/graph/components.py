@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz et al., ICDE 2020).
 
-Each pass renames every node to the least hash in its closed neighbourhood and merges equal names.
+Each pass renames every node to the least hash within a few steps of it and merges equal names.
 The graph shrinks by a constant factor per pass in expectation, so a chain of any length takes
 logarithmically many passes, and a hub costs no more than a pre-aggregated minimum.
 """
@@ -17,14 +17,16 @@ from citeweave.operators.joins import attach_endpoints, lookup
 from citeweave.operators.links import both_directions
 from citeweave.runtime import discard, materialize, materialize_counted, pack_if_tiny
 
+# Two steps collapse any star. Later passes look further, since their graphs are much smaller.
+FIRST_RADIUS = 2
+
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a ``label`` to each 64-bit ``node`` that is equal exactly within a component."""
     renamings = []
     edges, remaining = materialize_counted(edges)
     while remaining:
-        closed = both_directions(pack_if_tiny(edges)).groupBy(F.col("src").alias("node"))
-        renaming = materialize(closed.agg(F.expr("min(least(xxhash64(src), xxhash64(dst))) AS label")))
+        renaming = materialize(_least_hash_nearby(edges, FIRST_RADIUS + len(renamings)))
         renamings.append(renaming)
         contracted = (
             attach_endpoints(pack_if_tiny(edges), renaming, key="node")
@@ -37,6 +39,14 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _relabel(nodes.withColumn("label", F.col("node")), renamings)
 
 
+def _least_hash_nearby(edges: DataFrame, radius: int) -> DataFrame:
+    arcs = both_directions(pack_if_tiny(edges)).toDF("node", "neighbour")
+    labels = arcs.groupBy("node").agg(F.expr("min(least(xxhash64(node), xxhash64(neighbour))) AS label"))
+    for _ in range(radius - 1):
+        labels = lookup(arcs, labels, "node").groupBy(F.col("neighbour").alias("node")).agg(F.expr("min(label) AS label"))
+    return labels
+
+
 def _relabel(labeled: DataFrame, renamings: list[DataFrame]) -> DataFrame:
     """Carry labels through all renamings, composing the small late ones first.
 

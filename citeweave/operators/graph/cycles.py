@@ -77,8 +77,8 @@ def _propagate(edges: DataFrame) -> list[DataFrame]:
     while changed:
         # Ancestors travel with an edge (way 1) and descendants against it (-1); way 0 keeps both in place.
         along = _with_shortcuts(edges, states[1:]).selectExpr("stack(2, src, dst, 1, dst, src, -1) AS (node, receiver, way)")
-        routes = along.union(start.selectExpr("node", "node", "0"))
-        state = pack_if_tiny(states[-1], edges)
+        routes = pack_if_tiny(along.union(start.selectExpr("node", "node", "0")))
+        state = pack_if_tiny(states[-1])
         for _ in range(STEPS_PER_JOB):
             state = (
                 lookup(state, routes, "node")

@@ -32,9 +32,10 @@ def pagerank(graph: CitationGraph, damping: float = DAMPING, tolerance: float =
     """
     out_degrees = graph.edges.groupBy("src").count()
     routes = materialize(lookup(graph.edges, out_degrees, "src").selectExpr("src AS node", "dst", f"{damping}D / count AS share"))
+    packed_routes = pack_if_tiny(routes)
 
     def passed_on(state: DataFrame) -> DataFrame:
-        return lookup(state, routes, "node").selectExpr("dst AS node", "share * seen AS seen", "share * held AS held")
+        return lookup(state, packed_routes, "node").selectExpr("dst AS node", "share * seen AS seen", "share * held AS held")
 
     def gathered(messages: DataFrame) -> DataFrame:
         return messages.groupBy("node").agg(F.expr("sum(seen) AS seen"), F.expr("sum(held) AS held"))
@@ -50,7 +51,7 @@ def pagerank(graph: CitationGraph, damping: float = DAMPING, tolerance: float =
         parts.append(part)
         if (measured["largest"] or 0) <= tolerance:
             break
-        state = pack_if_tiny(part, routes)
+        state = pack_if_tiny(part)
         for _ in range(STEPS_PER_JOB):
             state = gathered(passed_on(state))
 

@@ -62,5 +62,5 @@ def likely_similar_groups(groups: SetGroups, max_distance: float, miss_rate: flo
         .selectExpr(*groups.table.columns, f"xxhash64({minima}) AS key")
     )
     on = ["key", *groups.block]
-    meetings = tiled_join(as_side(keys, "a", on), as_side(keys, "b", on), on).where("group_a < group_b")
-    return verified(meetings, bound).select(groups.own_pairs().columns).distinct()
+    meetings = tiled_join(as_side(keys, "a", on), as_side(keys, "b", on), on)
+    return verified(meetings, bound, "group_a < group_b").select(groups.own_pairs().columns).distinct()

@@ -34,6 +34,9 @@ TRIPLE_KEYS_FROM = 20_000_000
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_SHARDS = 1024
 
+_KEY_COLUMNS = ("key", "band", "width")
+_COMMON = "array_intersect(terms_a, terms_b)"
+
 
 class SetGroups:
     """Rows grouped by equal non-empty ``terms``.
@@ -131,17 +134,16 @@ class PrefixKeys:
         key = self._key(lambda step: f"terms[at{step}]")
         return keys.selectExpr(*sets.columns, f"{key} AS key", "band", "width", f"width + size - 1 - at{self.widest - 1} AS reach")
 
-    def confirm(self, meetings: DataFrame) -> DataFrame:
-        """Keep the one meeting of each similar pair that happens under its first shared terms."""
-        first_key = self._key(lambda step: f"get(common, least({step}, width - 1))")
-        reachable = meetings.where(_exceeds(self.bound, "least(reach_a, reach_b)"))
-        return verified(reachable, self.bound).where(f"key = {first_key}")
+    def confirm(self, meetings: DataFrame, wanted: str) -> DataFrame:
+        """Of the ``wanted`` meetings, keep each similar pair's one under its first shared terms."""
+        first_key = self._key(lambda step: f"get({_COMMON}, least({step}, width - 1))")
+        reachable = _exceeds(self.bound, "least(reach_a, reach_b)")
+        return verified(meetings, self.bound, f"({wanted}) AND {reachable}", f"key = {first_key}")
 
     def _key(self, term: Callable[[int], str]) -> str:
         return " + ".join(f"{term(step)} * {MAX_BUCKETS**step}L" for step in range(self.widest))
 
 
-KEY_COLUMNS = ("key", "band", "width")
 GroupJoin = Callable[[SetGroups, float], DataFrame]
 
 
@@ -149,14 +151,14 @@ def _exceeds(bound: Fraction, shared: str) -> str:
     return f"({shared}) * {bound.numerator + bound.denominator}L > (size(terms_a) + size(terms_b)) * {bound.numerator}L"
 
 
-def verified(meetings: DataFrame, bound: Fraction) -> DataFrame:
-    """The meetings whose true similarity exceeds ``bound``, with ``common``, ``shared`` and ``combined``."""
-    return (
-        meetings.where(_exceeds(bound, "shiftright(size(terms_a) + size(terms_b) - bit_count(bits_a ^ bits_b), 1)"))
-        .selectExpr("*", "array_intersect(terms_a, terms_b) AS common")
-        .selectExpr("*", "size(common) AS shared", "size(terms_a) + size(terms_b) - size(common) AS combined")
-        .where(_exceeds(bound, "shared"))
-    )
+def verified(meetings: DataFrame, bound: Fraction, before: str, after: str = "true") -> DataFrame:
+    """The meetings whose true similarity exceeds ``bound``, with ``shared`` and ``combined``.
+
+    The conditions ``before`` and ``after`` join in one filter, which Spark evaluates from cheap to costly.
+    """
+    by_bits = _exceeds(bound, "shiftright(size(terms_a) + size(terms_b) - bit_count(bits_a ^ bits_b), 1)")
+    similar = meetings.where(f"({before}) AND {by_bits} AND {_exceeds(bound, f'size({_COMMON})')} AND ({after})")
+    return similar.selectExpr("*", f"size({_COMMON}) AS shared", "size(terms_a) + size(terms_b) - shared AS combined")
 
 
 def as_side(keys: DataFrame, side: str, on: Sequence[str]) -> DataFrame:
@@ -171,11 +173,11 @@ def similar_groups(groups: SetGroups, max_distance: float) -> DataFrame:
     and the sizes of intersection (``shared``) and union (``combined``).
     """
     scheme = PrefixKeys.covering(max_distance, groups)
-    on = [*KEY_COLUMNS, *groups.block]
+    on = [*_KEY_COLUMNS, *groups.block]
     smaller = as_side(scheme.of(groups.table, as_larger=False, as_smaller=True), "a", on)
     larger = as_side(scheme.of(groups.table, as_larger=True, as_smaller=False), "b", on)
     in_order = "size(terms_a) < size(terms_b) OR (size(terms_a) = size(terms_b) AND group_a < group_b)"
-    return scheme.confirm(tiled_join(smaller, larger, on).where(in_order)).select(groups.own_pairs().columns)
+    return scheme.confirm(tiled_join(smaller, larger, on), in_order).select(groups.own_pairs().columns)
 
 
 def matching_groups(few: SetGroups, many: SetGroups, max_distance: float) -> DataFrame:
@@ -184,7 +186,7 @@ def matching_groups(few: SetGroups, many: SetGroups, max_distance: float) -> Dat
     While the keys of ``few`` measure small enough to broadcast, ``many`` is not shuffled at all.
     """
     scheme = PrefixKeys.covering(max_distance, few, many)
-    on = [*KEY_COLUMNS, *few.block]
+    on = [*_KEY_COLUMNS, *few.block]
     arrays = [name for name, kind in few.table.dtypes if kind.startswith("array")]
     row_bytes = " + ".join(["128", *(f"4 * size({name})" for name in arrays)])
     probes, measured = materialize_measured(scheme.of(few.table, as_larger=True, as_smaller=True), size=F.expr(f"sum({row_bytes})"))
@@ -194,7 +196,7 @@ def matching_groups(few: SetGroups, many: SetGroups, max_distance: float) -> Dat
         meetings = targets.join(F.broadcast(probes), on)
     else:
         meetings = tiled_join(probes, targets, on)
-    return scheme.confirm(meetings.where("greatest(size(terms_a), size(terms_b)) >= band"))
+    return scheme.confirm(meetings, "greatest(size(terms_a), size(terms_b)) >= band")
 
 
 def similar_rows(rows: DataFrame, max_distance: float, block: Sequence[str] = (), join: GroupJoin = similar_groups) -> DataFrame:

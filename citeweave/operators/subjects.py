@@ -32,7 +32,7 @@ def abstract_clusters(papers: DataFrame, stop_words: Sequence[str], k: int = 20,
     """
     abstracts = papers.select("paper_id", "abstract", (F.col("abstract") != "").alias("written"))
     vectorized, _ = fit_vectors(abstracts, TermHasher(tuple(stop_words)), ["abstract"])
-    usable = vectorized.where(F.col("written") & (vectors.length(vectors.sparse("abstract_weights")) > 0))
+    usable = vectorized.where(F.col("written") & (vectors.length(vectors.values("abstract_weights")) > 0))
     scaled = Normalizer(inputCol="abstract_weights", outputCol="features").transform(usable)
     points, point_count = materialize_counted(scaled.select("paper_id", "features"))
 
@@ -48,7 +48,7 @@ def abstract_clusters(papers: DataFrame, stop_words: Sequence[str], k: int = 20,
     alignment = "aggregate(zip_with(point.indices, point.values, (i, value) -> value * mean[i]), 0D, (sum, x) -> sum + x)"
     return (
         assigned.join(F.broadcast(clusters), "cluster")
-        .withColumn("point", vectors.sparse("features"))
+        .withColumn("point", F.unwrap_udt("features"))
         .selectExpr("paper_id", "cluster", "cluster_size", f"greatest(1 - 2 * {alignment} + mean_squared, 0) AS squared_distance")
     )
 

@@ -62,7 +62,7 @@ class TextWeights:
     @classmethod
     def from_counts(cls, counted: DataFrame, hasher: TermHasher, fields: Sequence[str]) -> TextWeights:
         """Fit from the output of :meth:`TermHasher.count`."""
-        used = [vectors.sparse(f"{field}_counts")["indices"] for field in fields]
+        used = [vectors.indices(f"{field}_counts") for field in fields]
         # One more pseudo-field, whose only bucket every paper uses, counts the papers.
         usage = (
             counted.select(F.posexplode(F.array(*used, F.array(F.lit(0)))).alias("field", "buckets"))
@@ -144,10 +144,10 @@ def vector_entries(vectorized: DataFrame, keys: Sequence[str], fields: Sequence[
     """One row per used bucket: ``keys``, ``field, bucket, term_count`` and, if the vectors are weighed, ``weight``."""
 
     def entries(field: str) -> Column:
-        counts = vectors.sparse(f"{field}_counts")
-        columns = [counts["indices"].alias("bucket"), counts["values"].cast("array<long>").alias("term_count")]
+        counts = f"{field}_counts"
+        columns = [vectors.indices(counts).alias("bucket"), vectors.values(counts).cast("array<long>").alias("term_count")]
         if f"{field}_weights" in vectorized.columns:
-            columns.append(vectors.sparse(f"{field}_weights")["values"].alias("weight"))
+            columns.append(vectors.values(f"{field}_weights").alias("weight"))
         return F.struct(F.lit(field).alias("field"), F.arrays_zip(*columns).alias("entries"))
 
     return vectorized.select(*keys, F.inline(F.array(*map(entries, fields)))).select(*keys, "field", F.inline("entries"))

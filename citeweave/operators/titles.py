@@ -33,7 +33,8 @@ def universal_buckets(weights: TextWeights) -> list[int]:
 
 def encode_titles(vectorized: DataFrame, weights: TextWeights, keep_universal: bool = False) -> DataFrame:
     """Replace the title vectors by ``buckets``, the title's set, and ``terms``, that set numbered by rarity."""
-    buckets = vectors.sparse("title_counts")["indices"]
+    # Never null, and saying so spares later joins from computing the set again just to test that.
+    buckets = F.coalesce(vectors.indices("title_counts"), F.array().cast("array<int>"))
     if not keep_universal and (ignored := universal_buckets(weights)):
         buckets = F.array_except(buckets, int_array(ignored))
     rarity = int_array(np.argsort(np.argsort(weights.doc_freq["title"], kind="stable")))

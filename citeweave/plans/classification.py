@@ -110,6 +110,12 @@ def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_curve(score(train(examples), tests), range(0, 101, 5))
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forest's probabilities can be taken at face value: predicted against true share, by tenths."""
+    examples, tests = _examples_and_tests(spark, data_dir)
+    return evaluation.calibration(score(train(examples), tests))
+
+
 def rule_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple untrained rules judged on the test pairs, as baselines for the forest."""
     tests = _tests(*_profiled(spark, data_dir))

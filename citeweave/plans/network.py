@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeweave.operators import authorship
+from citeweave.operators import authorship, evaluation
+from citeweave.operators.comparison import shared_authors
 from citeweave.operators.graph import communities, components, cycles, embeddings, flows, influence, neighbourhood, related
 from citeweave.operators.graph.neighbourhood import Neighbourhoods
 from citeweave.operators.graph.numbering import CitationGraph
-from citeweave.operators.links import directed_links, positive_pairs
+from citeweave.operators.links import directed_links, label_from_truth, positive_pairs, unlisted
+from citeweave.operators.titles import nearest_titles
 from citeweave.sources.catalog import Catalog
 
 
@@ -24,6 +26,12 @@ def path_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _known_network(catalog).walks(directed_links(catalog.test_pairs, catalog.papers))
 
 
+def network_score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which untrained neighbour score ranks the test pairs best, by its AUC against the true network."""
+    labeled = label_from_truth(neighbour_scores(spark, data_dir), Catalog(spark, data_dir).citations)
+    return evaluation.feature_auc(labeled, ("common_neighbours", "jaccard", "adamic_adar", "degree_product"))
+
+
 def paper_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 32-number vector per paper from the known network; a pair's dot product scores a missing link."""
     return embeddings.embed(_known_network(Catalog(spark, data_dir)))
@@ -35,6 +43,15 @@ def two_step_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return related.two_step_suggestions(directed_links(positive_pairs(catalog.train_pairs), catalog.papers))
 
 
+def suggestion_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the suggestions by title and by two-step path are true links that training did not know."""
+    catalog = Catalog(spark, data_dir)
+    by_title = nearest_titles(catalog.papers).selectExpr("'title'", "place", "paper_id", "neighbour_id")
+    by_path = two_step_suggestions(spark, data_dir).selectExpr("'two_step'", "place", "paper_id", "suggested_id")
+    new = unlisted(by_title.union(by_path).toDF("method", "place", "src", "dst"), positive_pairs(catalog.train_pairs))
+    return evaluation.hit_rates(label_from_truth(new, catalog.citations), ["method"])
+
+
 def author_link_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test pairs scored by how often the source's authors are known to cite the target's."""
     catalog = Catalog(spark, data_dir)
@@ -47,6 +64,13 @@ def resolve_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return authorship.resolve_names(catalog.papers, directed_links(positive_pairs(catalog.train_pairs), catalog.papers))
 
 
+def shared_people_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people whom the papers of each training pair share once author spellings are resolved."""
+    catalog = Catalog(spark, data_dir)
+    papers = authorship.with_resolved_authors(catalog.papers, resolve_author_names(spark, data_dir))
+    return shared_authors(catalog.train_pairs, papers).selectExpr("src", "dst", "label", "shared_clean AS shared_people")
+
+
 def author_citation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's papers, citations, self-citations and h-index."""
     catalog = Catalog(spark, data_dir)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from citeweave.plans.shared_sql import KNOWN_LINKS, LINKS, NAMES, links
+from citeweave.plans.discovery_sql import NEAREST_TITLES
+from citeweave.plans.pairs_sql import TRUE_LABELS
+from citeweave.plans.shared_sql import KNOWN_LINKS, LINKED_PAIRS, LINKS, NAMES, links
 
 
 def _network(directed: str) -> str:
@@ -24,6 +26,15 @@ FROM pairs JOIN degrees a ON a.paper_id = src JOIN degrees b ON b.paper_id = dst
 LEFT JOIN common USING (src, dst) LEFT JOIN degrees middle ON middle.paper_id = here
 GROUP BY src, dst, a.degree, b.degree"""
 
+NETWORK_SCORE_SEPARATION = f"""
+WITH cells AS (
+    SELECT label, unnest(['common_neighbours', 'jaccard', 'adamic_adar', 'degree_product']) AS feature,
+           round(unnest([common_neighbours, jaccard, adamic_adar, degree_product]), 6) AS value
+    FROM ({NEIGHBOUR_SCORES}) JOIN (SELECT DISTINCT * FROM ({TRUE_LABELS})) USING (src, dst)),
+counts AS MATERIALIZED (SELECT *, count(*) AS n FROM cells GROUP BY label, feature, value)
+SELECT a.feature, sum(a.n * b.n * (1 + sign(a.value - b.value)) / 2) / sum(a.n * b.n) AS auc
+FROM counts a LEFT JOIN counts b ON a.feature = b.feature AND a.label = b.label + 1 GROUP BY a.feature"""
+
 PATH_SCORES = f"""
 WITH {_STEPS},
 two_steps AS MATERIALIZED (SELECT s.src, s.dst, arcs.dst AS here FROM one_step s JOIN arcs ON arcs.src = here),
@@ -42,6 +53,18 @@ paths AS (SELECT a.src, b.dst, count(*) AS support FROM links a JOIN links b ON
 SELECT src AS paper_id, (row_number() OVER (PARTITION BY src ORDER BY support DESC, dst))::INT AS place, dst AS suggested_id, support
 FROM paths ANTI JOIN arcs USING (src, dst) QUALIFY place <= 5"""
 
+SUGGESTION_HIT_RATES = f"""
+WITH suggested(method, place, src, dst) AS (
+    SELECT 'title', place, paper_id, neighbour_id FROM ({NEAREST_TITLES})
+    UNION ALL SELECT 'two_step', place, paper_id, suggested_id FROM ({TWO_STEP_SUGGESTIONS})),
+{_network(KNOWN_LINKS)},
+counts AS (
+    SELECT method, place, count(*) AS suggestions, count(t.src) AS hits
+    FROM suggested s ANTI JOIN arcs USING (src, dst)
+    LEFT JOIN {LINKED_PAIRS} t ON t.src = least(s.src, s.dst) AND t.dst = greatest(s.src, s.dst) GROUP BY ALL)
+SELECT *, sum(hits) OVER so_far / sum(suggestions) OVER so_far AS precision_so_far
+FROM counts WINDOW so_far AS (PARTITION BY method ORDER BY place)"""
+
 AUTHOR_LINK_HISTORY = f"""
 WITH names AS {NAMES},
 history AS (

@@ -28,7 +28,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 FULL_TASK_BYTES = 32 << 20
-TINY_TABLE_BYTES = 1 << 20
+TINY_TABLE_BYTES = 2 << 20
 CONCURRENT_JOBS = 6
 
 _lock = threading.Lock()
@@ -122,14 +122,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def pack_if_tiny(state: DataFrame, *joined_with: DataFrame) -> DataFrame:
-    """Read an iteration's state as one partition while it and the tables it meets are tiny.
+def pack_if_tiny(table: DataFrame) -> DataFrame:
+    """Read a stored table as one partition if it is tiny, as the tail of an iteration tends to be.
 
     Adaptive execution would shrink each following shuffle to one task anyway; starting from one
     partition lets the planner leave those shuffles out.
     """
-    tiny = all(estimated_bytes(table) <= TINY_TABLE_BYTES for table in (state, *joined_with))
-    return state.coalesce(1) if tiny else state
+    return table.coalesce(1) if estimated_bytes(table) <= TINY_TABLE_BYTES else table
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

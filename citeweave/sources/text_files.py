@@ -49,7 +49,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_paper_fields(spark: SparkSession, path: str) -> DataFrame:
-    """The paper CSV as six text columns. Empty and missing fields are null."""
+    """The paper CSV as six text columns. Empty and missing fields are null.
+
+    Spark's CSV reader also takes a line of nothing but control characters for blank.
+    """
     return spark.read.schema(PAPER_FIELDS).options(**PAPER_CSV_OPTIONS).csv(path)
 
 

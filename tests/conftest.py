@@ -41,3 +41,9 @@ def awkward_catalog(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_catalog(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_catalog(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_catalog", "awkward_catalog"])
+def catalog(request: pytest.FixtureRequest) -> str:
+    """Runs a test on generated data and on the made-up awkward rows."""
+    return request.getfixturevalue(request.param)

@@ -82,7 +82,9 @@ STATED_QUERIES = [
     (classification.feature_separation, classification_sql.FEATURE_SEPARATION),
     (network.neighbour_scores, network_sql.NEIGHBOUR_SCORES),
     (network.path_scores, network_sql.PATH_SCORES),
+    (network.network_score_separation, network_sql.NETWORK_SCORE_SEPARATION),
     (network.two_step_suggestions, network_sql.TWO_STEP_SUGGESTIONS),
+    (network.suggestion_hit_rates, network_sql.SUGGESTION_HIT_RATES),
     (network.author_link_history, network_sql.AUTHOR_LINK_HISTORY),
     (network.author_citation_profile, network_sql.AUTHOR_PROFILES),
     (network.co_citation_pairs, network_sql.CO_CITATIONS),
