@@ -44,9 +44,9 @@ def parse_int(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("int"))
 
 
-def int_array(values: Iterable[int]) -> Column:
-    """A non-empty constant array that enters the plan as one literal, however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+def constant_array(numbers: Iterable[float], element_type: str = "int") -> Column:
+    """A non-empty array of numbers that enters the plan as one literal, however long it is."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
 
 
 def utc_date(moment: ColumnOrName) -> Column:

@@ -23,19 +23,20 @@ def is_blank(text: ColumnOrName) -> Column:
     return ~fill_missing(text).rlike(r"\S")
 
 
-def split_without_tail(text: Column, separators: str) -> Column:
+def split_without_tail(text: Column, separators: str, lower: bool = False) -> Column:
     """Split at each separator character and drop trailing empty pieces.
 
     Leading and inner empty pieces stay. Empty text is one empty piece; separators alone give none.
     """
     separator = "[" + "".join(f"\\x{ord(character):02x}" for character in separators) + "]"
-    pieces = F.split(F.rtrim(text, F.lit(separators)), separator)
+    trimmed = F.rtrim(text, F.lit(separators))
+    pieces = F.split(F.lower(trimmed) if lower else trimmed, separator)
     return F.when(text.rlike(rf"\A{separator}+\z"), F.array().cast("array<string>")).otherwise(pieces)
 
 
 def tokens(text: ColumnOrName) -> Column:
     """Lower-cased tokens as MLlib's ``Tokenizer`` cuts them, with null read as empty text."""
-    return split_without_tail(F.lower(fill_missing(text)), WHITE_SPACE)
+    return split_without_tail(fill_missing(text), WHITE_SPACE, lower=True)
 
 
 def without_stop_words(token_list: ColumnOrName, stop_words: Collection[str]) -> Column:

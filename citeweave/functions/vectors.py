@@ -21,16 +21,20 @@ def values(ml_vector: ColumnOrName) -> Column:
     return F.unwrap_udt(ml_vector)["values"]
 
 
-def as_map(ml_vector: ColumnOrName) -> Column:
-    """An MLlib sparse vector as a map."""
-    return F.map_from_arrays(indices(ml_vector), values(ml_vector))
+def count_map(ml_vector: ColumnOrName) -> Column:
+    """An MLlib sparse vector of whole numbers as a map."""
+    return F.map_from_arrays(indices(ml_vector), values(ml_vector).cast("array<int>"))
 
 
-def dot(vector_a: ColumnOrName, vector_b: ColumnOrName) -> Column:
-    """The dot product of two maps, which visits only the indices that both use."""
+def dot(vector_a: ColumnOrName, vector_b: ColumnOrName, scale: Column | None = None) -> Column:
+    """The dot product of two maps, with each index's term multiplied by its entry in ``scale``."""
     a, b = as_column(vector_a), as_column(vector_b)
-    shared = F.array_intersect(F.map_keys(a), F.map_keys(b))
-    return F.aggregate(shared, F.lit(0.0), lambda so_far, index: so_far + a[index] * b[index])
+
+    def add_term(so_far: Column, index: Column) -> Column:
+        term = a[index].cast("double") * b[index]
+        return so_far + (term if scale is None else term * scale[index])
+
+    return F.aggregate(F.array_intersect(F.map_keys(a), F.map_keys(b)), F.lit(0.0), add_term)
 
 
 def length(components: ColumnOrName) -> Column:

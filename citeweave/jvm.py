@@ -39,8 +39,13 @@ class Folder:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It runs no job and ignores growth through ``explode``."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Spark's size estimate. It runs no job, overstates joins and ignores growth through ``explode``."""
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a join's input."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def seeded_integers(spark: SparkSession, seed: int) -> Callable[[int], int]:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from citeweave.functions import vectors
 from citeweave.functions.authors import author_entries, author_names, equal_entry_count, same_author
-from citeweave.functions.columns import ratio_or_zero
+from citeweave.functions.columns import constant_array, ratio_or_zero
 from citeweave.functions.pairs import cited_paper, citing_paper, same_journal, year_gap
 from citeweave.operators.joins import attach_endpoints
-from citeweave.operators.tfidf import BUCKETS, TEXT_FIELDS, TermHasher, TextWeights, fit_vectors
+from citeweave.operators.tfidf import BUCKETS, TEXT_FIELDS, TermHasher, TextWeights, fit_counts
 from citeweave.runtime import materialize, spread
 
 FEATURES = ("abstract_dot", "title_dot", "same_author", "same_journal")
@@ -24,27 +24,30 @@ def normalize_papers(papers: DataFrame) -> DataFrame:
 
 
 class PaperProfiles:
-    """Every paper reduced to what comparisons need, so that no text is read again per pair."""
+    """Every paper reduced to what comparisons need, so that no text is read again per pair.
 
-    def __init__(self, vectorized: DataFrame, weights: TextWeights) -> None:
+    Profiles hold small term counts rather than weights, which halves what travels with each pair.
+    """
+
+    def __init__(self, counted: DataFrame, weights: TextWeights) -> None:
         self.weights = weights
-        self.table = vectorized.select(
+        self.table = counted.select(
             "paper_id",
             "pub_year",
             author_entries("authors").alias("authors"),
             "journal",
-            *(vectors.as_map(f"{field}_weights").alias(field) for field in TEXT_FIELDS),
+            *(vectors.count_map(f"{field}_counts").alias(field) for field in TEXT_FIELDS),
         )
 
     @classmethod
     def fit(cls, papers: DataFrame, stop_words: Sequence[str], buckets: int = BUCKETS) -> PaperProfiles:
         """Profiles under title and abstract weights fitted on these same papers."""
-        return cls(*fit_vectors(normalize_papers(papers), TermHasher(tuple(stop_words), buckets)))
+        return cls(*fit_counts(normalize_papers(papers), TermHasher(tuple(stop_words), buckets)))
 
     @classmethod
     def under(cls, weights: TextWeights, papers: DataFrame) -> PaperProfiles:
         """Profiles under frozen weights, as a saved model needs them."""
-        return cls(materialize(weights.vectorize(normalize_papers(papers))), weights)
+        return cls(materialize(weights.hasher.count(normalize_papers(papers), TEXT_FIELDS)), weights)
 
     def compare(self, pairs: DataFrame, how: str = "inner", **extra: Column) -> DataFrame:
         """Add the four symmetric ``FEATURES`` to each ``src, dst`` row, batch or stream.
@@ -53,8 +56,8 @@ class PaperProfiles:
         and has null dot products. ``extra`` columns may use the profiles' ``src_*`` and ``dst_*``.
         """
         features = {
-            "abstract_dot": vectors.dot("src_abstract", "dst_abstract"),
-            "title_dot": vectors.dot("src_title", "dst_title"),
+            "abstract_dot": self._dot("abstract"),
+            "title_dot": self._dot("title"),
             "same_author": same_author("src_authors", "dst_authors"),
             "same_journal": same_journal("src_journal", "dst_journal"),
             **extra,
@@ -64,14 +67,15 @@ class PaperProfiles:
 
     def cosines(self, pairs: DataFrame) -> DataFrame:
         """Add ``title_cosine`` and ``abstract_cosine``, which are 0 beside a vector of length 0."""
-        measured = self.table.withColumns({f"{field}_length": vectors.length(F.map_values(field)) for field in TEXT_FIELDS})
+        lengths = {f"{field}_length": F.sqrt(self._dot(field, "", "")) for field in TEXT_FIELDS}
         cosines = (
-            ratio_or_zero(
-                vectors.dot(f"src_{field}", f"dst_{field}"), F.col(f"src_{field}_length") * F.col(f"dst_{field}_length")
-            ).alias(f"{field}_cosine")
+            ratio_or_zero(self._dot(field), F.expr(f"src_{field}_length * dst_{field}_length")).alias(f"{field}_cosine")
             for field in TEXT_FIELDS
         )
-        return attach_endpoints(spread(pairs), measured).select(*pairs.columns, *cosines)
+        return attach_endpoints(spread(pairs), self.table.withColumns(lengths)).select(*pairs.columns, *cosines)
+
+    def _dot(self, field: str, left: str = "src_", right: str = "dst_") -> Column:
+        return vectors.dot(left + field, right + field, constant_array(self.weights.idf(field) ** 2, "double"))
 
 
 def shared_authors(pairs: DataFrame, papers: DataFrame) -> DataFrame:

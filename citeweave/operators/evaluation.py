@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeweave.functions.columns import flag, int_array
+from citeweave.functions.columns import constant_array, flag
 from citeweave.functions.metrics import classification_scores, confusion_counts, retrieval_scores
 from citeweave.operators.joins import with_all_keys
 from citeweave.operators.ordering import total_before
@@ -119,5 +119,5 @@ def feature_quantiles(examples: DataFrame, features: Sequence[str], percents: Se
         .groupBy("feature", "label")
         .agg(F.count("*").alias("row_count"), F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("estimates"))
     )
-    points = F.inline(F.arrays_zip(int_array(percents), "estimates")).alias("pct", "estimate")
+    points = F.inline(F.arrays_zip(constant_array(percents), "estimates")).alias("pct", "estimate")
     return sketched.select("*", points).select("feature", "label", "pct", "row_count", "estimate")

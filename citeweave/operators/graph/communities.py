@@ -19,13 +19,14 @@ from citeweave.operators.links import both_directions
 from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured, pack_if_tiny
 
 SWEEPS_PER_LEVEL = 4
-MIN_LEVEL_GAIN = 0.02
+MIN_LEVEL_GAIN = 0.15
 
 
 def communities(graph: CitationGraph, min_gain: float = MIN_LEVEL_GAIN) -> DataFrame:
     """Per paper: ``community`` (its smallest id), ``community_size``, ``neighbours`` and ``inside_neighbours``.
 
-    Levels are added until one raises modularity by less than ``min_gain``.
+    Levels are added until one raises modularity by less than the share ``min_gain``; gains fall
+    severalfold from level to level.
     """
     arcs, volume = materialize_counted(both_directions(graph.edges).distinct())
     membership = materialize(_membership(arcs.withColumn("weight", F.lit(1)), volume, min_gain))
@@ -51,7 +52,7 @@ def _membership(arcs: DataFrame, volume: int, min_gain: float) -> DataFrame:
             .agg(F.expr("double(sum(weight)) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside"))
         )
         state, measured = materialize_measured(singletons, modularity=F.expr(f"sum(inside / {volume} - pow(strength / {volume}, 2))"))
-        if levels and measured["modularity"] - modularity < min_gain:
+        if levels and measured["modularity"] - modularity <= min_gain * max(modularity, 0) + 1e-9:
             break
         modularity = measured["modularity"]
         for sweep in range(SWEEPS_PER_LEVEL):

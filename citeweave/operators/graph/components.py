@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.graph.numbering import CitationGraph, describe_groups
+from citeweave.operators.graph.numbering import CitationGraph, describe_groups, for_many_steps
 from citeweave.operators.joins import attach_endpoints, lookup
 from citeweave.operators.links import both_directions
 from citeweave.runtime import discard, materialize, materialize_counted, pack_if_tiny
@@ -40,7 +40,7 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _least_hash_nearby(edges: DataFrame, radius: int) -> DataFrame:
-    arcs = both_directions(pack_if_tiny(edges)).toDF("node", "neighbour")
+    arcs = for_many_steps(both_directions(edges).toDF("node", "neighbour"))
     labels = arcs.groupBy("node").agg(F.expr("min(least(xxhash64(node), xxhash64(neighbour))) AS label"))
     for _ in range(radius - 1):
         labels = lookup(arcs, labels, "node").groupBy(F.col("neighbour").alias("node")).agg(F.expr("min(label) AS label"))

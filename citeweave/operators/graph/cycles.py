@@ -1,8 +1,9 @@
 """Strongly connected components by two-way label propagation (Yan et al., VLDB 2014).
 
 Every node learns its least-numbered ancestor and descendant. Where both are the same node, that is
-its component. No cycle runs between nodes whose labels differ, so those edges are dropped and the
-rest is labelled again; with random node numbers this takes logarithmically many passes.
+its component. No cycle runs between nodes whose labels differ, so the rest falls into independent
+pieces. Large pieces are labelled again, which takes logarithmically many passes with random node
+numbers. The many small ones are searched side by side (Slota et al., IPDPS 2014).
 
 A label also proves a path, so it is kept as a shortcut edge. Shortcuts change no component, but
 they let labels cross a long chain in logarithmically many steps.
@@ -10,14 +11,18 @@ they let labels cross a long chain in logarithmically many steps.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.graph.numbering import CitationGraph, describe_groups
+from citeweave.operators.graph.numbering import CitationGraph, describe_groups, for_many_steps
 from citeweave.operators.joins import attach_endpoints, lookup, union_all
-from citeweave.runtime import discard, materialize_counted, materialize_measured, pack_if_tiny
+from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured, pack_if_tiny, task_count
 
 STEPS_PER_JOB = 4
+SMALL_PIECE_EDGES = 200_000
 # Trimming goes on while it removes at least this share of the edges.
 WORTHWHILE_TRIM = 0.2
 
@@ -39,18 +44,49 @@ def label_strong_components(edges: DataFrame) -> DataFrame:
     found = [edges.selectExpr("src AS node", "src AS label").limit(0)]
     edges, remaining = _trim(edges)
     while remaining:
-        states = _propagate(edges)
-        found.append(states[-1].where("ancestor = descendant").selectExpr("node", "ancestor AS label"))
-        undecided = states[-1].where("ancestor <> descendant").select("node", "ancestor", "descendant")
-        alike = attach_endpoints(_with_shortcuts(edges, states), undecided, key="node").where(
-            "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
-        )
-        previous = edges
-        edges, remaining = _trim(alike.select("src", "dst").distinct())
-        discard(previous, *states[:-1])
+        labels = _settled_labels(edges)
+        found.append(labels.where("ancestor = descendant").selectExpr("node", "ancestor AS label"))
+
+        undecided = labels.where("ancestor <> descendant").selectExpr("node", "xxhash64(ancestor, descendant) AS piece")
+        inside = attach_endpoints(edges, undecided, key="node").where("src_piece = dst_piece")
+        pieces, count = materialize_counted(inside.selectExpr("src", "dst", "src_piece AS piece"))
+        large = pieces.groupBy("piece").count().where(F.col("count") > SMALL_PIECE_EDGES)
+        found.append(_search_pieces(lookup(pieces, large, "piece", "left_anti"), count))
+        discard(edges)
+        edges, remaining = _trim(lookup(pieces, large, "piece", "left_semi").drop("piece"))
     return union_all(found)
 
 
+def _search_pieces(pieces: DataFrame, edge_count: int) -> DataFrame:
+    """Finish small independent pieces by depth-first search, in batches of about ``SMALL_PIECE_EDGES`` edges."""
+
+    def search(batch: pa.Table) -> pa.Table:
+        onward, backward = defaultdict(list), defaultdict(list)
+        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
+            onward[src].append(dst)
+            backward[dst].append(src)
+
+        def leave_order(roots: list[int], arcs: dict[int, list[int]]) -> dict[int, int]:
+            """Each node with the root it was reached from, in the order in which the search leaves them."""
+            seen, left = set(), {}
+            for root in roots:
+                path = [] if root in seen else [root]
+                while path:
+                    seen.add(path[-1])
+                    if not arcs[path[-1]]:
+                        left[path.pop()] = root
+                    elif (node := arcs[path[-1]].pop()) not in seen:
+                        path.append(node)
+            return left
+
+        # Searching against the edges, last-left node first, reaches exactly one component per root (Kosaraju).
+        labels = leave_order(list(leave_order(list(onward), onward))[::-1], backward)
+        return pa.table({"node": list(labels), "label": list(labels.values())})
+
+    batches = task_count(pieces.sparkSession) + edge_count // SMALL_PIECE_EDGES
+    return pieces.groupBy(F.pmod("piece", F.lit(batches))).applyInArrow(search, "node bigint, label bigint")
+
+
 def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop the edges that no edge leads into or none continues."""
     edges, remaining = materialize_counted(edges)
@@ -64,33 +100,30 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     return edges, remaining
 
 
-def _with_shortcuts(edges: DataFrame, states: list[DataFrame]) -> DataFrame:
-    proven = (state.selectExpr("stack(2, ancestor, node, node, descendant) AS (src, dst)") for state in states)
-    return union_all([edges, *proven]).where("src <> dst")
-
+def _settled_labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its least ``ancestor`` and ``descendant``, itself included.
 
-def _propagate(edges: DataFrame) -> list[DataFrame]:
-    """The stored states of a propagation; the last one is settled."""
-    nodes = pack_if_tiny(edges).selectExpr("explode(array(src, dst)) AS node").distinct()
-    start, changed = materialize_counted(nodes.selectExpr("node", "node AS ancestor", "node AS descendant"))
-    states = [start]
-    while changed:
-        # Ancestors travel with an edge (way 1) and descendants against it (-1); way 0 keeps both in place.
-        along = _with_shortcuts(edges, states[1:]).selectExpr("stack(2, src, dst, 1, dst, src, -1) AS (node, receiver, way)")
-        routes = pack_if_tiny(along.union(start.selectExpr("node", "node", "0")))
-        state = pack_if_tiny(states[-1])
+    Descendants are the ancestors in a mirrored copy of the graph (``mirror`` 1), so one propagation
+    finds both. Only labels that fell in the last step are passed on.
+    """
+    mirrored = "stack(2, 0, src, dst, 1, dst, src) AS (mirror, node, receiver)"
+    routes = pack_if_tiny(edges).selectExpr(mirrored)
+    stored = routes.selectExpr("mirror", "explode(array(node, receiver)) AS node").distinct()
+    stored = stored.selectExpr("*", "node AS label", "true AS fell")
+    while True:
+        state, step_routes = pack_if_tiny(stored), for_many_steps(routes.withColumn("fell", F.lit(True)))
         for _ in range(STEPS_PER_JOB):
+            kept_and_sent = state.selectExpr("mirror", "node", "label", "explode(if(fell, array(false, true), array(false))) AS fell")
             state = (
-                lookup(state, routes, "node")
-                .groupBy(F.col("receiver").alias("node"))
-                .agg(
-                    F.expr("min(if(way >= 0, ancestor, NULL)) AS ancestor"),
-                    F.expr("min(if(way <= 0, descendant, NULL)) AS descendant"),
-                    F.expr("min(if(way = 0, ancestor, NULL)) AS old_ancestor"),
-                    F.expr("min(if(way = 0, descendant, NULL)) AS old_descendant"),
-                )
+                lookup(kept_and_sent, step_routes, ["node", "mirror", "fell"], "left")
+                .groupBy("mirror", F.expr("coalesce(receiver, node) AS node"))
+                .agg(F.expr("min(label) AS label"), F.expr("min(label) < min(if(fell, NULL, label)) AS fell"))
             )
-        state, measured = materialize_measured(state, changed=F.expr("count_if(ancestor < old_ancestor OR descendant < old_descendant)"))
-        states.append(state)
-        changed = measured["changed"]
-    return states
+        previous = (stored, routes)
+        stored, measured = materialize_measured(state, falling=F.count_if("fell"))
+        if measured["falling"]:
+            shortcuts = stored.where("label <> node").select("mirror", "label", "node")
+            routes = materialize(pack_if_tiny(routes.union(shortcuts)).distinct())
+        discard(*previous)
+        if not measured["falling"]:
+            return materialize(stored.groupBy("node").pivot("mirror", [0, 1]).min("label").toDF("node", "ancestor", "descendant"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.columns import total
-from citeweave.operators.graph.numbering import CitationGraph
+from citeweave.operators.graph.numbering import CitationGraph, for_many_steps
 from citeweave.operators.joins import lookup, union_all
 from citeweave.operators.links import is_comment
 from citeweave.runtime import discard, materialize, materialize_measured, pack_if_tiny
@@ -32,10 +32,10 @@ def pagerank(graph: CitationGraph, damping: float = DAMPING, tolerance: float =
     """
     out_degrees = graph.edges.groupBy("src").count()
     routes = materialize(lookup(graph.edges, out_degrees, "src").selectExpr("src AS node", "dst", f"{damping}D / count AS share"))
-    packed_routes = pack_if_tiny(routes)
+    step_routes = for_many_steps(routes)
 
     def passed_on(state: DataFrame) -> DataFrame:
-        return lookup(state, packed_routes, "node").selectExpr("dst AS node", "share * seen AS seen", "share * held AS held")
+        return lookup(state, step_routes, "node").selectExpr("dst AS node", "share * seen AS seen", "share * held AS held")
 
     def gathered(messages: DataFrame) -> DataFrame:
         return messages.groupBy("node").agg(F.expr("sum(seen) AS seen"), F.expr("sum(held) AS held"))
@@ -49,9 +49,10 @@ def pagerank(graph: CitationGraph, damping: float = DAMPING, tolerance: float =
     while True:
         part, measured = materialize_measured(state, largest=F.max("held"))
         parts.append(part)
-        if (measured["largest"] or 0) <= tolerance:
+        if (measured["largest"] or 0) <= 0.9 * tolerance:
             break
-        state = pack_if_tiny(part)
+        # A tenth of the tolerance, shared out over the jobs, goes to letting exhausted papers drop out.
+        state = pack_if_tiny(part).where(F.col("seen") > 0.1 * tolerance / (len(parts) * (len(parts) + 1)))
         for _ in range(STEPS_PER_JOB):
             state = gathered(passed_on(state))
 
@@ -67,10 +68,10 @@ def approximate_reach(graph: CitationGraph, steps: int = 3) -> DataFrame:
     cited paper's (Boldi et al., WWW 2011).
     """
     loops = graph.nodes.selectExpr("node AS src", "node AS dst")
-    routes = graph.edges.unionByName(loops)
+    routes = for_many_steps(graph.edges.unionByName(loops))
     sketches = routes.groupBy("dst").agg(F.hll_sketch_agg("src", REACH_SKETCH_BITS).alias("sketch"), F.count("*").alias("sources"))
     for _ in range(steps - 1):
-        received = lookup(routes, sketches.selectExpr("dst AS src", "sketch").hint("shuffle_hash"), "src")
+        received = lookup(routes, sketches.selectExpr("dst AS src", "sketch").hint("merge"), "src")
         sketches = received.groupBy("dst").agg(F.hll_union_agg("sketch").alias("sketch"), F.count("*").alias("sources"))
     return graph.nodes.join(sketches.withColumnRenamed("dst", "node"), "node").selectExpr(
         "paper_id", "sources - 1 AS direct_citations", "greatest(hll_sketch_estimate(sketch), sources) - 1 AS estimated_reach"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.joins import attach_endpoints, lookup
-from citeweave.runtime import materialize
+from citeweave.runtime import materialize, pack_if_tiny
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,15 @@ class CitationGraph:
         return cls(nodes, materialize(numbered.selectExpr("src_node AS src", "dst_node AS dst").distinct()))
 
 
+def for_many_steps(routes: DataFrame) -> DataFrame:
+    """Prepare an edge table that one job joins at every step.
+
+    With all null tests stated up front, the optimizer adds no different ones per step, and the
+    steps share a single shuffle or broadcast of the table.
+    """
+    return pack_if_tiny(routes.where(" AND ".join(f"{name} IS NOT NULL" for name in routes.columns)))
+
+
 def describe_groups(labeled: DataFrame, **summaries: Column) -> DataFrame:
     """Add aggregates over the rows of equal ``label`` to each row, without a window over a giant group."""
     labeled = materialize(labeled)

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.joins import attach_endpoints, lookup, tiled_join
+from citeweave.operators.joins import attach_endpoints, lookup, tiled_join, union_all
 from citeweave.operators.links import label_from_truth, unlisted
 from citeweave.operators.ordering import top_k
 from citeweave.runtime import materialize
 
+# A paper with this many two-step paths through it is a hub. Each of the busiest gets a bit of a 64-bit mask.
+HUB_PATHS = 1_000_000
+MAX_HUBS = 62
+# A paper with more links than this has all its paths listed, which bounds the shared rankings' length.
+MAX_SHARING_DEGREE = 500
+
 
 def co_citation(links: DataFrame, least: int = 2) -> DataFrame:
     """The pairs that at least ``least`` papers cite together, with the cosine ``strength`` of that."""
@@ -64,9 +70,46 @@ def _overlapping(memberships: DataFrame, least: int) -> DataFrame:
 
 
 def two_step_suggestions(links: DataFrame, k: int = 5) -> DataFrame:
-    """Per paper, the ``k`` unlinked papers that most of the papers it cites cite in turn."""
+    """Per paper, the ``k`` unlinked papers that most of the papers it cites cite in turn.
+
+    Paths through a hub are not listed per paper. All papers that cite the same hubs share one
+    ranking of what those hubs cite. A paper needs only the head of that ranking, long enough to
+    outlast the entries it is already linked to, and looks its other candidates up in it.
+    """
     links = materialize(links)
-    paths = tiled_join(links.withColumnRenamed("dst", "via"), links.withColumnRenamed("src", "via"), "via")
-    supported = paths.where("src <> dst").groupBy("src", "dst").agg(F.count("*").alias("support"))
-    best = top_k(unlisted(supported, links), ["src"], [F.desc("support"), "dst"], k)
+    ends = links.selectExpr("stack(2, src, true, dst, false) AS (paper_id, outgoing)")
+    degrees = ends.groupBy("paper_id").agg(F.expr("count(*) AS degree"), F.expr("count_if(outgoing) AS out_degree"))
+    hubs = _hubs(degrees)
+    first_steps, second_steps = links.toDF("src", "via"), links.toDF("via", "dst")
+    if hubs:
+        supported = _support_with_hubs(first_steps, second_steps, degrees, hubs, k)
+    else:
+        supported = tiled_join(first_steps, second_steps, "via").groupBy("src", "dst").agg(F.count("*").alias("support"))
+    best = top_k(unlisted(supported.where("src <> dst"), links), ["src"], [F.desc("support"), "dst"], k)
     return best.selectExpr("src AS paper_id", "place", "dst AS suggested_id", "support")
+
+
+def _hubs(degrees: DataFrame) -> list[str]:
+    paths = (F.col("degree") - F.col("out_degree")) * F.col("out_degree").cast("double")
+    return [row.paper_id for row in degrees.where(paths >= HUB_PATHS).orderBy(paths.desc()).take(MAX_HUBS)]
+
+
+def _support_with_hubs(first_steps: DataFrame, second_steps: DataFrame, degrees: DataFrame, hubs: list[str], k: int) -> DataFrame:
+    """``src, dst, support`` for every candidate that can be among its paper's best ``k``."""
+    hub_bits = F.create_map(*(F.lit(item) for index, hub in enumerate(hubs) for item in (hub, 1 << index)))
+    first_steps = first_steps.withColumn("bit", hub_bits[F.col("via")])
+    sharing = materialize(
+        first_steps.where("bit > 0")
+        .groupBy("src")
+        .agg(F.bit_or("bit").alias("hubs"))
+        .join(degrees.where(f"degree <= {MAX_SHARING_DEGREE}").selectExpr("paper_id AS src", "degree"), "src")
+    )
+    hub_sets = sharing.select("hubs").distinct().select("hubs", F.explode(hub_bits).alias("via", "bit")).where("(hubs & bit) > 0")
+    through_hubs = materialize(tiled_join(hub_sets, second_steps, "via").groupBy("hubs", "dst").count())
+    rankings = top_k(through_hubs, ["hubs"], [F.desc("count"), "dst"], k + 1 + MAX_SHARING_DEGREE)
+    heads = lookup(sharing.selectExpr("src", "hubs", f"explode(sequence(1, {k + 1} + int(degree))) AS place"), rankings, ["hubs", "place"])
+
+    own_steps = lookup(first_steps, sharing, "src", "left").where("bit IS NULL OR hubs IS NULL").select("src", "hubs", "via")
+    own_paths = tiled_join(own_steps, second_steps, "via")
+    candidates = union_all([own_paths, heads]).groupBy("src", "hubs", "dst").agg(F.count("via").alias("own"))
+    return lookup(candidates, through_hubs, ["hubs", "dst"], "left").selectExpr("src", "dst", "own + coalesce(count, 0) AS support")

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.jvm import broadcast_threshold, estimated_bytes
 from citeweave.runtime import task_count
 
 PAIRS_PER_TILE = 250_000
@@ -39,11 +40,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     partition, but only where both inputs come straight from a shuffle and no later step relies on
     their partitioning. Joining on the key's hash as well as the key makes sure of both.
     """
-    keys = _key_list(on)
-    route = f"hash({', '.join(keys)}) AS _route"
-    joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *keys], how)
-    own = rows.columns
-    return joined.selectExpr(*own, *(name for name in joined.columns[1:] if name not in own))
+    keys, own = _key_list(on), rows.columns
+    if estimated_bytes(table) > broadcast_threshold(table.sparkSession):
+        route = f"hash({', '.join(keys)}) AS _route"
+        rows, table, keys = rows.selectExpr("*", route), table.selectExpr("*", route), ["_route", *keys]
+    joined = rows.join(table, keys, how)
+    return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(own + joined.columns) if name != "_route"))
 
 
 def attach_endpoints(pairs: DataFrame, papers: DataFrame, how: str = "inner", key: str = "paper_id") -> DataFrame:

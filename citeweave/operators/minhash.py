@@ -11,7 +11,7 @@ from citeweave.functions.sets import similarity_bound
 from citeweave.jvm import seeded_integers
 from citeweave.operators.joins import tiled_join
 from citeweave.operators.set_join import SetGroups, as_side, verified
-from citeweave.runtime import spread
+from citeweave.runtime import materialize, spread
 
 # The modulus and default seed of MLlib's MinHashLSH, whose signatures these equal.
 PRIME = 2038074743
@@ -56,11 +56,8 @@ def likely_similar_groups(groups: SetGroups, max_distance: float, miss_rate: flo
     bands = band_count(float(bound), hashes, miss_rate)
     minima = ", ".join(f"array_min(transform(terms, term -> xxhash64(salt + {row}, term)))" for row in range(hashes))
     salts = ", ".join(f"xxhash64({seed}, {band})" for band in range(bands))
-    keys = (
-        spread(groups.table)
-        .selectExpr("*", f"explode(array({salts})) AS salt")
-        .selectExpr(*groups.table.columns, f"xxhash64({minima}) AS key")
-    )
+    signed = materialize(spread(groups.table).selectExpr("*", f"transform(array({salts}), salt -> xxhash64({minima})) AS keys"))
+    keys = signed.selectExpr(*groups.table.columns, "explode(keys) AS key")
     on = ["key", *groups.block]
     meetings = tiled_join(as_side(keys, "a", on), as_side(keys, "b", on), on)
     return verified(meetings, bound, "group_a < group_b").select(groups.own_pairs().columns).distinct()

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from citeweave.functions import text, vectors
 from citeweave.operators.eras import KMEANS_SEED
-from citeweave.operators.tfidf import TermHasher, fit_vectors
+from citeweave.operators.tfidf import TermHasher, tfidf
 from citeweave.runtime import materialize, materialize_counted, spread
 
 TOPIC_SCHEMA = "paper_id string, topic int, topic_share double, topic_words array<string>, mixture array<double>"
 # The topic model holds one number per topic and word, so its vocabulary is bounded.
 TOPIC_VOCABULARY = 1 << 15
-TOPIC_UPDATES = 30
+TOPIC_UPDATES = 20
 PAPERS_PER_UPDATE = 2000
 WORDS_PER_TOPIC = 8
 
@@ -31,7 +31,7 @@ def abstract_clusters(papers: DataFrame, stop_words: Sequence[str], k: int = 20,
     Papers without an abstract or without any positive weight are left out.
     """
     abstracts = papers.select("paper_id", "abstract", (F.col("abstract") != "").alias("written"))
-    vectorized, _ = fit_vectors(abstracts, TermHasher(tuple(stop_words)), ["abstract"])
+    vectorized = tfidf(abstracts, TermHasher(tuple(stop_words)), ["abstract"])
     usable = vectorized.where(F.col("written") & (vectors.length(vectors.values("abstract_weights")) > 0))
     scaled = Normalizer(inputCol="abstract_weights", outputCol="features").transform(usable)
     points, point_count = materialize_counted(scaled.select("paper_id", "features"))

@@ -133,11 +133,16 @@ class TextWeights:
         return self.weigh(self.hasher.count(papers, self.fields))
 
 
-def fit_vectors(papers: DataFrame, hasher: TermHasher, fields: Sequence[str] = TEXT_FIELDS) -> tuple[DataFrame, TextWeights]:
-    """Fit weights and vectorise the same papers, tokenising each text only once."""
+def fit_counts(papers: DataFrame, hasher: TermHasher, fields: Sequence[str] = TEXT_FIELDS) -> tuple[DataFrame, TextWeights]:
+    """The papers' stored term counts and the weights fitted on them; each text is tokenised only once."""
     counted = materialize(hasher.count(papers, fields))
-    weights = TextWeights.from_counts(counted, hasher, fields)
-    return weights.weigh(counted), weights
+    return counted, TextWeights.from_counts(counted, hasher, fields)
+
+
+def tfidf(papers: DataFrame, hasher: TermHasher, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """Replace each text field by its counts and its weights, fitted on these same papers."""
+    counted, weights = fit_counts(papers, hasher, fields)
+    return weights.weigh(counted)
 
 
 def vector_entries(vectorized: DataFrame, keys: Sequence[str], fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:

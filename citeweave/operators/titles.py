@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions import vectors
-from citeweave.functions.columns import int_array
+from citeweave.functions.columns import constant_array
 from citeweave.functions.pairs import uniform
 from citeweave.functions.sets import jaccard_distance, least_tenths
 from citeweave.operators.joins import lookup, with_all_keys
@@ -17,7 +17,7 @@ from citeweave.operators.minhash import likely_similar_groups
 from citeweave.operators.ordering import top_k
 from citeweave.operators.sampling import SEED
 from citeweave.operators.set_join import SetGroups, count_similar_rows, similar_groups, similar_rows
-from citeweave.operators.tfidf import BUCKETS, TermHasher, TextWeights, fit_vectors
+from citeweave.operators.tfidf import BUCKETS, TermHasher, TextWeights, fit_counts
 
 MAX_DISTANCE = 0.7
 JOIN_METHODS = {"exact": similar_groups, "minhash": likely_similar_groups}
@@ -31,17 +31,17 @@ def universal_buckets(weights: TextWeights) -> list[int]:
     return np.flatnonzero(weights.doc_freq["title"] == weights.paper_count).tolist()
 
 
-def encode_titles(vectorized: DataFrame, weights: TextWeights, keep_universal: bool = False) -> DataFrame:
-    """Replace the title vectors by ``buckets``, the title's set, and ``terms``, that set numbered by rarity."""
+def encode_titles(counted: DataFrame, weights: TextWeights, keep_universal: bool = False) -> DataFrame:
+    """Replace ``title_counts`` by ``buckets``, the title's set, and ``terms``, that set numbered by rarity."""
     # Never null, and saying so spares later joins from computing the set again just to test that.
     buckets = F.coalesce(vectors.indices("title_counts"), F.array().cast("array<int>"))
     if not keep_universal and (ignored := universal_buckets(weights)):
-        buckets = F.array_except(buckets, int_array(ignored))
-    rarity = int_array(np.argsort(np.argsort(weights.doc_freq["title"], kind="stable")))
+        buckets = F.array_except(buckets, constant_array(ignored))
+    rarity = constant_array(np.argsort(np.argsort(weights.doc_freq["title"], kind="stable")))
     return (
-        vectorized.withColumn("buckets", buckets)
+        counted.withColumn("buckets", buckets)
         .withColumn("terms", F.sort_array(F.transform("buckets", lambda bucket: rarity[bucket])))
-        .drop("title_counts", "title_weights")
+        .drop("title_counts")
     )
 
 
@@ -52,7 +52,7 @@ def title_sets(papers: DataFrame, keep: Sequence[str] = (), buckets: int = BUCKE
     a title of white space alone has an empty set and matches nothing.
     """
     titles = papers.select("paper_id", "pub_year", "title", *keep)
-    return encode_titles(*fit_vectors(titles, TermHasher(buckets=buckets), ["title"]))
+    return encode_titles(*fit_counts(titles, TermHasher(buckets=buckets), ["title"]))
 
 
 def similar_titles(titles: DataFrame, max_distance: float = MAX_DISTANCE, method: str = "exact", block: Sequence[str] = ()) -> DataFrame:
@@ -115,7 +115,7 @@ def nearest_titles(papers: DataFrame, k: int = 5, max_distance: float = MAX_DIST
 
 def at_each_threshold(pairs: DataFrame, tenths: Sequence[int]) -> DataFrame:
     """Repeat each ``shared, combined`` row for every listed ``tenths`` that its distance stays below."""
-    repeated = pairs.withColumn("tenths", F.explode(int_array(tenths)))
+    repeated = pairs.withColumn("tenths", F.explode(constant_array(tenths)))
     return repeated.where(F.col("tenths") >= least_tenths("shared", "combined"))
 
 

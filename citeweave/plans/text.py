@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions import text
 from citeweave.operators import comparison, vocabulary
-from citeweave.operators.tfidf import BUCKETS, TEXT_FIELDS, TermHasher, TextWeights, fit_vectors, vector_entries
+from citeweave.operators.tfidf import BUCKETS, TEXT_FIELDS, TermHasher, TextWeights, tfidf, vector_entries
 from citeweave.runtime import scratch_path
 from citeweave.sources.catalog import Catalog
 
@@ -64,13 +64,13 @@ def apply_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and abstract vectors without stop words, which classification compares."""
     catalog = Catalog(spark, data_dir)
-    vectorized, _ = fit_vectors(catalog.papers.select("paper_id", *TEXT_FIELDS), TermHasher(catalog.stop_words))
+    vectorized = tfidf(catalog.papers.select("paper_id", *TEXT_FIELDS), TermHasher(catalog.stop_words))
     return vector_entries(vectorized, ["paper_id"])
 
 
 def tfidf_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title vectors with stop words, from which discovery starts."""
-    vectorized, _ = fit_vectors(Catalog(spark, data_dir).papers.select("paper_id", "title"), TermHasher(), ["title"])
+    vectorized = tfidf(Catalog(spark, data_dir).papers.select("paper_id", "title"), TermHasher(), ["title"])
     return vector_entries(vectorized, ["paper_id"], ["title"]).drop("field")
 
 
@@ -78,7 +78,7 @@ def coarse_abstract_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each abstract as a dense TF-IDF vector of ten buckets, ``w0`` to ``w9``."""
     catalog = Catalog(spark, data_dir)
     hasher = TermHasher(catalog.stop_words, COARSE_BUCKETS)
-    vectorized, _ = fit_vectors(catalog.papers.select("paper_id", "abstract"), hasher, ["abstract"])
+    vectorized = tfidf(catalog.papers.select("paper_id", "abstract"), hasher, ["abstract"])
     dense = vectorized.select("paper_id", vector_to_array("abstract_weights").alias("weights"))
     return dense.selectExpr("paper_id", *(f"weights[{bucket}] AS w{bucket}" for bucket in range(COARSE_BUCKETS)))
 

@@ -13,7 +13,7 @@ from citeweave.functions.text import is_blank
 from citeweave.operators.changes import arrival_events, references_after_upserts
 from citeweave.operators.joins import lookup
 from citeweave.operators.set_join import SetIndex, matching_rows
-from citeweave.operators.tfidf import TermHasher, fit_vectors
+from citeweave.operators.tfidf import TermHasher, fit_counts
 from citeweave.operators.titles import MAX_DISTANCE, encode_titles
 from citeweave.operators.vocabulary import word_statistics
 from citeweave.runtime import materialize_measured
@@ -56,12 +56,12 @@ class TitleMatches:
     def start(self, changes: DataFrame, papers: DataFrame, max_distance: float = MAX_DISTANCE, every: str | None = None) -> StreamingQuery:
         """Follow a stream of paper changes. The fixed catalog is tokenised and grouped once, up front."""
         columns, titled = ("paper_id", "pub_year", "title"), ~is_blank("title")
-        vectorized, weights = fit_vectors(papers.where(titled).select(*columns), TermHasher(), ["title"])
+        catalog_counts, weights = fit_counts(papers.where(titled).select(*columns), TermHasher(), ["title"])
 
         def index(counted: DataFrame) -> SetIndex:
             return SetIndex(encode_titles(counted, weights, keep_universal=True).drop("buckets"))
 
-        catalog = index(vectorized)
+        catalog = index(catalog_counts)
 
         def match(batch: DataFrame, label: str) -> None:
             pairs = matching_rows(index(weights.hasher.count(batch, ["title"])), catalog, max_distance)

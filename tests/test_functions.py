@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions import authors, columns, pairs, sets, text, vectors
 from citeweave.operators.evaluation import judge
-from citeweave.operators.tfidf import TermHasher, TextWeights, fit_vectors
+from citeweave.operators.tfidf import TermHasher, TextWeights, fit_counts
 from citeweave.operators.vocabulary import with_bucket
 from citeweave.sources.catalog import Catalog
 from tests.awkward import ODD_TEXTS
@@ -94,10 +94,14 @@ def test_vectors_and_dot_products_equal_an_mllib_pipeline(spark, awkward_catalog
     filled = papers.fillna("")
     theirs = dict(Pipeline(stages=stages).fit(filled).transform(filled).select("paper_id", "vector").collect())
 
-    vectorized, _ = fit_vectors(papers, TermHasher(tuple(remover.getStopWords())), ["abstract"])
-    ours = vectorized.select("paper_id", vectors.as_map("abstract_weights").alias("vector"))
+    counted, weights = fit_counts(papers, TermHasher(tuple(remover.getStopWords())), ["abstract"])
+    for paper, vector in weights.weigh(counted).select("paper_id", "abstract_weights").collect():
+        assert vector.toArray() == pytest.approx(theirs[paper].toArray())
+
+    ours = counted.select("paper_id", vectors.count_map("abstract_counts"))
+    scale = columns.constant_array(weights.idf("abstract") ** 2, "double")
     combinations = ours.toDF("a", "x").join(ours.toDF("b", "y"), F.col("a") <= F.col("b"))
-    for a, b, product in combinations.select("a", "b", vectors.dot("x", "y")).collect():
+    for a, b, product in combinations.select("a", "b", vectors.dot("x", "y", scale)).collect():
         assert product == pytest.approx(theirs[a].dot(theirs[b]))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from citeweave.operators.graph import influence
+from citeweave.operators.graph import cycles, influence, related
 from citeweave.plans import network, network_sql, pairs_sql
 from citeweave.plans.shared_sql import KNOWN_LINKS, LINKED_PAIRS, LINKS
 from citeweave.sources.catalog import PAIR_SCHEMA
@@ -40,7 +40,9 @@ def test_a_long_ring_is_one_cycle_and_its_tails_are_none(spark, tmp_path):
     assert groups.collect() == [("10500", 2000, 2000)]
 
 
-def test_cycles_in_a_chain_of_small_rings_stay_apart(spark, tmp_path):
+@pytest.mark.parametrize("small_piece", [8, cycles.SMALL_PIECE_EDGES])
+def test_cycles_in_a_chain_of_small_rings_stay_apart(spark, tmp_path, monkeypatch, small_piece):
+    monkeypatch.setattr(cycles, "SMALL_PIECE_EDGES", small_piece)
     folder = network_catalog(tmp_path, [*pairwise(range(150)), *((start + 2, start) for start in range(0, 150, 3))])
     assert_matches_sql(network.citation_cycles(spark, folder), network_sql.CYCLES, folder)
 
@@ -51,6 +53,13 @@ def test_two_landmarks_pair_nothing_up_yet_count(spark, tmp_path):
     assert coupled.collect() == [("1", "2", 3, 1.0, False)]
 
 
+@pytest.mark.parametrize(("hub_paths", "sharing_degree"), [(1, 500), (20, 6)])
+def test_suggestions_through_shared_hub_rankings_are_exact(spark, catalog, monkeypatch, hub_paths, sharing_degree):
+    monkeypatch.setattr(related, "HUB_PATHS", hub_paths)
+    monkeypatch.setattr(related, "MAX_SHARING_DEGREE", sharing_degree)
+    assert_matches_sql(network.two_step_suggestions(spark, catalog), network_sql.TWO_STEP_SUGGESTIONS, catalog)
+
+
 def test_pagerank_is_within_a_thousandth(spark, catalog):
     papers, links = papers_and_links(catalog)
     index = {paper: number for number, paper in enumerate(papers)}
