@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.jobs import challenge, classify, discover, ingest, maintenance
 from citeweave.operators.classifier import LinkModel
+from citeweave.operators.comparison import PaperProfiles
 from citeweave.operators.eras import ERA_COUNT
 from citeweave.operators.evaluation import metrics_report
 from citeweave.operators.sampling import HELD_OUT_SHARE, SEED
@@ -19,10 +20,23 @@ from citeweave.plans import classification, delivery, discovery, network, pairs,
 from citeweave.session import build_session
 from citeweave.sources import text_files
 from citeweave.sources.catalog import Catalog
+from citeweave.streaming.candidates import CandidateScores
+from citeweave.streaming.citations import CitationNetwork, DailyCitations, DiscoveryRecall
+from citeweave.streaming.papers import ReferenceArrivals, TitleMatches, WordStatistics
 
 SHOWN_ROWS = 40
 
-_FILE_HELP = {
+# Each streaming job with the catalog tables that it follows and those that it takes as fixed.
+STREAMS = {
+    "word-statistics": (WordStatistics, ["papers"], ["stop_words"]),
+    "title-matches": (TitleMatches, ["paper_changes"], ["papers"]),
+    "reference-arrivals": (ReferenceArrivals, ["paper_changes", "citation_changes"], []),
+    "citation-network": (CitationNetwork, ["citation_changes"], ["citations"]),
+    "daily-citations": (DailyCitations, ["citation_changes"], []),
+    "discovery-recall": (DiscoveryRecall, ["citation_changes"], ["papers"]),
+}
+
+_PATH_HELP = {
     "papers": "CSV file of id, year, title, authors, journal, abstract",
     "train": "file of 'source target label' lines",
     "test": "file of 'source target' lines",
@@ -51,20 +65,32 @@ def _delivery(options: Namespace) -> text_files.Delivery:
 def _classify(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train a forest on labelled pairs, decide the test pairs and report F1."""
     files = _delivery(options)
-    return metrics_report(classify.classify_links(spark, files, options.output, None, options.buckets, options.model))
+    scores = classify.classify_links(spark, files, options.output, buckets=options.buckets, model_path=options.model)
+    return metrics_report(scores)
 
 
 def _predict(spark: SparkSession, options: Namespace) -> DataFrame:
     """Decide test pairs with a saved model."""
     candidates = text_files.read_candidate_pairs(spark, options.test).select("src", "dst")
-    scored = LinkModel.load(spark, options.model).predict(candidates, text_files.read_papers(spark, options.papers))
-    return classify.write_predictions(scored, options.output).groupBy("prediction").count()
+    model = LinkModel.load(spark, options.model)
+    profiles = PaperProfiles.under(model.weights, text_files.read_papers(spark, options.papers))
+    predictions = classify.write_predictions(model.predict(candidates, profiles), options.output)
+    return predictions.groupBy("prediction").count()
 
 
 def _discover(spark: SparkSession, options: Namespace) -> DataFrame:
     """Propose links from titles and years alone and report F1."""
-    tuning = {"clusters": options.clusters, "max_distance": options.max_distance, "buckets": options.buckets}
-    return metrics_report(discover.discover_links(spark, options.papers, options.citations, options.output, **tuning))
+    scores = discover.discover_links(
+        spark,
+        options.papers,
+        options.citations,
+        options.output,
+        clusters=options.clusters,
+        max_distance=options.max_distance,
+        buckets=options.buckets,
+        skip_blank=options.skip_blank,
+    )
+    return metrics_report(scores)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -86,8 +112,29 @@ def _update(spark: SparkSession, options: Namespace) -> DataFrame:
     catalog, papers = Catalog(spark, options.data), maintenance.PaperStore(spark, f"{options.store}/catalog")
     papers.load(catalog.papers)
     papers.merge(catalog.paper_changes)
-    maintenance.WeightStore(papers, f"{options.store}/weights", TermHasher(catalog.stop_words), TEXT_FIELDS).refresh()
-    return maintenance.LinkStore(papers, f"{options.store}/discovered").refresh().groupBy("status").count()
+    hasher = TermHasher(catalog.stop_words, options.buckets)
+    maintenance.WeightStore(papers, f"{options.store}/weights", hasher, TEXT_FIELDS).refresh()
+    links = maintenance.LinkStore(papers, f"{options.store}/discovered", buckets=options.buckets)
+    return links.refresh().groupBy("status").count()
+
+
+def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep a stored table current from the catalog's streams, resuming where the last run stopped."""
+    kind, followed, fixed = STREAMS[options.job]
+    catalog, job = Catalog(spark, options.data), kind(spark, f"{options.store}/{options.job}")
+    streams = [catalog.stream(name, options.files_per_batch) for name in followed]
+    job.start(*streams, *(getattr(catalog, name) for name in fixed), every=options.every).awaitTermination()
+    return job.read()
+
+
+def _score(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Score the catalog's test pairs with a saved model as they arrive, resuming where the last run stopped."""
+    catalog, scores = Catalog(spark, options.data), CandidateScores(spark, f"{options.store}/candidate-scores")
+    model = LinkModel.load(spark, options.model)
+    candidates = catalog.stream("test_pairs", options.files_per_batch)
+    profiles = PaperProfiles.under(model.weights, catalog.papers)
+    scores.start(candidates, profiles, model, options.every).awaitTermination()
+    return scores.read().groupBy("status", "prediction").count()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -107,23 +154,35 @@ def _parser() -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for path in (*required, *optional):
-            sub.add_argument(f"--{path}", required=path in required, metavar="PATH", help=_FILE_HELP[path])
+            sub.add_argument(f"--{path}", required=path in required, metavar="PATH", help=_PATH_HELP[path])
         return sub
 
     raw_files = ("papers", "train", "test", "citations")
     classifying = command("classify", _classify, [*raw_files, "output"], ["model"])
     command("predict", _predict, ["model", "papers", "test", "output"])
+
     discovering = command("discover", _discover, ["papers", "citations"], ["output"])
     discovering.add_argument("--clusters", type=int, default=ERA_COUNT, help="number of year clusters")
     discovering.add_argument("--max-distance", type=float, default=MAX_DISTANCE, help="bound on the Jaccard distance")
-    for hashing in (classifying, discovering):
-        hashing.add_argument("--buckets", type=int, default=BUCKETS, help="size of the hashed text vectors")
+    discovering.add_argument("--skip-blank", action="store_true", help="do not link papers that lack a title")
+
     ingesting = command("ingest", _ingest, [*raw_files, "store"])
     ingesting.add_argument("--delivery", required=True, help="name of this delivery; each name is loaded only once")
+
     building = command("challenge", _challenge, ["papers", "citations", "output"])
     building.add_argument("--test-share", type=float, default=HELD_OUT_SHARE, help="share of links to hold out")
     building.add_argument("--seed", type=int, default=SEED, help="seed of all random choices")
-    command("update", _update, ["data", "store"])
+
+    updating = command("update", _update, ["data", "store"])
+    for hashing in (classifying, discovering, updating):
+        hashing.add_argument("--buckets", type=int, default=BUCKETS, help="size of the hashed text vectors")
+
+    following = command("follow", _follow, ["data", "store"])
+    following.add_argument("job", choices=STREAMS)
+    for streaming in (following, command("score", _score, ["model", "data", "store"])):
+        streaming.add_argument("--every", help="keep running at an interval such as '1 minute'")
+        streaming.add_argument("--files-per-batch", type=int, help="work a backlog off in batches of this many files")
+
     querying = command("query", _query, ["data"], ["output"])
     querying.add_argument("name", help="a name that the 'list' command shows")
     commands.add_parser("list", help="List the ready-made queries.")

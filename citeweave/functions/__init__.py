@@ -1 +1 @@
-"""Column expressions. All are built from Spark SQL functions, so rows never leave the JVM."""
+"""Column expressions. All but those of :mod:`citeweave.functions.packed` are built from Spark SQL functions."""

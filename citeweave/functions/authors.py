@@ -12,7 +12,9 @@ from citeweave.functions.text import fill_missing, split_without_tail
 
 # Each accented Latin letter with the ASCII letter it is built on.
 _BASE_LETTERS = {
-    letter: base for letter in map(chr, range(0xE0, 0x250)) if (base := unicodedata.normalize("NFD", letter)[0]).isascii()
+    letter: base
+    for letter in map(chr, range(0xE0, 0x250))
+    if (base := unicodedata.normalize("NFD", letter)[0]).isascii()
 }
 
 
@@ -27,10 +29,23 @@ def author_names(authors: ColumnOrName) -> Column:
     return F.array_except(names, F.array(F.lit("")))
 
 
-def name_parts(name: ColumnOrName) -> Column:
-    """A lower-case name as its words and initials, without accents or punctuation."""
+def name_form(name: ColumnOrName) -> Column:
+    """A lower-case name as its words and initials between single spaces, without accents or punctuation.
+
+    A name without any letter or digit stays as it is.
+    """
     plain = F.translate(name, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}][\p{L}\p{M}\p{N}'-]*"), 0)
+    parts = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}][\p{L}\p{M}\p{N}'-]*"), 0)
+    return F.coalesce(F.nullif(F.array_join(parts, " "), F.lit("")), name)
+
+
+def shortened_forms(form: ColumnOrName) -> Column:
+    """The other ways to write a :func:`name_form`: with the first given name, its initial, or all initials."""
+    parts = F.split(form, " ")
+    initials = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda part: F.substring(part, 1, 1))
+    given = F.array(parts[0], F.substring(parts[0], 1, 1), F.array_join(initials, " "))
+    forms = F.transform(given, lambda name: F.concat_ws(" ", name, F.element_at(parts, -1)))
+    return F.when(F.size(parts) > 1, F.array_except(forms, F.array(form)))
 
 
 def same_author(entries_a: ColumnOrName, entries_b: ColumnOrName) -> Column:

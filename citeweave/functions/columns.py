@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,13 @@ def floor_divide(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
 
 
+def round_to_bits(value: ColumnOrName, bits: int) -> Column:
+    """The nearest number that has at most ``bits`` significant binary digits."""
+    value = as_column(value).cast("double")
+    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) - (bits - 1))
+    return F.coalesce(F.rint(value / unit) * unit, value)
+
+
 def parse_int(text: ColumnOrName) -> Column:
     """Read text as a 32-bit decimal integer, outer spaces allowed; anything else is null."""
     text = as_column(text)
@@ -49,6 +56,11 @@ def constant_array(numbers: Iterable[float], element_type: str = "int") -> Colum
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
 
 
+def constant_map(entries: Mapping[object, object]) -> Column:
+    """A small mapping as a map literal."""
+    return F.create_map(*(F.lit(item) for entry in entries.items() for item in entry))
+
+
 def utc_date(moment: ColumnOrName) -> Column:
     """The date of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(floor_divide(F.unix_micros(moment), MICROS_PER_DAY).cast("int"))

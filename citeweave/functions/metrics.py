@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citeweave.functions.columns import ColumnOrName, as_column, ratio_or_zero
+from citeweave.functions.columns import ColumnOrName, as_column, ratio_or_zero, total
 
 # Each cell of the confusion matrix with its (label, prediction).
 CONFUSION_CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
-def confusion_counts(label: ColumnOrName = "label", prediction: ColumnOrName = "prediction") -> list[Column]:
-    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` over 0/1 columns."""
+def confusion_counts(copies: ColumnOrName | None = None) -> list[Column]:
+    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` over the 0/1 columns ``label`` and ``prediction``.
+
+    Each row counts once, or as often as ``copies`` says.
+    """
+    weight = F.lit(1) if copies is None else as_column(copies)
     return [
-        F.count_if((as_column(label) == truly) & (as_column(prediction) == predicted)).alias(cell)
+        total(F.when(F.expr(f"label = {truly} AND prediction = {predicted}"), weight)).alias(cell)
         for cell, (truly, predicted) in CONFUSION_CELLS.items()
     ]
 

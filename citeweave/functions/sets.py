@@ -34,11 +34,3 @@ def least_tenths(shared: ColumnOrName, combined: ColumnOrName) -> Column:
     """The smallest whole ``n`` for which the distance is strictly below ``n / 10``."""
     apart = (as_column(combined) - as_column(shared)) * 10
     return (F.call_function("div", apart, as_column(combined)) + 1).cast("int")
-
-
-def fingerprint(members: ColumnOrName) -> Column:
-    """Fold a set of integers into 64 bits. Two sets differ in at least as many members as bits."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(
-        members, F.lit(0).cast("long"), lambda bits, member: bits.bitwiseOR(F.call_function("shiftleft", one, member))
-    )

@@ -39,11 +39,16 @@ def tokens(text: ColumnOrName) -> Column:
     return split_without_tail(fill_missing(text), WHITE_SPACE, lower=True)
 
 
+def is_among(token: Column, listed: Collection[str]) -> Column:
+    """Whether a token equals one of the listed words."""
+    return token.isin(list(listed))
+
+
 def without_stop_words(token_list: ColumnOrName, stop_words: Collection[str]) -> Column:
     """Drop stop words from a token array, keeping order and repeats."""
     if not stop_words:
         return as_column(token_list)
-    return F.filter(token_list, lambda token: ~token.isin(*stop_words))
+    return F.filter(token_list, lambda token: ~is_among(token, stop_words))
 
 
 def words(text: ColumnOrName, stop_words: Collection[str]) -> Column:
@@ -54,4 +59,4 @@ def words(text: ColumnOrName, stop_words: Collection[str]) -> Column:
 def is_unclean(text: ColumnOrName, stop_words: Collection[str]) -> Column:
     """Whether text still holds capitals or stop words. Null text does not."""
     text = fill_missing(text)
-    return (text != F.lower(text)) | F.exists(F.split(text, r"\s"), lambda token: token.isin(list(stop_words)))
+    return (text != F.lower(text)) | F.exists(F.split(text, r"\s"), lambda token: is_among(token, stop_words))

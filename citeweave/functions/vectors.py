@@ -1,7 +1,4 @@
-"""Arithmetic on sparse vectors held as maps from index to value.
-
-Keys ascend, so sums run in one fixed order and every result is exactly symmetric.
-"""
+"""Reading MLlib's sparse vectors with Spark SQL functions."""
 
 from __future__ import annotations
 
@@ -12,29 +9,19 @@ from citeweave.functions.columns import ColumnOrName, as_column
 
 
 def indices(ml_vector: ColumnOrName) -> Column:
-    """The ascending indices of an MLlib sparse vector."""
+    """The ascending indices of a sparse vector."""
     return F.unwrap_udt(ml_vector)["indices"]
 
 
 def values(ml_vector: ColumnOrName) -> Column:
-    """The stored values of an MLlib sparse vector."""
+    """The stored values of a sparse vector."""
     return F.unwrap_udt(ml_vector)["values"]
 
 
-def count_map(ml_vector: ColumnOrName) -> Column:
-    """An MLlib sparse vector of whole numbers as a map."""
-    return F.map_from_arrays(indices(ml_vector), values(ml_vector).cast("array<int>"))
-
-
-def dot(vector_a: ColumnOrName, vector_b: ColumnOrName, scale: Column | None = None) -> Column:
-    """The dot product of two maps, with each index's term multiplied by its entry in ``scale``."""
-    a, b = as_column(vector_a), as_column(vector_b)
-
-    def add_term(so_far: Column, index: Column) -> Column:
-        term = a[index].cast("double") * b[index]
-        return so_far + (term if scale is None else term * scale[index])
-
-    return F.aggregate(F.array_intersect(F.map_keys(a), F.map_keys(b)), F.lit(0.0), add_term)
+def dot_with_array(ml_vector: ColumnOrName, dense: ColumnOrName) -> Column:
+    """The dot product of a sparse vector and an array of the same size."""
+    terms = F.zip_with(indices(ml_vector), values(ml_vector), lambda index, value: value * as_column(dense)[index])
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
 
 def length(components: ColumnOrName) -> Column:

@@ -8,20 +8,20 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.functions.pairs import pair_key
-from citeweave.operators.classifier import LinkModel, score, train, training_examples
+from citeweave.operators.classifier import LinkModel, pair_count, train, training_examples
 from citeweave.operators.comparison import PaperProfiles
-from citeweave.operators.evaluation import judge, with_row_count
+from citeweave.operators.evaluation import judge
 from citeweave.operators.links import label_from_truth
 from citeweave.operators.tfidf import BUCKETS
 from citeweave.sources import text_files
 from citeweave.sources.text_files import Delivery
 
 
-def train_model(papers: DataFrame, labeled: DataFrame, stop_words: Sequence[str], path: str, buckets: int = BUCKETS) -> LinkModel:
-    """Fit text weights and a forest, save both to a new folder, and return them as later jobs will load them."""
-    profiles = PaperProfiles.fit(papers, stop_words, buckets)
-    LinkModel(profiles.weights, train(training_examples(labeled, profiles))).save(papers.sparkSession, path)
-    return LinkModel.load(papers.sparkSession, path)
+def train_model(profiles: PaperProfiles, labeled: DataFrame, path: str) -> LinkModel:
+    """Train a forest, save it with its text weights to a new folder, and return both as later jobs will load them."""
+    spark = labeled.sparkSession
+    LinkModel(profiles.weights, train(training_examples(labeled, profiles))).save(spark, path)
+    return LinkModel.load(spark, path)
 
 
 def write_predictions(scored: DataFrame, path: str) -> DataFrame:
@@ -53,7 +53,7 @@ def classify_links(
         model.save(spark, model_path)
 
     candidates = text_files.read_candidate_pairs(spark, files.test).select("src", "dst")
-    predictions = write_predictions(score(model.classifier, profiles.compare(candidates)), output)
+    predictions = write_predictions(model.predict(candidates, profiles), output)
 
     judged = judge(label_from_truth(predictions, text_files.read_citations(spark, files.citations)))
-    return with_row_count(judged, "train_rows", examples)
+    return judged.withColumn("train_rows", pair_count(examples))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions.text import is_blank
 from citeweave.operators.discovery import TitleRule
 from citeweave.operators.discovery_quality import score_rule
 from citeweave.operators.eras import ERA_COUNT, fit_year_centres
@@ -22,21 +25,30 @@ def discover_links(
     clusters: int = ERA_COUNT,
     max_distance: float = MAX_DISTANCE,
     buckets: int = BUCKETS,
+    skip_blank: bool = False,
 ) -> DataFrame:
     """Cluster the years, link similar titles within each cluster, and judge the links.
 
-    The citation file only judges. The links are written as Parquet if ``output`` names a new
-    folder. The result is one row: the centres, ``predicted``, ``truth``, ``hits`` and the scores.
+    Papers without a title all match each other unless ``skip_blank`` leaves them out. The citation
+    file only judges. The links are written as Parquet if ``output`` names a new folder. The result
+    is one row: the centres, ``predicted``, ``truth``, ``hits`` and the scores.
     """
     papers = text_files.read_papers(spark, papers_path)
     # A digest of all fields lets identical rows collapse without carrying the abstracts along.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*papers.columns)), 256))
-    every_row = title_sets(papers.withColumn("digest", digest), ["digest"], buckets)
+    marks = {"digest": F.unhex(F.sha2(F.to_json(F.struct(*papers.columns)), 256)), "blank": is_blank("title")}
+    every_row = title_sets(papers.withColumns(marks), list(marks), buckets)
     rule = TitleRule(fit_year_centres(every_row, clusters), max_distance)
-    titles = materialize(every_row.dropna(subset=["paper_id", "pub_year"]).distinct().drop("digest", "buckets"))
+
+    linkable = every_row.dropna(subset=["paper_id", "pub_year"])
+    if skip_blank:
+        linkable = linkable.where(~F.col("blank"))
+    titles = materialize(linkable.select("digest", "paper_id", "pub_year", "terms").distinct().drop("digest"))
     if output:
         rule.links(titles).write.parquet(output)
 
-    scores = score_rule(rule, titles, text_files.read_citations(spark, citations_path), unique_ids=False).drop("counting")
-    centres = [*rule.centres, *[None] * clusters][:clusters]
-    return scores.select(*(F.lit(centre).cast("double").alias(f"centre_{index}") for index, centre in enumerate(centres)), "*")
+    scores = score_rule(rule, titles, text_files.read_citations(spark, citations_path), unique_ids=False)
+    centres = (
+        F.lit(centre).cast("double").alias(f"centre_{cluster}")
+        for cluster, centre in zip_longest(range(clusters), rule.centres)
+    )
+    return scores.drop("counting").select(*centres, "*")

@@ -9,81 +9,112 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.operators.joins import attach_endpoints, lookup, union_all
-from citeweave.runtime import concurrently, materialize
+from citeweave.operators.joins import attach_endpoints, lookup, union_all, union_named
+from citeweave.runtime import concurrently, materialize, scratch_scope
 from citeweave.sources import text_files
 from citeweave.sources.catalog import SCHEMAS
 from citeweave.sources.stored import StoredTable
 from citeweave.sources.text_files import CITATION_SEPARATOR, COMMENT_MARK, PAIR_SEPARATOR, Delivery
 
 # The table that each source's accepted rows go to.
-TARGETS = {"paper_lines": "papers", "train_lines": "train_pairs", "test_lines": "test_pairs", "citation_lines": "citations"}
+TARGETS = {
+    "paper_lines": "papers",
+    "train_lines": "train_pairs",
+    "test_lines": "test_pairs",
+    "citation_lines": "citations",
+}
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "source_table string, outcome string, line string"
 
 
 def open_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
     """The four typed tables and the quarantine under ``folder``."""
-    schemas = {**{name: SCHEMAS[name] for name in TARGETS.values()}, QUARANTINE: QUARANTINE_SCHEMA}
+    schemas = {name: SCHEMAS[name] for name in TARGETS.values()} | {QUARANTINE: QUARANTINE_SCHEMA}
     return {name: StoredTable(spark, f"{folder}/{name}", schema) for name, schema in schemas.items()}
 
 
 def ingest_delivery(spark: SparkSession, files: Delivery, folder: str, delivery: str = "delivery") -> DataFrame:
     """Load a delivery into the tables under ``folder`` and count its lines per source and outcome.
 
-    Each table takes a named ``delivery`` once, so a rerun after a stop writes only what is missing.
-    The counts are read back from what was stored.
+    A delivery is judged on its own, without regard to earlier ones. Each table takes a named
+    ``delivery`` once, so a rerun after a stop writes only what is missing. The counts are read back
+    from what was stored.
     """
     tables = open_tables(spark, folder)
-    if not all(table.find(delivery) for table in tables.values()):
-        papers = _judge_papers(text_files.read_lines(spark, files.papers))
-        pairs = _judge_pairs(spark, files, papers.where("outcome = 'accepted'"))
-        lines = union_all([papers, pairs])
-        rows = {name: lines.where(f"source_table = '{source}' AND outcome = 'accepted'") for source, name in TARGETS.items()}
-        rows[QUARANTINE] = lines.where("outcome <> 'accepted'")
-        concurrently(spark, lambda name: tables[name].append(rows[name], delivery), tables)
-
-    stored = {name: table.scan([table.find(delivery)]) for name, table in tables.items()}
-    accepted = (stored[name].selectExpr(f"'{source}' AS source_table", "'accepted' AS outcome") for source, name in TARGETS.items())
-    return union_all([stored[QUARANTINE], *accepted]).groupBy("source_table", "outcome").agg(F.count("*").alias("line_count"))
+    if not all(table.has(delivery) for table in tables.values()):
+        with scratch_scope():
+            rows = _rows_per_table(spark, files)
+            concurrently(spark, lambda name: tables[name].append(rows[name], delivery), tables)
+
+    stored = {name: table.written_as(delivery) for name, table in tables.items()}
+    accepted = union_named("source_table", **{source: stored[name].select() for source, name in TARGETS.items()})
+    return (
+        union_all([stored[QUARANTINE], accepted.withColumn("outcome", F.lit("accepted"))])
+        .groupBy("source_table", "outcome")
+        .agg(F.count("*").alias("line_count"))
+    )
 
 
-def _with_flaw(parsed: DataFrame, source: str, well_formed: Column) -> DataFrame:
-    """Add the outcome that the line alone decides, null if it is in order."""
-    line = F.col("line")
-    flaw = F.when(text_files.is_blank_line(line), "blank").when(line.startswith(COMMENT_MARK), "comment").when(~well_formed, "malformed")
-    return parsed.withColumns({"source_table": F.lit(source), "outcome": flaw})
+def _rows_per_table(spark: SparkSession, files: Delivery) -> dict[str, DataFrame]:
+    is_accepted = F.col("outcome") == "accepted"
+    papers = _judge_papers(text_files.read_lines(spark, files.papers))
+    lines = union_all([papers, _judge_pairs(spark, files, papers.where(is_accepted))])
+    rows = {name: lines.where(is_accepted & (F.col("source_table") == source)) for source, name in TARGETS.items()}
+    return rows | {QUARANTINE: lines.where(~is_accepted)}
 
 
 def _judge_papers(lines: DataFrame) -> DataFrame:
-    parsed = _with_flaw(text_files.parse_paper_lines(lines), "paper_lines", F.expr("paper_id IS NOT NULL AND pub_year IS NOT NULL"))
-    return _accept_first(parsed, ["paper_id"], ["line"])
+    well_formed = F.col("paper_id").isNotNull() & F.col("pub_year").isNotNull()
+    return _accept_first(_with_flaw(text_files.parse_paper_lines(lines), "paper_lines", well_formed), ["paper_id"])
 
 
 def _judge_pairs(spark: SparkSession, files: Delivery, papers: DataFrame) -> DataFrame:
-    def parsed(source: str, path: str, separator: str, shape: str) -> DataFrame:
+    def parsed(source: str, path: str, separator: str, has_its_fields: Column) -> DataFrame:
         rows = text_files.parse_pair_lines(text_files.read_lines(spark, path), separator)
-        return _with_flaw(rows, source, F.expr(f"{shape} AND NOT array_contains(fields, '')")).drop("fields")
+        return _with_flaw(rows, source, has_its_fields & ~F.array_contains("fields", "")).drop("fields")
 
+    two_ids = F.size("fields") == 2
+    two_ids_and_label = (F.size("fields") == 3) & F.get("fields", 2).isin("0", "1")
     pairs = union_all(
         [
-            parsed("train_lines", files.train, PAIR_SEPARATOR, "size(fields) = 3 AND get(fields, 2) IN ('0', '1')"),
-            parsed("test_lines", files.test, PAIR_SEPARATOR, "size(fields) = 2"),
-            parsed("citation_lines", files.citations, CITATION_SEPARATOR, "size(fields) = 2"),
+            parsed("train_lines", files.train, PAIR_SEPARATOR, two_ids_and_label),
+            parsed("test_lines", files.test, PAIR_SEPARATOR, two_ids),
+            parsed("citation_lines", files.citations, CITATION_SEPARATOR, two_ids),
         ]
     )
-    flaw = F.expr("CASE WHEN src_known IS NULL OR dst_known IS NULL THEN 'unknown_paper' WHEN src = dst THEN 'self_pair' END")
-    checked = attach_endpoints(pairs, papers.selectExpr("paper_id", "true AS known"), "left")
-    return _accept_first(checked.withColumn("outcome", F.coalesce("outcome", flaw)).select(pairs.columns), ["source_table", "line"], [])
+    outcome = (
+        F.when(F.col("outcome").isNotNull(), F.col("outcome"))
+        .when(F.col("src_known").isNull() | F.col("dst_known").isNull(), "unknown_paper")
+        .when(F.col("src") == F.col("dst"), "self_pair")
+    )
+    checked = attach_endpoints(pairs, papers.select("paper_id", F.lit(True).alias("known")), "left")
+    return _accept_first(checked.withColumn("outcome", outcome).select(pairs.columns), ["source_table", "line"])
 
 
-def _accept_first(lines: DataFrame, identity: list[str], order: list[str]) -> DataFrame:
-    """Among the undecided lines of one ``identity``, accept the first by ``order``; the others are repeats.
+def _with_flaw(parsed: DataFrame, source: str, well_formed: Column) -> DataFrame:
+    """Add the ``outcome`` that the line alone decides, null if it is in order."""
+    flaw = (
+        F.when(text_files.is_blank_line(F.col("line")), "blank")
+        .when(F.col("line").startswith(COMMENT_MARK), "comment")
+        .when(~well_formed, "malformed")
+    )
+    return parsed.withColumns({"source_table": F.lit(source), "outcome": flaw})
+
 
-    The first is found by a pre-aggregated minimum, so a line repeated a billion times fills no task.
+def _accept_first(lines: DataFrame, identity: list[str]) -> DataFrame:
+    """Among the undecided lines of one ``identity``, accept the first in text order; the others are repeats.
+
+    Only identities that occur twice are looked at, so the text of a clean delivery is never shuffled.
+    The first line is a pre-aggregated minimum, so a line repeated a billion times fills no task.
     """
     numbered = materialize(lines.withColumn("number", F.monotonically_increasing_id()))
-    first = F.min(F.struct(*order, "number"))["number"] if order else F.min("number")
-    firsts = numbered.where("outcome IS NULL").groupBy(identity).agg(first.alias("number"))
-    decided = lookup(numbered, firsts.selectExpr("number", "'accepted' AS verdict"), "number", "left")
-    return materialize(decided.withColumn("outcome", F.coalesce("outcome", "verdict", F.lit("repeat"))).select(lines.columns))
+    undecided = numbered.where("outcome IS NULL")
+    repeated = materialize(undecided.groupBy(identity).count().where("count > 1"))
+    firsts = materialize(
+        lookup(undecided, repeated, identity, "left_semi")
+        .groupBy(identity)
+        .agg(F.min_by("number", F.struct("line", "number")).alias("first"))
+    )
+    verdict = F.when(F.col("number") != F.col("first"), "repeat").otherwise("accepted")
+    decided = lookup(numbered, firsts, identity, "left").withColumn("outcome", F.coalesce("outcome", verdict))
+    return decided.select(lines.columns)

@@ -1,6 +1,6 @@
 """Keeping a stored catalog, its text weights and its discovered links up to date.
 
-:class:`PaperStore` gains a version whenever changes alter it. The derived stores label each commit
+:class:`PaperStore` gains a version whenever changes alter it. The derived stores label each write
 with the catalog version that it reflects and catch up by looking only at the papers changed since.
 So every step can be repeated, or resumed after a stop, without altering anything twice.
 """
@@ -15,47 +15,58 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.changes import CHANGE_ORDER, latest, unchanged
 from citeweave.operators.discovery import TitleRule
-from citeweave.operators.joins import attach_endpoints
-from citeweave.operators.tfidf import WEIGHT_SCHEMA, TermHasher, TextWeights
+from citeweave.operators.joins import attach_endpoints, union_named
+from citeweave.operators.tfidf import BUCKETS, STORED_WEIGHTS_SCHEMA, TermHasher, TextWeights, fit_counts
 from citeweave.operators.titles import encode_titles, universal_buckets
-from citeweave.runtime import materialize, materialize_counted
+from citeweave.runtime import materialize_counted, scratch_scope
 from citeweave.sources.catalog import PAIR_SCHEMA, PAPER_COLUMNS, PAPER_SCHEMA
-from citeweave.sources.stored import INCREMENT, KeyedTable, StoredTable
+from citeweave.sources.stored import KeyedTable, StoredTable
 
 _VERSION_LABEL = "catalog-"
 
 
 class PaperStore:
-    """The catalog with each paper's deciding change. Deletes are kept, so a late older upsert cannot revive a paper."""
+    """The catalog with each paper's deciding change.
+
+    Deletes are kept, so an older upsert that arrives late cannot revive a paper.
+    """
+
+    SCHEMA = f"{PAPER_SCHEMA}, op string, changed_at timestamp, change_id bigint"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{PAPER_SCHEMA}, op string, changed_at timestamp, change_id bigint"
-        self.table = KeyedTable(spark, path, schema, ["paper_id"], latest)
+        self.spark = spark
+        self.table = KeyedTable(spark, path, self.SCHEMA, ["paper_id"], latest)
+
+    @property
+    def version(self) -> int:
+        """A number that grows with every change to the catalog."""
+        return self.table.version
 
     def load(self, papers: DataFrame) -> None:
         """Store the starting catalog, unless the table has begun already."""
-        if not self.table.version:
+        if not self.version:
             self.table.replace(unchanged(papers, "upsert"), "start")
 
     def merge(self, changes: DataFrame) -> int:
         """Store the upserts and deletes that are newer than what the table holds; return how many there were."""
         deciding = latest(changes.where("op IN ('upsert', 'delete')"), ["paper_id"])
-        stored = self.table.read().where("change_id IS NOT NULL").select("paper_id", F.struct(*CHANGE_ORDER).alias("stored"))
-        newer = deciding.join(stored, "paper_id", "left").where(F.col("stored").isNull() | (F.struct(*CHANGE_ORDER) > F.col("stored")))
-        newer, count = materialize_counted(newer.drop("stored"))
-        if count:
-            self.table.merge(newer, f"changes-{self.table.version}")
+        moment = F.struct(*CHANGE_ORDER)
+        applied = self.table.read().where("change_id IS NOT NULL").select("paper_id", moment.alias("applied"))
+        is_newer = F.col("applied").isNull() | (moment > F.col("applied"))
+        with scratch_scope():
+            newer, count = materialize_counted(deciding.join(applied, "paper_id", "left").where(is_newer))
+            if count:
+                self.table.merge(newer.drop("applied"), f"changes-{self.version}")
         return count
 
     def papers(self, version: int | None = None) -> DataFrame:
         """The papers that exist now, or did at a version, each with its ``last_change_id``."""
-        return self.table.read(version).where("op = 'upsert'").selectExpr(*PAPER_COLUMNS, "change_id AS last_change_id")
+        present = self.table.read(version).where("op = 'upsert'")
+        return present.select(*PAPER_COLUMNS, F.col("change_id").alias("last_change_id"))
 
-
-def _reflected_version(table: StoredTable) -> int | None:
-    """The catalog version that a derived table has caught up with."""
-    labels = [commit.label for commit in table.commits if commit.label.startswith(_VERSION_LABEL)]
-    return int(labels[-1].removeprefix(_VERSION_LABEL)) if labels else None
+    def changed_since(self, version: int) -> DataFrame:
+        """The distinct ``paper_id`` of all changes merged after a version."""
+        return self.table.appended_since(version).select("paper_id").distinct()
 
 
 class WeightStore:
@@ -63,63 +74,89 @@ class WeightStore:
 
     def __init__(self, catalog: PaperStore, path: str, hasher: TermHasher, fields: Sequence[str]) -> None:
         self.catalog, self.hasher, self.fields = catalog, hasher, fields
-        self.table = StoredTable(catalog.table.spark, path, WEIGHT_SCHEMA)
-
-    def weights(self, catalog_version: int) -> TextWeights:
-        """The weights stored for a catalog version."""
-        return TextWeights.from_frame(self.table.scan([self.table.find(f"{_VERSION_LABEL}{catalog_version}")]), self.hasher)
+        self.table = StoredTable(catalog.spark, path, STORED_WEIGHTS_SCHEMA)
 
     def refresh(self) -> TextWeights:
         """Catch up with the catalog. After the first fit, only changed papers' old and new texts are tokenised."""
-        known, current = _reflected_version(self.table), self.catalog.table.version
-        if known == current:
-            return self.weights(current)
+        known = _reflected_version(self.table)
         if known is None:
-            weights = self._fit(self.catalog.papers(current))
+            weights = TextWeights.fit(self.catalog.papers(), self.hasher, self.fields)
         else:
-            changed = self.catalog.table.keys_changed_since(known)
-            removed, added = (self._fit(self.catalog.papers(version).join(changed, "paper_id", "left_semi")) for version in (known, current))
-            weights = self.weights(known).updated(removed, added)
-        self.table.replace(weights.to_frame(self.table.spark).coalesce(1), f"{_VERSION_LABEL}{current}")
+            weights = TextWeights.from_stored(self.table.read())
+            if weights.hasher != self.hasher or set(weights.fields) != set(self.fields):
+                raise ValueError(f"{self.table.path} holds weights for other stop words, buckets or fields.")
+            if known != self.catalog.version:
+                changed = self.catalog.changed_since(known)
+                weights = weights.updated(self._fit_some(changed, known), self._fit_some(changed, self.catalog.version))
+        self.table.replace(weights.to_stored(self.catalog.spark), _label(self.catalog.version))
         return weights
 
-    def _fit(self, papers: DataFrame) -> TextWeights:
+    def _fit_some(self, ids: DataFrame, version: int) -> TextWeights:
+        papers = self.catalog.papers(version).join(ids, "paper_id", "left_semi")
         return TextWeights.fit(papers, self.hasher, self.fields)
 
 
 class LinkStore:
-    """The distinct links that a :class:`TitleRule` discovers in a :class:`PaperStore`."""
+    """The distinct links that a :class:`TitleRule` discovers in a :class:`PaperStore`.
+
+    A store must always be opened with the same rule and buckets.
+    """
+
+    SCHEMA = f"{PAIR_SCHEMA}, status string, catalog_version int"
 
-    def __init__(self, catalog: PaperStore, path: str, rule: TitleRule | None = None) -> None:
-        self.catalog, self.rule = catalog, rule or TitleRule()
-        self.title_weights = WeightStore(catalog, f"{path}/title_weights", TermHasher(), ["title"])
-        schema = f"{PAIR_SCHEMA}, status string, catalog_version int"
-        self.table = KeyedTable(catalog.table.spark, f"{path}/links", schema, ["src", "dst"], partial(latest, order=["catalog_version"]))
+    def __init__(self, catalog: PaperStore, path: str, rule: TitleRule | None = None, buckets: int = BUCKETS) -> None:
+        self.catalog, self.rule, self.hasher = catalog, rule or TitleRule(), TermHasher(buckets=buckets)
+        newest = partial(latest, order=["catalog_version"])
+        self.table = KeyedTable(catalog.spark, f"{path}/links", self.SCHEMA, ["src", "dst"], newest)
+        self.title_weights = StoredTable(catalog.spark, f"{path}/title_weights", STORED_WEIGHTS_SCHEMA)
 
     def links(self) -> DataFrame:
         """The stored ``src, dst``."""
         return self.table.read().where("status = 'added'").select("src", "dst")
 
     def refresh(self) -> DataFrame:
-        """Catch up with the catalog; return the links that this call gained and lost as ``src, dst, status``."""
-        known, current, start = _reflected_version(self.table), self.catalog.table.version, self.table.version
-        if known != current:
-            difference = self._difference(known, current).withColumn("catalog_version", F.lit(current))
-            self.table.merge(difference, f"{_VERSION_LABEL}{current}")
-        written = [commit for commit in self.table.commits[start:] if commit.kind == INCREMENT]
-        return self.table.scan(written).select("src", "dst", "status")
+        """Catch up with the catalog; return the links that this call gained and lost as ``src, dst, status``.
 
-    def _difference(self, known: int | None, current: int) -> DataFrame:
-        weights = self.title_weights.refresh()
-        papers = self.catalog.papers(current).select("paper_id", "pub_year", "title")
-        titles = materialize(encode_titles(weights.hasher.count(papers, ["title"]), weights).drop("buckets"))
+        After the first call, only the changed papers' titles are searched for.
+        """
+        known, current, start = _reflected_version(self.table), self.catalog.version, self.table.version
+        if known != current:
+            with scratch_scope():
+                difference = self._difference(known).withColumn("catalog_version", F.lit(current))
+                self.table.merge(difference, _label(current))
+        return self.table.appended_since(start).select("src", "dst", "status")
+
+    def _difference(self, known: int | None) -> DataFrame:
+        papers = self.catalog.papers().select("paper_id", "pub_year", "title")
+        counted, weights = fit_counts(papers, self.hasher, ["title"])
+        self.title_weights.replace(weights.to_stored(self.catalog.spark), _label(self.catalog.version))
+        titles = encode_titles(counted, weights)
+        if known is None:
+            return self.rule.distinct_links(titles).withColumn("status", F.lit("added"))
 
         # A bucket that becomes or stops being universal alters every title's set, not just the changed ones.
-        if known is None or universal_buckets(self.title_weights.weights(known)) != universal_buckets(weights):
-            before, after = self.links(), self.rule.links(titles).select("src", "dst").distinct()
+        old_weights = TextWeights.from_stored(self.title_weights.written_as(_label(known)))
+        if universal_buckets(old_weights) != universal_buckets(weights):
+            before, after = self.links(), self.rule.distinct_links(titles)
         else:
-            changed = self.catalog.table.keys_changed_since(known)
-            before = attach_endpoints(self.links(), changed.withColumn("changed", F.lit(True)), "left").where("src_changed OR dst_changed")
+            changed = self.catalog.changed_since(known)
+            marked = attach_endpoints(self.links(), changed.withColumn("changed", F.lit(True)), "left")
+            before = marked.where("src_changed OR dst_changed")
             after = self.rule.links_touching(titles.join(changed, "paper_id", "left_semi"), titles)
-        both = before.selectExpr("src", "dst", "'removed' AS lost").join(after.withColumn("gained", F.lit("added")), ["src", "dst"], "full")
-        return both.where("lost IS NULL OR gained IS NULL").selectExpr("src", "dst", "coalesce(lost, gained) AS status")
+        return (
+            union_named("side", before=before, after=after)
+            .groupBy("src", "dst")
+            .agg(F.expr("sum(if(side = 'after', 1, -1)) AS gain"))
+            .where("gain <> 0")
+            .selectExpr("src", "dst", "if(gain > 0, 'added', 'removed') AS status")
+        )
+
+
+def _label(catalog_version: int) -> str:
+    return f"{_VERSION_LABEL}{catalog_version}"
+
+
+def _reflected_version(table: StoredTable) -> int | None:
+    """The catalog version that a derived table has caught up with."""
+    labels = [commit.label for commit in table.commits if commit.label.startswith(_VERSION_LABEL)]
+    return int(labels[-1].removeprefix(_VERSION_LABEL)) if labels else None

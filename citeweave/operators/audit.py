@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.columns import total
 from citeweave.functions.pairs import unordered_pair
 from citeweave.functions.text import is_blank, is_unclean
-from citeweave.operators.joins import attach_endpoints, union_all, with_all_keys
+from citeweave.operators.joins import attach_endpoints, union_named, with_all_keys
 from citeweave.runtime import spread
 
 EXPECTED_YEARS = (1993, 2003)
@@ -35,9 +35,13 @@ def audit_pairs(papers: DataFrame, train_pairs: DataFrame, test_pairs: DataFrame
     """Per pair table: rows that would be dropped, doubled, mislabelled or leaked from training into the test."""
     tables = {"train_pairs": train_pairs, "test_pairs": test_pairs, "citations": citations}
     distinct = (
-        union_all(rows.withColumn("source_table", F.lit(name)) for name, rows in tables.items())
+        union_named("source_table", **tables)
         .groupBy("source_table", "src", "dst")
-        .agg(F.expr("count(*) AS copies"), F.expr("count_if(label = 0) AS zeros"), F.expr("count_if(label = 1) AS ones"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(F.col("label") == 0).alias("zeros"),
+            F.count_if(F.col("label") == 1).alias("ones"),
+        )
     )
     # With repeats counted, an unordered pair has at most two rows per table.
     same_pair = Window.partitionBy(unordered_pair())
@@ -45,6 +49,7 @@ def audit_pairs(papers: DataFrame, train_pairs: DataFrame, test_pairs: DataFrame
     compared = attach_endpoints(distinct, papers.selectExpr("paper_id", "true AS known"), "left").withColumns(
         {
             "complete": F.expr("src IS NOT NULL AND dst IS NOT NULL"),
+            "unknown": F.expr("(src IS NOT NULL AND src_known IS NULL) OR (dst IS NOT NULL AND dst_known IS NULL)"),
             "first_train_src": F.min(train_src).over(same_pair),
             "disputed": (F.sum("zeros").over(same_pair) > 0) & (F.sum("ones").over(same_pair) > 0),
         }
@@ -56,7 +61,7 @@ def audit_pairs(papers: DataFrame, train_pairs: DataFrame, test_pairs: DataFrame
     report = compared.groupBy("source_table").agg(
         F.sum("copies").alias("row_count"),
         rows_where("NOT complete").alias("null_ids"),
-        rows_where("(src IS NOT NULL AND src_known IS NULL) OR (dst IS NOT NULL AND dst_known IS NULL)").alias("unknown_ids"),
+        rows_where("unknown").alias("unknown_ids"),
         rows_where("src = dst").alias("self_pairs"),
         F.expr("sum(copies - 1) AS repeats"),
         F.expr("sum(copies - zeros - ones) AS bad_labels"),

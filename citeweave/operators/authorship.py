@@ -1,37 +1,21 @@
-"""Citations seen from the authors' side, and which spellings name one person."""
+"""Citations seen from the authors' side."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeweave.functions import text
-from citeweave.functions.authors import author_names, name_parts
-from citeweave.operators.graph.components import label_components
-from citeweave.operators.graph.numbering import describe_groups
-from citeweave.operators.joins import attach_endpoints, lookup, tiled_join, union_all
-from citeweave.operators.links import both_directions
-from citeweave.operators.ordering import top_k
-from citeweave.runtime import materialize, materialize_counted, spread
-
-# What one shared trait of each kind adds to the case that two name forms are one person.
-EVIDENCE_WEIGHTS = {"coauthor": 1.0, "network": 0.5, "journal": 0.25, "subject": 0.1}
-ENOUGH_EVIDENCE = 1.0
-# A trait that more name forms than this have, such as citing a landmark, says nothing about identity.
-MAX_TRAIT_HOLDERS = 50
-
-
-def _bylines(papers: DataFrame) -> DataFrame:
-    return materialize(spread(papers.select("paper_id", "authors")).select("paper_id", author_names("authors").alias("names")))
-
-
-def _with_bylines(pairs: DataFrame, bylines: DataFrame) -> DataFrame:
-    """The distinct pairs of different known papers with ``src_names`` and ``dst_names``."""
-    return attach_endpoints(spread(pairs.select("src", "dst").where("src <> dst").distinct()), bylines)
+from citeweave.functions.authors import author_names
+from citeweave.operators.joins import attach_endpoints, lookup
+from citeweave.runtime import materialize, spread
 
 
 def link_history(pairs: DataFrame, known_links: DataFrame, papers: DataFrame) -> DataFrame:
-    """Per pair, how often its source's authors are known to cite its target's: sum, maximum and name pairs."""
+    """Per distinct pair, how often its source's authors are known to cite its target's.
+
+    Over all combinations of one name from each end, ``history_sum`` adds the known links up,
+    ``history_max`` is the largest count and ``name_pairs`` counts the combinations that have any.
+    """
     bylines = _bylines(papers)
 
     def name_pairs(rows: DataFrame) -> DataFrame:
@@ -39,10 +23,15 @@ def link_history(pairs: DataFrame, known_links: DataFrame, papers: DataFrame) ->
         return named.select("src", "dst", "citing", F.explode_outer("dst_names").alias("cited"))
 
     history = name_pairs(known_links).dropna().groupBy("citing", "cited").agg(F.count("*").alias("links"))
+    # Spark's size estimate ignores the growth through both explodes, so it must not choose a broadcast.
     return (
         lookup(name_pairs(pairs), history.hint("merge"), ["citing", "cited"], "left")
         .groupBy("src", "dst")
-        .agg(F.sum("links").alias("history_sum"), F.max("links").alias("history_max"), F.count("links").alias("name_pairs"))
+        .agg(
+            F.sum("links").alias("history_sum"),
+            F.max("links").alias("history_max"),
+            F.count("links").alias("name_pairs"),
+        )
         .fillna(0)
     )
 
@@ -50,91 +39,40 @@ def link_history(pairs: DataFrame, known_links: DataFrame, papers: DataFrame) ->
 def citation_profiles(papers: DataFrame, citations: DataFrame) -> DataFrame:
     """Per ``author``: papers, citations, self-citations and the h-index."""
     bylines = _bylines(papers)
-    links = materialize(_with_bylines(citations, bylines).selectExpr("dst AS paper_id", "array_intersect(src_names, dst_names) AS own"))
-    own = links.select(F.explode("own").alias("author")).groupBy("author").agg(F.count("*").alias("self_citations"))
-
-    # Papers are counted per citation count first, so the window stays short for any author.
-    cited = bylines.join(links.groupBy("paper_id").agg(F.count("*").alias("cited")), "paper_id", "left").fillna(0)
-    levels = cited.select(F.explode("names").alias("author"), "cited").groupBy("author", "cited").agg(F.count("*").alias("papers"))
-    levels = levels.withColumn("at_least", F.sum("papers").over(Window.partitionBy("author").orderBy(F.desc("cited"))))
-    profiles = levels.groupBy("author").agg(
-        F.expr("sum(papers) AS paper_count"), F.expr("sum(papers * cited) AS citation_count"), F.expr("max(least(cited, at_least)) AS h_index")
+    links = materialize(
+        _with_bylines(citations, bylines).select(
+            F.col("dst").alias("paper_id"), F.array_intersect("src_names", "dst_names").alias("on_both")
+        )
     )
-    return profiles.join(own, "author", "left").fillna(0).select("author", "paper_count", "citation_count", "self_citations", "h_index")
-
-
-def resolve_names(papers: DataFrame, known_links: DataFrame) -> DataFrame:
-    """Map each author ``spelling`` to a ``person``, named by that person's most used spelling.
-
-    Spellings that differ only in spacing, punctuation or accents have one form and are one person.
-    A form that abbreviates others ("j smith" for "j a smith" or "john smith") joins the one with
-    which it shares the most co-authors, linked papers, journals and title words, if that is enough
-    and they never appear on the same paper. Joining only one keeps it from tying namesakes together.
-    ``matched_by`` is 'self', 'spelling' or 'evidence'.
-    """
-    mentions = spread(papers.select("paper_id", "authors")).select("paper_id", F.explode(author_names("authors")).alias("spelling"))
-    form = F.coalesce(F.nullif(F.array_join(name_parts("spelling"), " "), F.lit("")), F.col("spelling"))
-    mentions = materialize(mentions.withColumn("form", form))
-    forms = materialize(mentions.select("form").distinct().withColumn("node", F.monotonically_increasing_id()))
-
-    options, option_count = materialize_counted(_abbreviations(forms))
-    matches = _best_supported(options, mentions, papers, known_links) if option_count else options
-    edges = attach_endpoints(matches.selectExpr("short AS src", "long AS dst"), forms, key="form")
-    people = label_components(forms, edges.selectExpr("src_node AS src", "dst_node AS dst"))
-
-    spellings = lookup(mentions.groupBy("spelling", "form").agg(F.count("*").alias("paper_count")), people, "form")
-    usual = F.min(F.struct(-F.col("paper_count"), "spelling", "form"))
-    return describe_groups(spellings, usual=usual, spelling_count=F.count("*"), person_mentions=F.sum("paper_count")).selectExpr(
-        "spelling",
-        "usual.spelling AS person",
-        "CASE WHEN spelling = usual.spelling THEN 'self' WHEN form = usual.form THEN 'spelling' ELSE 'evidence' END AS matched_by",
-        *("paper_count", "spelling_count", "person_mentions"),
+    self_citations = (
+        links.select(F.explode("on_both").alias("author")).groupBy("author").agg(F.count("*").alias("self_citations"))
     )
 
-
-def with_resolved_authors(papers: DataFrame, people: DataFrame) -> DataFrame:
-    """Rewrite ``authors`` with the persons of :func:`resolve_names`, so that author features compare people."""
-    mentions = papers.select("paper_id", F.explode(author_names("authors")).alias("spelling"))
-    resolved = lookup(mentions, people.select("spelling", "person"), "spelling")
-    bylines = resolved.groupBy("paper_id").agg(F.array_join(F.sort_array(F.collect_set("person")), ",").alias("authors"))
-    return papers.drop("authors").join(bylines, "paper_id", "left").select(papers.columns)
-
-
-def _abbreviations(forms: DataFrame) -> DataFrame:
-    """``short, long`` for the existing forms that arise from another by cutting or dropping given names."""
-    named = forms.selectExpr("form AS long", "split(form, ' ') AS parts").where("size(parts) > 1")
-    shortened = named.selectExpr(
-        "long",
-        """explode(array_distinct(transform(
-               array(parts[0], left(parts[0], 1), array_join(transform(slice(parts, 1, size(parts) - 1), part -> left(part, 1)), ' ')),
-               given -> given || ' ' || element_at(parts, -1)))) AS short""",
+    # Papers are counted per citation count first, so the window stays short for any author.
+    times_cited = links.groupBy("paper_id").agg(F.count("*").alias("cited"))
+    most_cited_first = Window.partitionBy("author").orderBy(F.desc("cited"))
+    profiles = (
+        bylines.join(times_cited, "paper_id", "left")
+        .select(F.explode("names").alias("author"), F.coalesce("cited", F.lit(0)).alias("cited"))
+        .groupBy("author", "cited")
+        .agg(F.count("*").alias("papers"))
+        .withColumn("papers_cited_as_often", F.sum("papers").over(most_cited_first))
+        .groupBy("author")
+        .agg(
+            F.sum("papers").alias("paper_count"),
+            F.sum(F.col("papers") * F.col("cited")).alias("citation_count"),
+            F.max(F.least("cited", "papers_cited_as_often")).alias("h_index"),
+        )
     )
-    return lookup(shortened.where("short <> long"), forms.selectExpr("form AS short"), "short", "left_semi")
+    report = profiles.join(self_citations, "author", "left").fillna(0)
+    return report.select("author", "paper_count", "citation_count", "self_citations", "h_index")
 
 
-def _best_supported(options: DataFrame, mentions: DataFrame, papers: DataFrame, known_links: DataFrame) -> DataFrame:
-    in_question = options.selectExpr("explode(array(short, long)) AS form").distinct()
-    their_papers = lookup(mentions, in_question, "form", "left_semi").select("form", "paper_id")
-    traits = materialize(tiled_join(their_papers, _paper_traits(papers, mentions, known_links), "paper_id").drop("paper_id").distinct())
-    holders = traits.groupBy("kind", "trait").count()
-    telling = lookup(traits, holders.where(f"count <= {MAX_TRAIT_HOLDERS} OR kind = 'byline'"), ["kind", "trait"], "left_semi")
-
-    offered = telling.withColumnRenamed("form", "long").join(options, "long")
-    shared = lookup(offered, telling.withColumnRenamed("form", "short"), ["short", "kind", "trait"], "left_semi")
-    weight = F.create_map(*(F.lit(item) for entry in EVIDENCE_WEIGHTS.items() for item in entry))[F.col("kind")]
-    cases = shared.groupBy("short", "long").agg(F.round(F.sum(weight), 6).alias("evidence"), F.expr("max(kind = 'byline') AS together"))
-    return top_k(cases.where(f"evidence >= {ENOUGH_EVIDENCE} AND NOT together"), ["short"], [F.desc("evidence"), "long"], 1)
+def _bylines(papers: DataFrame) -> DataFrame:
+    authors = spread(papers.select("paper_id", "authors"))
+    return materialize(authors.select("paper_id", author_names("authors").alias("names")))
 
 
-def _paper_traits(papers: DataFrame, mentions: DataFrame, known_links: DataFrame) -> DataFrame:
-    """``paper_id, kind, trait``. A paper is part of its own network, so a direct link counts twice."""
-    itself = papers.select("paper_id", F.col("paper_id").alias("trait"))
-    by_kind = {
-        "byline": itself,
-        "coauthor": mentions.select("paper_id", "form"),
-        "network": itself.union(both_directions(known_links)),
-        "journal": papers.select("paper_id", F.trim(F.lower("journal"))),
-        "subject": papers.select("paper_id", F.explode(text.words("title", ()))),
-    }
-    traits = union_all(rows.toDF("paper_id", "trait").withColumn("kind", F.lit(kind)) for kind, rows in by_kind.items())
-    return traits.where("trait <> ''")
+def _with_bylines(pairs: DataFrame, bylines: DataFrame) -> DataFrame:
+    """The distinct pairs of different known papers with ``src_names`` and ``dst_names``."""
+    return attach_endpoints(spread(pairs.select("src", "dst").where("src <> dst").distinct()), bylines)

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, floor_divide, utc_date
+from citeweave.operators.joins import union_all
+from citeweave.operators.ordering import running
+from citeweave.runtime import materialize
 
 CHANGE_ORDER = ("changed_at", "change_id")
 LATE_AFTER_HOURS = 48
+# Even one paper's changes of one day are swept through in stretches of this length, by different tasks.
+MICROS_PER_SLAB = 1_000_000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = CHANGE_ORDER) -> DataFrame:
     """Each key's last row by ``order``, reduced before the shuffle. Nulls come first, so any change beats none."""
     rest = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_last")).select(*keys, "_last.*")
+    last = F.max_by(F.struct(*rest), F.struct(*order)).alias("_last")
+    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
 def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,15 +32,17 @@ def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def unchanged(rows: DataFrame, op: str) -> DataFrame:
     """Give starting rows the columns of a change that precedes all others."""
-    return rows.selectExpr("*", f"'{op}' AS op", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
+    return rows.withColumns(
+        {"op": F.lit(op), "changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")}
+    )
 
 
 def daily_citation_counts(changes: DataFrame) -> DataFrame:
     """Per UTC ``change_day`` and ``dst`` of distinct changes: ``adds``, ``removes`` and ``late_changes``."""
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
     return changes.groupBy(utc_date("changed_at").alias("change_day"), "dst").agg(
-        F.expr("count_if(op = 'add') AS adds"),
-        F.expr("count_if(op = 'remove') AS removes"),
+        F.count_if(F.col("op") == "add").alias("adds"),
+        F.count_if(F.col("op") == "remove").alias("removes"),
         F.count_if(delay > LATE_AFTER_HOURS * MICROS_PER_HOUR).alias("late_changes"),
     )
 
@@ -47,34 +55,64 @@ def arrival_events(paper_changes: DataFrame, citation_changes: DataFrame) -> Dat
     """
     moment = F.unix_micros("changed_at")
     day = floor_divide(moment, MICROS_PER_DAY)
-    upserts = paper_changes.where("op = 'upsert'").select("paper_id", day.alias("day"), moment.alias("moment"), "change_id")
+    upserts = paper_changes.where("op = 'upsert'").select(
+        "paper_id", day.alias("day"), moment.alias("moment"), "change_id"
+    )
     citations = citation_changes.where("op = 'add' AND src IS NOT NULL AND dst IS NOT NULL").select(
         F.col("src").alias("paper_id"), F.explode(F.array(day - 1, day)).alias("day"), moment.alias("moment"), "dst"
     )
-    return upserts.unionByName(citations, allowMissingColumns=True)
+    return union_all([upserts, citations])
 
 
 def references_after_upserts(events: DataFrame) -> DataFrame:
     """Per upsert of :func:`arrival_events`: the distinct papers it cites within 24 hours, and the first such time.
 
-    Upserts are never paired with citations. A citation covers the upserts of the 24 hours before
-    it that no earlier citation of the same paper covers, so one sweep through a day's events, with
-    +1 where such a span opens and -1 where it closes, counts distinct papers.
+    Upserts are never paired with citations. One sweep goes backwards through each paper's day,
+    counting the :func:`_counting_spans` that are open and remembering the last citation it passed.
     """
-    events = events.distinct()
-    day = ("paper_id", "day")
-    earlier = F.lag("moment").over(Window.partitionBy(*day, "dst").orderBy("moment"))
-    spans = events.where("dst IS NOT NULL").withColumn("opens", F.greatest(F.col("moment") - MICROS_PER_DAY, earlier + 1))
-    marks = spans.selectExpr(*day, "stack(2, opens, 1, moment, -1) AS (moment, step)").groupBy(*day, "moment", "step").count()
-    upserts = events.where("dst IS NULL").selectExpr(*day, "moment", "0 AS step", "0L AS count", "change_id")
-
-    backwards = Window.partitionBy(*day).orderBy(F.desc("moment"), "step")
-    next_citation = F.min(F.when(F.col("step") < 0, F.col("moment"))).over(backwards)
-    swept = marks.unionByName(upserts, allowMissingColumns=True).select(
+    day = ["paper_id", "day"]
+    span_ends = _counting_spans(events).selectExpr(*day, "stack(2, closes, 1, opens - 1, -1) AS (moment, cited)")
+    changes = events.selectExpr(*day, "moment", "change_id", "if(dst IS NULL, NULL, moment) AS citation_at")
+    marks = materialize(
+        union_all([span_ends, changes])
+        .groupBy(*day, "moment", "change_id")
+        .agg(F.sum("cited").alias("cited"), F.min("citation_at").alias("citation_at"))
+    )
+    swept = running(
+        marks,
+        {"cited": F.sum, "citation_at": F.min},
+        order=[F.desc("moment"), F.asc_nulls_first("change_id")],
+        slab=-floor_divide(F.col("moment"), MICROS_PER_SLAB),
+        by=day,
+    )
+    return swept.where("change_id IS NOT NULL").selectExpr(
         "change_id",
         "paper_id",
-        F.sum(-F.col("step") * F.col("count")).over(backwards).alias("reference_count"),
-        F.timestamp_micros(next_citation).alias("first_reference_at"),
+        "coalesce(cited_so_far, 0) AS reference_count",
+        "if(cited_so_far > 0, timestamp_micros(citation_at_so_far), NULL) AS first_reference_at",
+    )
+
+
+def _counting_spans(events: DataFrame) -> DataFrame:
+    """Per paper, day and cited paper, the moments (``opens`` to ``closes``) at which an upsert would count it.
+
+    These are at most two spans without overlap: from the start of the day until the day's last such
+    citation, and from 24 hours before the next day's first one until the end of the day.
+    """
+    day_start, moment = F.col("day") * MICROS_PER_DAY, F.col("moment")
+    day_end = day_start + MICROS_PER_DAY - 1
+    cited = (
+        events.where("dst IS NOT NULL")
+        .groupBy("paper_id", "day", "dst")
+        .agg(
+            F.max(F.when(moment <= day_end, moment)).alias("last_today"),
+            F.min(F.when(moment > day_end, moment)).alias("first_tomorrow"),
+        )
+    )
+    early = (day_start, F.col("last_today"))
+    late = (
+        F.greatest(F.col("first_tomorrow") - MICROS_PER_DAY, F.col("last_today") + 1),
+        F.when(F.col("first_tomorrow").isNotNull(), day_end),
     )
-    in_time = F.when(F.col("reference_count") > 0, F.col("first_reference_at"))
-    return swept.where("change_id IS NOT NULL").withColumn("first_reference_at", in_time)
+    spans = cited.select("paper_id", "day", F.stack(F.lit(2), *early, *late).alias("opens", "closes"))
+    return spans.where("opens <= closes")

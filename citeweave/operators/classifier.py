@@ -1,21 +1,28 @@
-"""Training a link classifier on compared pairs, scoring with it, and keeping it."""
+"""Training a link classifier on compared pairs, scoring with it, and keeping it.
+
+A tree learner sorts each feature into at most 32 bins and then only counts rows per bin. So
+features enter a model rounded to a grid that is finer than those bins, and equal rows are counted
+before learning starts. Every row still counts, through its weight, but the pairs are read once
+instead of once per tree level, and what the learner iterates over hardly grows with them.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.functions.columns import flag
+from citeweave.functions.columns import flag, round_to_bits, total
 from citeweave.operators.comparison import FEATURES, PaperProfiles
 from citeweave.operators.tfidf import TextWeights
-from citeweave.runtime import materialize
+from citeweave.runtime import materialize, measure
 
 TREES = 30
 DEPTH = 5
@@ -23,6 +30,12 @@ DEPTH = 5
 FOREST_SEED = 207336481
 DECISION_THRESHOLD = 0.5
 
+# Eight grid points per doubling; flags and counts up to 16 stay exact.
+SIGNIFICANT_BITS = 4
+# Bagging keeps or drops a weighted row as a whole, so no row may carry more than this share of the weight.
+MAX_ROW_SHARE = 1e-4
+TALLY_ROWS_PER_TASK = 10_000
+
 # Declaring both classes spares MLlib a pass over the labels and allows training on one class alone.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -37,52 +50,90 @@ def usable(labeled: DataFrame) -> DataFrame:
     return labeled.where("label IN (0, 1)")
 
 
+def assemble(compared: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Pack feature columns into the vector column ``features``; a null value raises."""
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(compared)
+
+
+def tally(compared: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ()) -> DataFrame:
+    """Store labelled pairs as a model sees them: the ``copies`` of each ``by``, ``label`` and rounded features."""
+    rounded = (round_to_bits(name, SIGNIFICANT_BITS).alias(name) for name in features)
+    return materialize(compared.groupBy(*by, "label", *rounded).agg(F.count("*").alias("copies")))
+
+
 def training_examples(labeled: DataFrame, profiles: PaperProfiles) -> DataFrame:
-    """The usable pairs of known papers with their features, stored because learners read them often."""
-    return materialize(profiles.compare(usable(labeled)))
+    """The :func:`tally` of all usable pairs of known papers."""
+    return tally(profiles.compare(usable(labeled)))
 
 
-def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
-    """Packs feature columns into the vector column ``features``; a null value raises."""
-    return VectorAssembler(inputCols=list(features), outputCol="features")
+def pair_count(examples: DataFrame) -> Column:
+    """The number of pairs in a :func:`tally`, for use in a report."""
+    return F.lit(measure(examples, pairs=total("copies"))["pairs"]).cast("long")
 
 
-def train(examples: DataFrame, learner: Estimator | None = None, features: Sequence[str] = FEATURES) -> PipelineModel:
-    """Fit a probabilistic classifier, by default :func:`forest`, on all examples."""
-    if examples.isEmpty():
-        raise ValueError("There is no labelled pair of known papers to train on.")
-    labeled = examples.select(*features, F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES))
-    return Pipeline(stages=[assembler(features), learner or forest()]).fit(labeled)
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted probabilistic MLlib model and the feature columns that it reads."""
 
+    model: Model
+    features: Sequence[str] = FEATURES
 
-def score(classifier: PipelineModel, compared: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a link and the 0/1 ``prediction``, batch or stream."""
-    scored = classifier.transform(compared).select(*compared.columns, vector_to_array("probability")[1].alias("probability"))
-    return scored.withColumn("prediction", flag(F.col("probability") > DECISION_THRESHOLD))
+    def score(self, compared: DataFrame) -> DataFrame:
+        """Add the ``probability`` of a link and the 0/1 ``prediction`` to pairs, a stream of them or a tally."""
+        rounded = {f"_{name}": round_to_bits(name, SIGNIFICANT_BITS) for name in self.features}
+        scored = self.model.transform(assemble(compared.withColumns(rounded), list(rounded)))
+        scored = scored.select(*compared.columns, vector_to_array("probability")[1].alias("probability"))
+        return scored.withColumn("prediction", flag(F.col("probability") > DECISION_THRESHOLD))
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of a tree model's impurity reduction."""
+        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
+
+
+def train(examples: DataFrame, learner: Estimator | None = None, features: Sequence[str] = FEATURES) -> Classifier:
+    """Fit a learner, by default :func:`forest`, on a :func:`tally`.
+
+    The rows are put into a fixed order first, so the same pairs give the same model however they were stored.
+    """
+    size = measure(examples, rows=F.count("*"), pairs=total("copies"))
+    if not size["pairs"]:
+        raise ValueError("There is no labelled pair of known papers to train on.")
+
+    columns = ["label", *features]
+    counts = (
+        examples.repartition(math.ceil(size["rows"] / TALLY_ROWS_PER_TASK), *columns)
+        .groupBy(columns)
+        .agg(F.sum("copies").alias("copies"))
+        .sortWithinPartitions(columns)
+    )
+    parts = F.ceil(F.col("copies") / max(1.0, size["pairs"] * MAX_ROW_SHARE)).cast("int")
+    weighted = counts.select(
+        *features,
+        F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
+        F.explode(F.array_repeat(F.col("copies") / parts, parts)).alias("weight"),
+    )
+    learner = learner or forest()
+    return Classifier(learner.fit(assemble(weighted, features), {learner.weightCol: "weight"}), features)
 
 
 @dataclass(frozen=True)
 class LinkModel:
-    """A classifier together with the text weights that its features were computed under."""
+    """A forest on the four pair features, together with the text weights that they were computed under."""
 
     weights: TextWeights
-    classifier: PipelineModel
+    classifier: Classifier
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinkModel:
         """Read what :meth:`save` wrote."""
-        return cls(TextWeights.load(spark, f"{path}/weights"), PipelineModel.load(f"{path}/classifier"))
+        trees = RandomForestClassificationModel.load(f"{path}/forest")
+        return cls(TextWeights.load(spark, f"{path}/weights"), Classifier(trees))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write both parts to a new folder."""
         self.weights.save(spark, f"{path}/weights")
-        self.classifier.save(f"{path}/classifier")
-
-    def predict(self, pairs: DataFrame, papers: DataFrame) -> DataFrame:
-        """Compare and score pairs of any papers without fitting anything."""
-        return score(self.classifier, PaperProfiles.under(self.weights, papers).compare(pairs))
+        self.classifier.model.save(f"{path}/forest")
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of a tree model's impurity reduction."""
-        packing, trees = self.classifier.stages
-        return dict(zip(packing.getInputCols(), trees.featureImportances.toArray().tolist()))
+    def predict(self, pairs: DataFrame, profiles: PaperProfiles, how: str = "inner", **extra: Column) -> DataFrame:
+        """Compare pairs under the model's weights, as :meth:`PaperProfiles.compare` does, and score them."""
+        return self.classifier.score(profiles.reweighted(self.weights).compare(pairs, how, **extra))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions import vectors
 from citeweave.functions.authors import author_entries, author_names, equal_entry_count, same_author
-from citeweave.functions.columns import constant_array, ratio_or_zero
+from citeweave.functions.columns import ratio_or_zero
+from citeweave.functions.packed import Packing
 from citeweave.functions.pairs import cited_paper, citing_paper, same_journal, year_gap
 from citeweave.operators.joins import attach_endpoints
-from citeweave.operators.tfidf import BUCKETS, TEXT_FIELDS, TermHasher, TextWeights, fit_counts
+from citeweave.operators.tfidf import BUCKETS, TEXT_FIELDS, TermHasher, TextWeights
 from citeweave.runtime import materialize, spread
 
 FEATURES = ("abstract_dot", "title_dot", "same_author", "same_journal")
@@ -23,41 +25,46 @@ def normalize_papers(papers: DataFrame) -> DataFrame:
     return papers.withColumns({name: F.lower(name) for name in ("title", "authors", "journal")})
 
 
+@dataclass(frozen=True)
 class PaperProfiles:
     """Every paper reduced to what comparisons need, so that no text is read again per pair.
 
-    Profiles hold small term counts rather than weights, which halves what travels with each pair.
+    The stored ``table`` has ``paper_id, pub_year, authors, journal`` and the packed term counts of
+    ``title`` and ``abstract``. Counts are smaller than weights and valid under any fit, so the
+    ``weights`` are applied only when two papers are compared.
     """
 
-    def __init__(self, counted: DataFrame, weights: TextWeights) -> None:
-        self.weights = weights
-        self.table = counted.select(
-            "paper_id",
-            "pub_year",
-            author_entries("authors").alias("authors"),
-            "journal",
-            *(vectors.count_map(f"{field}_counts").alias(field) for field in TEXT_FIELDS),
-        )
+    table: DataFrame
+    weights: TextWeights
 
     @classmethod
     def fit(cls, papers: DataFrame, stop_words: Sequence[str], buckets: int = BUCKETS) -> PaperProfiles:
         """Profiles under title and abstract weights fitted on these same papers."""
-        return cls(*fit_counts(normalize_papers(papers), TermHasher(tuple(stop_words), buckets)))
+        hasher = TermHasher(tuple(stop_words), buckets)
+        table = _store_profiles(papers, hasher)
+        used = {field: _count_packing(hasher).indices(field) for field in TEXT_FIELDS}
+        return cls(table, TextWeights.from_buckets(table, hasher, used))
 
     @classmethod
     def under(cls, weights: TextWeights, papers: DataFrame) -> PaperProfiles:
-        """Profiles under frozen weights, as a saved model needs them."""
-        return cls(materialize(weights.hasher.count(normalize_papers(papers), TEXT_FIELDS)), weights)
+        """Profiles under frozen weights, such as those of a saved model."""
+        return cls(_store_profiles(papers, weights.hasher), weights)
+
+    def reweighted(self, weights: TextWeights) -> PaperProfiles:
+        """The same profiles under other weights, without reading any text again."""
+        if weights.hasher != self.weights.hasher:
+            raise ValueError("These profiles were counted with other stop words or buckets than the weights.")
+        return PaperProfiles(self.table, weights)
 
     def compare(self, pairs: DataFrame, how: str = "inner", **extra: Column) -> DataFrame:
         """Add the four symmetric ``FEATURES`` to each ``src, dst`` row, batch or stream.
 
-        The dot products are not normalised. With ``how="left"`` a pair with an unknown paper stays
-        and has null dot products. ``extra`` columns may use the profiles' ``src_*`` and ``dst_*``.
+        The dot products are not normalised. With ``how="left"`` a pair with an unknown paper stays,
+        and its features are 0. ``extra`` columns may use the profiles' ``src_*`` and ``dst_*``.
         """
         features = {
-            "abstract_dot": self._dot("abstract"),
-            "title_dot": self._dot("title"),
+            "abstract_dot": self._dot("abstract", "src_abstract", "dst_abstract"),
+            "title_dot": self._dot("title", "src_title", "dst_title"),
             "same_author": same_author("src_authors", "dst_authors"),
             "same_journal": same_journal("src_journal", "dst_journal"),
             **extra,
@@ -67,20 +74,39 @@ class PaperProfiles:
 
     def cosines(self, pairs: DataFrame) -> DataFrame:
         """Add ``title_cosine`` and ``abstract_cosine``, which are 0 beside a vector of length 0."""
-        lengths = {f"{field}_length": F.sqrt(self._dot(field, "", "")) for field in TEXT_FIELDS}
-        cosines = (
-            ratio_or_zero(self._dot(field), F.expr(f"src_{field}_length * dst_{field}_length")).alias(f"{field}_cosine")
-            for field in TEXT_FIELDS
+
+        def cosine(field: str) -> Column:
+            lengths = F.col(f"src_{field}_length") * F.col(f"dst_{field}_length")
+            return ratio_or_zero(self._dot(field, f"src_{field}", f"dst_{field}"), lengths).alias(f"{field}_cosine")
+
+        measured = self.table.withColumns(
+            {f"{field}_length": F.sqrt(self._dot(field, field, field)) for field in TEXT_FIELDS}
         )
-        return attach_endpoints(spread(pairs), self.table.withColumns(lengths)).select(*pairs.columns, *cosines)
+        return attach_endpoints(spread(pairs), measured).select(*pairs.columns, *map(cosine, TEXT_FIELDS))
+
+    def _dot(self, field: str, counts_a: str, counts_b: str) -> Column:
+        return _count_packing(self.weights.hasher).dot(counts_a, counts_b, scale=self.weights.idf(field) ** 2)
 
-    def _dot(self, field: str, left: str = "src_", right: str = "dst_") -> Column:
-        return vectors.dot(left + field, right + field, constant_array(self.weights.idf(field) ** 2, "double"))
+
+def _count_packing(hasher: TermHasher) -> Packing:
+    return Packing("uint16" if hasher.buckets <= 1 << 16 else "uint32", "uint32")
+
+
+def _store_profiles(papers: DataFrame, hasher: TermHasher) -> DataFrame:
+    def packed(field: str) -> Column:
+        counts = f"{field}_counts"
+        return _count_packing(hasher).pack(vectors.indices(counts), vectors.values(counts)).alias(field)
+
+    counted = hasher.count(normalize_papers(papers), TEXT_FIELDS)
+    authors = author_entries("authors").alias("authors")
+    return materialize(counted.select("paper_id", "pub_year", authors, "journal", *map(packed, TEXT_FIELDS)))
 
 
 def shared_authors(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     """Add ``shared_raw``, the equal entries as written, and ``shared_clean``, the common cleaned names."""
-    lists = papers.select("paper_id", author_entries("authors").alias("entries"), author_names("authors").alias("names"))
+    lists = papers.select(
+        "paper_id", author_entries("authors").alias("entries"), author_names("authors").alias("names")
+    )
     return attach_endpoints(spread(pairs), lists).select(
         *pairs.columns,
         equal_entry_count("src_entries", "dst_entries").alias("shared_raw"),

@@ -1,4 +1,4 @@
-"""Proposing links from the papers alone. No function here sees the true network."""
+"""Proposing links from the papers alone. No proposal here depends on the true network."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from citeweave.functions.pairs import ERA_CENTRES, cited_paper, citing_paper, ne
 from citeweave.functions.sets import closer_than
 from citeweave.operators.graph.components import label_components
 from citeweave.operators.joins import attach_endpoints, lookup, tiled_join
-from citeweave.operators.set_join import SetGroups, SetIndex, matching_rows, similar_groups
+from citeweave.operators.set_join import SetIndex, matching_rows, similar_groups
 from citeweave.operators.titles import MAX_DISTANCE, similar_titles
 from citeweave.runtime import materialize, spread
 
@@ -54,8 +54,12 @@ class TitleRule:
         """
         return self._decide(similar_titles(self.clustered(titles), self.max_distance, block=["cluster"]))
 
+    def distinct_links(self, titles: DataFrame) -> DataFrame:
+        """Each ``src, dst`` of :meth:`links` once. Paper ids must be unique."""
+        return self.links(titles).where("src = id_a").select("src", "dst")
+
     def links_touching(self, some_titles: DataFrame, titles: DataFrame) -> DataFrame:
-        """The distinct ``src, dst`` of :meth:`links` that have an end among ``some_titles``."""
+        """The :meth:`distinct_links` that have an end among ``some_titles``."""
         few, many = (SetIndex(self.clustered(rows), ["cluster"]) for rows in (some_titles, titles))
         pairs = drop_self_pairs(matching_rows(few, many, self.max_distance), "paper_id_a", "paper_id_b")
         directions = pairs.selectExpr(
@@ -86,23 +90,29 @@ class TitleRule:
 
         Papers with one title and cluster enter the graph as a single node.
         """
-        papers = self.clustered(titles)
-        groups = SetGroups(papers, ["cluster"], smallest=F.min("paper_id"), earliest=F.min(F.struct("pub_year", "paper_id")))
-        edges = similar_groups(groups, self.max_distance).selectExpr("group_a AS src", "group_b AS dst")
-        nodes = materialize(label_components(groups.table.withColumnRenamed("group", "node"), edges))
-        families = nodes.groupBy("label").agg(
-            F.min("smallest").alias("family"), F.sum("copies").alias("family_size"), F.min("earliest")["paper_id"].alias("origin")
+        index = SetIndex(self.clustered(titles), ["cluster"])
+        edges = similar_groups(index, self.max_distance).selectExpr("group_a AS src", "group_b AS dst")
+        papers = materialize(label_components(index.members.withColumnRenamed("group", "node"), edges))
+        families = papers.groupBy("label").agg(
+            F.min("paper_id").alias("family"),
+            F.count("*").alias("family_size"),
+            F.min_by("paper_id", F.struct("pub_year", "paper_id")).alias("origin"),
         )
-        described = lookup(nodes, families.where("family_size > 1"), "label")
-        return lookup(papers, described, ["terms", "cluster"]).select("paper_id", "family", "family_size", "origin")
+        described = lookup(papers, families.where("family_size > 1"), "label")
+        return described.select("paper_id", "family", "family_size", "origin")
 
     def _decide(self, similar: DataFrame) -> DataFrame:
-        ordered = similar.selectExpr(
-            "stack(2, id_a, id_b, year_a, year_b, id_b, id_a, year_b, year_a) AS (id_a, id_b, year_a, year_b)", "jaccard_distance"
+        both_orders = similar.selectExpr(
+            "stack(2, id_a, id_b, year_a, year_b, id_b, id_a, year_b, year_a) AS (id_a, id_b, year_a, year_b)",
+            "jaccard_distance",
         )
         cluster_a, cluster_b = nearest_centre("year_a", self.centres), nearest_centre("year_b", self.centres)
-        return ordered.select(
-            *("id_a", "id_b", "jaccard_distance", "year_a", "year_b"),
+        return both_orders.select(
+            "id_a",
+            "id_b",
+            "jaccard_distance",
+            "year_a",
+            "year_b",
             cluster_a.alias("cluster_a"),
             cluster_b.alias("cluster_b"),
             same_cluster(cluster_a, cluster_b).alias("prediction"),
@@ -114,14 +124,18 @@ class TitleRule:
 def links_by_authors(papers: DataFrame, max_gap: int = 2) -> DataFrame:
     """Pairs that share an author within ``max_gap`` years: ``src`` (newer), ``dst, shared_authors, year_gap``.
 
-    The year is part of the join key, so papers too far apart never meet.
+    The year is part of the join key, so papers too far apart never meet, and the work follows the
+    size of the result.
     """
     dated = spread(papers.where("pub_year IS NOT NULL").select("paper_id", "pub_year", "authors"))
-    bylines = materialize(dated.select("paper_id", F.col("pub_year").cast("long"), F.explode(author_names("authors")).alias("name")))
-    newer = bylines.selectExpr("paper_id AS src", "name", "pub_year", f"explode(sequence(0, {max_gap})) AS year_gap")
-    newer = newer.withColumn("pub_year", F.col("pub_year") - F.col("year_gap"))
+    bylines = materialize(
+        dated.select("paper_id", F.col("pub_year").cast("long"), F.explode(author_names("authors")).alias("name"))
+    )
+    looking_back = bylines.selectExpr("*", f"explode(sequence(0, {max_gap})) AS year_gap").selectExpr(
+        "paper_id AS src", "name", "pub_year - year_gap AS pub_year", "year_gap"
+    )
     return (
-        tiled_join(newer, bylines.withColumnRenamed("paper_id", "dst"), ["name", "pub_year"])
+        tiled_join(looking_back, bylines.withColumnRenamed("paper_id", "dst"), ["name", "pub_year"])
         .where("year_gap > 0 OR src < dst")
         .groupBy("src", "dst", "year_gap")
         .agg(F.count("*").alias("shared_authors"))

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.columns import total
 from citeweave.functions.metrics import retrieval_scores
 from citeweave.functions.pairs import nearest_centre, pairs_among, year_gap
 from citeweave.operators.discovery import TitleRule
-from citeweave.operators.joins import attach_endpoints, lookup, union_all, with_all_keys
-from citeweave.operators.links import is_comment, undirected_links
+from citeweave.operators.joins import attach_endpoints, lookup, union_all, union_named, with_all_keys
+from citeweave.operators.links import both_directions, is_real_citation, undirected_links
 from citeweave.operators.set_join import count_similar_rows
 from citeweave.operators.titles import at_each_threshold
-from citeweave.runtime import materialize
+from citeweave.runtime import materialize, materialize_measured
 
 LINK_COUNTS = ("predicted", "truth", "hits")
 
@@ -29,20 +29,17 @@ EQUALITY_RULES = {
 }
 
 
-def _row_counts(pairs: DataFrame, name: str) -> DataFrame:
-    return pairs.groupBy("src", "dst").agg(F.count("*").alias(name))
-
-
-def match_ground_truth(links: DataFrame, citations: DataFrame) -> DataFrame:
-    """One ``src, dst`` row per combination of a link and a citation with the same direction."""
-    matched = lookup(links.select("src", "dst"), _row_counts(citations, "copies"), ["src", "dst"])
+def match_ground_truth(links: DataFrame, citations: DataFrame, directed: bool = True) -> DataFrame:
+    """One ``src, dst`` row per combination of a link and a citation with the same direction, or with either."""
+    truth = _row_counts(citations if directed else both_directions(citations), "copies")
+    matched = lookup(links.select("src", "dst"), truth, ["src", "dst"])
     return matched.selectExpr("src", "dst", "explode(sequence(1, copies))").select("src", "dst")
 
 
 def link_counts(links: DataFrame, citations: DataFrame) -> DataFrame:
     """One row for any list of links: its rows, the citation rows, and their matching combinations."""
     both = _row_counts(links, "predicted").join(_row_counts(citations, "truth"), ["src", "dst"], "full")
-    return both.withColumn("hits", F.col("predicted") * F.col("truth")).agg(*(total(name).alias(name) for name in LINK_COUNTS))
+    return both.withColumn("hits", F.col("predicted") * F.col("truth")).agg(*_totals(LINK_COUNTS))
 
 
 def score_rule(rule: TitleRule, titles: DataFrame, citations: DataFrame, unique_ids: bool = True) -> DataFrame:
@@ -53,30 +50,31 @@ def score_rule(rule: TitleRule, titles: DataFrame, citations: DataFrame, unique_
     Links are counted per pair of title groups and hits per citation, so neither is ever listed.
     If ``titles`` may hold an id twice, pass ``unique_ids=False``; only 'rows' is returned then.
     """
-    papers = rule.clustered(titles)
-    similar = count_similar_rows(papers, rule.max_distance, ["cluster"], ["pub_year"])
-    if not unique_ids:
-        repeated = lookup(papers, papers.groupBy("paper_id").count().where("count > 1"), "paper_id", "left_semi")
-        with_itself = count_similar_rows(repeated, rule.max_distance, ["cluster", "paper_id"], ["pub_year"])
-        similar = union_all([similar, with_itself.withColumn("pairs", -F.col("pairs"))])
-    predicted = similar.selectExpr(
-        "stack(2, 'rows', 2 * pairs, 'distinct', if(pub_year_a = pub_year_b, 2, 1) * pairs) AS (counting, predicted)"
+    predicted = _similar_pair_counts(rule, titles, unique_ids).selectExpr(
+        """stack(2, 'rows', 2 * pairs,
+                    'distinct', if(pub_year_a = pub_year_b, 2, 1) * pairs) AS (counting, predicted)"""
     )
-
-    explained = rule.explain(_row_counts(citations, "copies"), titles)
-    hits = explained.where("reason = 'found'").selectExpr(
-        "stack(2, 'rows', if(src_pub_year = dst_pub_year, 1, 2) * copies, 'distinct', 1L) AS (counting, hits)"
+    explained = rule.explain(_row_counts(citations, "copies"), titles).withColumns(
+        {"found": (F.col("reason") == "found").cast("long"), "real": is_real_citation().cast("long")}
     )
-    real = (F.col("src").isNotNull() & F.col("dst").isNotNull() & ~is_comment()).cast("long")
-    truth = _row_counts(citations, "copies").withColumn("real", real)
-    truth = truth.selectExpr("stack(2, 'rows', copies, 'distinct', real) AS (counting, truth)")
-
-    counts = union_all([predicted, truth, hits]).groupBy("counting").agg(*(total(name).alias(name) for name in LINK_COUNTS))
-    return with_all_keys(counts, counting=["rows", "distinct"] if unique_ids else ["rows"]).withColumns(retrieval_scores())
+    truth_and_hits = explained.selectExpr(
+        """stack(2, 'rows', copies, found * copies * if(src_pub_year = dst_pub_year, 1, 2),
+                    'distinct', real, found) AS (counting, truth, hits)"""
+    )
+    parts, countings = [predicted, truth_and_hits], ["rows", "distinct"]
+    if not unique_ids:
+        # A repeated id has multiplied the explained citations, so the truth is counted apart.
+        truth = citations.selectExpr("'rows' AS counting", "1L AS truth")
+        parts, countings = [predicted, truth, truth_and_hits.drop("truth")], ["rows"]
+    counts = union_all(parts).groupBy("counting").agg(*_totals(LINK_COUNTS))
+    return with_all_keys(counts, counting=countings).withColumns(retrieval_scores())
 
 
 def threshold_sweep(titles: DataFrame, citations: DataFrame, tenths: Sequence[int]) -> DataFrame:
-    """Undirected precision, recall and F1 per distance bound (``tenths``), with and without the era rule."""
+    """Undirected precision, recall and F1 per distance bound (``tenths``), with and without the era rule.
+
+    One join at the widest bound yields a small histogram of overlaps, from which all rows follow.
+    """
     papers = TitleRule().clustered(titles)
     similar = count_similar_rows(papers, max(tenths) / 10, split_by=["cluster"]).selectExpr(
         "shared", "combined", "cluster_a = cluster_b AS same_era", "pairs AS predicted"
@@ -87,51 +85,93 @@ def threshold_sweep(titles: DataFrame, citations: DataFrame, tenths: Sequence[in
         "src_cluster = dst_cluster AS same_era",
         "1L AS hits",
     )
-    sums = [total(name).alias(name) for name in ("predicted", "hits")]
-    histogram = materialize(union_all([similar, linked]).groupBy("shared", "combined", "same_era").agg(*sums))
-    passing = at_each_threshold(histogram, tenths).selectExpr("*", "explode(if(same_era, array(false, true), array(false))) AS era_rule")
-    counts = with_all_keys(passing.groupBy("tenths", "era_rule").agg(*sums), tenths=tenths, era_rule=[False, True])
-    truth = histogram.select(total("hits")).scalar().alias("truth")
-    return counts.select("tenths", "era_rule", "predicted", truth, "hits").withColumns(retrieval_scores())
+    sums = _totals(["predicted", "hits"])
+    histogram, measured = materialize_measured(
+        union_all([similar, linked]).groupBy("shared", "combined", "same_era").agg(*sums), links=total("hits")
+    )
+    counts = (
+        at_each_threshold(histogram, tenths)
+        .selectExpr("*", "explode(if(same_era, array(false, true), array(false))) AS era_rule")
+        .groupBy("tenths", "era_rule")
+        .agg(*sums)
+    )
+    return (
+        with_all_keys(counts, tenths=tenths, era_rule=[False, True])
+        .select("tenths", "era_rule", "predicted", F.lit(measured["links"]).cast("long").alias("truth"), "hits")
+        .withColumns(retrieval_scores())
+    )
 
 
 def missed_reasons(rule: TitleRule, titles: DataFrame, citations: DataFrame) -> DataFrame:
     """The number and share of distinct citations per reason of :meth:`TitleRule.explain`."""
     counts = rule.explain(citations.distinct(), titles).groupBy("reason").agg(F.count("*").alias("citation_count"))
-    return counts.withColumn("share", F.col("citation_count") / F.sum("citation_count").over(Window.partitionBy()))
+    all_reasons = Window.partitionBy()
+    return counts.withColumn("share", F.col("citation_count") / F.sum("citation_count").over(all_reasons))
 
 
 def blocking_quality(papers: DataFrame, citations: DataFrame) -> DataFrame:
-    """Per blocking rule, the pairs that it leaves and the true links among them.
-
-    Pairs are counted from group sizes, never listed.
-    """
+    """Per blocking rule, the pairs that it leaves and the true links among them, and their shares of all."""
     traits = papers.select(
-        "paper_id", F.col("pub_year").cast("long").alias("year"), nearest_centre("pub_year").alias("era"), F.lower("journal").alias("journal")
+        "paper_id",
+        F.col("pub_year").cast("long").alias("year"),
+        nearest_centre("pub_year").alias("era"),
+        F.lower("journal").alias("journal"),
+    )
+    report = (
+        union_all([_candidate_pairs(traits), _links_kept(undirected_links(citations, papers), traits)])
+        .groupBy("rule")
+        .agg(*_totals(["candidate_pairs", "links_kept"]))
+    )
+    all_rules = Window.partitionBy()
+    return report.withColumns(
+        {
+            "pair_share": F.try_divide("candidate_pairs", F.max("candidate_pairs").over(all_rules)),
+            "link_share": F.try_divide("links_kept", F.max("links_kept").over(all_rules)),
+        }
     )
+
+
+def _totals(names: Sequence[str]) -> list[Column]:
+    return [total(name).alias(name) for name in names]
+
+
+def _row_counts(pairs: DataFrame, name: str) -> DataFrame:
+    return pairs.groupBy("src", "dst").agg(F.count("*").alias(name))
+
+
+def _similar_pair_counts(rule: TitleRule, titles: DataFrame, unique_ids: bool) -> DataFrame:
+    """Rows whose ``pairs`` add up to the unordered similar pairs of different ids within a cluster."""
+    papers = rule.clustered(titles)
+    similar = count_similar_rows(papers, rule.max_distance, ["cluster"], ["pub_year"])
+    if unique_ids:
+        return similar
+    repeated = lookup(papers, papers.groupBy("paper_id").count().where("count > 1"), "paper_id", "left_semi")
+    under_one_id = count_similar_rows(repeated, rule.max_distance, ["cluster", "paper_id"], ["pub_year"])
+    return union_all([similar, under_one_id.withColumn("pairs", -F.col("pairs"))])
+
+
+def _candidate_pairs(traits: DataFrame) -> DataFrame:
+    """``rule, candidate_pairs`` per block. Pairs are counted from block sizes, never listed."""
     cells = materialize(traits.groupBy("year", "era", "journal").agg(F.count("*").alias("papers")))
 
     def block_sizes(columns: Sequence[str]) -> DataFrame:
-        return cells.dropna(subset=list(columns) or ["papers"]).groupBy(*columns).agg(F.sum("papers").alias("papers"))
+        return cells.dropna(subset=["papers", *columns]).groupBy(*columns).agg(F.sum("papers").alias("papers"))
 
+    within_block = pairs_among("papers")
+    pairs = {rule: block_sizes(columns).select(within_block) for rule, columns in EQUALITY_RULES.items()}
     two_years_before = F.coalesce(F.sum("papers").over(Window.orderBy("year").rangeBetween(-2, -1)), F.lit(0))
-    pairs = {rule: block_sizes(columns).select(pairs_among("papers")) for rule, columns in EQUALITY_RULES.items()}
-    pairs["within_two_years"] = block_sizes(["year"]).select(pairs_among("papers") + F.col("papers") * two_years_before)
-    candidates = [counts.toDF("candidate_pairs").withColumn("rule", F.lit(rule)) for rule, counts in pairs.items()]
-
-    tests = {rule: F.expr(" AND ".join(["true", *(f"src_{name} = dst_{name}" for name in columns)])) for rule, columns in EQUALITY_RULES.items()}
-    tests["within_two_years"] = year_gap("src_year", "dst_year") <= 2
-    kept = (
-        attach_endpoints(undirected_links(citations, papers), traits)
-        .agg(*(F.count_if(test).alias(rule) for rule, test in tests.items()))
-        .unpivot([], list(tests), "rule", "links_kept")
-    )
-
-    report = union_all([*candidates, kept]).groupBy("rule").agg(*(total(name).alias(name) for name in ("candidate_pairs", "links_kept")))
-    whole = Window.partitionBy()
-    return report.withColumns(
-        {
-            "pair_share": F.try_divide("candidate_pairs", F.max("candidate_pairs").over(whole)),
-            "link_share": F.try_divide("links_kept", F.max("links_kept").over(whole)),
-        }
+    pairs["within_two_years"] = block_sizes(["year"]).select(within_block + F.col("papers") * two_years_before)
+    return union_named("rule", **{rule: counts.toDF("candidate_pairs") for rule, counts in pairs.items()})
+
+
+def _links_kept(linked: DataFrame, traits: DataFrame) -> DataFrame:
+    passes = {
+        rule: F.expr(" AND ".join(["true", *(f"src_{name} = dst_{name}" for name in columns)]))
+        for rule, columns in EQUALITY_RULES.items()
+    }
+    passes["within_two_years"] = year_gap("src_year", "dst_year") <= 2
+    return (
+        attach_endpoints(linked, traits)
+        .agg(*(F.count_if(condition).alias(rule) for rule, condition in passes.items()))
+        .unpivot([], list(passes), "rule", "links_kept")
     )

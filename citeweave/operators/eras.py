@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.columns import ratio_or_zero
@@ -43,10 +43,12 @@ def assign_year_clusters(papers: DataFrame, centres: Sequence[float]) -> DataFra
 def compare_cluster_counts(papers: DataFrame, ks: Sequence[int]) -> DataFrame:
     """Range, size, centre, squared error and silhouette of each cluster, for each feasible ``k``."""
     histogram = materialize(year_histogram(papers))
-    assignments = (
-        F.struct(F.lit(k).alias("k"), F.when(F.lit(len(centres) == k), nearest_centre("pub_year", centres)).alias("cluster"))
-        for k, centres in _fit_centres(histogram, ks).items()
-    )
+
+    def assignment(k: int, centres: list[float]) -> Column:
+        cluster = nearest_centre("pub_year", centres) if len(centres) == k else F.lit(None).cast("int")
+        return F.struct(F.lit(k).alias("k"), cluster.alias("cluster"))
+
+    assignments = [assignment(k, centres) for k, centres in _fit_centres(histogram, ks).items()]
     years = histogram.select("*", F.inline(F.array(*assignments))).where("cluster IS NOT NULL")
     means = years.groupBy("k", "cluster").agg(F.expr("sum(double(pub_year) * papers) / sum(papers) AS centre"))
     clusters = (

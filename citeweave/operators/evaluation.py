@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.columns import constant_array, flag
 from citeweave.functions.metrics import classification_scores, confusion_counts, retrieval_scores
 from citeweave.operators.joins import with_all_keys
-from citeweave.operators.ordering import total_before
+from citeweave.operators.ordering import running
 from citeweave.runtime import materialize
 
 AUC_DECIMALS = 6
@@ -19,19 +19,19 @@ SLABS_PER_LOG_UNIT = 256
 QUANTILE_ACCURACY = 2000
 
 
-def judge(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion counts and all scores that follow from them, per ``by`` group or in one row."""
-    return predictions.groupBy(*by).agg(*confusion_counts()).withColumns(classification_scores())
+def judge(predictions: DataFrame, by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
+    """Confusion counts and all scores that follow from them, per ``by`` group or in one row.
 
-
-def with_row_count(report: DataFrame, name: str, rows: DataFrame) -> DataFrame:
-    """Add the size of another table to a report."""
-    return report.withColumn(name, F.lit(rows.count()).cast("long"))
+    ``copies`` may name a column that says how many pairs each row stands for.
+    """
+    return predictions.groupBy(*by).agg(*confusion_counts(copies)).withColumns(classification_scores())
 
 
 def judge_rules(labeled: DataFrame, rules: Mapping[object, Column], name: str) -> DataFrame:
     """Like :func:`judge` for several conditions in one pass, with one row per rule in column ``name``."""
-    votes = (F.struct(F.lit(rule).alias(name), flag(condition).alias("prediction")) for rule, condition in rules.items())
+    votes = [
+        F.struct(F.lit(rule).alias(name), flag(condition).alias("prediction")) for rule, condition in rules.items()
+    ]
     counts = labeled.select("label", F.inline(F.array(*votes))).groupBy(name).agg(*confusion_counts())
     return with_all_keys(counts, **{name: rules}).withColumns(classification_scores())
 
@@ -39,14 +39,23 @@ def judge_rules(labeled: DataFrame, rules: Mapping[object, Column], name: str) -
 def baseline_rules() -> dict[str, Column]:
     """Untrained rules over the pair features that a classifier has to beat."""
     title, author, journal = F.col("title_dot") > 0, F.col("same_author") == 1, F.col("same_journal") == 1
-    return {"title": title, "author": author, "journal": journal, "any": title | author | journal, "always": F.lit(True)}
+    return {
+        "title": title,
+        "author": author,
+        "journal": journal,
+        "any": title | author | journal,
+        "always": F.lit(True),
+    }
 
 
 def threshold_curve(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Precision, recall and F1 of predicting a link from each ``threshold_pct`` of probability on."""
     rules = {percent: F.col("probability") >= percent / 100 for percent in percents}
-    counts = judge_rules(scored, rules, "threshold_pct").select("threshold_pct", "test_rows", "actual_links", "tp", "fp")
-    return counts.withColumns(retrieval_scores("tp", F.col("tp") + F.col("fp"), "actual_links"))
+    return (
+        judge_rules(scored, rules, "threshold_pct")
+        .select("threshold_pct", "test_rows", "actual_links", "tp", "fp")
+        .withColumns(retrieval_scores(hits="tp", predicted=F.col("tp") + F.col("fp"), truth="actual_links"))
+    )
 
 
 def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
@@ -69,55 +78,59 @@ def hit_rates(suggestions: DataFrame, by: Sequence[str]) -> DataFrame:
 def metrics_report(metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Turn rows of numeric metrics into ``keys, metric, value`` rows."""
     names = [name for name in metrics.columns if name not in keys]
-    return metrics.select(*keys, *(F.col(name).cast("double") for name in names)).unpivot(list(keys), names, "metric", "value")
+    numbers = metrics.select(*keys, *(F.col(name).cast("double") for name in names))
+    return numbers.unpivot(list(keys), names, "metric", "value")
 
 
-def _feature_values(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    values = examples.select("label", *(F.col(name).cast("double") for name in features))
-    return values.unpivot("label", list(features), "feature", "value")
-
+def feature_auc(labeled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, the exact chance that a linked row has a larger value than an unlinked one; ties count half."""
+    return _auc(_value_counts(labeled, features))
 
-def feature_auc(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature, the exact chance that a linked row has a larger value than an unlinked one; ties count half.
 
-    Equal values are counted together, and the running count of lower values is taken in
-    logarithmic slabs, so no task sorts a whole feature.
-    """
-    histogram = materialize(
-        _feature_values(examples, features)
-        .groupBy("feature", F.round("value", AUC_DECIMALS).alias("value"))
-        .agg(F.expr("count_if(label = 1) AS linked"), F.expr("count_if(label = 0) AS unlinked"))
-    )
-    slab = F.expr(f"floor(signum(value) * log1p(abs(value)) * {SLABS_PER_LOG_UNIT})")
-    ranked = total_before(histogram, F.col("unlinked"), ["value"], slab, "lower", by=["feature"])
-    return ranked.groupBy("feature").agg(
-        F.expr("try_divide(sum(linked * (lower + unlinked / 2)), double(sum(linked)) * sum(unlinked)) AS auc")
+def feature_separation(labeled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: size, mean and population deviation of both classes, and :func:`feature_auc`."""
+    labeled = materialize(labeled.select("label", *features))
+    statistics = {"rows": F.count, "mean": F.avg, "stddev": F.stddev_pop}
+    classes = {"linked": F.expr("if(label = 1, value, NULL)"), "unlinked": F.expr("if(label = 0, value, NULL)")}
+    moments = [
+        statistic(values).alias(f"{class_name}_{statistic_name}")
+        for statistic_name, statistic in statistics.items()
+        for class_name, values in classes.items()
+    ]
+    described = _feature_values(labeled, features).groupBy("feature").agg(*moments)
+    report = described.join(feature_auc(labeled, features), "feature")
+    return with_all_keys(report, ["linked_rows", "unlinked_rows"], feature=features)
+
+
+def feature_quantiles(labeled: DataFrame, features: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Approximate percentiles per feature and label, from mergeable sketches."""
+    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    return (
+        _feature_values(labeled, features)
+        .groupBy("feature", "label")
+        .agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
+        .select("*", F.inline(F.arrays_zip(constant_array(percents), "estimates")).alias("pct", "estimate"))
+        .select("feature", "label", "pct", "row_count", "estimate")
     )
 
 
-def feature_separation(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: size, mean and population deviation of both classes, and :func:`feature_auc`."""
-    statistics = {"rows": "count", "mean": "avg", "stddev": "stddev_pop"}
+def _feature_values(labeled: DataFrame, features: Sequence[str]) -> DataFrame:
+    values = labeled.select("label", *(F.col(name).cast("double") for name in features))
+    return values.unpivot("label", list(features), "feature", "value")
 
-    def describe(feature: str) -> str:
-        cells = (
-            f"{function}(if(label = {label}, {feature}, NULL)) AS {side}_{statistic}"
-            for statistic, function in statistics.items()
-            for side, label in (("linked", 1), ("unlinked", 0))
-        )
-        return f"struct('{feature}' AS feature, {', '.join(cells)})"
 
-    moments = examples.selectExpr(f"array({', '.join(map(describe, features))}) AS features").selectExpr("inline(features)")
-    return moments.join(feature_auc(examples, features), "feature", "left")
+def _value_counts(labeled: DataFrame, features: Sequence[str]) -> DataFrame:
+    return materialize(
+        _feature_values(labeled, features)
+        .groupBy("feature", F.round("value", AUC_DECIMALS).alias("value"))
+        .agg(F.expr("count_if(label = 1) AS linked"), F.expr("count_if(label = 0) AS unlinked"))
+    )
 
 
-def feature_quantiles(examples: DataFrame, features: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Approximate percentiles per feature and label, from mergeable sketches."""
-    shares = [percent / 100 for percent in percents]
-    sketched = (
-        _feature_values(examples, features)
-        .groupBy("feature", "label")
-        .agg(F.count("*").alias("row_count"), F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("estimates"))
-    )
-    points = F.inline(F.arrays_zip(constant_array(percents), "estimates")).alias("pct", "estimate")
-    return sketched.select("*", points).select("feature", "label", "pct", "row_count", "estimate")
+def _auc(value_counts: DataFrame) -> DataFrame:
+    """The running count of lower values is taken in logarithmic slabs, so no task sorts a whole feature."""
+    slab = F.floor(F.signum("value") * F.log1p(F.abs("value")) * SLABS_PER_LOG_UNIT)
+    ranked = running(value_counts, {"unlinked": F.sum}, ["value"], slab, by=["feature"])
+    wins = F.sum(F.col("linked") * (F.col("unlinked_so_far") - F.col("unlinked") / 2))
+    combinations = F.sum("linked").cast("double") * F.sum("unlinked")
+    return ranked.groupBy("feature").agg(F.try_divide(wins, combinations).alias("auc"))

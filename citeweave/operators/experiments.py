@@ -1,6 +1,7 @@
-"""Experiments on the link classifier. Features are computed once, and independent fits run side by side.
+"""Experiments on the link classifier.
 
-``examples`` and ``tests`` are stored tables of compared pairs with a 0/1 ``label``.
+The pairs are compared and tallied once. All models of an experiment are then fitted and judged side
+by side on that tally, so twelve of them cost little more than one.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.metrics import classification_scores, confusion_counts
-from citeweave.operators.classifier import DEPTH, FOREST_SEED, forest, score, train
+from citeweave.operators.classifier import DEPTH, FOREST_SEED, forest, pair_count, tally, train
 from citeweave.operators.comparison import FEATURES
-from citeweave.operators.evaluation import judge, with_row_count
+from citeweave.operators.evaluation import judge
 from citeweave.operators.joins import union_all
 from citeweave.operators.sampling import SEED, TRAIN_SHARE, deal_folds, split_pairs
 from citeweave.runtime import concurrently
@@ -25,7 +26,10 @@ from citeweave.runtime import concurrently
 
 @dataclass(frozen=True)
 class Trial:
-    """One model to fit and judge. ``tags`` become the columns that name its result row."""
+    """One model to fit on a tally of ``examples`` and to judge on a tally of ``tests``.
+
+    ``tags`` become the columns that name its result row.
+    """
 
     tags: Mapping[str, object]
     examples: DataFrame
@@ -33,42 +37,54 @@ class Trial:
     learner: Estimator | None = None
     features: Sequence[str] = FEATURES
 
-    def confusion(self) -> DataFrame:
-        """Fit the model and return its tagged confusion counts."""
-        predictions = score(train(self.examples, self.learner, self.features), self.tests)
-        return predictions.agg(*(F.lit(value).alias(name) for name, value in self.tags.items()), *confusion_counts())
+    def outcomes(self) -> DataFrame:
+        """Fit the model and return its tagged ``label, prediction, copies`` on the tests."""
+        scored = train(self.examples, self.learner, self.features).score(self.tests)
+        tags = (F.lit(value).alias(name) for name, value in self.tags.items())
+        return scored.select(*tags, "label", "prediction", "copies")
 
 
 def run_trials(trials: Sequence[Trial]) -> DataFrame:
-    """One row of tags, confusion counts and scores per trial."""
-    counts = concurrently(trials[0].examples.sparkSession, Trial.confusion, trials)
-    return union_all(counts).withColumns(classification_scores())
-
-
-def holdout_evaluation(examples: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    """Train on one side of a random split of the pairs and judge the other."""
-    split = split_pairs(examples, train_share, seed)
-    predictions = score(train(split.where("fold = 'train'")), split.where("fold = 'validation'"))
-    return with_row_count(judge(predictions), "usable_rows", examples)
-
-
-def tune_forest(examples: DataFrame, tree_counts: Sequence[int], depths: Sequence[int], folds: int = 3) -> DataFrame:
-    """Cross-validate every forest size; ``is_best`` marks the highest mean F1, the smaller forest on a tie."""
-    dealt = deal_folds(examples, folds)
-    results = run_trials(
-        [
-            Trial(
-                {"trees": trees, "depth": depth, "fold": fold},
-                dealt.where(f"fold <> {fold}"),
-                dealt.where(f"fold = {fold}"),
-                forest(trees, depth),
-            )
-            for trees, depth, fold in product(tree_counts, depths, range(folds))
-        ]
+    """One row of tags, confusion counts and scores per trial, even for a trial without tests."""
+    spark, tags = trials[0].examples.sparkSession, list(trials[0].tags)
+    outcomes = concurrently(spark, Trial.outcomes, trials)
+    tag_rows = (F.struct(*(F.lit(trial.tags[name]).alias(name) for name in tags)) for trial in trials)
+    every_trial = spark.range(1, numPartitions=1).select(F.inline(F.array(*tag_rows)))
+    counts = union_all([*outcomes, every_trial]).groupBy(tags).agg(*confusion_counts("copies"))
+    return counts.withColumns(classification_scores())
+
+
+def holdout_evaluation(compared: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+    """Train on one side of a random split of the labelled, compared pairs and judge the other."""
+    split = tally(split_pairs(compared, train_share, seed), by=["fold"])
+    predictions = train(split.where("fold = 'train'")).score(split.where("fold = 'validation'"))
+    return judge(predictions, copies="copies").withColumn("usable_rows", pair_count(split))
+
+
+def tune_forest(compared: DataFrame, tree_counts: Sequence[int], depths: Sequence[int], folds: int = 3) -> DataFrame:
+    """Cross-validate every forest size on the labelled, compared pairs.
+
+    ``is_best`` marks the setting with the highest mean F1, and the smaller forest on a tie.
+    """
+    dealt = tally(deal_folds(compared, folds), by=["fold"])
+    trials = [
+        Trial(
+            tags={"trees": trees, "depth": depth, "fold": fold},
+            examples=dealt.where(f"fold <> {fold}"),
+            tests=dealt.where(f"fold = {fold}"),
+            learner=forest(trees, depth),
+        )
+        for trees, depth, fold in product(tree_counts, depths, range(folds))
+    ]
+    # Adding the folds in a fixed order keeps equal means exactly equal.
+    setting = Window.partitionBy("trees", "depth").orderBy("fold")
+    setting = setting.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        run_trials(trials)
+        .withColumn("usable_rows", F.sum("test_rows").over(setting))
+        .withColumn("mean_f1", F.avg("weighted_f1").over(setting))
+        .withColumn("is_best", F.rank().over(Window.orderBy(F.desc("mean_f1"), "trees", "depth")) == 1)
     )
-    setting = Window.partitionBy("trees", "depth").orderBy("fold").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    results = results.withColumns({"usable_rows": F.sum("test_rows").over(setting), "mean_f1": F.avg("weighted_f1").over(setting)})
-    return results.withColumn("is_best", F.rank().over(Window.orderBy(F.desc("mean_f1"), "trees", "depth")) == 1)
 
 
 def compare_learners(examples: DataFrame, tests: DataFrame) -> DataFrame:
@@ -83,18 +99,17 @@ def compare_learners(examples: DataFrame, tests: DataFrame) -> DataFrame:
 
 def feature_ablation(examples: DataFrame, tests: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Judge a forest per ``left_out`` feature; ``f1_loss`` is its distance from the forest with all of them."""
-    results = run_trials(
-        [
-            Trial({"left_out": left_out}, examples, tests, features=[name for name in features if name != left_out])
-            for left_out in ("none", *features)
-        ]
-    )
+    trials = [
+        Trial({"left_out": left_out}, examples, tests, features=[name for name in features if name != left_out])
+        for left_out in ("none", *features)
+    ]
     complete = F.max(F.when(F.col("left_out") == "none", F.col("weighted_f1"))).over(Window.partitionBy())
-    return results.withColumn("f1_loss", complete - F.col("weighted_f1"))
+    return run_trials(trials).withColumn("f1_loss", complete - F.col("weighted_f1"))
 
 
-def temporal_backtest(examples: DataFrame, last_training_year: int) -> DataFrame:
-    """Train on the examples up to a ``pair_year`` and judge each later year on its own."""
-    past = examples.where(F.col("pair_year") <= last_training_year)
-    predictions = score(train(past), examples.where(F.col("pair_year") > last_training_year))
-    return with_row_count(judge(predictions, ["pair_year"]), "train_rows", past)
+def temporal_backtest(compared: DataFrame, last_training_year: int) -> DataFrame:
+    """Train on the labelled, compared pairs up to a ``pair_year`` and judge each later year on its own."""
+    by_year = tally(compared, by=["pair_year"])
+    is_past = F.col("pair_year") <= last_training_year
+    predictions = train(by_year.where(is_past)).score(by_year.where(~is_past))
+    return judge(predictions, ["pair_year"], "copies").withColumn("train_rows", pair_count(by_year.where(is_past)))

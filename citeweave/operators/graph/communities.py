@@ -3,12 +3,14 @@
 In a sweep all nodes at once move to the neighbouring community that raises modularity most. A move
 is allowed only downwards in a random order of the communities, drawn anew per sweep, so two nodes
 never just swap. After a few sweeps each community becomes a single node of the next level.
+
+``arcs`` holds each link in both directions with a ``weight``, and ``volume`` is their total weight.
+A node's ``strength`` is the weight of its arcs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from citeweave.runtime import discard, materialize, materialize_counted, materia
 SWEEPS_PER_LEVEL = 4
 MIN_LEVEL_GAIN = 0.15
 
+_NEGLIGIBLE_GAIN = 1e-9
+
 
 def communities(graph: CitationGraph, min_gain: float = MIN_LEVEL_GAIN) -> DataFrame:
     """Per paper: ``community`` (its smallest id), ``community_size``, ``neighbours`` and ``inside_neighbours``.
@@ -33,7 +37,10 @@ def communities(graph: CitationGraph, min_gain: float = MIN_LEVEL_GAIN) -> DataF
     ties = (
         attach_endpoints(arcs, membership, key="node")
         .groupBy(F.col("src").alias("node"), F.col("src_community").alias("label"))
-        .agg(F.expr("count(*) AS neighbours"), F.expr("count_if(src_community = dst_community) AS inside_neighbours"))
+        .agg(
+            F.count("*").alias("neighbours"),
+            F.count_if(F.col("src_community") == F.col("dst_community")).alias("inside_neighbours"),
+        )
     )
     labeled = graph.nodes.join(ties, "node", "left").withColumn("label", F.coalesce("label", "node")).fillna(0)
     described = describe_groups(labeled, community=F.min("paper_id"), community_size=F.count("*"))
@@ -41,52 +48,66 @@ def communities(graph: CitationGraph, min_gain: float = MIN_LEVEL_GAIN) -> DataF
 
 
 def _membership(arcs: DataFrame, volume: int, min_gain: float) -> DataFrame:
-    """The final ``node, community``. ``arcs`` holds each link both ways, and ``volume`` is their weight."""
+    """The final ``node, community`` of every node that has an arc."""
     if not volume:
         return arcs.selectExpr("src AS node", "src AS community")
-    levels, modularity = [], -1.0
-    for level in count():
-        singletons = (
-            pack_if_tiny(arcs)
-            .groupBy(F.col("src").alias("node"), F.col("src").alias("community"))
-            .agg(F.expr("double(sum(weight)) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside"))
-        )
-        state, measured = materialize_measured(singletons, modularity=F.expr(f"sum(inside / {volume} - pow(strength / {volume}, 2))"))
-        if levels and measured["modularity"] - modularity <= min_gain * max(modularity, 0) + 1e-9:
-            break
-        modularity = measured["modularity"]
+    levels = []
+    state, modularity = _each_node_alone(arcs, volume)
+    while True:
         for sweep in range(SWEEPS_PER_LEVEL):
-            previous, state = state, materialize(_sweep(arcs, state, volume, level * SWEEPS_PER_LEVEL + sweep))
-            discard(previous)
+            moved = materialize(_sweep(arcs, state, volume, seed=len(levels) * SWEEPS_PER_LEVEL + sweep))
+            discard(state)
+            state = moved
         levels.append(state.select("node", "community"))
-        merged = attach_endpoints(pack_if_tiny(arcs), levels[-1], key="node").groupBy("src_community", "dst_community").sum("weight")
-        previous, arcs = arcs, materialize(merged.toDF("src", "dst", "weight"))
-        discard(previous)
-    return reduce(_nested, reversed(levels))
 
+        merged = materialize(_merge_communities(arcs, levels[-1]))
+        discard(arcs)
+        arcs, before = merged, modularity
+        state, modularity = _each_node_alone(arcs, volume)
+        if modularity - before <= min_gain * max(before, 0) + _NEGLIGIBLE_GAIN:
+            return reduce(_nested, reversed(levels))
 
-def _nested(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-    return lookup(fine, coarse.toDF("community", "outer"), "community").selectExpr("node", "outer AS community")
+
+def _each_node_alone(arcs: DataFrame, volume: int) -> tuple[DataFrame, float]:
+    """The stored state in which every node is its own community, and its modularity."""
+    state = (
+        pack_if_tiny(arcs)
+        .groupBy(F.col("src").alias("node"), F.col("src").alias("community"))
+        .agg(F.expr("double(sum(weight)) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside"))
+    )
+    modularity = F.sum(F.col("inside") / volume - (F.col("strength") / volume) ** 2)
+    state, measured = materialize_measured(state, modularity=modularity)
+    return state, measured["modularity"]
 
 
 def _sweep(arcs: DataFrame, state: DataFrame, volume: int, seed: int) -> DataFrame:
     arcs, state = pack_if_tiny(arcs), pack_if_tiny(state).select("node", "community", "strength")
-    sizes = state.groupBy("community").agg(F.expr("sum(strength) AS size"))
-    placed = lookup(state, sizes, "community")
+    sizes = state.groupBy("community").agg(F.sum("strength").alias("size"))
     # A weightless loop makes staying put an option even where no neighbour shares the community.
     ties = arcs.where("src <> dst").unionByName(state.selectExpr("node AS src", "node AS dst", "0 AS weight"))
     options = (
-        attach_endpoints(ties, placed, key="node")
+        attach_endpoints(ties, lookup(state, sizes, "community"), key="node")
         .where(f"xxhash64({seed}, dst_community) <= xxhash64({seed}, src_community)")
         .selectExpr(
             "src AS node",
             "src_strength AS strength",
             "dst_community AS target",
-            "dst_size - if(dst_community = src_community, src_strength, 0) AS others",
+            "dst_size - if(dst_community = src_community, src_strength, 0) AS others_strength",
             "weight",
         )
-        .groupBy("node", "strength", "target", "others")
-        .agg(F.expr("sum(weight) AS pull"))
+        .groupBy("node", "strength", "target", "others_strength")
+        .agg(F.sum("weight").alias("pull"))
     )
-    gain = f"pull - strength * others / {volume} + 1e-18 * hash({seed}, target)"
-    return options.groupBy("node", "strength").agg(F.expr(f"max_by(target, {gain}) AS community"))
+    gain = F.col("pull") - F.col("strength") * F.col("others_strength") / volume
+    # A tie-break too small to outweigh a real gain keeps the ordering a plain number, which aggregates fastest.
+    tie_break = 1e-18 * F.hash(F.lit(seed), "target")
+    return options.groupBy("node", "strength").agg(F.max_by("target", gain + tie_break).alias("community"))
+
+
+def _merge_communities(arcs: DataFrame, membership: DataFrame) -> DataFrame:
+    placed = attach_endpoints(pack_if_tiny(arcs), membership, key="node")
+    return placed.groupBy("src_community", "dst_community").sum("weight").toDF("src", "dst", "weight")
+
+
+def _nested(coarse: DataFrame, fine: DataFrame) -> DataFrame:
+    return lookup(fine, coarse.toDF("community", "outer"), "community").selectExpr("node", "outer AS community")

@@ -12,6 +12,7 @@ they let labels cross a long chain in logarithmically many steps.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,52 +50,29 @@ def label_strong_components(edges: DataFrame) -> DataFrame:
 
         undecided = labels.where("ancestor <> descendant").selectExpr("node", "xxhash64(ancestor, descendant) AS piece")
         inside = attach_endpoints(edges, undecided, key="node").where("src_piece = dst_piece")
-        pieces, count = materialize_counted(inside.selectExpr("src", "dst", "src_piece AS piece"))
-        large = pieces.groupBy("piece").count().where(F.col("count") > SMALL_PIECE_EDGES)
-        found.append(_search_pieces(lookup(pieces, large, "piece", "left_anti"), count))
+        pieces, edge_count = materialize_counted(inside.selectExpr("src", "dst", "src_piece AS piece"))
         discard(edges)
+
+        large = pieces.groupBy("piece").count().where(F.col("count") > SMALL_PIECE_EDGES)
+        batches = task_count(edges.sparkSession) + edge_count // SMALL_PIECE_EDGES
+        small_pieces = lookup(pieces, large, "piece", "left_anti").groupBy(F.pmod("piece", F.lit(batches)))
+        found.append(small_pieces.applyInArrow(_search_small_pieces, "node bigint, label bigint"))
+        if edge_count <= SMALL_PIECE_EDGES:
+            break
         edges, remaining = _trim(lookup(pieces, large, "piece", "left_semi").drop("piece"))
     return union_all(found)
 
 
-def _search_pieces(pieces: DataFrame, edge_count: int) -> DataFrame:
-    """Finish small independent pieces by depth-first search, in batches of about ``SMALL_PIECE_EDGES`` edges."""
-
-    def search(batch: pa.Table) -> pa.Table:
-        onward, backward = defaultdict(list), defaultdict(list)
-        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-            onward[src].append(dst)
-            backward[dst].append(src)
-
-        def leave_order(roots: list[int], arcs: dict[int, list[int]]) -> dict[int, int]:
-            """Each node with the root it was reached from, in the order in which the search leaves them."""
-            seen, left = set(), {}
-            for root in roots:
-                path = [] if root in seen else [root]
-                while path:
-                    seen.add(path[-1])
-                    if not arcs[path[-1]]:
-                        left[path.pop()] = root
-                    elif (node := arcs[path[-1]].pop()) not in seen:
-                        path.append(node)
-            return left
-
-        # Searching against the edges, last-left node first, reaches exactly one component per root (Kosaraju).
-        labels = leave_order(list(leave_order(list(onward), onward))[::-1], backward)
-        return pa.table({"node": list(labels), "label": list(labels.values())})
-
-    batches = task_count(pieces.sparkSession) + edge_count // SMALL_PIECE_EDGES
-    return pieces.groupBy(F.pmod("piece", F.lit(batches))).applyInArrow(search, "node bigint, label bigint")
-
-
 def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Drop the edges that no edge leads into or none continues."""
+    """Store and count the edges, without most of those that no edge leads into or none continues."""
     edges, remaining = materialize_counted(edges)
     while remaining:
-        previous, before = edges, remaining
-        entered = lookup(pack_if_tiny(edges), pack_if_tiny(edges).selectExpr("dst AS src").distinct(), "src", "left_semi")
-        edges, remaining = materialize_counted(lookup(entered, pack_if_tiny(edges).selectExpr("src AS dst").distinct(), "dst", "left_semi"))
-        discard(previous)
+        rows, before = pack_if_tiny(edges), remaining
+        entered = lookup(rows, rows.selectExpr("dst AS src").distinct(), "src", "left_semi")
+        continued = lookup(entered, rows.selectExpr("src AS dst").distinct(), "dst", "left_semi")
+        trimmed, remaining = materialize_counted(continued)
+        discard(edges)
+        edges = trimmed
         if remaining > (1 - WORTHWHILE_TRIM) * before:
             break
     return edges, remaining
@@ -104,26 +82,55 @@ def _settled_labels(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its least ``ancestor`` and ``descendant``, itself included.
 
     Descendants are the ancestors in a mirrored copy of the graph (``mirror`` 1), so one propagation
-    finds both. Only labels that fell in the last step are passed on.
+    finds both.
     """
-    mirrored = "stack(2, 0, src, dst, 1, dst, src) AS (mirror, node, receiver)"
-    routes = pack_if_tiny(edges).selectExpr(mirrored)
-    stored = routes.selectExpr("mirror", "explode(array(node, receiver)) AS node").distinct()
-    stored = stored.selectExpr("*", "node AS label", "true AS fell")
+    routes = pack_if_tiny(edges).selectExpr("stack(2, 0, src, dst, 1, dst, src) AS (mirror, node, receiver)")
+    nodes = routes.selectExpr("mirror", "explode(array(node, receiver)) AS node").distinct()
+    labels = nodes.selectExpr("*", "node AS label", "true AS fell")
     while True:
-        state, step_routes = pack_if_tiny(stored), for_many_steps(routes.withColumn("fell", F.lit(True)))
-        for _ in range(STEPS_PER_JOB):
-            kept_and_sent = state.selectExpr("mirror", "node", "label", "explode(if(fell, array(false, true), array(false))) AS fell")
-            state = (
-                lookup(kept_and_sent, step_routes, ["node", "mirror", "fell"], "left")
-                .groupBy("mirror", F.expr("coalesce(receiver, node) AS node"))
-                .agg(F.expr("min(label) AS label"), F.expr("min(label) < min(if(fell, NULL, label)) AS fell"))
-            )
-        previous = (stored, routes)
-        stored, measured = materialize_measured(state, falling=F.count_if("fell"))
-        if measured["falling"]:
-            shortcuts = stored.where("label <> node").select("mirror", "label", "node")
-            routes = materialize(pack_if_tiny(routes.union(shortcuts)).distinct())
-        discard(*previous)
+        spent = (labels, routes)
+        labels, measured = materialize_measured(_propagate(labels, routes), falling=F.count_if("fell"))
         if not measured["falling"]:
-            return materialize(stored.groupBy("node").pivot("mirror", [0, 1]).min("label").toDF("node", "ancestor", "descendant"))
+            discard(*spent)
+            both = labels.groupBy("node").pivot("mirror", [0, 1]).min("label")
+            return materialize(both.toDF("node", "ancestor", "descendant"))
+        shortcuts = labels.where("label <> node").select("mirror", "label", "node")
+        routes = materialize(pack_if_tiny(routes.union(shortcuts)).distinct())
+        discard(*spent)
+
+
+def _propagate(labels: DataFrame, routes: DataFrame) -> DataFrame:
+    """A few steps in which each node keeps its label and, if that ``fell`` in the last step, passes it on."""
+    labels, routes = pack_if_tiny(labels), for_many_steps(routes.withColumn("sent", F.lit(True)))
+    for _ in range(STEPS_PER_JOB):
+        kept_and_sent = labels.selectExpr("*", "explode(if(fell, array(false, true), array(false))) AS sent")
+        labels = (
+            lookup(kept_and_sent, routes, ["node", "mirror", "sent"], "left")
+            .groupBy("mirror", F.expr("coalesce(receiver, node) AS node"))
+            .agg(F.expr("min(label) AS label"), F.expr("min(label) < min(if(sent, NULL, label)) AS fell"))
+        )
+    return labels
+
+
+def _search_small_pieces(edges: pa.Table) -> pa.Table:
+    """The components of one batch of small pieces, by Kosaraju's two depth-first searches."""
+    onward, backward = defaultdict(list), defaultdict(list)
+    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
+        onward[src].append(dst)
+        backward[dst].append(src)
+    labels = _depth_first(reversed(_depth_first(list(onward), onward)), backward)
+    return pa.table({"node": list(labels), "label": list(labels.values())})
+
+
+def _depth_first(roots: Iterable[int], arcs: defaultdict[int, list[int]]) -> dict[int, int]:
+    """Each node with the root it was reached from, in the order in which the search leaves them. Uses ``arcs`` up."""
+    seen, left = set(), {}
+    for root in roots:
+        path = [] if root in seen else [root]
+        while path:
+            seen.add(path[-1])
+            if not arcs[path[-1]]:
+                left[path.pop()] = root
+            elif (node := arcs[path[-1]].pop()) not in seen:
+                path.append(node)
+    return left

@@ -38,6 +38,7 @@ def journal_flows(papers: DataFrame, citations: DataFrame) -> DataFrame:
     leaving = flows.groupBy("src_journal").agg(F.sum("link_count").alias("leaving"))
     entering = flows.groupBy("dst_journal").agg(F.sum("link_count").alias("entering"))
     share = F.col("link_count") / F.col("leaving")
+    lift = share * measured["links"] / F.col("entering")
     return lookup(lookup(flows, leaving, "src_journal"), entering, "dst_journal").select(
-        "src_journal", "dst_journal", "link_count", share.alias("share"), (share * measured["links"] / F.col("entering")).alias("lift")
+        "src_journal", "dst_journal", "link_count", share.alias("share"), lift.alias("lift")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,53 +29,65 @@ def pagerank(graph: CitationGraph, damping: float = DAMPING, tolerance: float =
     Papers that cite nothing pass their score to all alike, which only rescales the solution. So
     every paper starts with mass 1, mass is passed along the links and damped, and the scores are
     the normalised sums of all mass seen. Once no paper holds more than ``tolerance``, what is still
-    to come is at most that share of any score. Only papers that still hold mass take part in a step.
+    to come is at most that share of any score. Only papers that still hold mass take part in a job.
     """
-    out_degrees = graph.edges.groupBy("src").count()
-    routes = materialize(lookup(graph.edges, out_degrees, "src").selectExpr("src AS node", "dst", f"{damping}D / count AS share"))
-    step_routes = for_many_steps(routes)
-
-    def passed_on(state: DataFrame) -> DataFrame:
-        return lookup(state, step_routes, "node").selectExpr("dst AS node", "share * seen AS seen", "share * held AS held")
-
-    def gathered(messages: DataFrame) -> DataFrame:
-        return messages.groupBy("node").agg(F.expr("sum(seen) AS seen"), F.expr("sum(held) AS held"))
-
-    # "seen" sums the mass of one job's steps; moving it on by as many steps gives the next job's sum.
-    ones = graph.nodes.selectExpr("node", "1D AS seen", "1D AS held")
-    state = ones
-    for _ in range(STEPS_PER_JOB - 1):
-        state = gathered(passed_on(state).union(ones.withColumn("held", F.lit(0.0))))
-    parts = []
-    while True:
-        part, measured = materialize_measured(state, largest=F.max("held"))
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("PageRank needs a damping in [0, 1) and a positive tolerance.")
+    along_links = lookup(graph.edges, graph.edges.groupBy("src").count(), "src").select(
+        F.col("src").alias("node"), "dst", (damping / F.col("count")).alias("share")
+    )
+    loops = graph.nodes.selectExpr("node", "node AS dst", "0D AS share")
+    routes = materialize(along_links.unionByName(loops))
+
+    parts = [graph.nodes.selectExpr("node", "1D AS seen", "1D AS held")]
+    for job in count(1):
+        # A tenth of the tolerance, shared out over all jobs, goes to letting exhausted papers drop out.
+        active = pack_if_tiny(parts[-1]).where(F.col("held") > 0.1 * tolerance / (job * (job + 1)))
+        part, measured = materialize_measured(_pass_mass_on(active, routes), most_held=F.max("held"))
         parts.append(part)
-        if (measured["largest"] or 0) <= 0.9 * tolerance:
+        if (measured["most_held"] or 0) <= 0.9 * tolerance:
             break
-        # A tenth of the tolerance, shared out over the jobs, goes to letting exhausted papers drop out.
-        state = pack_if_tiny(part).where(F.col("seen") > 0.1 * tolerance / (len(parts) * (len(parts) + 1)))
-        for _ in range(STEPS_PER_JOB):
-            state = gathered(passed_on(state))
 
-    mass, measured = materialize_measured(gathered(union_all(parts)), total=total("seen"))
+    seen = union_all(parts).groupBy("node").agg(F.sum("seen").alias("seen"))
+    seen, measured = materialize_measured(seen, total=total("seen"))
     discard(routes, *parts)
-    return graph.nodes.join(mass, "node").select("paper_id", (F.col("seen") / measured["total"]).alias("score"))
+    return graph.nodes.join(seen, "node").select("paper_id", (F.col("seen") / measured["total"]).alias("score"))
+
+
+def _pass_mass_on(active: DataFrame, routes: DataFrame) -> DataFrame:
+    """The mass that each node has ``seen`` arrive in a few steps, and the mass ``held`` after the last.
+
+    A node's loop carries its sum along, so each step reads the state only once.
+    """
+    state, routes = active.selectExpr("node", "0D AS seen", "held"), for_many_steps(routes)
+    for _ in range(STEPS_PER_JOB):
+        state = (
+            lookup(state, routes, "node")
+            .where("if(node = dst, seen, held) > 0")
+            .groupBy(F.expr("dst AS node"))
+            .agg(F.expr("sum(if(node = dst, seen, share * held)) AS seen"), F.expr("sum(share * held) AS held"))
+        )
+    return state
 
 
 def approximate_reach(graph: CitationGraph, steps: int = 3) -> DataFrame:
     """Per paper, its ``direct_citations`` and how many others reach it within ``steps`` links.
 
     The sets are never listed: each step merges the citing papers' HyperLogLog sketches into the
-    cited paper's (Boldi et al., WWW 2011).
+    cited paper's (Boldi et al., WWW 2011). Every sketch holds its own paper, which is taken off at the end.
     """
     loops = graph.nodes.selectExpr("node AS src", "node AS dst")
     routes = for_many_steps(graph.edges.unionByName(loops))
-    sketches = routes.groupBy("dst").agg(F.hll_sketch_agg("src", REACH_SKETCH_BITS).alias("sketch"), F.count("*").alias("sources"))
+    sources = F.count("*").alias("sources")
+    sketches = routes.groupBy("dst").agg(F.hll_sketch_agg("src", REACH_SKETCH_BITS).alias("sketch"), sources)
     for _ in range(steps - 1):
+        # A sketch is far larger than Spark's estimate of a binary value, so it must not choose a broadcast.
         received = lookup(routes, sketches.selectExpr("dst AS src", "sketch").hint("merge"), "src")
-        sketches = received.groupBy("dst").agg(F.hll_union_agg("sketch").alias("sketch"), F.count("*").alias("sources"))
-    return graph.nodes.join(sketches.withColumnRenamed("dst", "node"), "node").selectExpr(
-        "paper_id", "sources - 1 AS direct_citations", "greatest(hll_sketch_estimate(sketch), sources) - 1 AS estimated_reach"
+        sketches = received.groupBy("dst").agg(F.hll_union_agg("sketch").alias("sketch"), sources)
+    return graph.nodes.join(sketches.withColumnRenamed("dst", "node"), "node").select(
+        "paper_id",
+        (F.col("sources") - 1).alias("direct_citations"),
+        (F.greatest(F.hll_sketch_estimate("sketch"), "sources") - 1).alias("estimated_reach"),
     )
 
 
@@ -87,27 +100,29 @@ def most_cited(citations: DataFrame, counters: int = 10_000) -> DataFrame:
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shrink(buffered: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-            counts = pa.Table.from_batches(buffered).group_by("dst", use_threads=False).aggregate([("rows", "sum")])
-            counts = counts.sort_by([("rows_sum", "descending")])
-            cut = counts["rows_sum"][counters] if len(counts) > counters else 0
-            kept = counts.slice(0, counters)
-            return pa.table([kept["dst"], pc.subtract(kept["rows_sum"], cut)], schema=buffered[0].schema).to_batches()
-
         buffered, seen, shrunk_at = [], 0, 0
         for batch in batches:
             buffered.append(batch)
             seen += batch.num_rows
             if seen - shrunk_at >= SUMMARY_BUFFER_ROWS:
-                buffered, shrunk_at = shrink(buffered), seen
+                buffered, shrunk_at = _shrink_summary(buffered, counters), seen
         if seen:
             # The row without an id carries the task's exact row count.
             yield pa.record_batch([[None], [seen]], schema=buffered[0].schema)
-            yield from shrink(buffered)
+            yield from _shrink_summary(buffered, counters)
 
     cited = citations.where(F.col("dst").isNotNull() & ~is_comment()).selectExpr("dst", "1L AS rows")
     merged = cited.mapInArrow(summarize, "dst string, rows bigint").groupBy("dst").agg(F.sum("rows").alias("rows"))
-    merged, measured = materialize_measured(merged, total=total(F.when(F.col("dst").isNull(), F.col("rows"))))
-    return merged.where(f"dst IS NOT NULL AND rows * {counters} > {measured['total']}").selectExpr(
-        "dst", "rows AS estimated_citations", f"{measured['total']}L AS total_rows"
+    merged, measured = materialize_measured(merged, rows=total(F.when(F.col("dst").isNull(), F.col("rows"))))
+    return merged.where(F.col("dst").isNotNull() & (F.col("rows") * counters > measured["rows"])).select(
+        "dst", F.col("rows").alias("estimated_citations"), F.lit(measured["rows"]).cast("long").alias("total_rows")
     )
+
+
+def _shrink_summary(batches: list[pa.RecordBatch], counters: int) -> list[pa.RecordBatch]:
+    """Keep the largest counts, each lowered by the largest count that is dropped."""
+    counts = pa.Table.from_batches(batches).group_by("dst", use_threads=False).aggregate([("rows", "sum")])
+    counts = counts.sort_by([("rows_sum", "descending")])
+    cut = counts["rows_sum"][counters] if len(counts) > counters else 0
+    kept = counts.slice(0, counters)
+    return pa.table([kept["dst"], pc.subtract(kept["rows_sum"], cut)], schema=batches[0].schema).to_batches()

@@ -5,24 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.joins import attach_endpoints, lookup, tiled_join, union_all
-from citeweave.operators.links import label_from_truth, unlisted
+from citeweave.operators.joins import attach_endpoints, lookup, tiled_join
+from citeweave.operators.links import label_from_truth
 from citeweave.operators.ordering import top_k
 from citeweave.runtime import materialize
 
-# A paper with this many two-step paths through it is a hub. Each of the busiest gets a bit of a 64-bit mask.
-HUB_PATHS = 1_000_000
-MAX_HUBS = 62
-# A paper with more links than this has all its paths listed, which bounds the shared rankings' length.
-MAX_SHARING_DEGREE = 500
-
 
 def co_citation(links: DataFrame, least: int = 2) -> DataFrame:
     """The pairs that at least ``least`` papers cite together, with the cosine ``strength`` of that."""
     links = materialize(links)
     pairs = _overlapping(links.selectExpr("dst AS paper_id", "src AS member"), least)
     return label_from_truth(pairs, links).selectExpr(
-        "src AS id_a", "dst AS id_b", "shared AS co_citations", "shared / sqrt(double(size_a) * size_b) AS strength", "label = 1 AS linked"
+        "src AS id_a",
+        "dst AS id_b",
+        "shared AS co_citations",
+        "shared / sqrt(double(src_size) * dst_size) AS strength",
+        "label = 1 AS linked",
     )
 
 
@@ -31,85 +29,53 @@ def bibliographic_coupling(links: DataFrame, least: int = 3) -> DataFrame:
     links = materialize(links)
     pairs = _overlapping(links.selectExpr("src AS paper_id", "dst AS member"), least)
     return label_from_truth(pairs, links).selectExpr(
-        "src AS id_a", "dst AS id_b", "shared AS shared_references", "shared / (size_a + size_b - shared) AS jaccard", "label = 1 AS linked"
+        "src AS id_a",
+        "dst AS id_b",
+        "shared AS shared_references",
+        "shared / (src_size + dst_size - shared) AS jaccard",
+        "label = 1 AS linked",
     )
 
 
 def _overlapping(memberships: DataFrame, least: int) -> DataFrame:
-    """The pairs of papers (``src`` before ``dst``) whose member sets share at least ``least`` members.
+    """The pairs of papers (``src`` before ``dst``) whose member sets have at least ``least`` members ``shared``.
 
     Such a pair still shares a member after each set's ``least - 1`` most popular ones (its tail) are
     put aside. Only the rest is joined, so a landmark that half of all papers cite pairs nothing up.
     The tail members that a pair shares are then looked up one by one, which keeps the count exact.
     """
-    popularity = memberships.groupBy("member").agg(F.count("*").alias("popularity"))
-    sizes = memberships.groupBy("paper_id").agg(F.count("*").alias("size")).where(F.col("size") >= least)
-    ranked = lookup(memberships, popularity, "member")
-    tails = (
-        top_k(ranked, ["paper_id"], [F.desc("popularity"), F.desc("member")], least - 1)
-        .groupBy("paper_id")
-        .agg(F.sort_array(F.collect_list(F.struct("popularity", "member"))).alias("tail"))
-    )
-    sets = materialize(sizes.join(tails, "paper_id", "left"))
-    heads = materialize(
-        lookup(memberships, sets, "paper_id").where("array_contains(tail.member, member) IS NOT TRUE").select("member", "paper_id")
+    sets = _sizes_and_tails(memberships, least)
+    in_head = "array_contains(tail.member, member) IS NOT TRUE"
+    heads = materialize(lookup(memberships, sets, "paper_id").where(in_head).select("member", "paper_id"))
+    shared_in_heads = (
+        tiled_join(heads.toDF("member", "src"), heads.toDF("member", "dst"), "member")
+        .where("src < dst")
+        .groupBy("src", "dst")
+        .agg(F.count("*").alias("shared"))
     )
-    met = tiled_join(heads.toDF("member", "src"), heads.toDF("member", "dst"), "member").where("src < dst")
 
-    # Every shared member beyond both heads lies in the tail that begins with the less popular member.
-    pairs = attach_endpoints(met.groupBy("src", "dst").agg(F.count("*").alias("shared")), sets).selectExpr(
-        *("src", "dst", "shared", "src_size AS size_a", "dst_size AS size_b"),
-        "if(src_tail <= dst_tail, src_tail, dst_tail).member AS tail",
-        "if(src_tail <= dst_tail, dst, src) AS paper_id",
+    # Every further shared member lies in the tail that begins with the less popular member.
+    pairs = attach_endpoints(shared_in_heads, sets).withColumns(
+        {
+            "tail": F.expr("if(src_tail <= dst_tail, src_tail, dst_tail).member"),
+            "paper_id": F.expr("if(src_tail <= dst_tail, dst, src)"),
+        }
     )
     present = memberships.withColumn("present", F.lit(1))
     for position in range(least - 1):
         pairs = lookup(pairs.withColumn("member", F.col("tail")[position]), present, ["paper_id", "member"], "left")
         pairs = pairs.withColumn("shared", F.expr("shared + coalesce(present, 0)")).drop("present")
-    return pairs.where(F.col("shared") >= least).select("src", "dst", "shared", "size_a", "size_b")
-
-
-def two_step_suggestions(links: DataFrame, k: int = 5) -> DataFrame:
-    """Per paper, the ``k`` unlinked papers that most of the papers it cites cite in turn.
-
-    Paths through a hub are not listed per paper. All papers that cite the same hubs share one
-    ranking of what those hubs cite. A paper needs only the head of that ranking, long enough to
-    outlast the entries it is already linked to, and looks its other candidates up in it.
-    """
-    links = materialize(links)
-    ends = links.selectExpr("stack(2, src, true, dst, false) AS (paper_id, outgoing)")
-    degrees = ends.groupBy("paper_id").agg(F.expr("count(*) AS degree"), F.expr("count_if(outgoing) AS out_degree"))
-    hubs = _hubs(degrees)
-    first_steps, second_steps = links.toDF("src", "via"), links.toDF("via", "dst")
-    if hubs:
-        supported = _support_with_hubs(first_steps, second_steps, degrees, hubs, k)
-    else:
-        supported = tiled_join(first_steps, second_steps, "via").groupBy("src", "dst").agg(F.count("*").alias("support"))
-    best = top_k(unlisted(supported.where("src <> dst"), links), ["src"], [F.desc("support"), "dst"], k)
-    return best.selectExpr("src AS paper_id", "place", "dst AS suggested_id", "support")
-
+    return pairs.where(F.col("shared") >= least).select("src", "dst", "shared", "src_size", "dst_size")
 
-def _hubs(degrees: DataFrame) -> list[str]:
-    paths = (F.col("degree") - F.col("out_degree")) * F.col("out_degree").cast("double")
-    return [row.paper_id for row in degrees.where(paths >= HUB_PATHS).orderBy(paths.desc()).take(MAX_HUBS)]
 
-
-def _support_with_hubs(first_steps: DataFrame, second_steps: DataFrame, degrees: DataFrame, hubs: list[str], k: int) -> DataFrame:
-    """``src, dst, support`` for every candidate that can be among its paper's best ``k``."""
-    hub_bits = F.create_map(*(F.lit(item) for index, hub in enumerate(hubs) for item in (hub, 1 << index)))
-    first_steps = first_steps.withColumn("bit", hub_bits[F.col("via")])
-    sharing = materialize(
-        first_steps.where("bit > 0")
-        .groupBy("src")
-        .agg(F.bit_or("bit").alias("hubs"))
-        .join(degrees.where(f"degree <= {MAX_SHARING_DEGREE}").selectExpr("paper_id AS src", "degree"), "src")
+def _sizes_and_tails(memberships: DataFrame, least: int) -> DataFrame:
+    """The ``size`` and ``tail``, by ascending popularity, of each set that is large enough to qualify."""
+    popularity = memberships.groupBy("member").agg(F.count("*").alias("popularity"))
+    most_popular_first = [F.desc("popularity"), F.desc("member")]
+    tails = (
+        top_k(lookup(memberships, popularity, "member"), ["paper_id"], most_popular_first, least - 1)
+        .groupBy("paper_id")
+        .agg(F.sort_array(F.collect_list(F.struct("popularity", "member"))).alias("tail"))
     )
-    hub_sets = sharing.select("hubs").distinct().select("hubs", F.explode(hub_bits).alias("via", "bit")).where("(hubs & bit) > 0")
-    through_hubs = materialize(tiled_join(hub_sets, second_steps, "via").groupBy("hubs", "dst").count())
-    rankings = top_k(through_hubs, ["hubs"], [F.desc("count"), "dst"], k + 1 + MAX_SHARING_DEGREE)
-    heads = lookup(sharing.selectExpr("src", "hubs", f"explode(sequence(1, {k + 1} + int(degree))) AS place"), rankings, ["hubs", "place"])
-
-    own_steps = lookup(first_steps, sharing, "src", "left").where("bit IS NULL OR hubs IS NULL").select("src", "hubs", "via")
-    own_paths = tiled_join(own_steps, second_steps, "via")
-    candidates = union_all([own_paths, heads]).groupBy("src", "hubs", "dst").agg(F.count("via").alias("own"))
-    return lookup(candidates, through_hubs, ["hubs", "dst"], "left").selectExpr("src", "dst", "own + coalesce(count, 0) AS support")
+    sizes = memberships.groupBy("paper_id").agg(F.count("*").alias("size")).where(F.col("size") >= least)
+    return materialize(sizes.join(tails, "paper_id", "left"))

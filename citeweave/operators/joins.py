@@ -16,36 +16,41 @@ TILES_PER_TASK = 4
 SIZING_SAMPLE = 1 / 16
 
 
-def _key_list(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def with_all_keys(report: DataFrame, **keys: Iterable[object]) -> DataFrame:
-    """Give a small report one row per combination of the listed key values, with 0 for missing counts."""
+def union_named(column: str, /, **frames: DataFrame) -> DataFrame:
+    """Like :func:`union_all`, with the name of each row's frame in ``column``."""
+    return union_all(rows.withColumn(column, F.lit(name)) for name, rows in frames.items())
+
+
+def with_all_keys(report: DataFrame, counts: Sequence[str] | None = None, /, **keys: Iterable[object]) -> DataFrame:
+    """Give a small report one row per combination of the listed key values.
+
+    Missing ``counts``, by default all numeric columns, become 0.
+    """
     grid = report.sparkSession.range(1, numPartitions=1).select()
     for name, values in keys.items():
         grid = grid.withColumn(name, F.explode(F.lit(list(values))))
-    return grid.join(report, list(keys), "left").fillna(0)
+    return grid.join(report, list(keys), "left").fillna(0, counts)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to at most one ``table`` row each.
+    """Join many ``rows`` to a ``table`` that holds each key once, keeping the order of their columns.
 
     Spark broadcasts the table if its size allows. Otherwise adaptive execution splits a hot key's
     partition, but only where both inputs come straight from a shuffle and no later step relies on
     their partitioning. Joining on the key's hash as well as the key makes sure of both.
     """
-    keys, own = _key_list(on), rows.columns
+    keys, own_columns = _key_list(on), rows.columns
     if estimated_bytes(table) > broadcast_threshold(table.sparkSession):
         route = f"hash({', '.join(keys)}) AS _route"
         rows, table, keys = rows.selectExpr("*", route), table.selectExpr("*", route), ["_route", *keys]
     joined = rows.join(table, keys, how)
-    return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(own + joined.columns) if name != "_route"))
+    names = dict.fromkeys(own_columns + joined.columns)
+    return joined.selectExpr(*(f"`{name}`" for name in names if name != "_route"))
 
 
 def attach_endpoints(pairs: DataFrame, papers: DataFrame, how: str = "inner", key: str = "paper_id") -> DataFrame:
@@ -64,33 +69,37 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     """An inner many-to-many join that shares each hot key's matches among many tasks.
 
     Such a key can be too small in bytes for adaptive execution to notice and still yield billions
-    of matches. Its left-by-right grid is cut into tiles; each row goes to one strip of tiles, so
-    every match arises exactly once. A sample only sizes the tiles and never affects the result.
-    Both inputs are evaluated twice and should be cheap to read.
+    of matches. Its left-by-right grid is cut into tiles. A left row goes to one row of tiles and a
+    right row to one column, so every match arises exactly once. A sample only sizes the tiles and
+    never affects the result. Both inputs are evaluated twice and should be cheap to read.
     """
     keys = _key_list(on)
     tasks = task_count(left.sparkSession)
-    grids = _hot_key_grids(left, right, keys, tasks * TILES_PER_TASK)
+    grids = _hot_key_grids(left, right, keys, max_tiles=tasks * TILES_PER_TASK)
     if grids is not None:
-        left, right = _to_strip(left, grids, keys, "_row", "_column"), _to_strip(right, grids, keys, "_column", "_row")
+        left = _to_strip(left, grids, keys, fixed="_row", free="_column")
+        right = _to_strip(right, grids, keys, fixed="_column", free="_row")
         keys += ["_row", "_column"]
+    # Naming the task count and the strategy keeps small inputs with many matches spread over all cores.
     joined = left.repartition(tasks, *keys).hint("merge").join(right.repartition(tasks, *keys), keys)
     return joined.drop("_row", "_column")
 
 
+def _key_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str], max_tiles: int) -> DataFrame | None:
-    """The grid shape of at most ``max_tiles`` keys; any other key holds under ``1 / max_tiles`` of the work."""
+    """The grid shapes of at most ``max_tiles`` keys; any other key holds under ``1 / max_tiles`` of the work."""
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    sizes = (
+    hottest = (
         sides.sample(SIZING_SAMPLE, seed=0)
         .groupBy(keys)
         .agg(
             F.expr(f"(count_if(_left) + 0.5D) / {SIZING_SAMPLE}D AS _height"),
             F.expr(f"(count_if(NOT _left) + 0.5D) / {SIZING_SAMPLE}D AS _width"),
         )
-    )
-    hottest = (
-        sizes.selectExpr("*", f"ceil(_height * _width / {PAIRS_PER_TILE}) AS _tiles")
+        .selectExpr("*", f"ceil(_height * _width / {PAIRS_PER_TILE}) AS _tiles")
         .where("_tiles > 1")
         .orderBy(F.desc("_tiles"))
         .limit(max_tiles)

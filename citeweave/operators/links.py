@@ -14,14 +14,14 @@ def is_comment() -> Column:
     return F.coalesce(F.col("src").startswith("#"), F.lit(False))
 
 
-def real_citations(citations: DataFrame) -> DataFrame:
-    """The rows that have both ids and are no comments."""
-    return citations.dropna(subset=["src", "dst"]).where(~is_comment())
+def is_real_citation() -> Column:
+    """Whether a citation row has both ids and is no comment."""
+    return F.col("src").isNotNull() & F.col("dst").isNotNull() & ~is_comment()
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each ``src, dst`` row and its reverse."""
-    return pairs.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+    return pairs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
 def between_papers(pairs: DataFrame, papers: DataFrame) -> DataFrame:

@@ -1,25 +1,26 @@
-"""MinHash signatures and the approximate similarity join built on them (Broder, 1997)."""
+"""MinHash signatures, and the approximate similarity join on min-hashes (Broder, 1997)."""
 
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.functions.columns import constant_array
 from citeweave.functions.sets import similarity_bound
 from citeweave.jvm import seeded_integers
-from citeweave.operators.joins import tiled_join
-from citeweave.operators.set_join import SetGroups, as_side, verified
-from citeweave.runtime import materialize, spread
+from citeweave.operators.set_join import SetGroups, exact_key_count, join_on_leading_terms
 
 # The modulus and default seed of MLlib's MinHashLSH, whose signatures these equal.
 PRIME = 2038074743
 SEED = 328749633
 SIGNATURE_SLOTS = 45
 
-# From this many distinct sets on, the meetings that a third hash per band saves outweigh the extra bands.
-TRIPLE_BANDS_FROM = 1_000_000
+MISS_RATE = 0.03
+# Larger sets all keep as many min-hashes as an endless set needs.
+LARGEST_TABULATED_SET = 100
 
 
 def signatures(sets: DataFrame, slots: int = SIGNATURE_SLOTS, seed: int = SEED) -> DataFrame:
@@ -29,35 +30,40 @@ def signatures(sets: DataFrame, slots: int = SIGNATURE_SLOTS, seed: int = SEED)
     """
     below = seeded_integers(sets.sparkSession, seed)
     functions = ", ".join(f"struct({slot}, {1 + below(PRIME - 1)}L, {below(PRIME - 1)}L)" for slot in range(slots))
+    hashes = F.transform("buckets", lambda bucket: ((1 + bucket) * F.col("coef_a") + F.col("coef_b")) % PRIME)
     return (
-        sets.where("size(buckets) > 0")
+        sets.where(F.size("buckets") > 0)
         .selectExpr("paper_id", "buckets", f"inline(array({functions})) AS (slot, coef_a, coef_b)")
-        .withColumn("min_hash", F.expr(f"array_min(transform(buckets, b -> ((1 + b) * coef_a + coef_b) % {PRIME}))"))
+        .withColumn("min_hash", F.array_min(hashes))
         .drop("buckets")
     )
 
 
-def band_count(similarity: float, hashes_per_band: int, miss_rate: float) -> int:
-    """How many bands it takes to miss a pair of this similarity with at most this probability."""
-    if similarity <= 0:
-        raise ValueError("MinHash needs a distance bound below 1.")
-    return math.ceil(math.log(miss_rate) / math.log1p(-(similarity**hashes_per_band)))
+def sketch_size(set_size: int, bound: Fraction, risk: float) -> int:
+    """How many of a set's smallest hashes include one of a similar partner's, except with probability ``risk``."""
+    unshared = set_size - math.floor(set_size * bound) - 1
+    return next(k for k in range(1, set_size + 1) if math.comb(unshared, k) <= risk * math.comb(set_size, k))
 
 
-def likely_similar_groups(groups: SetGroups, max_distance: float, miss_rate: float = 0.02, seed: int = SEED) -> DataFrame:
+def likely_similar_groups(
+    groups: SetGroups, max_distance: float, miss_rate: float = MISS_RATE, seed: int = SEED
+) -> DataFrame:
     """An approximate :func:`~citeweave.operators.set_join.similar_groups`.
 
-    Sets meet if all min-hashes of some band agree, and every meeting is verified, so no wrong pair
-    is returned. A pair at the bound is missed with probability ``miss_rate``, a closer one far less
-    often. Each set has the same number of keys, however long it is.
+    Each set is filed under its few smallest hashes, at most twelve by default however long it is.
+    Every meeting is verified on the whole sets, so no wrong pair is returned. A similar pair is
+    missed with probability at most ``miss_rate``, and a close one far less often. A set that has
+    copies keeps all the keys of the exact join, since one miss there would lose many pairs.
     """
     bound = similarity_bound(max_distance)
-    hashes = 3 if groups.count >= TRIPLE_BANDS_FROM else 2
-    bands = band_count(float(bound), hashes, miss_rate)
-    minima = ", ".join(f"array_min(transform(terms, term -> xxhash64(salt + {row}, term)))" for row in range(hashes))
-    salts = ", ".join(f"xxhash64({seed}, {band})" for band in range(bands))
-    signed = materialize(spread(groups.table).selectExpr("*", f"transform(array({salts}), salt -> xxhash64({minima})) AS keys"))
-    keys = signed.selectExpr(*groups.table.columns, "explode(keys) AS key")
-    on = ["key", *groups.block]
-    meetings = tiled_join(as_side(keys, "a", on), as_side(keys, "b", on), on)
-    return verified(meetings, bound, "group_a < group_b").select(groups.own_pairs().columns).distinct()
+    if not bound:
+        raise ValueError("MinHash needs a distance bound below 1.")
+    risk_per_set = miss_rate / 2
+    by_size = constant_array(sketch_size(size, bound, risk_per_set) for size in range(1, LARGEST_TABULATED_SET + 1))
+    for_any_size = math.ceil(math.log(risk_per_set) / math.log(1 - bound))
+    kept_hashes = F.coalesce(F.try_element_at(by_size, F.size("terms")), F.lit(for_any_size))
+    key_count = F.when(F.col("copies") == 1, kept_hashes).otherwise(exact_key_count(bound))
+
+    # On one 32-bit integer the hash is a bijection, so it reorders the terms without merging any.
+    hashes = F.sort_array(F.transform("terms", lambda term: F.hash(F.lit(seed), term)))
+    return join_on_leading_terms(groups, bound, hashes, key_count)

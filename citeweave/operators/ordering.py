@@ -1,14 +1,14 @@
-"""Top-k, running totals and row numbers without sorting a whole table in one task."""
+"""Top-k, running aggregates and row numbers without sorting a whole table or group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.columns import ColumnOrName
-from citeweave.operators.joins import lookup
+from citeweave.operators.joins import union_all
 from citeweave.runtime import task_count
 
 SLABS_PER_TASK = 8
@@ -23,27 +23,42 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k:
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def total_before(
-    rows: DataFrame, value: Column, order: Sequence[ColumnOrName], slab: Column, name: str, by: Sequence[str] = ()
+def running(
+    rows: DataFrame,
+    aggregates: Mapping[str, Callable[[str], Column]],
+    order: Sequence[ColumnOrName],
+    slab: Column,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over all earlier rows of the same ``by`` group.
+    """Add ``<column>_so_far``: a column's sum, minimum or maximum over its ``by`` group up to this row.
 
-    ``slab`` must never fall along ``order`` and must take a bounded number of values. Each slab is
-    summed on its own, and only the slabs' totals meet in one task. ``rows`` is evaluated twice.
+    ``slab`` cuts a group into a bounded number of stretches and must never fall along ``order``.
+    Each slab is run through on its own, starting from one row that sums up all earlier slabs.
+    ``rows`` is evaluated twice.
     """
-
-    def before(amount: Column, partition: Sequence[str], ordering: Sequence[ColumnOrName]) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(amount).over(frame) - amount
-
     keys = [*by, "_slab"]
     slabbed = rows.withColumn("_slab", slab)
-    totals = slabbed.groupBy(keys).agg(F.sum(value).alias("_total"))
-    offsets = totals.select(*keys, before(F.col("_total"), by, ["_slab"]).alias("_offset"))
-    return lookup(slabbed, offsets, keys).select(*rows.columns, (F.col("_offset") + before(value, keys, order)).alias(name))
+    earlier_slabs = Window.partitionBy(*by).orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        slabbed.groupBy(keys)
+        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
+        .select(
+            *keys,
+            *(aggregate(name).over(earlier_slabs).alias(name) for name, aggregate in aggregates.items()),
+            F.lit(True).alias("_carried"),
+        )
+    )
+    so_far = Window.partitionBy(keys).orderBy(F.desc("_carried"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        union_all([slabbed, carried])
+        .withColumns({f"{name}_so_far": aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
+        .where("_carried IS NULL")
+        .drop("_slab", "_carried")
+    )
 
 
 def shuffled_positions(rows: DataFrame, draw: Column) -> DataFrame:
     """Number distinct rows 0, 1, 2, ... in ``position``, by ascending uniform ``draw``."""
     slab = F.floor(draw * task_count(rows.sparkSession) * SLABS_PER_TASK)
-    return total_before(rows, F.lit(1), [draw, *rows.columns], slab, "position")
+    counted = running(rows.withColumn("_one", F.lit(1)), {"_one": F.sum}, [draw, *rows.columns], slab)
+    return counted.select(*rows.columns, (F.col("_one_so_far") - 1).alias("position"))

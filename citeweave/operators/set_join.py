@@ -1,229 +1,298 @@
 """Exact Jaccard similarity joins over rows that carry a set.
 
-A row's set is its ``terms``: ascending integers below 2^20, numbered so that rare terms come first.
-
-* Rows with equal sets are grouped first, so any number of copies costs one comparison.
-* Two similar sets must share some least number of terms, so their first ``width`` shared terms lie
-  within a short prefix of each (Bayardo et al., WWW 2007; Wang et al., SIGMOD 2012). Each
-  combination of ``width`` prefix terms is a join key. Over a small hashed vocabulary, keys of two
-  or three terms meet far fewer strangers than single terms do.
-* Position and bitmap bounds reject most meetings before the sets are intersected.
-* A pair counts only under the key of its first shared terms, so no shuffle has to remove repeats.
+A row's set is its ``terms``: ascending integers, best numbered so that rare terms come first.
+
+1. Rows with equal sets are grouped, so any number of copies costs one comparison.
+2. Two similar sets share a term among the first few of each (Bayardo et al., WWW 2007). Each set is
+   filed under those leading terms, and only sets with a common key meet.
+3. A key that many sets have is cut into tiles of bounded size, which go to different tasks.
+4. Within a tile, :mod:`citeweave.kernels.sets` prunes the meetings and verifies the rest on the whole
+   sets. A pair counts only under its first shared term, so no shuffle has to remove repeats.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from citeweave.functions.columns import floor_divide, total
 from citeweave.functions.pairs import pairs_among
-from citeweave.functions.sets import fingerprint, similarity_bound
-from citeweave.operators.joins import lookup, tiled_join
-from citeweave.operators.tfidf import MAX_BUCKETS
+from citeweave.functions.sets import similarity_bound
+from citeweave.kernels.sets import similar_sets
+from citeweave.operators.joins import TILES_PER_TASK, lookup, union_all
 from citeweave.runtime import materialize_measured, spread, task_count
 
-MAX_KEYS_PER_SET = 4096
-# From this many distinct sets on, the meetings that a third key term saves outweigh the extra keys.
-TRIPLE_KEYS_FROM = 20_000_000
-MAX_BROADCAST_BYTES = 64 << 20
-MAX_SHARDS = 1024
+# Sizes are counted in terms, so that long sets make smaller tiles. A tile has two sides.
+MIN_TERMS_PER_SIDE = 20_000
+MAX_TERMS_PER_SIDE = 150_000
+# Keys that need no cutting are compared in bundles, each for sets with about this many terms in all.
+TERMS_PER_BUNDLE = 30_000
+MEMBERS_PER_SHARD = 64
 
-_KEY_COLUMNS = ("key", "band", "width")
-_COMMON = "array_intersect(terms_a, terms_b)"
+MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_TERMS = 1_000_000
+BATCHES_PER_PROBE = 5
 
 
 class SetGroups:
     """Rows grouped by equal non-empty ``terms``.
 
     Only groups that agree in the ``block`` columns are ever compared. Rows that differ in
-    ``split_by`` form separate groups that are still compared. ``table`` has one row per group with
-    those columns, a unique ``group`` number, ``copies`` and the aggregates given as ``summaries``.
+    ``split_by`` form separate groups that are still compared. The stored ``table`` has one row per
+    group with those columns, a unique ``group`` number, ``copies`` and the given ``summaries``.
     """
 
-    def __init__(self, rows: DataFrame, block: Sequence[str] = (), split_by: Sequence[str] = (), **summaries: Column):
-        self.block = list(block)
+    def __init__(
+        self, rows: DataFrame, block: Sequence[str] = (), split_by: Sequence[str] = (), **summaries: Column
+    ) -> None:
         groups = (
             rows.groupBy("terms", *block, *split_by)
             .agg(F.count("*").alias("copies"), *(value.alias(name) for name, value in summaries.items()))
-            .where(" AND ".join(["size(terms) > 0", *(f"{name} IS NOT NULL" for name in block)]))
-            .withColumns({"group": F.monotonically_increasing_id(), "bits": fingerprint("terms")})
+            .withColumn("group", F.monotonically_increasing_id())
+            .where(F.size("terms") > 0)
+            .dropna(subset=["terms", *block])
         )
-        self.table, measured = materialize_measured(groups, count=F.count("*"), largest=F.max(F.size("terms")))
-        self.count, self.largest = measured["count"], measured["largest"] or 1
-
-    def own_pairs(self) -> DataFrame:
-        """Each group paired with itself, in the shape of :func:`similar_groups`."""
-        twice = (f"{name} AS {name}_{side}" for side in "ab" for name in self.details)
-        return self.table.selectExpr(*self.block, *twice, "size(terms) AS shared", "size(terms) AS combined")
+        size = F.size("terms").cast("long")
+        self.table, measured = materialize_measured(groups, terms=total(size), filed_terms=total(size * size))
+        self.block = list(block)
+        self.term_count: int = measured["terms"]
+        # An upper bound on the terms that are sent when each set goes to each of its keys.
+        self.filed_term_count: int = measured["filed_terms"]
 
     @property
-    def details(self) -> list[str]:
+    def details(self) -> StructType:
         """The columns that a pair of groups has once per side."""
-        return [name for name in self.table.columns if name not in self.block]
+        return self.table.drop("terms").schema
+
+    def own_pairs(self) -> DataFrame:
+        """Each group paired with itself, in the shape of :func:`similar_groups`."""
+        twice = (f"{name} AS {name}_{side}" for side in "ab" for name in self.details.names)
+        return self.table.selectExpr(*twice, "size(terms) AS shared", "size(terms) AS combined")
 
 
 class SetIndex(SetGroups):
     """Groups that can be opened up into their member rows again.
 
-    The members of a group are dealt into shards, so a large group is opened by many tasks.
+    ``members`` holds each row's ``attributes`` with its ``group``. The members of a group are dealt
+    into shards, so a large group is opened by many tasks.
     """
 
     def __init__(self, rows: DataFrame, block: Sequence[str] = ()) -> None:
-        self._attributes = [name for name in rows.columns if name not in ("terms", *block)]
-        shards = min(task_count(rows.sparkSession), MAX_SHARDS)
-        self._members = rows.withColumn("shard", F.pmod(F.hash(*self._attributes), F.lit(shards)))
-        super().__init__(self._members, block, shards=F.collect_set("shard"))
+        super().__init__(rows, block)
+        self.attributes = [name for name in rows.columns if name not in ("terms", *block)]
+        shard = F.pmod(F.xxhash64(*self.attributes), _shard_count("copies")).alias("shard")
+        self.members = lookup(rows, self.table, ["terms", *block]).select("group", shard, *self.attributes)
 
     def members_of(self, group_pairs: DataFrame, side: str) -> DataFrame:
-        """Replace the group on one side ('a' or 'b') of each pair by each of its members."""
-        by_shard = group_pairs.withColumn(f"shard_{side}", F.explode(f"shards_{side}")).drop(f"shards_{side}")
-        members = self._members.withColumnsRenamed({name: f"{name}_{side}" for name in ("terms", "shard", *self._attributes)})
-        if side == "a":
-            by_shard = by_shard.repartition(task_count(group_pairs.sparkSession))
-        return lookup(by_shard, members, [f"terms_{side}", f"shard_{side}", *self.block])
-
-
-@dataclass(frozen=True)
-class PrefixKeys:
-    """The join keys under which sets of at most ``largest`` terms meet all their similar partners."""
-
-    bound: Fraction
-    widest: int
-    largest: int
-
-    @classmethod
-    def covering(cls, max_distance: float, *groups: SetGroups) -> PrefixKeys:
-        """The keys that suit the number and size of the given sets."""
-        widest = 3 if min(each.count for each in groups) >= TRIPLE_KEYS_FROM else 2
-        return cls(similarity_bound(max_distance), widest, max(each.largest for each in groups))
-
-    def width(self, size: int) -> int:
-        """Terms per key for pairs whose larger set has this size."""
-        overlap = math.floor(self.bound * size) + 1
-        wide = range(2, min(self.widest, overlap) + 1)
-        return max((width for width in wide if math.comb(size - overlap + width, width) <= MAX_KEYS_PER_SET), default=1)
-
-    def of(self, sets: DataFrame, as_larger: bool, as_smaller: bool) -> DataFrame:
-        """One row per set and key, for its role as the larger set of a pair, the smaller one, or both.
-
-        Sizes of equal width form a ``band``, named after its smallest size. ``reach`` is the most
-        terms that the set can share with a partner first met under this key.
-        """
-        top, bottom = self.bound.numerator, self.bound.denominator
-        bands = [(list(sizes), width) for width, sizes in groupby(range(1, self.largest + 1), self.width)]
-        band_rows = ", ".join(f"struct({sizes[0]}, {sizes[-1]}, {width})" for sizes, width in bands)
-        in_lower_band = f"size * {bottom} > band * {top}L" if as_smaller else "false"
-        partner_in_own_band = f"size * {top} div {bottom} + 1" if as_larger else "size"
-        overlap = f"(size + if(size < band, band, {partner_in_own_band})) * {top} div {top + bottom} + 1"
-        keys = (
-            spread(sets)
-            .selectExpr("*", "bigint(size(terms)) AS size", f"inline(array({band_rows})) AS (band, band_end, width)")
-            .where(f"size <= band_end AND (size >= band OR {in_lower_band})")
-            .selectExpr("*", f"int(size - ({overlap})) AS slack")
-            .selectExpr("*", "explode(sequence(0, slack)) AS at0")
-        )
-        for step in range(1, self.widest):
-            last = f"at{step - 1}"
-            keys = keys.selectExpr("*", f"explode(if({step} < width, sequence({last} + 1, slack + {step}), array({last}))) AS at{step}")
-        key = self._key(lambda step: f"terms[at{step}]")
-        return keys.selectExpr(*sets.columns, f"{key} AS key", "band", "width", f"width + size - 1 - at{self.widest - 1} AS reach")
-
-    def confirm(self, meetings: DataFrame, wanted: str) -> DataFrame:
-        """Of the ``wanted`` meetings, keep each similar pair's one under its first shared terms."""
-        first_key = self._key(lambda step: f"get({_COMMON}, least({step}, width - 1))")
-        reachable = _exceeds(self.bound, "least(reach_a, reach_b)")
-        return verified(meetings, self.bound, f"({wanted}) AND {reachable}", f"key = {first_key}")
-
-    def _key(self, term: Callable[[int], str]) -> str:
-        return " + ".join(f"{term(step)} * {MAX_BUCKETS**step}L" for step in range(self.widest))
+        """Replace the group on one side ('a' or 'b') of :func:`_by_shard` pairs by each of its members."""
+        members = self.members.toDF(*(f"{name}_{side}" for name in self.members.columns))
+        return lookup(group_pairs, members, [f"group_{side}", f"shard_{side}"])
 
 
 GroupJoin = Callable[[SetGroups, float], DataFrame]
 
 
-def _exceeds(bound: Fraction, shared: str) -> str:
-    return f"({shared}) * {bound.numerator + bound.denominator}L > (size(terms_a) + size(terms_b)) * {bound.numerator}L"
-
-
-def verified(meetings: DataFrame, bound: Fraction, before: str, after: str = "true") -> DataFrame:
-    """The meetings whose true similarity exceeds ``bound``, with ``shared`` and ``combined``.
+def similar_groups(groups: SetGroups, max_distance: float) -> DataFrame:
+    """Each unordered pair of different groups at a distance strictly below ``max_distance``.
 
-    The conditions ``before`` and ``after`` join in one filter, which Spark evaluates from cheap to costly.
+    The result has every group column but the terms as ``<name>_a`` and ``<name>_b``, and the sizes
+    of intersection (``shared``) and union (``combined``).
     """
-    by_bits = _exceeds(bound, "shiftright(size(terms_a) + size(terms_b) - bit_count(bits_a ^ bits_b), 1)")
-    similar = meetings.where(f"({before}) AND {by_bits} AND {_exceeds(bound, f'size({_COMMON})')} AND ({after})")
-    return similar.selectExpr("*", f"size({_COMMON}) AS shared", "size(terms_a) + size(terms_b) - shared AS combined")
+    bound = similarity_bound(max_distance)
+    return join_on_leading_terms(groups, bound, F.col("terms"), exact_key_count(bound))
 
 
-def as_side(keys: DataFrame, side: str, on: Sequence[str]) -> DataFrame:
-    """Suffix every column but the join columns with ``_a`` or ``_b``."""
-    return keys.toDF(*(name if name in on else f"{name}_{side}" for name in keys.columns))
+def exact_key_count(bound: Fraction) -> Column:
+    """How many of a set's leading terms are sure to include one that each similar partner has."""
+    size = F.size("terms").cast("long")
+    return (size - floor_divide(size * bound.numerator, bound.denominator)).cast("int")
 
 
-def similar_groups(groups: SetGroups, max_distance: float) -> DataFrame:
-    """Each unordered pair of different groups at a distance strictly below ``max_distance``.
-
-    The result has the block columns, every other group column as ``<name>_a`` and ``<name>_b``,
-    and the sizes of intersection (``shared``) and union (``combined``).
-    """
-    scheme = PrefixKeys.covering(max_distance, groups)
-    on = [*_KEY_COLUMNS, *groups.block]
-    smaller = as_side(scheme.of(groups.table, as_larger=False, as_smaller=True), "a", on)
-    larger = as_side(scheme.of(groups.table, as_larger=True, as_smaller=False), "b", on)
-    in_order = "size(terms_a) < size(terms_b) OR (size(terms_a) = size(terms_b) AND group_a < group_b)"
-    return scheme.confirm(tiled_join(smaller, larger, on), in_order).select(groups.own_pairs().columns)
+def join_on_leading_terms(groups: SetGroups, bound: Fraction, terms: Column, key_count: Column) -> DataFrame:
+    """The similar pairs of groups whose first shared entry of ``terms`` is among the first ``key_count`` of both."""
+    keys = _file_under_keys(spread(groups.table).withColumn("terms", terms), groups.block, key_count)
+    comparison = _Comparison(bound, groups.details, groups.details, ordered=True)
+    both_sides = keys.selectExpr("*", "true AS on_left", "true AS on_right")
+    return _in_one_block(_compare_in_tiles(both_sides, [groups], comparison), groups.block)
 
 
 def matching_groups(few: SetGroups, many: SetGroups, max_distance: float) -> DataFrame:
     """Each similar pair of a group of ``few`` (side a) and a group of ``many`` (side b).
 
-    While the keys of ``few`` measure small enough to broadcast, ``many`` is not shuffled at all.
+    While ``few`` measures small enough to broadcast, ``many`` is only scanned, not shuffled by key.
     """
-    scheme = PrefixKeys.covering(max_distance, few, many)
-    on = [*_KEY_COLUMNS, *few.block]
-    arrays = [name for name, kind in few.table.dtypes if kind.startswith("array")]
-    row_bytes = " + ".join(["128", *(f"4 * size({name})" for name in arrays)])
-    probes, measured = materialize_measured(scheme.of(few.table, as_larger=True, as_smaller=True), size=F.expr(f"sum({row_bytes})"))
-    probes = as_side(probes, "a", on)
-    targets = as_side(scheme.of(many.table, as_larger=True, as_smaller=True), "b", on)
-    if (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
-        meetings = targets.join(F.broadcast(probes), on)
+    bound = similarity_bound(max_distance)
+    comparison = _Comparison(bound, few.details, many.details, ordered=False)
+    left = _file_under_keys(few.table, few.block, exact_key_count(bound))
+    right = _file_under_keys(spread(many.table), many.block, exact_key_count(bound))
+    if few.filed_term_count <= MAX_BROADCAST_TERMS:
+        pairs = _compare_with_broadcast(left, right, comparison)
     else:
-        meetings = tiled_join(probes, targets, on)
-    return scheme.confirm(meetings, "greatest(size(terms_a), size(terms_b)) >= band")
+        keys = union_all([left.withColumn("on_left", F.lit(True)), right.withColumn("on_left", F.lit(False))])
+        keys = keys.withColumn("on_right", ~F.col("on_left"))
+        pairs = _compare_in_tiles(keys, [few, many], comparison)
+    return _in_one_block(pairs, few.block)
 
 
-def similar_rows(rows: DataFrame, max_distance: float, block: Sequence[str] = (), join: GroupJoin = similar_groups) -> DataFrame:
-    """Each similar pair of rows, with ``paper_id_a`` before ``paper_id_b`` and all other columns suffixed."""
+def similar_rows(
+    rows: DataFrame, max_distance: float, block: Sequence[str] = (), join: GroupJoin = similar_groups
+) -> DataFrame:
+    """Each similar pair of rows, with ``paper_id_a`` before ``paper_id_b``, other attributes suffixed alike."""
     index = SetIndex(rows, block)
     group_pairs = join(index, max_distance).unionByName(index.own_pairs().where("copies_a > 1"))
-    pairs = index.members_of(index.members_of(group_pairs, "a"), "b")
+    pairs = index.members_of(index.members_of(_by_shard(group_pairs), "a"), "b")
+    # Within one group every pair arises in both orders; across groups it arises once, in either order.
     pairs = pairs.where("paper_id_a < paper_id_b OR (paper_id_a > paper_id_b AND group_a <> group_b)")
-    attributes = [name for name in rows.columns if name not in ("terms", *block)]
     ordered = (
         f"if(paper_id_a < paper_id_b, {name}_{side}, {name}_{other}) AS {name}_{side}"
-        for name in attributes
+        for name in index.attributes
         for side, other in ("ab", "ba")
     )
-    return pairs.selectExpr(*block, *ordered, "shared", "combined")
+    return pairs.selectExpr(*ordered, "shared", "combined")
 
 
 def matching_rows(few: SetIndex, many: SetIndex, max_distance: float) -> DataFrame:
     """Each similar pair of a row of ``few`` (side a) and a row of ``many`` (side b)."""
-    return many.members_of(few.members_of(matching_groups(few, many, max_distance), "a"), "b")
+    group_pairs = _by_shard(matching_groups(few, many, max_distance))
+    return many.members_of(few.members_of(group_pairs, "a"), "b")
 
 
-def count_similar_rows(rows: DataFrame, max_distance: float, block: Sequence[str] = (), split_by: Sequence[str] = ()) -> DataFrame:
+def count_similar_rows(
+    rows: DataFrame, max_distance: float, block: Sequence[str] = (), split_by: Sequence[str] = ()
+) -> DataFrame:
     """Similar pairs of groups with ``pairs``, the unordered pairs of rows that each stands for.
 
     Copies are multiplied rather than listed, so a huge group costs no more than a single row.
     """
     groups = SetGroups(rows, block, split_by)
     across = similar_groups(groups, max_distance).withColumn("pairs", F.col("copies_a") * F.col("copies_b"))
-    return across.unionByName(groups.own_pairs().where("copies_a > 1").withColumn("pairs", pairs_among("copies_a")))
+    within = groups.own_pairs().where("copies_a > 1").withColumn("pairs", pairs_among("copies_a"))
+    return across.unionByName(within)
+
+
+@dataclass(frozen=True)
+class _Comparison:
+    """What a task does with the two sides of a tile. With ``ordered`` both sides come from one table."""
+
+    bound: Fraction
+    left_details: StructType
+    right_details: StructType
+    ordered: bool
+
+    @property
+    def schema(self) -> StructType:
+        sides = {"a": self.left_details, "b": self.right_details}
+        details = [StructField(f"{field.name}_{side}", field.dataType) for side in sides for field in sides[side]]
+        return StructType([*details, StructField("shared", IntegerType()), StructField("combined", IntegerType())])
+
+    def pairs(self, left: pa.Table, right: pa.Table) -> Iterator[pa.RecordBatch]:
+        left_details = left.select(self.left_details.names).combine_chunks()
+        right_details = right.select(self.right_details.names).combine_chunks()
+        names = self.schema.names
+        for a, b, shared, combined in similar_sets(left, right, self.bound, self.ordered):
+            sizes = [shared.astype("int32"), combined.astype("int32")]
+            yield from pa.table([*left_details.take(a), *right_details.take(b), *sizes], names).to_batches()
+
+
+def _file_under_keys(sets: DataFrame, block: Sequence[str], key_count: Column) -> DataFrame:
+    """One row per set and leading term, with that term's ``position`` and a ``key`` for it within its block."""
+    leading = sets.select("*", F.posexplode(F.slice("terms", 1, key_count)).alias("position", "term"))
+    return leading.select(*sets.columns, "position", F.xxhash64("term", *block).alias("key"))
+
+
+def _in_one_block(pairs: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Keys hold only a hash of the block, so the blocks themselves are compared here."""
+    return pairs.where(" AND ".join(["true", *(f"{name}_a = {name}_b" for name in block)]))
+
+
+def _compare_with_broadcast(left: DataFrame, right: DataFrame, comparison: _Comparison) -> DataFrame:
+    small_side = left.sparkSession.sparkContext.broadcast(left.toArrow())
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, BATCHES_PER_PROBE):
+            yield from comparison.pairs(small_side.value, pa.Table.from_batches(some))
+
+    return right.mapInArrow(probe, comparison.schema)
+
+
+def _compare_in_tiles(keys: DataFrame, sources: Sequence[SetGroups], comparison: _Comparison) -> DataFrame:
+    """Compare the rows that are ``on_left`` with the rows of the same key that are ``on_right``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        yield from comparison.pairs(tile.filter(tile["on_left"]), tile.filter(tile["on_right"]))
+
+    tasks = task_count(keys.sparkSession)
+    term_count = sum(source.term_count for source in sources)
+    terms_per_side = min(max(term_count // (TILES_PER_TASK * tasks), MIN_TERMS_PER_SIDE), MAX_TERMS_PER_SIDE)
+    if term_count > terms_per_side:
+        most_cut_keys = sum(source.filed_term_count for source in sources) // terms_per_side
+        tiled = _cut_into_tiles(keys, terms_per_side, most_cut_keys)
+    else:
+        tiled = keys.withColumn("tile", F.lit(None).cast("long"))
+
+    bundles = tasks * max(1, math.ceil(term_count / TERMS_PER_BUNDLE / tasks))
+    return (
+        tiled.withColumn("bundle", F.pmod(F.hash("key", "tile"), F.lit(bundles)))
+        .repartitionById(tasks, "bundle")
+        .groupBy("bundle", "tile")
+        .applyInArrow(compare, comparison.schema)
+    )
+
+
+def _cut_into_tiles(keys: DataFrame, terms_per_side: int, most_cut_keys: int) -> DataFrame:
+    """Add ``tile``, which is null for a key that is small enough as it is.
+
+    A larger key becomes a grid. Each left set goes to all tiles of one row and each right set to
+    all tiles of one column, so any two of them meet in exactly one tile.
+    """
+
+    def strips(on_side: str) -> Column:
+        return F.expr(f"greatest(ceil(sum(if({on_side}, size(terms), 0)) / {terms_per_side}), 1)")
+
+    grids = keys.groupBy("key").agg(strips("on_left").alias("height"), strips("on_right").alias("width"))
+    grids = grids.where("height * width > 1")
+    if most_cut_keys <= MAX_BROADCAST_KEYS:
+        grids = F.broadcast(grids)
+    placed = lookup(keys, grids, "key", "left").fillna(1, ["height", "width"])
+    placed = placed.selectExpr(
+        "*",
+        "if(on_left, pmod(xxhash64(group), height), NULL) AS own_row",
+        "if(on_right, pmod(xxhash64(group), width), NULL) AS own_column",
+    )
+    cells = """explode(if(height * width = 1, array(0L), array_union(
+        if(on_left, sequence(own_row * width, own_row * width + width - 1), array()),
+        if(on_right, sequence(own_column, height * width - 1, width), array())))) AS cell"""
+    in_cells = placed.selectExpr("*", cells).withColumns(
+        {
+            "on_left": F.expr("cell div width <=> own_row"),
+            "on_right": F.expr("cell % width <=> own_column"),
+            "tile": F.expr("if(height * width = 1, NULL, xxhash64(key, cell))"),
+        }
+    )
+    return in_cells.select(*keys.columns, "tile")
+
+
+def _shard_count(copies: str) -> Column:
+    return F.ceil(F.col(copies) / MEMBERS_PER_SHARD)
+
+
+def _by_shard(group_pairs: DataFrame) -> DataFrame:
+    """One row per pair of shards, dealt over all tasks, so that no row opens up into many members."""
+
+    def each_shard(copies: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), _shard_count(copies) - 1))
+
+    return (
+        group_pairs.withColumn("shard_a", each_shard("copies_a"))
+        .repartition(task_count(group_pairs.sparkSession), "group_a", "shard_a", "group_b")
+        .withColumn("shard_b", each_shard("copies_b"))
+    )

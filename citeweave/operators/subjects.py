@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions import text, vectors
@@ -17,11 +16,12 @@ from citeweave.operators.eras import KMEANS_SEED
 from citeweave.operators.tfidf import TermHasher, tfidf
 from citeweave.runtime import materialize, materialize_counted, spread
 
-TOPIC_SCHEMA = "paper_id string, topic int, topic_share double, topic_words array<string>, mixture array<double>"
 # The topic model holds one number per topic and word, so its vocabulary is bounded.
 TOPIC_VOCABULARY = 1 << 15
 TOPIC_UPDATES = 20
+# Each update draws at least this many papers, and all updates together this multiple of the corpus.
 PAPERS_PER_UPDATE = 2000
+TOPIC_EPOCHS = 1.5
 WORDS_PER_TOPIC = 8
 
 
@@ -32,7 +32,7 @@ def abstract_clusters(papers: DataFrame, stop_words: Sequence[str], k: int = 20,
     """
     abstracts = papers.select("paper_id", "abstract", (F.col("abstract") != "").alias("written"))
     vectorized = tfidf(abstracts, TermHasher(tuple(stop_words)), ["abstract"])
-    usable = vectorized.where(F.col("written") & (vectors.length(vectors.values("abstract_weights")) > 0))
+    usable = vectorized.where(F.col("written") & (F.array_max(vectors.values("abstract_weights")) > 0))
     scaled = Normalizer(inputCol="abstract_weights", outputCol="features").transform(usable)
     points, point_count = materialize_counted(scaled.select("paper_id", "features"))
 
@@ -40,48 +40,61 @@ def abstract_clusters(papers: DataFrame, stop_words: Sequence[str], k: int = 20,
         assigned = KMeans(k=k, seed=seed, predictionCol="cluster").fit(points).transform(points)
     else:
         assigned = points.withColumn("cluster", F.lit(0))
-    clusters = (
+    # The fitted centres lag one assignment behind, so the k means are taken anew.
+    means = (
         assigned.groupBy("cluster")
         .agg(F.count("*").alias("cluster_size"), vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-        .selectExpr("*", "aggregate(mean, 0D, (sum, value) -> sum + value * value) AS mean_squared")
+        .withColumn("mean_length", vectors.length("mean"))
     )
-    alignment = "aggregate(zip_with(point.indices, point.values, (i, value) -> value * mean[i]), 0D, (sum, x) -> sum + x)"
-    return (
-        assigned.join(F.broadcast(clusters), "cluster")
-        .withColumn("point", F.unwrap_udt("features"))
-        .selectExpr("paper_id", "cluster", "cluster_size", f"greatest(1 - 2 * {alignment} + mean_squared, 0) AS squared_distance")
+    squared_distance = 1 - 2 * vectors.dot_with_array("features", "mean") + F.col("mean_length") ** 2
+    return assigned.join(F.broadcast(means), "cluster").select(
+        "paper_id", "cluster", "cluster_size", F.greatest(squared_distance, F.lit(0.0)).alias("squared_distance")
     )
 
 
 def topic_mixtures(papers: DataFrame, stop_words: Sequence[str], topics: int = 20, seed: int = 1) -> DataFrame:
-    """Online latent Dirichlet allocation over the abstracts, one row of ``TOPIC_SCHEMA`` per paper.
+    """Online latent Dirichlet allocation over the abstracts, with one row per paper.
 
     ``mixture`` sums to 1. ``topic`` is its largest entry's position, ``topic_share`` that entry and
     ``topic_words`` the topic's leading words. Words in a single abstract or in more than a fifth of
     them tell no subjects apart and are ignored; a paper with no other words gets an even mixture
     and a null topic.
     """
-    spark = papers.sparkSession
-    worded = spread(papers.select("paper_id", "abstract")).select("paper_id", text.words("abstract", stop_words).alias("words"))
-    worded, paper_count = materialize_counted(worded)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=TOPIC_VOCABULARY, minDF=2, maxDF=max(paper_count // 5, 20))
-    counter = counter.fit(worded)
+    abstracts = spread(papers.select("paper_id", "abstract"))
+    worded, paper_count = materialize_counted(
+        abstracts.select("paper_id", text.words("abstract", stop_words).alias("words"))
+    )
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=TOPIC_VOCABULARY, minDF=2, maxDF=max(paper_count // 5, 20)
+    ).fit(worded)
     vocabulary = counter.vocabulary
-    even = F.array_repeat(F.lit(1 / topics), topics).alias("mixture")
     if not vocabulary:
-        return spark.createDataFrame([], TOPIC_SCHEMA).unionByName(worded.select("paper_id", even), allowMissingColumns=True)
+        return _describe_mixtures(worded, F.array_repeat(F.lit(0.0), topics), [[]] * topics)
 
     counted = materialize(counter.transform(worded).select("paper_id", "features"))
-    share_per_update = min(1.0, max(1.5 / TOPIC_UPDATES, PAPERS_PER_UPDATE / paper_count))
-    model = LDA(k=topics, seed=seed, maxIter=TOPIC_UPDATES, subsamplingRate=share_per_update, learningOffset=2.0).fit(counted)
-    leading = [
-        {"topic": row.topic, "topic_words": [vocabulary[index] for index in row.termIndices]}
-        for row in model.describeTopics(WORDS_PER_TOPIC).collect()
+    share_per_update = min(1.0, max(TOPIC_EPOCHS / TOPIC_UPDATES, PAPERS_PER_UPDATE / paper_count))
+    learner = LDA(k=topics, seed=seed, maxIter=TOPIC_UPDATES, subsamplingRate=share_per_update, learningOffset=2.0)
+    model = learner.fit(counted)
+    leading_words = [
+        [vocabulary[index] for index in topic.termIndices]
+        for topic in sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
     ]
+    return _describe_mixtures(model.transform(counted), vector_to_array("topicDistribution"), leading_words)
 
-    mixtures = model.transform(counted).select("paper_id", vector_to_array("topicDistribution").alias("shares"))
-    mixtures = mixtures.selectExpr("*", "nullif(array_max(shares), 0D) AS topic_share")
-    mixtures = mixtures.selectExpr("*", "int(array_position(shares, topic_share)) - 1 AS topic")
-    return mixtures.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(leading))), "topic", "left").select(
-        "paper_id", "topic", "topic_share", "topic_words", F.when(F.col("topic").isNull(), even).otherwise(F.col("shares")).alias("mixture")
+
+def _describe_mixtures(papers: DataFrame, shares: Column, leading_words: list[list[str]]) -> DataFrame:
+    """The columns of :func:`topic_mixtures`, from topic shares that are all 0 for a paper without known words."""
+    topics = len(leading_words)
+    even = F.array_repeat(F.lit(1 / topics), topics)
+    return (
+        papers.select("paper_id", shares.alias("shares"))
+        .withColumn("topic_share", F.nullif(F.array_max("shares"), F.lit(0.0)))
+        .withColumn("topic", F.array_position("shares", F.col("topic_share")).cast("int") - 1)
+        .select(
+            "paper_id",
+            "topic",
+            "topic_share",
+            F.get(F.lit(leading_words).cast("array<array<string>>"), "topic").alias("topic_words"),
+            F.when(F.col("topic").isNull(), even).otherwise(F.col("shares")).alias("mixture"),
+        )
     )

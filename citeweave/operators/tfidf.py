@@ -22,8 +22,9 @@ from citeweave.runtime import materialize, spread
 TEXT_FIELDS = ("title", "abstract")
 BUCKETS = 1000
 MAX_BUCKETS = 1 << 20
-WEIGHT_SCHEMA = "field string, bucket int, doc_freq bigint, idf double, paper_count bigint"
-HASHER_SCHEMA = "stop_words array<string>, buckets bigint"
+
+# How fitted weights are stored: one row per field, with one document frequency per bucket.
+STORED_WEIGHTS_SCHEMA = "field string, doc_freq array<bigint>, paper_count bigint, stop_words array<string>"
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class TermHasher:
         kept = {field: text.without_stop_words(text.tokens(field), self.stop_words) for field in fields}
         counted = spread(papers).withColumns(kept)
         for field in fields:
-            counted = HashingTF(inputCol=field, outputCol=f"{field}_counts", numFeatures=self.buckets).transform(counted)
+            hashing = HashingTF(inputCol=field, outputCol=f"{field}_counts", numFeatures=self.buckets)
+            counted = hashing.transform(counted)
         return counted.drop(*fields)
 
 
@@ -62,42 +64,48 @@ class TextWeights:
     @classmethod
     def from_counts(cls, counted: DataFrame, hasher: TermHasher, fields: Sequence[str]) -> TextWeights:
         """Fit from the output of :meth:`TermHasher.count`."""
-        used = [vectors.indices(f"{field}_counts") for field in fields]
-        # One more pseudo-field, whose only bucket every paper uses, counts the papers.
+        return cls.from_buckets(counted, hasher, {field: vectors.indices(f"{field}_counts") for field in fields})
+
+    @classmethod
+    def from_buckets(cls, papers: DataFrame, hasher: TermHasher, used: Mapping[str, Column]) -> TextWeights:
+        """Fit from an expression per field that lists the distinct buckets which a paper uses."""
+        # One more pseudo-field, whose only bucket every paper uses, counts the papers in the same pass.
+        lists = F.array(*used.values(), F.array(F.lit(0)))
         usage = (
-            counted.select(F.posexplode(F.array(*used, F.array(F.lit(0)))).alias("field", "buckets"))
+            papers.select(F.posexplode(lists).alias("field", "buckets"))
             .select("field", F.explode("buckets").alias("bucket"))
             .groupBy("field", "bucket")
             .count()
             .toArrow()
         )
-        counts = np.zeros((len(fields) + 1, hasher.buckets), np.int64)
+        counts = np.zeros((len(used) + 1, hasher.buckets), np.int64)
         counts[usage["field"].to_numpy(), usage["bucket"].to_numpy()] = usage["count"].to_numpy()
-        return cls(hasher, int(counts[-1, 0]), dict(zip(fields, counts)))
+        return cls(hasher, int(counts[-1, 0]), dict(zip(used, counts)))
 
     @classmethod
-    def from_frame(cls, weights: DataFrame, hasher: TermHasher) -> TextWeights:
-        """The inverse of :meth:`to_frame`."""
-        table = weights.toArrow().to_pandas().sort_values("bucket")
-        doc_freq = {field: rows["doc_freq"].to_numpy() for field, rows in table.groupby("field")}
-        return cls(hasher, int(table["paper_count"].iloc[0]), doc_freq)
+    def from_stored(cls, stored: DataFrame) -> TextWeights:
+        """The inverse of :meth:`to_stored`."""
+        rows = stored.collect()
+        hasher = TermHasher(tuple(rows[0].stop_words), len(rows[0].doc_freq))
+        return cls(hasher, rows[0].paper_count, {row.field: np.array(row.doc_freq) for row in rows})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextWeights:
         """Read what :meth:`save` wrote."""
-        stop_words, buckets = spark.read.schema(HASHER_SCHEMA).parquet(f"{path}/hasher").first()
-        weights = spark.read.schema(WEIGHT_SCHEMA).parquet(f"{path}/buckets")
-        return cls.from_frame(weights, TermHasher(tuple(stop_words), buckets))
+        return cls.from_stored(spark.read.schema(STORED_WEIGHTS_SCHEMA).parquet(path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the weights, with the stop words and bucket count they belong to, to a new folder."""
-        self.to_frame(spark).coalesce(1).write.parquet(f"{path}/buckets")
-        stop_words = pa.array([self.hasher.stop_words], pa.list_(pa.string()))
-        hasher = pa.table({"stop_words": stop_words, "buckets": [self.hasher.buckets]})
-        spark.createDataFrame(hasher).write.parquet(f"{path}/hasher")
+        """Write the weights to a new Parquet folder."""
+        self.to_stored(spark).write.parquet(path)
+
+    def to_stored(self, spark: SparkSession) -> DataFrame:
+        """The weights and the stop words they belong to, as rows of ``STORED_WEIGHTS_SCHEMA``."""
+        common = {"paper_count": self.paper_count, "stop_words": self.hasher.stop_words}
+        rows = [{"field": field, "doc_freq": counts, **common} for field, counts in self.doc_freq.items()]
+        return spark.createDataFrame(pa.Table.from_pylist(rows), STORED_WEIGHTS_SCHEMA)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row of ``WEIGHT_SCHEMA`` per field and bucket, unused buckets included."""
+        """One row of ``field, bucket, doc_freq, idf`` per field and bucket, unused buckets included."""
         buckets = self.hasher.buckets
         columns = {
             "field": np.repeat(self.fields, buckets),
@@ -105,7 +113,7 @@ class TextWeights:
             "doc_freq": np.concatenate([self.doc_freq[field] for field in self.fields]),
             "idf": np.concatenate([self.idf(field) for field in self.fields]),
         }
-        return spark.createDataFrame(pa.table(columns)).withColumn("paper_count", F.lit(self.paper_count).cast("long"))
+        return spark.createDataFrame(pa.table(columns))
 
     @property
     def fields(self) -> list[str]:
@@ -118,14 +126,16 @@ class TextWeights:
 
     def updated(self, removed: TextWeights, added: TextWeights) -> TextWeights:
         """The weights after some papers left the corpus and others joined it."""
-        doc_freq = {field: self.doc_freq[field] - removed.doc_freq[field] + added.doc_freq[field] for field in self.fields}
+        doc_freq = {
+            field: counts - removed.doc_freq[field] + added.doc_freq[field] for field, counts in self.doc_freq.items()
+        }
         return TextWeights(self.hasher, self.paper_count - removed.paper_count + added.paper_count, doc_freq)
 
     def weigh(self, counted: DataFrame) -> DataFrame:
         """Add ``<field>_weights``: the counts times the inverse document frequency, not normalised."""
         for field in self.fields:
-            scale = ElementwiseProduct(scalingVec=self.idf(field), inputCol=f"{field}_counts", outputCol=f"{field}_weights")
-            counted = scale.transform(counted)
+            scaling = ElementwiseProduct(inputCol=f"{field}_counts", outputCol=f"{field}_weights")
+            counted = scaling.setScalingVec(self.idf(field)).transform(counted)
         return counted
 
     def vectorize(self, papers: DataFrame) -> DataFrame:
@@ -133,7 +143,9 @@ class TextWeights:
         return self.weigh(self.hasher.count(papers, self.fields))
 
 
-def fit_counts(papers: DataFrame, hasher: TermHasher, fields: Sequence[str] = TEXT_FIELDS) -> tuple[DataFrame, TextWeights]:
+def fit_counts(
+    papers: DataFrame, hasher: TermHasher, fields: Sequence[str] = TEXT_FIELDS
+) -> tuple[DataFrame, TextWeights]:
     """The papers' stored term counts and the weights fitted on them; each text is tokenised only once."""
     counted = materialize(hasher.count(papers, fields))
     return counted, TextWeights.from_counts(counted, hasher, fields)
@@ -146,13 +158,16 @@ def tfidf(papers: DataFrame, hasher: TermHasher, fields: Sequence[str] = TEXT_FI
 
 
 def vector_entries(vectorized: DataFrame, keys: Sequence[str], fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """One row per used bucket: ``keys``, ``field, bucket, term_count`` and, if the vectors are weighed, ``weight``."""
+    """One row per used bucket: ``keys``, ``field, bucket, term_count`` and, for weighed vectors, ``weight``."""
 
     def entries(field: str) -> Column:
-        counts = f"{field}_counts"
-        columns = [vectors.indices(counts).alias("bucket"), vectors.values(counts).cast("array<long>").alias("term_count")]
+        columns = [
+            vectors.indices(f"{field}_counts").alias("bucket"),
+            vectors.values(f"{field}_counts").cast("array<long>").alias("term_count"),
+        ]
         if f"{field}_weights" in vectorized.columns:
             columns.append(vectors.values(f"{field}_weights").alias("weight"))
         return F.struct(F.lit(field).alias("field"), F.arrays_zip(*columns).alias("entries"))
 
-    return vectorized.select(*keys, F.inline(F.array(*map(entries, fields)))).select(*keys, "field", F.inline("entries"))
+    by_field = vectorized.select(*keys, F.inline(F.array(*map(entries, fields))))
+    return by_field.select(*keys, "field", F.inline("entries"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,17 +13,19 @@ from citeweave.functions import vectors
 from citeweave.functions.columns import constant_array
 from citeweave.functions.pairs import uniform
 from citeweave.functions.sets import jaccard_distance, least_tenths
+from citeweave.kernels.sets import overlap_counts
 from citeweave.operators.joins import lookup, with_all_keys
 from citeweave.operators.minhash import likely_similar_groups
 from citeweave.operators.ordering import top_k
 from citeweave.operators.sampling import SEED
-from citeweave.operators.set_join import SetGroups, count_similar_rows, similar_groups, similar_rows
+from citeweave.operators.set_join import SetGroups, similar_groups, similar_rows
 from citeweave.operators.tfidf import BUCKETS, TermHasher, TextWeights, fit_counts
+from citeweave.runtime import task_count
 
 MAX_DISTANCE = 0.7
 JOIN_METHODS = {"exact": similar_groups, "minhash": likely_similar_groups}
 
-# Pair counts are estimated within random cells of this many papers.
+# Pair counts are estimated within random cells of at most about this many papers.
 PAPERS_PER_CELL = 1500
 
 
@@ -35,12 +38,13 @@ def encode_titles(counted: DataFrame, weights: TextWeights, keep_universal: bool
     """Replace ``title_counts`` by ``buckets``, the title's set, and ``terms``, that set numbered by rarity."""
     # Never null, and saying so spares later joins from computing the set again just to test that.
     buckets = F.coalesce(vectors.indices("title_counts"), F.array().cast("array<int>"))
-    if not keep_universal and (ignored := universal_buckets(weights)):
+    ignored = [] if keep_universal else universal_buckets(weights)
+    if ignored:
         buckets = F.array_except(buckets, constant_array(ignored))
-    rarity = constant_array(np.argsort(np.argsort(weights.doc_freq["title"], kind="stable")))
+    rarity_rank = constant_array(np.argsort(np.argsort(weights.doc_freq["title"], kind="stable")))
     return (
         counted.withColumn("buckets", buckets)
-        .withColumn("terms", F.sort_array(F.transform("buckets", lambda bucket: rarity[bucket])))
+        .withColumn("terms", F.sort_array(F.transform("buckets", lambda bucket: rarity_rank[bucket])))
         .drop("title_counts")
     )
 
@@ -52,24 +56,28 @@ def title_sets(papers: DataFrame, keep: Sequence[str] = (), buckets: int = BUCKE
     a title of white space alone has an empty set and matches nothing.
     """
     titles = papers.select("paper_id", "pub_year", "title", *keep)
-    return encode_titles(*fit_counts(titles, TermHasher(buckets=buckets), ["title"]))
+    counted, weights = fit_counts(titles, TermHasher(buckets=buckets), ["title"])
+    return encode_titles(counted, weights)
 
 
-def similar_titles(titles: DataFrame, max_distance: float = MAX_DISTANCE, method: str = "exact", block: Sequence[str] = ()) -> DataFrame:
+def similar_titles(
+    titles: DataFrame, max_distance: float = MAX_DISTANCE, method: str = "exact", block: Sequence[str] = ()
+) -> DataFrame:
     """Each unordered pair of :func:`title_sets` rows strictly closer than ``max_distance``.
 
     Columns: ``id_a`` before ``id_b``, ``year_a``, ``year_b``, ``shared_buckets``, ``all_buckets``
     and ``jaccard_distance``. With ``block``, only papers that agree in those columns are compared.
+    ``method`` is a key of ``JOIN_METHODS``.
     """
-    pairs = similar_rows(titles.select("paper_id", "pub_year", "terms", *block), max_distance, block, JOIN_METHODS[method])
-    return pairs.withColumn("jaccard_distance", jaccard_distance("shared", "combined")).selectExpr(
-        "paper_id_a AS id_a",
-        "paper_id_b AS id_b",
-        "pub_year_a AS year_a",
-        "pub_year_b AS year_b",
-        "shared AS shared_buckets",
-        "combined AS all_buckets",
-        "jaccard_distance",
+    rows = titles.select("paper_id", "pub_year", "terms", *block)
+    return similar_rows(rows, max_distance, block, JOIN_METHODS[method]).select(
+        F.col("paper_id_a").alias("id_a"),
+        F.col("paper_id_b").alias("id_b"),
+        F.col("pub_year_a").alias("year_a"),
+        F.col("pub_year_b").alias("year_b"),
+        F.col("shared").alias("shared_buckets"),
+        F.col("combined").alias("all_buckets"),
+        jaccard_distance("shared", "combined").alias("jaccard_distance"),
     )
 
 
@@ -78,7 +86,7 @@ def self_join(titles: DataFrame, max_distance: float = MAX_DISTANCE, method: str
     mirrored = similar_titles(titles, max_distance, method).selectExpr(
         "stack(2, id_a, id_b, id_b, id_a) AS (id_a, id_b)", "jaccard_distance"
     )
-    return mirrored.union(titles.where("size(terms) > 0").selectExpr("paper_id", "paper_id", "0D"))
+    return mirrored.union(titles.where(F.size("buckets") > 0).select("paper_id", "paper_id", F.lit(0.0)))
 
 
 def nearest_titles(papers: DataFrame, k: int = 5, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -89,27 +97,33 @@ def nearest_titles(papers: DataFrame, k: int = 5, max_distance: float = MAX_DIST
     """
     titles = title_sets(papers.withColumn("titled", F.col("title") != ""), keep=["titled"])
     titles = titles.where("titled AND pub_year IS NOT NULL").select("paper_id", "pub_year", "terms")
-    kind = ["terms", "pub_year"]
-    groups = SetGroups(top_k(titles, kind, ["paper_id"], k + 1), split_by=["pub_year"], ids=F.collect_list("paper_id"))
+    set_and_year = ["terms", "pub_year"]
+    smallest_ids = top_k(titles, set_and_year, ["paper_id"], k + 1)
+    groups = SetGroups(smallest_ids, split_by=["pub_year"], ids=F.collect_list("paper_id"))
 
     pairs = similar_groups(groups, max_distance).unionByName(groups.own_pairs())
+    each_way = F.expr(
+        """stack(2, group_a, ids_b, pub_year_b <= pub_year_a,
+                    group_b, ids_a, pub_year_a <= pub_year_b AND group_a <> group_b) AS (group, ids, citable)"""
+    )
     offers = (
-        pairs.withColumn("jaccard_distance", jaccard_distance("shared", "combined"))
-        .selectExpr(
-            "jaccard_distance",
-            """stack(2, terms_a, pub_year_a, ids_b, pub_year_b <= pub_year_a,
-                        terms_b, pub_year_b, ids_a, pub_year_a <= pub_year_b AND group_a <> group_b)
-               AS (terms, pub_year, ids, citable)""",
-        )
+        pairs.select(each_way, jaccard_distance("shared", "combined").alias("jaccard_distance"))
         .where("citable")
-        .select(*kind, "jaccard_distance", F.explode("ids").alias("neighbour_id"))
+        .select("group", "jaccard_distance", F.explode("ids").alias("neighbour_id"))
     )
     order = ["jaccard_distance", "neighbour_id"]
-    rankings = top_k(offers, kind, order, k + 1).groupBy(kind).agg(F.sort_array(F.collect_list(F.struct(order))).alias("best"))
+    rankings = (
+        top_k(offers, ["group"], order, k + 1)
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list(F.struct(order))).alias("ranking"))
+        .join(groups.table.select("group", *set_and_year), "group")
+    )
+
+    others = F.filter("ranking", lambda offer: offer["neighbour_id"] != F.col("paper_id"))
     return (
-        lookup(titles, rankings, kind)
-        .selectExpr("paper_id", f"posexplode(slice(filter(best, offer -> offer.neighbour_id <> paper_id), 1, {k}))")
-        .selectExpr("paper_id", "pos + 1 AS place", "col.neighbour_id", "col.jaccard_distance")
+        lookup(titles, rankings, set_and_year)
+        .select("paper_id", F.posexplode(F.slice(others, 1, k)).alias("index", "offer"))
+        .selectExpr("paper_id", "index + 1 AS place", "offer.neighbour_id", "offer.jaccard_distance")
     )
 
 
@@ -122,13 +136,23 @@ def at_each_threshold(pairs: DataFrame, tenths: Sequence[int]) -> DataFrame:
 def estimate_pair_counts(titles: DataFrame, tenths: Sequence[int], seed: int = SEED) -> DataFrame:
     """Estimate the size of :func:`similar_titles` at several bounds, with work linear in the papers.
 
-    Papers are dealt at random into cells, and the pairs within cells are counted and scaled up.
-    Any two pairs are sampled independently, so for ``n`` papers and ``t`` true pairs the standard
-    error is below ``sqrt(t * n / PAPERS_PER_CELL)``, however the pairs cluster.
+    All papers are dealt at random into cells, and the pairs within cells are counted and scaled up.
+    Any two pairs are sampled independently, so for ``t`` true pairs the standard error is below
+    ``sqrt(t * cells)``, however the pairs cluster. Paper ids must be unique.
     """
-    paper_count = titles.where("size(buckets) > 0").count()
-    cells = max(1, paper_count // PAPERS_PER_CELL)
-    dealt = titles.withColumn("cell", F.floor(uniform("cell", seed, "paper_id") * cells))
-    sampled = at_each_threshold(count_similar_rows(dealt, max(tenths) / 10, block=["cell"]), tenths)
-    estimates = sampled.groupBy("tenths").agg((F.sum("pairs") * cells).alias("estimated_pairs"))
-    return with_all_keys(estimates, tenths=tenths).select("tenths", F.lit(paper_count).cast("long").alias("paper_count"), "estimated_pairs")
+    titled = titles.where(F.size("buckets") > 0)
+    paper_count = titled.count()
+    cells = max(1, math.ceil(paper_count / PAPERS_PER_CELL))
+    cell = F.floor(uniform("cell", seed, "paper_id") * cells).cast("int")
+    overlaps = (
+        titled.select(cell.alias("cell"), F.col("buckets").alias("terms"))
+        .repartitionById(task_count(titles.sparkSession), "cell")
+        .groupBy("cell")
+        .applyInArrow(overlap_counts, "shared int, combined bigint, pairs bigint")
+    )
+    sampled = at_each_threshold(overlaps, tenths).groupBy("tenths").agg(F.sum("pairs").alias("pairs"))
+    return with_all_keys(sampled, tenths=tenths).select(
+        "tenths",
+        F.lit(paper_count).cast("long").alias("paper_count"),
+        (F.col("pairs") * cells).alias("estimated_pairs"),
+    )

@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions.columns import constant_map, flag
 from citeweave.functions.metrics import CONFUSION_CELLS
 from citeweave.functions.pairs import cited_paper, citing_paper
 from citeweave.jobs.classify import train_model, write_predictions
 from citeweave.operators import evaluation, experiments
-from citeweave.operators.classifier import score, train, training_examples, usable
+from citeweave.operators.classifier import tally, train, training_examples, usable
 from citeweave.operators.comparison import FEATURES, PaperProfiles
 from citeweave.operators.graph.neighbourhood import GRAPH_FEATURES, Neighbourhoods
-from citeweave.operators.joins import lookup
+from citeweave.operators.joins import lookup, union_named
 from citeweave.operators.links import directed_links, label_from_truth, positive_pairs, unlisted
 from citeweave.operators.titles import similar_titles, title_sets
 from citeweave.runtime import materialize, scratch_path
 from citeweave.sources.catalog import Catalog
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
+THRESHOLD_PERCENTS = range(0, 101, 5)
 LAST_TRAINING_YEAR = 2000
 
 _SUMMARY = ("test_rows", "actual_links", *CONFUSION_CELLS, "weighted_f1")
@@ -29,18 +31,21 @@ def predict_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every test pair whether one paper cites the other, and write the decisions."""
     catalog, profiles = _profiled(spark, data_dir)
     classifier = train(training_examples(catalog.train_pairs, profiles))
-    return write_predictions(score(classifier, profiles.compare(catalog.test_pairs)), scratch_path(spark, "predictions"))
+    scored = classifier.score(profiles.compare(catalog.test_pairs))
+    return write_predictions(scored, scratch_path(spark, "predictions"))
 
 
 def predict_links_with_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide the distinct test pairs from the shape of the known network as well as from the papers."""
     catalog, profiles = _profiled(spark, data_dir)
-    labeled, candidates = usable(catalog.train_pairs), directed_links(catalog.test_pairs, catalog.papers)
+    labeled, features = usable(catalog.train_pairs), FEATURES + GRAPH_FEATURES
     network = Neighbourhoods(positive_pairs(labeled), catalog.papers)
-    shapes = materialize(network.features(labeled.select("src", "dst").union(catalog.test_pairs).dropna().distinct()))
-    examples = materialize(lookup(profiles.compare(labeled), shapes, ["src", "dst"]))
-    classifier = train(examples, features=FEATURES + GRAPH_FEATURES)
-    scored = score(classifier, profiles.compare(candidates).join(shapes, ["src", "dst"]))
+    shapes = network.features(labeled.select("src", "dst").union(catalog.test_pairs).dropna().distinct())
+
+    pairs = union_named("fold", train=labeled, test=directed_links(catalog.test_pairs, catalog.papers))
+    pairs = materialize(lookup(pairs, shapes, ["src", "dst"]))
+    classifier = train(tally(profiles.compare(pairs.where("fold = 'train'")), features), features=features)
+    scored = classifier.score(profiles.compare(pairs.where("fold = 'test'")))
     return scored.select("src", "dst", *GRAPH_FEATURES, "probability", "prediction")
 
 
@@ -50,75 +55,76 @@ def discover_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = ("year_a", "year_b", "id_a", "id_b")
     similar = similar_titles(title_sets(catalog.papers).where("pub_year IS NOT NULL"))
     directed = similar.select(citing_paper(*ends).alias("src"), cited_paper(*ends).alias("dst"), "jaccard_distance")
-    candidates = profiles.compare(materialize(unlisted(directed, catalog.train_pairs)))
-    return score(train(training_examples(catalog.train_pairs, profiles)), candidates)
+    classifier = train(training_examples(catalog.train_pairs, profiles))
+    return classifier.score(profiles.compare(unlisted(directed, catalog.train_pairs)))
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the forest; report each feature's importance and the reloaded model's training accuracy."""
-    catalog = Catalog(spark, data_dir)
-    model = train_model(catalog.papers, catalog.train_pairs, catalog.stop_words, scratch_path(spark, "model"))
-    fit = model.predict(usable(catalog.train_pairs), catalog.papers).agg(
-        F.lit(model.classifier.stages[-1].getNumTrees).alias("trees"),
-        F.expr("count(*) AS train_rows"),
-        F.expr("count_if(label = 1) AS positive_rows"),
-        F.expr("avg(int(label = prediction)) AS train_accuracy"),
+    catalog, profiles = _profiled(spark, data_dir)
+    model = train_model(profiles, catalog.train_pairs, scratch_path(spark, "model"))
+    return evaluation.judge(model.predict(usable(catalog.train_pairs), profiles)).select(
+        F.explode(constant_map(model.classifier.importances())).alias("feature", "importance"),
+        F.lit(model.classifier.model.getNumTrees).alias("trees"),
+        F.col("test_rows").alias("train_rows"),
+        F.col("actual_links").alias("positive_rows"),
+        ((F.col("tp") + F.col("tn")) / F.col("test_rows")).alias("train_accuracy"),
     )
-    importances = F.create_map(*(F.lit(item) for entry in model.importances().items() for item in entry))
-    return fit.select(F.explode(importances).alias("feature", "importance"), "*")
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test pairs' features, probabilities and predictions under a model that was saved and loaded again."""
-    catalog = Catalog(spark, data_dir)
-    model = train_model(catalog.papers, catalog.train_pairs, catalog.stop_words, scratch_path(spark, "model"))
-    return model.predict(catalog.test_pairs, catalog.papers)
+    catalog, profiles = _profiled(spark, data_dir)
+    model = train_model(profiles, catalog.train_pairs, scratch_path(spark, "model"))
+    return model.predict(catalog.test_pairs, profiles)
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's quality estimated from the labelled pairs alone, on a 70/30 split."""
-    return experiments.holdout_evaluation(_examples(spark, data_dir)).select("usable_rows", "test_rows", *_SCORES)
+    report = experiments.holdout_evaluation(_compared_training_pairs(spark, data_dir))
+    return report.select("usable_rows", "test_rows", *_SCORES)
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation of forests with 10 or 30 trees of depth 5 or 8."""
-    results = experiments.tune_forest(_examples(spark, data_dir), tree_counts=(10, 30), depths=(5, 8))
-    return results.select("trees", "depth", "fold", "usable_rows", *CONFUSION_CELLS, "weighted_f1", "is_best")
+    report = experiments.tune_forest(_compared_training_pairs(spark, data_dir), tree_counts=(10, 30), depths=(5, 8))
+    return report.select("trees", "depth", "fold", "usable_rows", *CONFUSION_CELLS, "weighted_f1", "is_best")
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest beside a single decision tree and a logistic regression on the same features."""
-    return experiments.compare_learners(*_examples_and_tests(spark, data_dir)).select("model", *_SUMMARY)
+    examples, tests = _tallied_examples_and_tests(spark, data_dir)
+    return experiments.compare_learners(examples, tests).select("model", *_SUMMARY)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forest loses when each of its four features is left out."""
-    return experiments.feature_ablation(*_examples_and_tests(spark, data_dir)).select("left_out", *_SUMMARY, "f1_loss")
+    examples, tests = _tallied_examples_and_tests(spark, data_dir)
+    return experiments.feature_ablation(examples, tests).select("left_out", *_SUMMARY, "f1_loss")
 
 
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a forest trained on the pairs up to 2000 does on each later year."""
     catalog, profiles = _profiled(spark, data_dir)
-    later_year = F.expr("CASE WHEN src_pub_year < dst_pub_year THEN dst_pub_year WHEN dst_pub_year IS NOT NULL THEN src_pub_year END")
-    examples = materialize(profiles.compare(usable(catalog.train_pairs), pair_year=later_year))
-    return experiments.temporal_backtest(examples, LAST_TRAINING_YEAR).select("pair_year", "train_rows", *_SUMMARY)
+    both_dated = F.col("src_pub_year").isNotNull() & F.col("dst_pub_year").isNotNull()
+    later_year = F.when(both_dated, F.greatest("src_pub_year", "dst_pub_year"))
+    compared = profiles.compare(usable(catalog.train_pairs), pair_year=later_year)
+    return experiments.temporal_backtest(compared, LAST_TRAINING_YEAR).select("pair_year", "train_rows", *_SUMMARY)
 
 
 def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's precision and recall over decision thresholds, for choosing an operating point."""
-    examples, tests = _examples_and_tests(spark, data_dir)
-    return evaluation.threshold_curve(score(train(examples), tests), range(0, 101, 5))
+    return evaluation.threshold_curve(_scored_tests(spark, data_dir), THRESHOLD_PERCENTS)
 
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forest's probabilities can be taken at face value: predicted against true share, by tenths."""
-    examples, tests = _examples_and_tests(spark, data_dir)
-    return evaluation.calibration(score(train(examples), tests))
+    return evaluation.calibration(_scored_tests(spark, data_dir))
 
 
 def rule_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple untrained rules judged on the test pairs, as baselines for the forest."""
-    tests = _tests(*_profiled(spark, data_dir))
+    tests = _labeled_tests(*_profiled(spark, data_dir))
     return evaluation.judge_rules(tests, evaluation.baseline_rules(), "rule").select("rule", *_SCORES)
 
 
@@ -134,14 +140,13 @@ def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each pair feature alone separates linked from unlinked training pairs."""
-    return evaluation.feature_separation(_examples(spark, data_dir), FEATURES)
+    return evaluation.feature_separation(_compared_training_pairs(spark, data_dir), FEATURES)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the text similarities among linked and unlinked pairs, for setting thresholds."""
-    catalog, profiles = _profiled(spark, data_dir)
-    examples = profiles.compare(usable(catalog.train_pairs))
-    return evaluation.feature_quantiles(examples, ("abstract_dot", "title_dot"), QUANTILE_PERCENTS)
+    compared = _compared_training_pairs(spark, data_dir)
+    return evaluation.feature_quantiles(compared, ("abstract_dot", "title_dot"), QUANTILE_PERCENTS)
 
 
 def _profiled(spark: SparkSession, data_dir: str) -> tuple[Catalog, PaperProfiles]:
@@ -149,20 +154,28 @@ def _profiled(spark: SparkSession, data_dir: str) -> tuple[Catalog, PaperProfile
     return catalog, PaperProfiles.fit(catalog.papers, catalog.stop_words)
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _compared_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, profiles = _profiled(spark, data_dir)
-    return training_examples(catalog.train_pairs, profiles)
+    return profiles.compare(usable(catalog.train_pairs))
 
 
-def _tests(catalog: Catalog, profiles: PaperProfiles) -> DataFrame:
+def _labeled_tests(catalog: Catalog, profiles: PaperProfiles) -> DataFrame:
     return label_from_truth(profiles.compare(catalog.test_pairs), catalog.citations)
 
 
-def _examples_and_tests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _scored_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalog, profiles = _profiled(spark, data_dir)
+    classifier = train(training_examples(catalog.train_pairs, profiles))
+    return label_from_truth(classifier.score(profiles.compare(catalog.test_pairs)), catalog.citations)
+
+
+def _tallied_examples_and_tests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     catalog, profiles = _profiled(spark, data_dir)
-    return training_examples(catalog.train_pairs, profiles), materialize(_tests(catalog, profiles))
+    examples, tests = profiles.compare(usable(catalog.train_pairs)), _labeled_tests(catalog, profiles)
+    both = tally(union_named("fold", train=examples, test=tests), by=["fold"])
+    return both.where("fold = 'train'"), both.where("fold = 'test'")
 
 
 def _judged_title_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    prediction = evaluation.baseline_rules()["title"].cast("int")
-    return evaluation.judge(_tests(*_profiled(spark, data_dir)).withColumn("prediction", prediction))
+    tests = _labeled_tests(*_profiled(spark, data_dir))
+    return evaluation.judge(tests.withColumn("prediction", flag(evaluation.baseline_rules()["title"])))

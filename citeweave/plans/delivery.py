@@ -40,7 +40,8 @@ def cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     papers = text_files.read_paper_fields(spark, restore_file(catalog, "paper_lines"))
     lines = catalog.table("train_lines").where(~text_files.is_blank_line(F.col("line")))
     labels = text_files.parse_pair_lines(lines, text_files.PAIR_SEPARATOR).selectExpr("'label'", "get(fields, 2)")
-    return papers.selectExpr("'pub_year' AS field", "pub_year AS text").union(labels).withColumn("value", parse_int("text"))
+    years = papers.selectExpr("'pub_year' AS field", "pub_year AS text")
+    return years.union(labels).withColumn("value", parse_int("text"))
 
 
 def ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole classification job on the raw files: train a forest, decide the test pairs, report F1."""
     catalog = Catalog(spark, data_dir)
-    report = classify.classify_links(spark, restore_delivery(catalog), scratch_path(spark, "predictions"), catalog.stop_words)
+    files, output = restore_delivery(catalog), scratch_path(spark, "predictions")
+    report = classify.classify_links(spark, files, output, catalog.stop_words)
     return report.select("train_rows", "test_rows", "actual_links", *CONFUSION_CELLS, "weighted_f1")
 
 

@@ -21,7 +21,9 @@ def year_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_year_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fitted year clusters with their centres, ranges and sizes."""
     clusters = year_clusters(spark, data_dir).groupBy("cluster", "centre")
-    return clusters.agg(F.min("pub_year").alias("first_year"), F.max("pub_year").alias("last_year"), F.count("*").alias("paper_count"))
+    return clusters.agg(
+        F.min("pub_year").alias("first_year"), F.max("pub_year").alias("last_year"), F.count("*").alias("paper_count")
+    )
 
 
 def assign_year_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

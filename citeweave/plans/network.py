@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeweave.operators import authorship, evaluation
+from citeweave.operators import authorship, evaluation, people
 from citeweave.operators.comparison import shared_authors
-from citeweave.operators.graph import communities, components, cycles, embeddings, flows, influence, neighbourhood, related
+from citeweave.operators.graph import (
+    communities,
+    components,
+    cycles,
+    embeddings,
+    flows,
+    influence,
+    neighbourhood,
+    related,
+    suggestions,
+)
 from citeweave.operators.graph.neighbourhood import Neighbourhoods
 from citeweave.operators.graph.numbering import CitationGraph
 from citeweave.operators.links import directed_links, label_from_truth, positive_pairs, unlisted
@@ -40,7 +50,7 @@ def paper_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_step_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each paper, the five unlinked papers that the papers it cites cite most."""
     catalog = Catalog(spark, data_dir)
-    return related.two_step_suggestions(directed_links(positive_pairs(catalog.train_pairs), catalog.papers))
+    return suggestions.two_step_suggestions(directed_links(positive_pairs(catalog.train_pairs), catalog.papers))
 
 
 def suggestion_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +71,13 @@ def author_link_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each author spelling, judged from the names, co-authors, subjects and known links."""
     catalog = Catalog(spark, data_dir)
-    return authorship.resolve_names(catalog.papers, directed_links(positive_pairs(catalog.train_pairs), catalog.papers))
+    return people.resolve_names(catalog.papers, directed_links(positive_pairs(catalog.train_pairs), catalog.papers))
 
 
 def shared_people_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people whom the papers of each training pair share once author spellings are resolved."""
     catalog = Catalog(spark, data_dir)
-    papers = authorship.with_resolved_authors(catalog.papers, resolve_author_names(spark, data_dir))
+    papers = people.with_resolved_authors(catalog.papers, resolve_author_names(spark, data_dir))
     return shared_authors(catalog.train_pairs, papers).selectExpr("src", "dst", "label", "shared_clean AS shared_people")
 
 

@@ -10,7 +10,7 @@ from citeweave.functions import authors
 from citeweave.functions import pairs as pair_functions
 from citeweave.jobs import challenge
 from citeweave.operators import audit, comparison, discovery, joins, links, sampling
-from citeweave.operators.classifier import assembler
+from citeweave.operators.classifier import assemble
 from citeweave.operators.comparison import FEATURES, PaperProfiles
 from citeweave.runtime import scratch_path
 from citeweave.sources.catalog import Catalog
@@ -35,22 +35,23 @@ def attach_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_pair_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training pair of known papers with only the year and journal of each end; no text is read."""
     catalog = Catalog(spark, data_dir)
-    return joins.attach_endpoints(catalog.train_pairs, catalog.papers.selectExpr("paper_id", "pub_year AS year", "journal"))
+    papers = catalog.papers.selectExpr("paper_id", "pub_year AS year", "journal")
+    return joins.attach_endpoints(catalog.train_pairs, papers)
 
 
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training and test pair compared by abstract, title, authors and journal."""
     catalog = Catalog(spark, data_dir)
-    folds = {"train": catalog.train_pairs, "test": catalog.test_pairs}
-    pairs = joins.union_all(rows.withColumn("fold", F.lit(fold)) for fold, rows in folds.items())
+    pairs = joins.union_named("fold", train=catalog.train_pairs, test=catalog.test_pairs)
     compared = PaperProfiles.fit(catalog.papers, catalog.stop_words).compare(pairs)
     return compared.select("fold", "src", "dst", pair_functions.pair_key().alias("pair_id"), "label", *FEATURES)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slots ``x0`` to ``x3`` of the feature vector that a classifier receives for each pair."""
-    packed = assembler().transform(pair_features(spark, data_dir)).withColumn("slots", vector_to_array("features"))
-    return packed.selectExpr("fold", "pair_id", "label", *(f"slots[{slot}] AS x{slot}" for slot in range(len(FEATURES))))
+    """The slots ``x0`` to ``x3`` of each pair's assembled feature vector."""
+    packed = assemble(pair_features(spark, data_dir)).withColumn("slots", vector_to_array("features"))
+    slots = (f"slots[{slot}] AS x{slot}" for slot in range(len(FEATURES)))
+    return packed.selectExpr("fold", "pair_id", "label", *slots)
 
 
 def text_dot_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def text_dot_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and abstract cosines of each distinct training pair, which long texts cannot dominate."""
     catalog = Catalog(spark, data_dir)
-    return PaperProfiles.fit(catalog.papers, catalog.stop_words).cosines(catalog.train_pairs.select("src", "dst").distinct())
+    profiles = PaperProfiles.fit(catalog.papers, catalog.stop_words)
+    return profiles.cosines(catalog.train_pairs.select("src", "dst").distinct())
 
 
 def same_author(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,9 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def paper_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its hash bucket and whether it is a stop word."""
     catalog = Catalog(spark, data_dir)
-    tokens = vocabulary.field_tokens(catalog.papers).withColumn("is_stop_word", F.col("token").isin(list(catalog.stop_words)))
-    return vocabulary.with_bucket(tokens, BUCKETS)
+    tokens = vocabulary.field_tokens(catalog.papers)
+    marked = tokens.withColumn("is_stop_word", text.is_among(F.col("token"), catalog.stop_words))
+    return vocabulary.with_bucket(marked, BUCKETS)
 
 
 def hashed_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def hashed_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the inverse document frequencies of all title and abstract buckets."""
-    return _saved_weights(Catalog(spark, data_dir)).to_frame(spark).drop("paper_count")
+    return _saved_weights(Catalog(spark, data_dir)).to_frame(spark)
 
 
 def apply_idf(spark: SparkSession, data_dir: str) -> DataFrame:

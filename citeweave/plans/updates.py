@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.jobs.classify import train_model
 from citeweave.jobs.maintenance import LinkStore, PaperStore, WeightStore
+from citeweave.operators.comparison import PaperProfiles
 from citeweave.operators.tfidf import TermHasher
 from citeweave.runtime import scratch_path
 from citeweave.sources.catalog import Catalog
@@ -46,8 +47,9 @@ def refresh_discovered_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test pairs scored as they arrive, by a model that was trained and saved beforehand."""
     catalog, scores = Catalog(spark, data_dir), CandidateScores(spark, scratch_path(spark, "scores"))
-    model = train_model(catalog.papers, catalog.train_pairs, catalog.stop_words, scratch_path(spark, "model"))
-    scores.start(catalog.stream("test_pairs"), catalog.papers, model).awaitTermination()
+    profiles = PaperProfiles.fit(catalog.papers, catalog.stop_words)
+    model = train_model(profiles, catalog.train_pairs, scratch_path(spark, "model"))
+    scores.start(catalog.stream("test_pairs"), profiles, model).awaitTermination()
     return scores.read()
 
 

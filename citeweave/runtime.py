@@ -7,7 +7,6 @@ cuts the lineage, and tells the optimizer its true size.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
@@ -43,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="citeweave-"))
     return context.getCheckpointDir()
@@ -72,6 +71,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def measure(table: DataFrame, /, **measures: Column) -> dict[str, Any]:
+    """Evaluate aggregates over all rows of a stored table."""
+    (measured,) = pack_if_tiny(table).agg(*(value.alias(name) for name, value in measures.items())).collect()
+    return measured.asDict()
+
+
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also evaluate aggregates over the stored rows.
 
@@ -79,8 +84,7 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     ship freshly fitted MLlib classifiers to tasks.
     """
     table = materialize(rows)
-    (measured,) = pack_if_tiny(table).agg(*(measure.alias(name) for name, measure in measures.items())).collect()
-    return table, measured.asDict()
+    return table, measure(table, **measures)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

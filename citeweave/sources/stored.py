@@ -49,9 +49,9 @@ class StoredTable:
         """The number of commits so far."""
         return len(self.commits)
 
-    def find(self, label: str) -> Commit | None:
-        """The commit with this label, if there is one."""
-        return next((commit for commit in reversed(self.commits) if commit.label == label), None)
+    def has(self, label: str) -> bool:
+        """Whether a write with this label is committed."""
+        return any(commit.label == label for commit in self.commits)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless this label is committed already."""
@@ -63,10 +63,17 @@ class StoredTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as of an earlier version."""
-        return self.scan(self._live(version))
+        return self._scan(self._live(version))
 
-    def scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given commits wrote."""
+    def written_as(self, label: str) -> DataFrame:
+        """The rows of the write with this label."""
+        return self._scan([commit for commit in self.commits if commit.label == label])
+
+    def appended_since(self, version: int) -> DataFrame:
+        """The rows of all increments after a version."""
+        return self._scan([commit for commit in self.commits[version:] if commit.kind == INCREMENT])
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
@@ -79,7 +86,7 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', not {label!r}")
-        if self.find(label):
+        if self.has(label):
             return
         folder = f"{self.version + 1:010d}.{kind}.{label}.{uuid.uuid4().hex}"
         rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/{folder}")
@@ -117,14 +124,9 @@ class KeyedTable(StoredTable):
         """One row per key, now or as of an earlier version."""
         live = self._live(version)
         if len(live) <= 1:
-            return self.scan(live)
-        base, increments = self.scan(live[:1]), self.scan(live[1:])
+            return self._scan(live)
+        base, increments = self._scan(live[:1]), self._scan(live[1:])
         touched = increments.select(self.keys)
         contested = base.join(touched, self.keys, "left_semi").unionByName(increments)
         untouched = base.join(touched, self.keys, "left_anti")
         return untouched.unionByName(self.combine(contested, self.keys)).select(base.columns)
-
-    def keys_changed_since(self, version: int) -> DataFrame:
-        """The distinct keys that merges after ``version`` wrote."""
-        increments = [commit for commit in self.commits[version:] if commit.kind == INCREMENT]
-        return self.scan(increments).select(self.keys).distinct()

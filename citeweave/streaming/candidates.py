@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citeweave.operators.classifier import LinkModel, score
+from citeweave.operators.classifier import LinkModel
 from citeweave.operators.comparison import FEATURES, PaperProfiles
 from citeweave.streaming.running import start
 
 
 class CandidateScores:
-    """A Parquet folder with one row per streamed pair. The stream has no state, and its sink commits each batch once."""
+    """A Parquet folder with one row per streamed pair.
+
+    The stream has no state, and its file sink commits each batch once.
+    """
 
     SCHEMA = (
         "src string, dst string, status string, abstract_dot double, title_dot double, "
@@ -22,16 +25,17 @@ class CandidateScores:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
-    def start(self, pairs: DataFrame, papers: DataFrame, model: LinkModel, every: str | None = None) -> StreamingQuery:
-        """Score a stream of ``src, dst`` against a fixed catalog."""
-        compared = PaperProfiles.under(model.weights, papers).compare(pairs.select("src", "dst"), "left")
-        # Pairs with an unknown paper pass the model with zeros, which are then blanked again.
-        scored = score(model.classifier, compared.withColumn("known", F.col("title_dot").isNotNull()).fillna(0, list(FEATURES)))
-        rows = scored.selectExpr(
+    def start(
+        self, pairs: DataFrame, profiles: PaperProfiles, model: LinkModel, every: str | None = None
+    ) -> StreamingQuery:
+        """Score a stream of ``src, dst`` against a fixed catalog. A pair with an unknown paper stays, unscored."""
+        both_known = F.col("src_title").isNotNull() & F.col("dst_title").isNotNull()
+        scored = model.predict(pairs.select("src", "dst"), profiles, "left", known=both_known)
+        rows = scored.select(
             "src",
             "dst",
-            "if(known, 'scored', 'unknown_paper') AS status",
-            *(f"if(known, {name}, NULL) AS {name}" for name in (*FEATURES, "probability", "prediction")),
+            F.when(F.col("known"), "scored").otherwise("unknown_paper").alias("status"),
+            *(F.when(F.col("known"), F.col(name)).alias(name) for name in (*FEATURES, "probability", "prediction")),
         )
         return start(rows.writeStream.format("parquet").option("path", f"{self.folder}/scores"), self.folder, every)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citeweave.functions.columns import utc_date
 from citeweave.operators.changes import daily_citation_counts, latest, summed, unchanged
 from citeweave.operators.discovery import TitleRule
-from citeweave.operators.links import real_citations
+from citeweave.operators.links import is_real_citation
 from citeweave.operators.titles import title_sets
 from citeweave.sources.stored import KeyedTable
 from citeweave.streaming.running import start_batches, start_distinct_changes
@@ -29,8 +29,9 @@ class CitationNetwork:
     def start(self, changes: DataFrame, citations: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of changes. ``citations`` is stored as the starting network on the first start only."""
         if not self.table.version:
-            self.table.replace(unchanged(real_citations(citations).distinct(), "add"), "start")
-        return start_batches(real_citations(changes).where(_ADD_OR_REMOVE), self.table.merge, self.folder, every)
+            self.table.replace(unchanged(citations.where(is_real_citation()).distinct(), "add"), "start")
+        relevant = changes.where(is_real_citation()).where(_ADD_OR_REMOVE)
+        return start_batches(relevant, self.table.merge, self.folder, every)
 
     def read(self) -> DataFrame:
         """The present ``src, dst`` with ``last_change_id``, null for a pair that never changed."""
@@ -49,12 +50,15 @@ class DailyCitations:
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of changes."""
         relevant = changes.where(f"{_ADD_OR_REMOVE} AND dst IS NOT NULL").drop("src")
-        return start_distinct_changes(relevant, lambda batch, label: self.table.merge(daily_citation_counts(batch), label), self.folder, every)
+        return start_distinct_changes(relevant, self._add, self.folder, every)
 
     def read(self) -> DataFrame:
         """The counts so far."""
         return self.table.read()
 
+    def _add(self, batch: DataFrame, label: str) -> None:
+        self.table.merge(daily_citation_counts(batch), label)
+
 
 class DiscoveryRecall:
     """Per UTC day, the share of newly added citations that the title rule would have found."""

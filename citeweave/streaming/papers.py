@@ -32,7 +32,11 @@ class WordStatistics:
 
     def start(self, papers: DataFrame, stop_words: Collection[str], every: str | None = None) -> StreamingQuery:
         """Follow a stream of papers."""
-        return start_batches(papers, lambda batch, label: self.table.merge(word_statistics(batch, stop_words), label), self.folder, every)
+
+        def add(batch: DataFrame, label: str) -> None:
+            self.table.merge(word_statistics(batch, stop_words), label)
+
+        return start_batches(papers, add, self.folder, every)
 
     def read(self) -> DataFrame:
         """The statistics of all papers so far."""
@@ -53,7 +57,9 @@ class TitleMatches:
         self.folder = folder
         self.table = StoredTable(spark, f"{folder}/matches", self.SCHEMA)
 
-    def start(self, changes: DataFrame, papers: DataFrame, max_distance: float = MAX_DISTANCE, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, changes: DataFrame, papers: DataFrame, max_distance: float = MAX_DISTANCE, every: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of paper changes. The fixed catalog is tokenised and grouped once, up front."""
         columns, titled = ("paper_id", "pub_year", "title"), ~is_blank("title")
         catalog_counts, weights = fit_counts(papers.where(titled).select(*columns), TermHasher(), ["title"])
@@ -108,7 +114,7 @@ class ReferenceArrivals:
     def _update(self, batch: DataFrame, label: str) -> None:
         # Sorting by day lets Parquet statistics skip the days that a later batch does not touch.
         self.events.append(batch.sortWithinPartitions("day"), label)
-        arrived = self.events.scan([self.events.find(label)]).select("paper_id", "day").distinct()
+        arrived = self.events.written_as(label).select("paper_id", "day").distinct()
         touched, days = materialize_measured(arrived, first=F.min("day"), last=F.max("day"))
         recent = self.events.read().where(F.col("day").between(days["first"], days["last"]))
         self.table.merge(references_after_upserts(lookup(recent, touched, ["paper_id", "day"], "left_semi")), label)

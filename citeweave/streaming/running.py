@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from citeweave.runtime import materialize, scratch_scope
 
+# Takes a micro-batch and its label. A replayed batch has the same label, which stored tables skip.
+BatchHandler = Callable[[DataFrame, str], None]
+
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Run ``every`` interval, such as "1 minute", or without one until all present input is handled."""
@@ -16,8 +19,8 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
-def start_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], folder: str, every: str | None) -> StreamingQuery:
-    """Call ``handle(batch, label)`` per micro-batch. A replayed batch has the same label, which stored tables skip."""
+def start_batches(stream: DataFrame, handle: BatchHandler, folder: str, every: str | None) -> StreamingQuery:
+    """Pass each micro-batch to ``handle``, and free the scratch tables that it needed."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
@@ -26,7 +29,7 @@ def start_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], f
     return start(stream.writeStream.foreachBatch(on_batch), folder, every)
 
 
-def start_distinct_changes(changes: DataFrame, handle: Callable[[DataFrame, str], None], folder: str, every: str | None) -> StreamingQuery:
+def start_distinct_changes(changes: DataFrame, handle: BatchHandler, folder: str, every: str | None) -> StreamingQuery:
     """Like :func:`start_batches`, with each ``change_id`` passed on once. The state holds only those ids."""
 
     def on_batch(batch: DataFrame, label: str) -> None:

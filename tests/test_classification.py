@@ -10,13 +10,13 @@ from functools import cache
 import numpy as np
 import pytest
 
-from citeweave.operators.classifier import LinkModel, score, train, training_examples
+from citeweave.operators.classifier import LinkModel, assemble, forest, tally, train, training_examples, usable
 from citeweave.operators.comparison import FEATURES, PaperProfiles
 from citeweave.operators.discovery import positive_links
 from citeweave.plans import classification, discovery_sql, network_sql, pairs_sql
 from citeweave.plans.shared_sql import KNOWN_LINKS, with_papers
 from citeweave.sources.catalog import Catalog
-from tests.helpers import assert_same_rows, run_sql, sql_rows
+from tests.helpers import assert_same_rows, run_sql, settings, sql_rows
 
 
 @cache
@@ -77,14 +77,41 @@ def test_a_saved_model_scores_alike_and_symmetrically(spark, awkward_catalog, tm
     model = LinkModel(profiles.weights, train(training_examples(tables.train_pairs, profiles)))
     model.save(spark, str(tmp_path / "model"))
     turned = tables.test_pairs.selectExpr("src AS dst", "dst AS src")
-    reloaded = LinkModel.load(spark, str(tmp_path / "model")).predict(turned, tables.papers)
-    assert_same_rows(reloaded, score(model.classifier, profiles.compare(tables.test_pairs)))
+    reloaded = LinkModel.load(spark, str(tmp_path / "model"))
+    fresh_profiles = PaperProfiles.under(reloaded.weights, tables.papers)
+    assert_same_rows(reloaded.predict(turned, fresh_profiles), model.predict(tables.test_pairs, profiles))
+    with pytest.raises(ValueError, match="other stop words"):
+        reloaded.predict(turned, PaperProfiles.fit(tables.papers, ["gauge"]))
+
+
+def test_a_forest_on_the_tally_is_as_good_as_one_on_the_raw_rows(spark, medium_catalog):
+    tables = Catalog(spark, medium_catalog)
+    profiles = PaperProfiles.fit(tables.papers, tables.stop_words)
+    examples, tests = profiles.compare(usable(tables.train_pairs)), profiles.compare(tables.test_pairs)
+    plain = forest().fit(assemble(examples)).transform(assemble(tests))
+    plain = plain.select(*tests.columns, plain.prediction.alias("plain"))
+    both = train(tally(examples)).score(plain).collect()
+
+    labels = dict(labeled_tests(medium_catalog))
+    assert np.mean([row.prediction == row.plain for row in both]) >= 0.97
+    assert accuracy(both, medium_catalog) >= np.mean([row.plain == labels[row.src, row.dst] for row in both]) - 0.01
+
+
+def test_training_does_not_depend_on_row_order_or_partitioning(spark, small_catalog):
+    tables = Catalog(spark, small_catalog)
+    profiles = PaperProfiles.fit(tables.papers, tables.stop_words)
+    first = train(training_examples(tables.train_pairs, profiles))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+        second = train(training_examples(tables.train_pairs.orderBy("dst"), profiles))
+    tests = profiles.compare(tables.test_pairs)
+    assert_same_rows(first.score(tests), second.score(tests))
 
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_training_on_one_class_predicts_it_and_on_nothing_fails(spark, label):
-    examples = spark.range(20).selectExpr(*(f"id AS {name}" for name in FEATURES), f"{label} AS label")
-    assert positive_links(score(train(examples), examples)).count() == 20 * label
+    compared = spark.range(20).selectExpr(*(f"id AS {name}" for name in FEATURES), f"{label} AS label")
+    examples = tally(compared)
+    assert positive_links(train(examples).score(compared)).count() == 20 * label
     with pytest.raises(ValueError, match="no labelled pair"):
         train(examples.limit(0))
 
@@ -155,7 +182,8 @@ def test_only_unlabelled_similar_pairs_reach_the_forest(spark, awkward_catalog):
     labeled = {frozenset(pair) for pair in sql_rows("SELECT src, dst FROM train_pairs", awkward_catalog)}
     similar = f"SELECT src, dst, jaccard_distance FROM ({discovery_sql.LINK_DECISIONS}) WHERE id_a < id_b"
     expected = sorted(row for row in sql_rows(similar, awkward_catalog) if frozenset(row[:2]) not in labeled)
-    assert sorted(row[:3] for row in classification.discover_then_classify(spark, awkward_catalog).collect()) == expected
+    judged = classification.discover_then_classify(spark, awkward_catalog).collect()
+    assert sorted(row[:3] for row in judged) == expected
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, catalog):

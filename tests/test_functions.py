@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 import pytest
@@ -11,10 +12,12 @@ from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
 
 from citeweave.functions import authors, columns, pairs, sets, text, vectors
+from citeweave.functions.packed import Packing
+from citeweave.operators.comparison import PaperProfiles
 from citeweave.operators.evaluation import judge
 from citeweave.operators.tfidf import TermHasher, TextWeights, fit_counts
 from citeweave.operators.vocabulary import with_bucket
-from citeweave.sources.catalog import Catalog
+from citeweave.sources.catalog import PAPER_SCHEMA, Catalog
 from tests.awkward import ODD_TEXTS
 from tests.helpers import hours, settings
 
@@ -47,7 +50,19 @@ def test_author_lists(evaluate):
     lists = ["a,b,", "", ",", ",a", None, "A, a ,B"]
     assert evaluate(authors.author_entries, lists) == [["a", "b"], [""], [], ["", "a"], None, ["A", " a ", "B"]]
     assert evaluate(authors.author_names, lists) == [["a", "b"], [], [], ["a"], [], ["a", "b"]]
-    assert evaluate(authors.name_parts, ["é.å.o'neil-roy"]) == [["e", "a", "o'neil-roy"]]
+
+
+def test_name_forms(evaluate):
+    # All names are made up for the test.
+    assert evaluate(authors.name_form, ["é.å.o'neil-roy", "???"]) == ["e a o'neil-roy", "???"]
+    shortened = evaluate(authors.shortened_forms, ["jo anna vorn", "j vorn", "vorn"])
+    assert shortened == [["jo vorn", "j vorn", "j a vorn"], [], None]
+
+
+def test_rounding_keeps_four_significant_bits(evaluate):
+    values = [0.0, 1.0, 13.0, 16.0, 17.1, 1000.0, -0.3, 2.0**40, None]
+    rounded = [0.0, 1.0, 13.0, 16.0, 18.0, 1024.0, -0.3125, 2.0**40, None]
+    assert evaluate(lambda value: columns.round_to_bits(value, 4), values + rounded, "double") == rounded * 2
 
 
 def test_only_decimal_32_bit_integers_parse(evaluate):
@@ -98,15 +113,38 @@ def test_vectors_and_dot_products_equal_an_mllib_pipeline(spark, awkward_catalog
     for paper, vector in weights.weigh(counted).select("paper_id", "abstract_weights").collect():
         assert vector.toArray() == pytest.approx(theirs[paper].toArray())
 
-    ours = counted.select("paper_id", vectors.count_map("abstract_counts"))
-    scale = columns.constant_array(weights.idf("abstract") ** 2, "double")
+    packing, scale = Packing("uint16", "uint32"), weights.idf("abstract") ** 2
+    packed = packing.pack(vectors.indices("abstract_counts"), vectors.values("abstract_counts"))
+    ours = counted.select("paper_id", packed)
     combinations = ours.toDF("a", "x").join(ours.toDF("b", "y"), F.col("a") <= F.col("b"))
-    for a, b, product in combinations.select("a", "b", vectors.dot("x", "y", scale)).collect():
+    for a, b, product in combinations.select("a", "b", packing.dot("x", "y", scale)).collect():
         assert product == pytest.approx(theirs[a].dot(theirs[b]))
 
 
-def test_weights_survive_saving(spark, awkward_catalog, tmp_path):
-    weights = TextWeights.fit(Catalog(spark, awkward_catalog).papers, TermHasher(("the", "it's"), 37))
+def test_packed_vectors_take_large_indices_empty_lists_and_nulls(spark):
+    packing = Packing("int64", "float64")
+    rows = spark.range(3000, numPartitions=1).selectExpr(
+        "id", "slice(array(id, shiftleft(1L, 52) + id % 7), 1, int(id % 3)) AS indices"
+    )
+    vector = packing.pack("indices", F.array_repeat(F.col("id") / 2, F.size("indices")))
+    rows = rows.withColumn("a", vector).withColumn("b", F.when(F.col("id") % 5 > 0, F.col("a")))
+    compared = rows.select("id", "indices", packing.indices("a"), packing.dot("a", "b"))
+    for number, indices, unpacked, product in compared.collect():
+        assert unpacked == indices
+        assert product == (len(indices) * number**2 / 4 if number % 5 else 0)
+
+
+@pytest.mark.parametrize("buckets", [1000, 1 << 20])
+def test_a_very_long_text_is_compared_whole(spark, buckets):
+    abstracts = {"1": "gauge " * 70_000 + "torus", "2": "torus gauge", "3": "other"}
+    papers = spark.createDataFrame([(key, 2000, None, None, None, abstracts[key]) for key in abstracts], PAPER_SCHEMA)
+    compared = PaperProfiles.fit(papers, [], buckets).compare(spark.sql("SELECT '1' AS src, '2' AS dst"))
+    assert compared.first().abstract_dot == pytest.approx(70_001 * math.log(4 / 3) ** 2, rel=1e-12)
+
+
+@pytest.mark.parametrize("stop_words", [(), ("the", "it's")])
+def test_weights_survive_saving(spark, awkward_catalog, tmp_path, stop_words):
+    weights = TextWeights.fit(Catalog(spark, awkward_catalog).papers, TermHasher(stop_words, 37))
     weights.save(spark, str(tmp_path / "weights"))
     loaded = TextWeights.load(spark, str(tmp_path / "weights"))
     assert (loaded.hasher, loaded.paper_count) == (weights.hasher, weights.paper_count)

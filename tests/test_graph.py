@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from citeweave.operators.graph import cycles, influence, related
+from citeweave.operators.graph import cycles, influence, suggestions
 from citeweave.plans import network, network_sql, pairs_sql
 from citeweave.plans.shared_sql import KNOWN_LINKS, LINKED_PAIRS, LINKS
 from citeweave.sources.catalog import PAIR_SCHEMA
@@ -55,8 +55,8 @@ def test_two_landmarks_pair_nothing_up_yet_count(spark, tmp_path):
 
 @pytest.mark.parametrize(("hub_paths", "sharing_degree"), [(1, 500), (20, 6)])
 def test_suggestions_through_shared_hub_rankings_are_exact(spark, catalog, monkeypatch, hub_paths, sharing_degree):
-    monkeypatch.setattr(related, "HUB_PATHS", hub_paths)
-    monkeypatch.setattr(related, "MAX_SHARING_DEGREE", sharing_degree)
+    monkeypatch.setattr(suggestions, "HUB_PATHS", hub_paths)
+    monkeypatch.setattr(suggestions, "MAX_SHARING_DEGREE", sharing_degree)
     assert_matches_sql(network.two_step_suggestions(spark, catalog), network_sql.TWO_STEP_SUGGESTIONS, catalog)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.pairs import uniform
 from citeweave.operators.joins import lookup, tiled_join
-from citeweave.operators.ordering import shuffled_positions, top_k, total_before
+from citeweave.operators.ordering import running, shuffled_positions, top_k
 from tests.helpers import assert_same_rows, plan_of, settings
 
 SMALL_PARTITIONS = {
@@ -54,10 +54,13 @@ def test_top_k_cuts_groups_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in plan_of(best)
 
 
-def test_total_before_equals_a_running_sum(spark):
-    rows = spark.range(-20, 80).selectExpr("id", "id * id AS value")
-    summed = total_before(rows, F.col("value"), ["id"], F.floor(F.col("id") / 7), "before").orderBy("id")
-    assert [row.before for row in summed.collect()] == list(accumulate((n * n for n in range(-20, 79)), initial=0))
+def test_running_aggregates_carry_across_slabs_but_not_across_groups(spark):
+    rows = spark.range(-20, 80).selectExpr("id", "pmod(id, 2) AS odd", "id * id AS square", "abs(id - 30) AS gap")
+    swept = running(rows, {"square": F.sum, "gap": F.min}, ["id"], F.floor(F.col("id") / 7), by=["odd"])
+    odd = swept.where("odd = 1").orderBy("id").toPandas()
+    assert list(odd.id) == list(range(-19, 80, 2))
+    assert list(odd.square_so_far) == list(accumulate(odd.square))
+    assert list(odd.gap_so_far) == list(accumulate(odd.gap, min))
 
 
 def test_positions_are_dense_and_independent_of_partitioning(spark):

@@ -13,6 +13,7 @@ from citeweave.jobs.classify import train_model
 from citeweave.jobs.maintenance import LinkStore, PaperStore, WeightStore
 from citeweave.jvm import Folder
 from citeweave.operators.changes import summed
+from citeweave.operators.comparison import PaperProfiles
 from citeweave.operators.discovery import TitleRule
 from citeweave.operators.tfidf import TEXT_FIELDS, TermHasher, TextWeights
 from citeweave.operators.titles import title_sets
@@ -92,7 +93,8 @@ def test_changes_in_any_order_end_like_a_fresh_start(spark, awkward_catalog, tmp
 
     def apply(changes):
         papers = PaperStore(spark, str(tmp_path / "papers"))
-        weights, links = WeightStore(papers, str(tmp_path / "idf"), hasher, TEXT_FIELDS), LinkStore(papers, str(tmp_path))
+        weights = WeightStore(papers, str(tmp_path / "idf"), hasher, TEXT_FIELDS)
+        links = LinkStore(papers, str(tmp_path))
         papers.load(tables.papers)
         return papers, papers.merge(changes), weights.refresh(), links, links.refresh()
 
@@ -107,6 +109,8 @@ def test_changes_in_any_order_end_like_a_fresh_start(spark, awkward_catalog, tmp
     assert_matches_sql(papers.papers(), updates_sql.MERGED_PAPERS, awkward_catalog)
     assert_same_rows(weights.to_frame(spark), TextWeights.fit(papers.papers(), hasher).to_frame(spark))
     assert_same_rows(links.links(), TitleRule().links(title_sets(papers.papers())).select("src", "dst").distinct())
+    with pytest.raises(ValueError, match="other stop words"):
+        WeightStore(papers, str(tmp_path / "idf"), TermHasher(), TEXT_FIELDS).refresh()
 
 
 def test_links_between_untouched_papers_follow_a_universal_bucket(spark, tmp_path):
@@ -139,8 +143,8 @@ def test_a_stream_resumes_after_stops_around_its_commits(
 
     def run():
         job = kind(spark, str(tmp_path / "job"))
-        inputs = [inbox.stream(name, files_per_batch=1) for name in streamed] + [getattr(tables, name) for name in fixed]
-        job.start(*inputs).awaitTermination()
+        streams = [inbox.stream(name, files_per_batch=1) for name in streamed]
+        job.start(*streams, *(getattr(tables, name) for name in fixed)).awaitTermination()
         return job
 
     deliver(tmp_path / "inbox", 0)
@@ -155,13 +159,14 @@ def test_a_stream_resumes_after_stops_around_its_commits(
 
 def test_streamed_scores_equal_batch_scores(spark, awkward_catalog, tmp_path):
     inbox, tables = Catalog(spark, str(tmp_path / "inbox")), Catalog(spark, awkward_catalog)
-    model = train_model(tables.papers, tables.train_pairs, tables.stop_words, str(tmp_path / "model"))
+    profiles = PaperProfiles.fit(tables.papers, tables.stop_words)
+    model = train_model(profiles, tables.train_pairs, str(tmp_path / "model"))
     scores = CandidateScores(spark, str(tmp_path / "job"))
     for part in range(PARTS):
         deliver(tmp_path / "inbox", part)
-        scores.start(inbox.stream("test_pairs"), tables.papers, model).awaitTermination()
+        scores.start(inbox.stream("test_pairs"), profiles, model).awaitTermination()
 
     rows = scores.read()
     assert_same_rows(rows.select("src", "dst"), tables.test_pairs)
-    assert_same_rows(rows.where("status = 'scored'").drop("status"), model.predict(tables.test_pairs, tables.papers))
+    assert_same_rows(rows.where("status = 'scored'").drop("status"), model.predict(tables.test_pairs, profiles))
     assert {row[2:] for row in rows.where("status <> 'scored'").collect()} == {("unknown_paper", *[None] * 6)}

@@ -47,13 +47,13 @@ def collected(pairs):
     return sorted(map(tuple, pairs.select("paper_id_a", "paper_id_b", "shared", "combined").collect()))
 
 
-@pytest.fixture(params=["pairs", "triples"])
-def key_width(request, monkeypatch):
-    if request.param == "triples":
-        monkeypatch.setattr(set_join, "TRIPLE_KEYS_FROM", 0)
+@pytest.fixture(params=["whole keys", "tiles"])
+def tiling(request, monkeypatch):
+    if request.param == "tiles":
+        monkeypatch.setattr(set_join, "MAX_TERMS_PER_SIDE", 300)
 
 
-@pytest.mark.usefixtures("key_width")
+@pytest.mark.usefixtures("tiling")
 @pytest.mark.parametrize("max_distance", [0.1, 0.5, 0.7, 0.85, 1.0])
 def test_self_join_equals_brute_force(spark, max_distance):
     sets = random_sets(int(max_distance * 100))
@@ -61,10 +61,10 @@ def test_self_join_equals_brute_force(spark, max_distance):
     assert collected(similar_rows(frame(spark, sets), max_distance)) == expected
 
 
-@pytest.mark.usefixtures("key_width")
-@pytest.mark.parametrize("broadcast_limit", [set_join.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.usefixtures("tiling")
+@pytest.mark.parametrize("broadcast_limit", [set_join.MAX_BROADCAST_TERMS, 0])
 def test_join_of_two_tables_equals_brute_force(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(set_join, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(set_join, "MAX_BROADCAST_TERMS", broadcast_limit)
     many = random_sets(1)
     few = dict(list(many.items())[::4]) | {f"new{name}": terms for name, terms in random_sets(2, 30).items()}
     found = matching_rows(SetIndex(frame(spark, few)), SetIndex(frame(spark, many)), 0.7)
@@ -77,7 +77,7 @@ def test_a_huge_group_of_copies_is_counted_without_listing_its_pairs(spark):
 
 
 def test_nearest_titles_among_a_huge_group_of_copies(spark):
-    papers = spark.range(100_000, 160_000).selectExpr("string(id) AS paper_id", "2000 AS pub_year", "'erratum' AS title")
+    papers = spark.range(100_000, 160_000).selectExpr("string(id) paper_id", "2000 pub_year", "'erratum' title")
     papers = papers.union(spark.sql("SELECT 'x', 2000, 'another title'"))
     uses = dict(nearest_titles(papers).groupBy("neighbour_id").count().collect())
     assert uses == {f"10000{last}": 59_999 for last in range(5)} | {"100005": 5}
@@ -106,7 +106,8 @@ def test_signatures_equal_mllib(spark):
 
 
 def test_signatures_estimate_title_similarity(spark, medium_catalog):
-    values = {(row.paper_id, row.slot): row.min_hash for row in discovery.minhash_signatures(spark, medium_catalog).collect()}
+    signatures = discovery.minhash_signatures(spark, medium_catalog).collect()
+    values = {(row.paper_id, row.slot): row.min_hash for row in signatures}
     errors = [
         abs(sum(values[a, slot] == values[b, slot] for slot in range(45)) / 45 - shared / combined)
         for a, b, shared, combined, _ in sql_rows(discovery_sql.SIMILAR_TITLES, medium_catalog)
