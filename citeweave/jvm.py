@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,8 +44,3 @@ def estimated_bytes(rows: DataFrame) -> int:
 def broadcast_threshold(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts a join's input."""
     return spark._jconf.autoBroadcastJoinThreshold()
-
-
-def seeded_integers(spark: SparkSession, seed: int) -> Callable[[int], int]:
-    """A source of random integers below a bound, from the generator that MLlib seeds."""
-    return spark._jvm.java.util.Random(seed).nextInt

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,41 +34,42 @@ def audit_papers(papers: DataFrame, stop_words: Collection[str], years: tuple[in
 def audit_pairs(papers: DataFrame, train_pairs: DataFrame, test_pairs: DataFrame, citations: DataFrame) -> DataFrame:
     """Per pair table: rows that would be dropped, doubled, mislabelled or leaked from training into the test."""
     tables = {"train_pairs": train_pairs, "test_pairs": test_pairs, "citations": citations}
-    distinct = (
-        union_named("source_table", **tables)
-        .groupBy("source_table", "src", "dst")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_if(F.col("label") == 0).alias("zeros"),
-            F.count_if(F.col("label") == 1).alias("ones"),
-        )
-    )
-    # With repeats counted, an unordered pair has at most two rows per table.
-    same_pair = Window.partitionBy(unordered_pair())
-    train_src = F.when(F.col("source_table") == "train_pairs", F.col("src"))
-    compared = attach_endpoints(distinct, papers.selectExpr("paper_id", "true AS known"), "left").withColumns(
-        {
-            "complete": F.expr("src IS NOT NULL AND dst IS NOT NULL"),
-            "unknown": F.expr("(src IS NOT NULL AND src_known IS NULL) OR (dst IS NOT NULL AND dst_known IS NULL)"),
-            "first_train_src": F.min(train_src).over(same_pair),
-            "disputed": (F.sum("zeros").over(same_pair) > 0) & (F.sum("ones").over(same_pair) > 0),
-        }
+    pairs = attach_endpoints(_pair_counts(tables), papers.selectExpr("paper_id", "true AS known"), "left")
+    cells = ", ".join(f"'{name}', {name}_rows, {name}_orders" for name in tables)
+    per_table = pairs.selectExpr(
+        "*",
+        "src IS NOT NULL AND dst IS NOT NULL AS complete",
+        "(src IS NOT NULL AND src_known IS NULL) OR (dst IS NOT NULL AND dst_known IS NULL) AS unknown",
+        f"stack({len(tables)}, {cells}) AS (source_table, rows, orders)",
     )
 
     def rows_where(condition: str) -> Column:
-        return total(F.when(F.expr(condition), F.col("copies")))
+        return total(F.when(F.expr(condition), F.col("rows")))
 
-    report = compared.groupBy("source_table").agg(
-        F.sum("copies").alias("row_count"),
+    report = per_table.groupBy("source_table").agg(
+        F.sum("rows").alias("row_count"),
         rows_where("NOT complete").alias("null_ids"),
         rows_where("unknown").alias("unknown_ids"),
         rows_where("src = dst").alias("self_pairs"),
-        F.expr("sum(copies - 1) AS repeats"),
-        F.expr("sum(copies - zeros - ones) AS bad_labels"),
-        F.expr("count_if(complete AND disputed AND src = first_train_src) AS disputed_pairs"),
-        rows_where("complete AND first_train_src IS NOT NULL").alias("leaked_rows"),
+        F.expr("sum(rows - orders) AS repeats"),
+        F.expr("sum(rows - zeros - ones) AS bad_labels"),
+        F.expr("count_if(complete AND zeros > 0 AND ones > 0) AS disputed_pairs"),
+        rows_where("complete AND train_pairs_rows > 0").alias("leaked_rows"),
     )
     only_for = {"bad_labels": "train_pairs", "disputed_pairs": "train_pairs", "leaked_rows": "test_pairs"}
     return with_all_keys(report, source_table=tables).withColumns(
         {name: F.when(F.col("source_table") == table, F.col(name)) for name, table in only_for.items()}
     )
+
+
+def _pair_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per unordered pair: its ``<table>_rows`` and distinct ``<table>_orders``, and its ``zeros`` and ``ones``."""
+    ids = unordered_pair()
+    order_bit = F.when(F.col("src").eqNullSafe(ids[0]), 1).otherwise(2)
+    counts = [F.count_if(F.col("label") == 0).alias("zeros"), F.count_if(F.col("label") == 1).alias("ones")]
+    for name in tables:
+        in_table = F.col("source_table") == name
+        counts.append(F.count_if(in_table).alias(f"{name}_rows"))
+        counts.append(F.bit_count(F.bit_or(F.when(in_table, F.col("order_bit")).otherwise(0))).alias(f"{name}_orders"))
+    rows = union_named("source_table", **tables).withColumns({"src": ids[0], "dst": ids[1], "order_bit": order_bit})
+    return rows.groupBy("src", "dst").agg(*counts)

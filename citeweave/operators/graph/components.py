@@ -43,7 +43,8 @@ def _least_hash_nearby(edges: DataFrame, radius: int) -> DataFrame:
     arcs = for_many_steps(both_directions(edges).toDF("node", "neighbour"))
     labels = arcs.groupBy("node").agg(F.expr("min(least(xxhash64(node), xxhash64(neighbour))) AS label"))
     for _ in range(radius - 1):
-        labels = lookup(arcs, labels, "node").groupBy(F.col("neighbour").alias("node")).agg(F.expr("min(label) AS label"))
+        offered = lookup(arcs, labels, "node")
+        labels = offered.groupBy(F.col("neighbour").alias("node")).agg(F.expr("min(label) AS label"))
     return labels
 
 

@@ -22,7 +22,7 @@ from citeweave.operators.graph.numbering import CitationGraph, describe_groups,
 from citeweave.operators.joins import attach_endpoints, lookup, union_all
 from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured, pack_if_tiny, task_count
 
-STEPS_PER_JOB = 4
+STEPS_PER_JOB = 6
 SMALL_PIECE_EDGES = 200_000
 # Trimming goes on while it removes at least this share of the edges.
 WORTHWHILE_TRIM = 0.2
@@ -82,36 +82,42 @@ def _settled_labels(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its least ``ancestor`` and ``descendant``, itself included.
 
     Descendants are the ancestors in a mirrored copy of the graph (``mirror`` 1), so one propagation
-    finds both.
+    finds both. Only labels that ``fell`` in the last step are passed on.
     """
-    routes = pack_if_tiny(edges).selectExpr("stack(2, 0, src, dst, 1, dst, src) AS (mirror, node, receiver)")
-    nodes = routes.selectExpr("mirror", "explode(array(node, receiver)) AS node").distinct()
-    labels = nodes.selectExpr("*", "node AS label", "true AS fell")
+    nodes = pack_if_tiny(edges).selectExpr("explode(array(src, dst)) AS node").distinct()
+    labels = materialize(nodes.selectExpr("explode(array(0, 1)) AS mirror", "node", "node AS label", "true AS fell"))
+    paths = edges.select("src", "dst")
     while True:
-        spent = (labels, routes)
-        labels, measured = materialize_measured(_propagate(labels, routes), falling=F.count_if("fell"))
+        spent = (labels, paths)
+        # The first shortcuts lead from each node to itself. These loops let a node keep its label.
+        shortcuts = labels.selectExpr("if(mirror = 0, label, node) AS src", "if(mirror = 0, node, label) AS dst")
+        paths = materialize(pack_if_tiny(paths.union(shortcuts)).distinct())
+
+        reached = _propagate(pack_if_tiny(labels).where("fell"), paths)
+        offers = reached.unionByName(pack_if_tiny(labels).withColumn("fell", F.lit(False)))
+        labels, measured = materialize_measured(_least_labels(offers, "node", "fell"), falling=F.count_if("fell"))
+        discard(*spent)
         if not measured["falling"]:
-            discard(*spent)
             both = labels.groupBy("node").pivot("mirror", [0, 1]).min("label")
             return materialize(both.toDF("node", "ancestor", "descendant"))
-        shortcuts = labels.where("label <> node").select("mirror", "label", "node")
-        routes = materialize(pack_if_tiny(routes.union(shortcuts)).distinct())
-        discard(*spent)
 
 
-def _propagate(labels: DataFrame, routes: DataFrame) -> DataFrame:
-    """A few steps in which each node keeps its label and, if that ``fell`` in the last step, passes it on."""
-    labels, routes = pack_if_tiny(labels), for_many_steps(routes.withColumn("sent", F.lit(True)))
+def _propagate(labels: DataFrame, paths: DataFrame) -> DataFrame:
+    """Pass some labels on for a few steps. Nodes that they do not reach take no part."""
+    routes = for_many_steps(paths.selectExpr("stack(2, 0, src, dst, 1, dst, src) AS (mirror, node, receiver)"))
     for _ in range(STEPS_PER_JOB):
-        kept_and_sent = labels.selectExpr("*", "explode(if(fell, array(false, true), array(false))) AS sent")
-        labels = (
-            lookup(kept_and_sent, routes, ["node", "mirror", "sent"], "left")
-            .groupBy("mirror", F.expr("coalesce(receiver, node) AS node"))
-            .agg(F.expr("min(label) AS label"), F.expr("min(label) < min(if(sent, NULL, label)) AS fell"))
-        )
+        offers = lookup(labels, routes, ["node", "mirror"]).where("fell OR receiver = node")
+        labels = _least_labels(offers, "receiver", "receiver <> node")
     return labels
 
 
+def _least_labels(offers: DataFrame, node: str, is_new: str) -> DataFrame:
+    """Each node's least offered ``label``, which ``fell`` if only new offers hold it."""
+    return offers.groupBy("mirror", F.expr(f"{node} AS node")).agg(
+        F.expr("min(label) AS label"), F.expr(f"NOT min(label) <=> min(if({is_new}, NULL, label)) AS fell")
+    )
+
+
 def _search_small_pieces(edges: pa.Table) -> pa.Table:
     """The components of one batch of small pieces, by Kosaraju's two depth-first searches."""
     onward, backward = defaultdict(list), defaultdict(list)

@@ -1,9 +1,8 @@
-"""How much a paper is built upon: PageRank, reach and heavy hitters."""
+"""How much a paper is built upon, estimated from mergeable summaries."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,64 +11,15 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.columns import total
 from citeweave.operators.graph.numbering import CitationGraph, for_many_steps
-from citeweave.operators.joins import lookup, union_all
+from citeweave.operators.joins import lookup
 from citeweave.operators.links import is_comment
-from citeweave.runtime import discard, materialize, materialize_measured, pack_if_tiny
+from citeweave.runtime import materialize_measured
 
-DAMPING = 0.85
-STEPS_PER_JOB = 6
 # 2^11 registers per sketch give a standard error of 2.3%.
 REACH_SKETCH_BITS = 11
 SUMMARY_BUFFER_ROWS = 1_000_000
 
 
-def pagerank(graph: CitationGraph, damping: float = DAMPING, tolerance: float = 9e-4) -> DataFrame:
-    """Each paper's PageRank ``score``, within ``tolerance`` of the exact value in relative terms.
-
-    Papers that cite nothing pass their score to all alike, which only rescales the solution. So
-    every paper starts with mass 1, mass is passed along the links and damped, and the scores are
-    the normalised sums of all mass seen. Once no paper holds more than ``tolerance``, what is still
-    to come is at most that share of any score. Only papers that still hold mass take part in a job.
-    """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("PageRank needs a damping in [0, 1) and a positive tolerance.")
-    along_links = lookup(graph.edges, graph.edges.groupBy("src").count(), "src").select(
-        F.col("src").alias("node"), "dst", (damping / F.col("count")).alias("share")
-    )
-    loops = graph.nodes.selectExpr("node", "node AS dst", "0D AS share")
-    routes = materialize(along_links.unionByName(loops))
-
-    parts = [graph.nodes.selectExpr("node", "1D AS seen", "1D AS held")]
-    for job in count(1):
-        # A tenth of the tolerance, shared out over all jobs, goes to letting exhausted papers drop out.
-        active = pack_if_tiny(parts[-1]).where(F.col("held") > 0.1 * tolerance / (job * (job + 1)))
-        part, measured = materialize_measured(_pass_mass_on(active, routes), most_held=F.max("held"))
-        parts.append(part)
-        if (measured["most_held"] or 0) <= 0.9 * tolerance:
-            break
-
-    seen = union_all(parts).groupBy("node").agg(F.sum("seen").alias("seen"))
-    seen, measured = materialize_measured(seen, total=total("seen"))
-    discard(routes, *parts)
-    return graph.nodes.join(seen, "node").select("paper_id", (F.col("seen") / measured["total"]).alias("score"))
-
-
-def _pass_mass_on(active: DataFrame, routes: DataFrame) -> DataFrame:
-    """The mass that each node has ``seen`` arrive in a few steps, and the mass ``held`` after the last.
-
-    A node's loop carries its sum along, so each step reads the state only once.
-    """
-    state, routes = active.selectExpr("node", "0D AS seen", "held"), for_many_steps(routes)
-    for _ in range(STEPS_PER_JOB):
-        state = (
-            lookup(state, routes, "node")
-            .where("if(node = dst, seen, held) > 0")
-            .groupBy(F.expr("dst AS node"))
-            .agg(F.expr("sum(if(node = dst, seen, share * held)) AS seen"), F.expr("sum(share * held) AS held"))
-        )
-    return state
-
-
 def approximate_reach(graph: CitationGraph, steps: int = 3) -> DataFrame:
     """Per paper, its ``direct_citations`` and how many others reach it within ``steps`` links.
 

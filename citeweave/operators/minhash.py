@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+import numpy as np
+from pyspark.ml.feature import MinHashLSH
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.functions import vectors
 from citeweave.functions.columns import constant_array
 from citeweave.functions.sets import similarity_bound
-from citeweave.jvm import seeded_integers
 from citeweave.operators.set_join import SetGroups, exact_key_count, join_on_leading_terms
 
-# The modulus and default seed of MLlib's MinHashLSH, whose signatures these equal.
+# The modulus of MLlib's MinHashLSH and its default seed on the JVM; PySpark's own default changes per process.
 PRIME = 2038074743
 SEED = 328749633
 SIGNATURE_SLOTS = 45
@@ -23,19 +26,29 @@ MISS_RATE = 0.03
 LARGEST_TABULATED_SET = 100
 
 
-def signatures(sets: DataFrame, slots: int = SIGNATURE_SLOTS, seed: int = SEED) -> DataFrame:
-    """One row per paper with non-empty ``buckets`` and slot: ``slot, coef_a, coef_b, min_hash``.
+def signatures(papers: DataFrame, vector: str, slots: int = SIGNATURE_SLOTS, seed: int = SEED) -> DataFrame:
+    """Min-hash the set of each paper's positive entries in a sparse ``vector``, unless it has none.
 
-    The share of slots in which two papers agree estimates their Jaccard similarity.
+    The result has one row per ``paper_id`` and ``slot``, with the slot's ``coef_a`` and ``coef_b`` and
+    the least ``((1 + index) * coef_a + coef_b) % PRIME`` as ``min_hash``. The share of slots in which
+    two papers agree estimates their Jaccard similarity.
     """
-    below = seeded_integers(sets.sparkSession, seed)
-    functions = ", ".join(f"struct({slot}, {1 + below(PRIME - 1)}L, {below(PRIME - 1)}L)" for slot in range(slots))
-    hashes = F.transform("buckets", lambda bucket: ((1 + bucket) * F.col("coef_a") + F.col("coef_b")) % PRIME)
-    return (
-        sets.where(F.size("buckets") > 0)
-        .selectExpr("paper_id", "buckets", f"inline(array({functions})) AS (slot, coef_a, coef_b)")
-        .withColumn("min_hash", F.array_min(hashes))
-        .drop("buckets")
+    # MLlib keeps its coefficients private, but the hashes of the sets {0} and {1} give them away.
+    units = papers.sparkSession.sql("VALUES (0, array(1, 0)), (1, array(0, 1)) AS units(index, entries)")
+    units = units.withColumn(vector, array_to_vector("entries"))
+    model = MinHashLSH(inputCol=vector, outputCol="hashes", numHashTables=slots, seed=seed).fit(units)
+    hashes = F.transform("hashes", lambda one_hash: vectors.values(one_hash)[0].cast("long"))
+    of_unit = {index: np.array(values) for index, values in model.transform(units).select("index", hashes).collect()}
+    coef_a = (of_unit[1] - of_unit[0]) % PRIME
+    coef_b = (of_unit[0] - coef_a) % PRIME
+
+    signed = model.transform(papers.where(F.array_max(vectors.values(vector)) > 0))
+    return signed.select("paper_id", F.posexplode(hashes).alias("slot", "min_hash")).select(
+        "paper_id",
+        "slot",
+        constant_array(coef_a, "bigint")[F.col("slot")].alias("coef_a"),
+        constant_array(coef_b, "bigint")[F.col("slot")].alias("coef_b"),
+        "min_hash",
     )
 
 

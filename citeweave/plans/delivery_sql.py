@@ -20,7 +20,8 @@ _PAPER_FIELDS = rf"""(
     FROM paper_lines)"""
 
 PARSED_PAPERS = f"""
-SELECT f[1] AS paper_id, {_integer("f[2]")} AS pub_year, f[3] AS title, f[4] AS authors, f[5] AS journal, f[6] AS abstract
+SELECT f[1] AS paper_id, {_integer("f[2]")} AS pub_year, f[3] AS title, f[4] AS authors, f[5] AS journal,
+       f[6] AS abstract
 FROM {_PAPER_FIELDS} WHERE {_NOT_BLANK}"""
 
 PARSED_LABELED_PAIRS = f"""
@@ -31,7 +32,8 @@ SELECT f[1] AS src, f[2] AS dst, {_integer("f[3]")} AS label, f[1] || coalesce('
 FROM {_split("test_lines", "' '")} WHERE {_NOT_BLANK}"""
 
 PARSED_CITATIONS = f"""
-SELECT f[1] AS src, f[2] AS dst, line LIKE '#%' AS is_comment FROM {_split("citation_lines", "chr(9)")} WHERE {_NOT_BLANK}"""
+SELECT f[1] AS src, f[2] AS dst, line LIKE '#%' AS is_comment
+FROM {_split("citation_lines", "chr(9)")} WHERE {_NOT_BLANK}"""
 
 INTEGER_FIELDS = f"""
 SELECT *, {_integer("text")} AS value FROM (
@@ -58,6 +60,7 @@ flaws AS (
     FROM pair_lines),
 outcomes AS (
     SELECT source_table,
-           coalesce(flaw, if(row_number() OVER (PARTITION BY source_table, identity, flaw) = 1, 'accepted', 'repeat')) AS outcome
+           coalesce(flaw,
+               if(row_number() OVER (PARTITION BY source_table, identity, flaw) = 1, 'accepted', 'repeat')) AS outcome
     FROM flaws)
 SELECT source_table, outcome, count(*) AS line_count FROM outcomes GROUP BY ALL"""

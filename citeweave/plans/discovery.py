@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.pairs import ERA_CENTRES
 from citeweave.operators import discovery, discovery_quality, eras, evaluation, minhash, titles
 from citeweave.operators.discovery import TitleRule
+from citeweave.operators.tfidf import TermHasher, tfidf
 from citeweave.operators.titles import title_sets
 from citeweave.sources.catalog import Catalog
 
@@ -38,7 +39,8 @@ def choose_year_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's 45 min-hashes, from which title similarity can be estimated."""
-    return minhash.signatures(title_sets(Catalog(spark, data_dir).papers))
+    vectorized = tfidf(Catalog(spark, data_dir).papers.select("paper_id", "title"), TermHasher(), ["title"])
+    return minhash.signatures(vectorized, "title_weights")
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ SELECT paper_id, pub_year, {era("pub_year")} AS cluster, [1994, 1997.5, 2001.5][
 FROM papers WHERE pub_year IS NOT NULL"""
 
 SIMILAR_TITLES = f"""
-SELECT id_a, id_b, shared AS shared_buckets, combined AS all_buckets, jaccard_distance FROM {_SIMILAR} WHERE id_a < id_b"""
+SELECT id_a, id_b, shared AS shared_buckets, combined AS all_buckets, jaccard_distance
+FROM {_SIMILAR} WHERE id_a < id_b"""
 
 TITLE_SELF_JOIN = f"SELECT id_a, id_b, jaccard_distance FROM {_SIMILAR}"
 
@@ -68,7 +69,8 @@ FROM ({LINK_METRICS})"""
 THRESHOLD_SWEEP = f"""
 WITH linked AS {LINKED_PAIRS},
 pairs AS MATERIALIZED (
-    SELECT s.*, src IS NOT NULL AS hit FROM {_SIMILAR} s LEFT JOIN linked ON src = id_a AND dst = id_b WHERE id_a < id_b),
+    SELECT s.*, src IS NOT NULL AS hit
+    FROM {_SIMILAR} s LEFT JOIN linked ON src = id_a AND dst = id_b WHERE id_a < id_b),
 counts AS (
     SELECT tenths::INT AS tenths, era_rule, count(hit) AS predicted, (SELECT count(*) FROM linked) AS truth,
            count(*) FILTER (hit) AS hits
@@ -81,19 +83,24 @@ MISSED_REASONS = f"""
 WITH reasons AS (
     SELECT CASE WHEN a.paper_id IS NULL OR b.paper_id IS NULL THEN 'unknown_paper' WHEN src = dst THEN 'self_citation'
         WHEN a.pub_year IS NULL OR b.pub_year IS NULL THEN 'no_year' WHEN id_a IS NULL THEN 'titles_differ'
-        WHEN cluster_a <> cluster_b THEN 'different_era' WHEN year_a < year_b THEN 'cites_newer' ELSE 'found' END AS reason
-    FROM (SELECT DISTINCT * FROM citations) LEFT JOIN papers a ON a.paper_id = src LEFT JOIN papers b ON b.paper_id = dst
+        WHEN cluster_a <> cluster_b THEN 'different_era' WHEN year_a < year_b THEN 'cites_newer'
+        ELSE 'found' END AS reason
+    FROM (SELECT DISTINCT * FROM citations)
+    LEFT JOIN papers a ON a.paper_id = src LEFT JOIN papers b ON b.paper_id = dst
     LEFT JOIN {_SIMILAR} ON id_a = src AND id_b = dst)
 SELECT reason, count(*) AS citation_count, count(*) / sum(count(*)) OVER () AS share FROM reasons GROUP BY reason"""
 
 BLOCKING_QUALITY = f"""
-WITH traits AS (SELECT paper_id, pub_year::BIGINT AS year, {era("pub_year")} AS era, lower(journal) AS journal FROM papers),
-rules AS (SELECT unnest(['all', 'same_year', 'within_two_years', 'same_era', 'same_journal', 'same_era_and_journal']) AS rule,
-                 unnest(range(1, 7)) AS number),
+WITH traits AS (
+    SELECT paper_id, pub_year::BIGINT AS year, {era("pub_year")} AS era, lower(journal) AS journal FROM papers),
+rules AS (
+    SELECT unnest(['all', 'same_year', 'within_two_years', 'same_era', 'same_journal', 'same_era_and_journal']) AS rule,
+           unnest(range(1, 7)) AS number),
 kinds AS (
     SELECT [true, a.year = b.year, abs(a.year - b.year) <= 2, a.era = b.era, a.journal = b.journal,
             a.era = b.era AND a.journal = b.journal] AS passes, count(*) AS pairs, count(src) AS links
-    FROM traits a JOIN traits b ON a.paper_id < b.paper_id LEFT JOIN {LINKED_PAIRS} ON src = a.paper_id AND dst = b.paper_id
+    FROM traits a JOIN traits b ON a.paper_id < b.paper_id
+    LEFT JOIN {LINKED_PAIRS} ON src = a.paper_id AND dst = b.paper_id
     GROUP BY ALL)
 SELECT rule, coalesce(sum(pairs), 0)::BIGINT AS candidate_pairs, coalesce(sum(links), 0)::BIGINT AS links_kept,
        candidate_pairs / (SELECT sum(pairs) FROM kinds) AS pair_share,

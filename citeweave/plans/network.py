@@ -14,6 +14,7 @@ from citeweave.operators.graph import (
     flows,
     influence,
     neighbourhood,
+    pagerank,
     related,
     suggestions,
 )
@@ -78,7 +79,8 @@ def shared_people_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people whom the papers of each training pair share once author spellings are resolved."""
     catalog = Catalog(spark, data_dir)
     papers = people.with_resolved_authors(catalog.papers, resolve_author_names(spark, data_dir))
-    return shared_authors(catalog.train_pairs, papers).selectExpr("src", "dst", "label", "shared_clean AS shared_people")
+    shared = shared_authors(catalog.train_pairs, papers)
+    return shared.selectExpr("src", "dst", "label", "shared_clean AS shared_people")
 
 
 def author_citation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,7 @@ def journal_citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's influence as its PageRank."""
-    return influence.pagerank(_graph(spark, data_dir))
+    return pagerank.pagerank(_graph(spark, data_dir))
 
 
 def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ _STEPS = f"""{_network(KNOWN_LINKS)}, pairs AS {_CANDIDATES},
 
 NEIGHBOUR_SCORES = f"""
 WITH {_STEPS}
-SELECT src, dst, count(here) AS common_neighbours, coalesce(count(here) / nullif(a.degree + b.degree - count(here), 0), 0) AS jaccard,
+SELECT src, dst, count(here) AS common_neighbours,
+       coalesce(count(here) / nullif(a.degree + b.degree - count(here), 0), 0) AS jaccard,
        coalesce(sum(1 / ln(middle.degree)), 0) AS adamic_adar, a.degree * b.degree AS degree_product
 FROM pairs JOIN degrees a ON a.paper_id = src JOIN degrees b ON b.paper_id = dst
 LEFT JOIN common USING (src, dst) LEFT JOIN degrees middle ON middle.paper_id = here
@@ -49,8 +50,11 @@ FROM pairs LEFT JOIN walks USING (src, dst) GROUP BY src, dst"""
 
 TWO_STEP_SUGGESTIONS = f"""
 WITH {_network(KNOWN_LINKS)},
-paths AS (SELECT a.src, b.dst, count(*) AS support FROM links a JOIN links b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL)
-SELECT src AS paper_id, (row_number() OVER (PARTITION BY src ORDER BY support DESC, dst))::INT AS place, dst AS suggested_id, support
+paths AS (
+    SELECT a.src, b.dst, count(*) AS support
+    FROM links a JOIN links b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL)
+SELECT src AS paper_id, (row_number() OVER (PARTITION BY src ORDER BY support DESC, dst))::INT AS place,
+       dst AS suggested_id, support
 FROM paths ANTI JOIN arcs USING (src, dst) QUALIFY place <= 5"""
 
 SUGGESTION_HIT_RATES = f"""
@@ -96,7 +100,8 @@ def _overlaps(paper: str, member: str, least: int) -> str:
 
 
 CO_CITATIONS = f"""
-SELECT id_a, id_b, shared AS co_citations, shared / sqrt(size_a * size_b) AS strength, linked FROM {_overlaps("dst", "src", 2)}"""
+SELECT id_a, id_b, shared AS co_citations, shared / sqrt(size_a * size_b) AS strength, linked
+FROM {_overlaps("dst", "src", 2)}"""
 
 BIBLIOGRAPHIC_COUPLING = f"""
 SELECT id_a, id_b, shared AS shared_references, shared / (size_a + size_b - shared) AS jaccard, linked
@@ -106,7 +111,8 @@ DEGREES_AND_TRIANGLES = f"""
 WITH {_network(LINKS)},
 up AS (SELECT * FROM arcs WHERE src < dst),
 corners AS (
-    SELECT unnest([a.src, a.dst, b.dst]) AS corner FROM up a JOIN up b ON a.dst = b.src JOIN up c ON c.src = a.src AND c.dst = b.dst),
+    SELECT unnest([a.src, a.dst, b.dst]) AS corner
+    FROM up a JOIN up b ON a.dst = b.src JOIN up c ON c.src = a.src AND c.dst = b.dst),
 counts AS (
     SELECT paper_id, (SELECT count(*) FROM links WHERE src = paper_id) AS out_degree,
            (SELECT count(*) FROM links WHERE dst = paper_id) AS in_degree, degree AS neighbours,
@@ -139,13 +145,15 @@ WITH RECURSIVE {_network(LINKS)},
 reached(paper_id, root) AS (
     SELECT paper_id, paper_id FROM papers WHERE paper_id NOT IN (SELECT src FROM arcs WHERE dst < src)
     UNION SELECT dst, root FROM reached JOIN arcs ON src = paper_id WHERE root < dst)
-SELECT paper_id, min(root) AS component, count(*) OVER (PARTITION BY min(root)) AS component_size FROM reached GROUP BY paper_id"""
+SELECT paper_id, min(root) AS component, count(*) OVER (PARTITION BY min(root)) AS component_size
+FROM reached GROUP BY paper_id"""
 
 CYCLES = f"""
 WITH RECURSIVE links AS MATERIALIZED {LINKS},
 reaches(src, dst) AS (FROM links UNION SELECT r.src, l.dst FROM reaches r JOIN links l ON r.dst = l.src),
 members AS (
-    SELECT a.src AS paper_id, min(a.dst) AS group_id FROM reaches a JOIN reaches b ON a.src = b.dst AND a.dst = b.src GROUP BY a.src)
+    SELECT a.src AS paper_id, min(a.dst) AS group_id
+    FROM reaches a JOIN reaches b ON a.src = b.dst AND a.dst = b.src GROUP BY a.src)
 SELECT paper_id, group_id, count(*) OVER whole AS group_size, min(pub_year) OVER whole AS first_year,
        max(pub_year) OVER whole AS last_year
 FROM members JOIN papers USING (paper_id) WINDOW whole AS (PARTITION BY group_id)"""

@@ -58,7 +58,8 @@ SAME_AUTHOR_FLAGS = f"SELECT src, dst, {_SAME_AUTHOR} AS same_author FROM {with_
 SAME_JOURNAL_FLAGS = f"SELECT src, dst, {_SAME_JOURNAL} AS same_journal FROM {with_papers('train_pairs')}"
 
 SAME_CLUSTER_FLAGS = f"""
-SELECT src, dst, coalesce(({era("a.pub_year")} = {era("b.pub_year")})::INT, 0) AS same_cluster FROM {with_papers("train_pairs")}"""
+SELECT src, dst, coalesce(({era("a.pub_year")} = {era("b.pub_year")})::INT, 0) AS same_cluster
+FROM {with_papers("train_pairs")}"""
 
 SHARED_AUTHOR_COUNTS = f"""
 WITH entries AS (SELECT paper_id, unnest({pieces("authors", ",")}) AS name FROM papers), names AS {NAMES},
@@ -98,7 +99,8 @@ def _pair_flaws(table: str, bad_labels: str = "NULL", disputed_pairs: str = "NUL
            count(*) FILTER (src IS DISTINCT FROM a.paper_id OR dst IS DISTINCT FROM b.paper_id) AS unknown_ids,
            count(*) FILTER (src = dst) AS self_pairs,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM {table})) AS repeats,
-           ({bad_labels})::BIGINT AS bad_labels, ({disputed_pairs})::BIGINT AS disputed_pairs, ({leaked_rows})::BIGINT AS leaked_rows
+           ({bad_labels})::BIGINT AS bad_labels, ({disputed_pairs})::BIGINT AS disputed_pairs,
+           ({leaked_rows})::BIGINT AS leaked_rows
     FROM {table} LEFT JOIN papers a ON a.paper_id = src LEFT JOIN papers b ON b.paper_id = dst"""
 
 
@@ -123,6 +125,8 @@ _BLANKS = ", ".join(
 
 PAPER_FLAWS = f"""
 SELECT pub_year, coalesce(pub_year BETWEEN 1993 AND 2003, false) AS in_range, count(*) AS paper_count, {_BLANKS},
-       count(*) FILTER (abstract <> lower(abstract)
-           OR list_has_any(regexp_split_to_array(abstract, '{SPACE}'), (SELECT list(word) FROM stop_words))) AS unclean_abstracts
+       count(*) FILTER (
+           abstract <> lower(abstract)
+           OR list_has_any(regexp_split_to_array(abstract, '{SPACE}'), (SELECT list(word) FROM stop_words))
+       ) AS unclean_abstracts
 FROM papers GROUP BY pub_year"""

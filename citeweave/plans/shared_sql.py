@@ -22,10 +22,13 @@ def era(year: str) -> str:
 
 def tokens(papers: str, fields: tuple[str, ...] = ("title", "abstract"), key: str = "paper_id") -> str:
     """A subquery of ``key, field, token_index, token, hash, bucket``, with MurmurHash3 spelled out."""
-    texts = " UNION ALL ".join(f"SELECT {key}, '{name}' AS field, lower(coalesce({name}, '')) AS text FROM {papers}" for name in fields)
+    texts = " UNION ALL ".join(
+        f"SELECT {key}, '{name}' AS field, lower(coalesce({name}, '')) AS text FROM {papers}" for name in fields
+    )
     return f"""(
     WITH lists AS (SELECT {key}, field, {pieces("text", SPACE)} AS list FROM ({texts})),
-    found AS (SELECT {key}, field, (generate_subscripts(list, 1) - 1)::INT AS token_index, unnest(list) AS token FROM lists),
+    found AS (
+        SELECT {key}, field, (generate_subscripts(list, 1) - 1)::INT AS token_index, unnest(list) AS token FROM lists),
     bytes AS (SELECT DISTINCT token, strlen(token) AS n, hex(encode(token)) || '00000000' AS x FROM found),
     blocks AS (
         SELECT token, n, list_transform(range(n // 4 + 1), lambda i:
@@ -33,7 +36,8 @@ def tokens(papers: str, fields: tuple[str, ...] = ("title", "abstract"), key: st
             ::BIGINT::HUGEINT * 3432918353 % 4294967296) AS ks
         FROM bytes),
     mixed AS (
-        SELECT token, n, list_transform(ks, lambda k: (k * 32768 % 4294967296 + (k >> 17)) * 461845907 % 4294967296) AS ks
+        SELECT token, n,
+               list_transform(ks, lambda k: (k * 32768 % 4294967296 + (k >> 17)) * 461845907 % 4294967296) AS ks
         FROM blocks),
     folded AS (
         SELECT token, xor(xor(list_reduce(list_prepend(42::HUGEINT, ks[1:n // 4]), lambda a, k:
@@ -57,7 +61,8 @@ def weights(token_rows: str) -> str:
     """A subquery of ``paper_id, field, bucket, term_count, weight`` over all papers."""
     return f"""(
     SELECT paper_id, field, bucket, count(*) AS term_count,
-           count(*) * ln(((SELECT count(*) FROM papers) + 1) / (count(*) OVER (PARTITION BY field, bucket) + 1)) AS weight
+           count(*) * ln(((SELECT count(*) FROM papers) + 1)
+                         / (count(*) OVER (PARTITION BY field, bucket) + 1)) AS weight
     FROM {token_rows} GROUP BY paper_id, field, bucket)"""
 
 
@@ -67,7 +72,8 @@ def title_overlaps(papers: str) -> str:
     WITH used AS (SELECT DISTINCT paper_id, bucket FROM {tokens(papers, ("title",))}),
     telling AS (SELECT * FROM used QUALIFY count(*) OVER (PARTITION BY bucket) < (SELECT count(*) FROM {papers})),
     sized AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY paper_id) AS size FROM telling)
-    SELECT a.paper_id AS id_a, b.paper_id AS id_b, count(*)::INT AS shared, (a.size + b.size - count(*))::INT AS combined
+    SELECT a.paper_id AS id_a, b.paper_id AS id_b, count(*)::INT AS shared,
+           (a.size + b.size - count(*))::INT AS combined
     FROM sized a JOIN sized b USING (bucket) GROUP BY a.paper_id, b.paper_id, a.size, b.size)"""
 
 
@@ -97,9 +103,11 @@ KNOWN_LINKS = links("(SELECT * FROM train_pairs WHERE label = 1)")
 LINKED_PAIRS = f"(SELECT DISTINCT least(src, dst) AS src, greatest(src, dst) AS dst FROM {LINKS})"
 NAMES = """(
     SELECT DISTINCT paper_id, trim(name, ' ') AS name
-    FROM (SELECT paper_id, unnest(string_split(lower(authors), ',')) AS name FROM papers) WHERE trim(name, ' ') <> '')"""
+    FROM (SELECT paper_id, unnest(string_split(lower(authors), ',')) AS name FROM papers)
+    WHERE trim(name, ' ') <> '')"""
 WORDS = f"""(
-    SELECT * FROM (SELECT paper_id, pub_year, unnest(regexp_split_to_array(lower(abstract), '{SPACE}')) AS word FROM papers)
+    SELECT *
+    FROM (SELECT paper_id, pub_year, unnest(regexp_split_to_array(lower(abstract), '{SPACE}')) AS word FROM papers)
     WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words))"""
 RETRIEVAL_SCORES = """hits / nullif(predicted, 0) AS precision, hits / nullif(truth, 0) AS recall,
     CASE WHEN hits = 0 THEN 0 ELSE 2 / (predicted / hits + truth / hits) END AS f1"""

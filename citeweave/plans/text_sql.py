@@ -6,14 +6,16 @@ from citeweave.plans.shared_sql import kept_tokens, tokens, weights
 
 _FIELDS = "(VALUES ('title'), ('abstract')) fields(field)"
 
-NORMALIZED_PAPERS = "SELECT * REPLACE (lower(title) AS title, lower(authors) AS authors, lower(journal) AS journal) FROM papers"
+NORMALIZED_PAPERS = """
+SELECT * REPLACE (lower(title) AS title, lower(authors) AS authors, lower(journal) AS journal) FROM papers"""
 
 FILLED_PAPERS = "SELECT * REPLACE (coalesce(title, '') AS title, coalesce(abstract, '') AS abstract) FROM papers"
 
 TOKENS = f"SELECT paper_id, field, token_index, token FROM {tokens('papers')}"
 
 TOKENS_WITHOUT_STOP_WORDS = f"""
-SELECT paper_id, field, (row_number() OVER (PARTITION BY paper_id, field ORDER BY token_index) - 1)::INT AS token_index, token
+SELECT paper_id, field, (row_number() OVER (PARTITION BY paper_id, field ORDER BY token_index) - 1)::INT AS token_index,
+       token
 FROM {kept_tokens("papers")}"""
 
 MARKED_TOKENS = f"""
@@ -25,7 +27,8 @@ TERM_COUNTS = f"SELECT paper_id, field, bucket, count(*) AS term_count FROM {kep
 INVERSE_DOCUMENT_FREQUENCIES = f"""
 SELECT field, bucket::INT AS bucket, count(DISTINCT paper_id) AS doc_freq,
        ln(((SELECT count(*) FROM papers) + 1) / (count(DISTINCT paper_id) + 1)) AS idf
-FROM (SELECT field, unnest(range(1000)) AS bucket FROM {_FIELDS}) LEFT JOIN {kept_tokens("papers")} USING (field, bucket)
+FROM (SELECT field, unnest(range(1000)) AS bucket FROM {_FIELDS})
+LEFT JOIN {kept_tokens("papers")} USING (field, bucket)
 GROUP BY field, bucket"""
 
 FILTERED_WEIGHTS = f"SELECT * FROM {weights(kept_tokens('papers'))}"
@@ -33,9 +36,10 @@ FILTERED_WEIGHTS = f"SELECT * FROM {weights(kept_tokens('papers'))}"
 PLAIN_TITLE_WEIGHTS = f"SELECT * EXCLUDE (field) FROM {weights(tokens('papers', ('title',)))}"
 
 _COARSE_TOKENS = f"(SELECT * REPLACE (bucket % 10 AS bucket) FROM {kept_tokens('papers', ('abstract',))})"
+_COARSE_COLUMNS = ", ".join(f"coalesce(sum(weight) FILTER (bucket = {n}), 0) AS w{n}" for n in range(10))
 
 COARSE_ABSTRACT_WEIGHTS = f"""
-SELECT paper_id, {", ".join(f"coalesce(sum(weight) FILTER (bucket = {bucket}), 0) AS w{bucket}" for bucket in range(10))}
+SELECT paper_id, {_COARSE_COLUMNS}
 FROM papers LEFT JOIN {weights(_COARSE_TOKENS)} USING (paper_id) GROUP BY paper_id"""
 
 UPSERT_WEIGHTS = f"""

@@ -126,13 +126,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def is_tiny(table: DataFrame) -> bool:
+    """Whether a stored table is so small that starting a stage costs more than reading all of it."""
+    return estimated_bytes(table) <= TINY_TABLE_BYTES
+
+
 def pack_if_tiny(table: DataFrame) -> DataFrame:
-    """Read a stored table as one partition if it is tiny, as the tail of an iteration tends to be.
+    """Read a stored table as one partition if it :func:`is_tiny`, as the tail of an iteration tends to be.
 
     Adaptive execution would shrink each following shuffle to one task anyway; starting from one
     partition lets the planner leave those shuffles out.
     """
-    return table.coalesce(1) if estimated_bytes(table) <= TINY_TABLE_BYTES else table
+    return table.coalesce(1) if is_tiny(table) else table
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -8,11 +8,29 @@ from tests.helpers import hours
 
 WORDS = "gauge Gauge lattice string brane hole entropy torus théorie λ-term the of on duality, field flux".split()
 ODD_TEXTS = [None, "", " ", "\t\n", " gauge", "gauge  string ", "gauge string", "THE", "a\x0bb\fc\rd", "erratum"]
-AUTHORS = [None, "", ",", ",a. ng", "A. Ng,", "a. ng, b. roy", "a. ng,a. ng", "B. Roy,É. Kim", " b. roy", "é. kim,,c. li"]
+BYLINES = [",a. ng", "A. Ng,", "a. ng, b. roy", "a. ng,a. ng", "B. Roy,É. Kim", " b. roy", "é. kim,,c. li"]
+AUTHORS = [None, "", ",", *BYLINES]
 JOURNALS = [None, "", " ", "Nucl.Phys.", "nucl.phys.", "Nucl.Phys. ", "Phys.Rev."]
 YEARS = [None, 1900, 1993, 1995, 1995, 1996, 1999, 2000, 2000, 2001, 2003, 2147483647]
 STOP_WORDS = ["the", "of", "on", "a", "it's"]
 
+BROKEN_PAPER_LINES = [
+    "80,199x,gauge",
+    "81, 1999 ,gauge",
+    "82,1999.0,x",
+    "83,99999999999",
+    ",1999,gauge",
+    "84",
+    '"",,"",""',
+    '85,+1999,"say \\"gauge\\", twice",a,b,c,d,e',
+    "86,1999, padded ,,,",
+    "87,1999,gauge,,J1,",
+    "87,1999,gauge,,J2,",
+]
+BROKEN_TRAIN_LINES = ["1 2 yes", "1  2 1", " 1 2", "1 2 1 ", "1\t2\t1", "1 2 01", "1 2 1 x", "1 2 1.0"]
+BROKEN_TEST_LINES = ["1 2 ", "1\t2", "1 2 1", "1  2"]
+ODD_CITATION_LINES = ["1 2", "1\t\t2", "1\t2 ", "\t2", "1\t2\t3", "87\t81", "81\t87"]
+
 
 def awkward_tables(seed: int = 5, size: int = 70) -> dict[str, list[tuple]]:
     """The rows of every catalog table."""
@@ -47,32 +65,33 @@ def awkward_tables(seed: int = 5, size: int = 70) -> dict[str, list[tuple]]:
         return [(line,) for line in [*written, *broken, "", "  ", "\t", " \t ", "# a comment"]]
 
     papers = [(paper_id, *record()) for paper_id in ids]
-    citations = with_repeats([(some_id(), some_id()) for _ in range(4 * size)] + [("# citing", "cited"), ("# note", None)])
+    comments = [("# citing", "cited"), ("# note", None)]
+    citations = with_repeats([(some_id(), some_id()) for _ in range(4 * size)] + comments)
     train = with_repeats([(some_id(), some_id(), rng.choice([1, 1, 1, 0, 0, None, -1, 2])) for _ in range(7 * size)])
     test = with_repeats([(some_id(), some_id()) for _ in range(size)] + [pair[::-1] for pair in citations[:size]])
-    paper_rows = with_repeats(papers + [(rng.choice(ids), *record()) for _ in range(10)] + [(*papers[0][:4], "Other", "x")])
+    under_used_ids = [(rng.choice(ids), *record()) for _ in range(10)] + [(*papers[0][:4], "Other", "x")]
+    paper_rows = with_repeats(papers + under_used_ids)
     paper_lines = [(",".join(map(csv_field, row)),) for row in paper_rows]
-    broken_papers = ["80,199x,gauge", "81, 1999 ,gauge", "82,1999.0,x", "83,99999999999", ",1999,gauge", "84", '"",,"",""']
-    broken_papers += ['85,+1999,"say \\"gauge\\", twice",a,b,c,d,e', "86,1999, padded ,,,", "87,1999,gauge,,J1,", "87,1999,gauge,,J2,"]
 
     paper_changes = []
     for number in range(size):
-        head, paper_id = change(number, ["upsert", "upsert", "upsert", "delete", "touch"]), rng.choice([*ids[:15], "new1", "new2"])
+        head = change(number, ["upsert", "upsert", "upsert", "delete", "touch"])
+        paper_id = rng.choice([*ids[:15], "new1", "new2"])
         paper_changes.append((*head, paper_id, *(record() if head[3] != "delete" else [None] * 5)))
-    citation_changes = [
-        (*change(number, ["add", "add", "add", "remove", "note"]), *rng.choice([(some_id(), some_id()), rng.choice(citations[:20])]))
-        for number in range(4 * size)
-    ]
+    citation_changes = []
+    for number in range(4 * size):
+        head = change(number, ["add", "add", "add", "remove", "note"])
+        citation_changes.append((*head, *rng.choice([(some_id(), some_id()), rng.choice(citations[:20])])))
     return {
         "papers": papers,
         "train_pairs": train,
         "test_pairs": test,
         "citations": citations,
         "stop_words": [(word,) for word in STOP_WORDS],
-        "paper_lines": lines(paper_lines, "", broken_papers),
-        "train_lines": lines(train, " ", ["1 2 yes", "1  2 1", " 1 2", "1 2 1 ", "1\t2\t1", "1 2 01", "1 2 1 x", "1 2 1.0"]),
-        "test_lines": lines(test, " ", ["1 2 ", "1\t2", "1 2 1", "1  2"]),
-        "citation_lines": lines(citations, "\t", ["1 2", "1\t\t2", "1\t2 ", "\t2", "1\t2\t3", "87\t81", "81\t87"]),
+        "paper_lines": lines(paper_lines, "", BROKEN_PAPER_LINES),
+        "train_lines": lines(train, " ", BROKEN_TRAIN_LINES),
+        "test_lines": lines(test, " ", BROKEN_TEST_LINES),
+        "citation_lines": lines(citations, "\t", ODD_CITATION_LINES),
         "paper_changes": with_repeats(paper_changes),
         "citation_changes": with_repeats(citation_changes),
     }

@@ -32,7 +32,9 @@ def test_centres_are_the_best_possible(spark):
     assert eras.fit_year_centres(dated(spark, years.tolist()), 4) == pytest.approx([part.mean() for part in best])
 
 
-@pytest.mark.parametrize(("years", "centres"), [([None], []), ([1999, 1999], [1999]), ([2001, None, 1993], [1993, 2001])])
+@pytest.mark.parametrize(
+    ("years", "centres"), [([None], []), ([1999, 1999], [1999]), ([2001, None, 1993], [1993, 2001])]
+)
 def test_too_few_years_form_a_cluster_each(spark, years, centres):
     papers = dated(spark, years)
     assert eras.fit_year_centres(papers) == centres
@@ -50,7 +52,8 @@ def test_cluster_statistics_follow_their_definitions(spark, catalog):
     report = discovery.choose_year_cluster_count(spark, catalog).orderBy("k", "cluster").collect()
     assert [row[:2] for row in report] == [(k, cluster) for k in range(2, 7) for cluster in range(k)]
     for row in report:
-        clusters = [years[(years >= other.first_year) & (years <= other.last_year)] for other in report if other.k == row.k]
+        siblings = [other for other in report if other.k == row.k]
+        clusters = [years[(years >= other.first_year) & (years <= other.last_year)] for other in siblings]
         assert sum(map(len, clusters)) == len(years)
         own = clusters.pop(row.cluster)
         scores = {}

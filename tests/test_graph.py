@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from citeweave.operators.graph import cycles, influence, suggestions
+from citeweave.operators.graph import cycles, influence, pagerank, suggestions
 from citeweave.plans import network, network_sql, pairs_sql
 from citeweave.plans.shared_sql import KNOWN_LINKS, LINKED_PAIRS, LINKS
 from citeweave.sources.catalog import PAIR_SCHEMA
@@ -60,7 +60,7 @@ def test_suggestions_through_shared_hub_rankings_are_exact(spark, catalog, monke
     assert_matches_sql(network.two_step_suggestions(spark, catalog), network_sql.TWO_STEP_SUGGESTIONS, catalog)
 
 
-def test_pagerank_is_within_a_thousandth(spark, catalog):
+def assert_pagerank_within_a_thousandth(spark, catalog):
     papers, links = papers_and_links(catalog)
     index = {paper: number for number, paper in enumerate(papers)}
     src, dst = np.array([(index[a], index[b]) for a, b in links]).T
@@ -73,6 +73,17 @@ def test_pagerank_is_within_a_thousandth(spark, catalog):
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_pagerank_is_within_a_thousandth(spark, catalog):
+    assert_pagerank_within_a_thousandth(spark, catalog)
+
+
+def test_pagerank_stays_accurate_while_links_drop_out(spark, tmp_path, monkeypatch):
+    """A hub's mass runs down a chain into a closed pair, and no table counts as small enough to keep whole."""
+    monkeypatch.setattr(pagerank, "is_tiny", lambda table: False)
+    links = [*((leaf, 0) for leaf in range(100, 600)), *pairwise(range(20)), (19, 18)]
+    assert_pagerank_within_a_thousandth(spark, network_catalog(tmp_path, links, ["alone"]))
+
+
 def test_reach_estimates_are_close(spark, catalog):
     papers, links = papers_and_links(catalog)
     citing = defaultdict(set)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 
 from citeweave import cli
 from citeweave.operators.comparison import PaperProfiles
 from citeweave.operators.discovery import TitleRule
-from citeweave.operators.discovery_quality import score_rule
+from citeweave.operators.discovery_quality import match_ground_truth, score_rule
 from citeweave.operators.titles import title_sets
-from citeweave.plans import delivery, delivery_sql
+from citeweave.plans import delivery, delivery_sql, updates_sql
 from citeweave.plans.shared_sql import tokens
 from citeweave.sources import text_files
+from citeweave.sources.catalog import PAIR_SCHEMA
 from tests.helpers import sql_rows
 
 # Six papers made up for the test.
@@ -70,6 +72,19 @@ def test_worked_discovery_scores(spark, files):
     assert sorted(scores.collect()) == [("distinct", 4, 4, 2, 0.5, 0.5, 0.5), ("rows", 6, 5, 3, 0.5, 0.6, 6 / 11)]
 
 
+def test_links_match_the_truth_in_their_direction_or_in_either(spark, files):
+    links = spark.createDataFrame([("2", "1"), ("2", "3"), ("3", "1")], PAIR_SCHEMA)
+    truth = text_files.read_citations(spark, files.citations)
+    assert match_ground_truth(links, truth).collect() == [("2", "1")]
+    assert sorted(match_ground_truth(links, truth, directed=False).collect()) == [("2", "1"), ("2", "3")]
+
+
+def test_discover_command_can_skip_papers_without_a_title(run, files):
+    Path(files.papers).write_text(EXAMPLE["papers"] + "7,2003\n")
+    assert dict(run("discover", ["papers", "citations"]))["predicted"] == "8.0"
+    assert dict(run("discover", ["papers", "citations"], "--skip-blank"))["predicted"] == "6.0"
+
+
 def test_discover_command_writes_the_links_it_counts(spark, run, tmp_path):
     report = dict(run("discover", ["papers", "citations"], "--output", tmp_path / "links"))
     assert (report["predicted"], report["truth"], report["hits"]) == ("6.0", "5.0", "3.0")
@@ -77,13 +92,23 @@ def test_discover_command_writes_the_links_it_counts(spark, run, tmp_path):
     assert sorted(row.src + row.dst for row in links) == ["21", "21", "23", "31", "31", "32"]
 
 
-def test_classify_command_saves_a_model_that_predict_reuses(spark, run, tmp_path):
+def test_classify_command_saves_a_model_that_predict_and_score_reuse(spark, run, awkward_catalog, tmp_path):
     report = dict(run("classify", EXAMPLE, "--output", tmp_path / "first", "--model", tmp_path / "model"))
     assert (report["train_rows"], report["test_rows"], report["actual_links"]) == ("20.0", "5.0", "3.0")
     run("predict", ["papers", "test"], "--output", tmp_path / "second", "--model", tmp_path / "model")
     first, second = (sorted(spark.read.parquet(str(tmp_path / name)).collect()) for name in ("first", "second"))
     assert first == second
 
+    streamed = run("score", [], "--model", tmp_path / "model", "--data", awkward_catalog, "--store", tmp_path / "store")
+    assert sum(int(count) for *_, count in streamed) == len(sql_rows("FROM test_pairs", awkward_catalog))
+
+
+def test_follow_command_adds_nothing_when_run_again(run, awkward_catalog, tmp_path):
+    follow = ("follow", [], "word-statistics", "--data", awkward_catalog, "--store", tmp_path / "store")
+    expected = sorted(row[1] for row in sql_rows(updates_sql.WORD_STATISTICS, awkward_catalog))
+    for _ in range(2):
+        assert sorted(int(row[1]) for row in run(*follow)) == expected
+
 
 def test_challenge_and_ingest_commands(run, tmp_path):
     sizes = run("challenge", ["papers", "citations"], "--output", tmp_path / "sets", "--test-share", 0)

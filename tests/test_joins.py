@@ -22,7 +22,8 @@ SMALL_PARTITIONS = {
 
 
 def with_hot_key(spark, size, name):
-    return spark.range(size, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id div 2) AS key", f"xxhash64(id) AS {name}")
+    numbers = spark.range(size, numPartitions=8)
+    return numbers.selectExpr("if(id % 3 = 0, 0, id div 2) AS key", f"xxhash64(id) AS {name}")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

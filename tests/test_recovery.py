@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from citeweave.cli import STREAMS
 from citeweave.jobs import ingest
 from citeweave.jobs.classify import train_model
 from citeweave.jobs.maintenance import LinkStore, PaperStore, WeightStore
@@ -22,8 +23,6 @@ from citeweave.sources.catalog import Catalog
 from citeweave.sources.stored import KeyedTable
 from citeweave.sources.text_files import restore_delivery
 from citeweave.streaming.candidates import CandidateScores
-from citeweave.streaming.citations import CitationNetwork, DailyCitations, DiscoveryRecall
-from citeweave.streaming.papers import ReferenceArrivals, TitleMatches, WordStatistics
 from tests.awkward import awkward_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, hours, write_catalog, write_table
 
@@ -125,20 +124,19 @@ def deliver(inbox: Path, part: int) -> None:
         write_table(inbox / f"{table}.parquet" / f"{part}.parquet", table, awkward_tables()[table][part::PARTS])
 
 
-STREAMS = [
-    (WordStatistics, ["papers"], ["stop_words"], updates_sql.WORD_STATISTICS),
-    (TitleMatches, ["paper_changes"], ["papers"], updates_sql.TITLE_MATCHES),
-    (ReferenceArrivals, ["paper_changes", "citation_changes"], [], updates_sql.ARRIVING_CITATIONS),
-    (CitationNetwork, ["citation_changes"], ["citations"], updates_sql.CURRENT_NETWORK),
-    (DailyCitations, ["citation_changes"], [], updates_sql.DAILY_CITATIONS),
-    (DiscoveryRecall, ["citation_changes"], ["papers"], updates_sql.DAILY_RECALL),
-]
+FINAL_RESULTS = {
+    "word-statistics": updates_sql.WORD_STATISTICS,
+    "title-matches": updates_sql.TITLE_MATCHES,
+    "reference-arrivals": updates_sql.ARRIVING_CITATIONS,
+    "citation-network": updates_sql.CURRENT_NETWORK,
+    "daily-citations": updates_sql.DAILY_CITATIONS,
+    "discovery-recall": updates_sql.DAILY_RECALL,
+}
 
 
-@pytest.mark.parametrize(("kind", "streamed", "fixed", "sql"), STREAMS, ids=[case[0].__name__ for case in STREAMS])
-def test_a_stream_resumes_after_stops_around_its_commits(
-    spark, awkward_catalog, tmp_path, stop_at, kind, streamed, fixed, sql
-):
+@pytest.mark.parametrize("stream", STREAMS)
+def test_a_stream_resumes_after_stops_around_its_commits(spark, awkward_catalog, tmp_path, stop_at, stream):
+    kind, streamed, fixed = STREAMS[stream]
     inbox, tables = Catalog(spark, str(tmp_path / "inbox")), Catalog(spark, awkward_catalog)
 
     def run():
@@ -154,7 +152,7 @@ def test_a_stream_resumes_after_stops_around_its_commits(
     with stop_at("batch-1"):
         run()
     deliver(tmp_path / "inbox", 2)
-    assert_matches_sql(run().read(), sql, awkward_catalog)
+    assert_matches_sql(run().read(), FINAL_RESULTS[stream], awkward_catalog)
 
 
 def test_streamed_scores_equal_batch_scores(spark, awkward_catalog, tmp_path):

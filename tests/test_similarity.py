@@ -15,6 +15,7 @@ from citeweave.operators import minhash, set_join
 from citeweave.operators.set_join import SetIndex, count_similar_rows, matching_rows, similar_rows
 from citeweave.operators.titles import estimate_pair_counts, nearest_titles
 from citeweave.plans import discovery, discovery_sql
+from citeweave.plans.shared_sql import title_overlaps
 from tests.helpers import assert_matches_sql, sql_rows, write_catalog
 
 SCHEMA = "paper_id string, terms array<int>"
@@ -91,7 +92,7 @@ def test_a_bucket_that_every_title_has_is_ignored(spark, tmp_path):
     assert_matches_sql(pairs, discovery_sql.SIMILAR_TITLES, folder)
 
 
-def test_signatures_equal_mllib(spark):
+def test_signatures_equal_mllib_and_follow_from_their_coefficients(spark):
     sets = {name: sorted(terms) for name, terms in random_sets(3, 20).items()}
     points = [(name, Vectors.sparse(1000, terms, [1] * len(terms))) for name, terms in sets.items() if terms]
     points = spark.createDataFrame(points, ["paper_id", "vector"])
@@ -101,8 +102,11 @@ def test_signatures_equal_mllib(spark):
         for row in hasher.transform(points).collect()
         for slot, value in enumerate(row.hashes)
     }
-    ours = minhash.signatures(frame(spark, sets).toDF("paper_id", "buckets")).collect()
+    without_weight = spark.createDataFrame([("zero", Vectors.sparse(1000, [5], [0]))], points.schema)
+    ours = minhash.signatures(points.union(without_weight), "vector").collect()
     assert {(row.paper_id, row.slot): row.min_hash for row in ours} == theirs
+    for paper, _, coef_a, coef_b, min_hash in ours:
+        assert min_hash == min(((1 + bucket) * coef_a + coef_b) % minhash.PRIME for bucket in sets[paper])
 
 
 def test_signatures_estimate_title_similarity(spark, medium_catalog):
@@ -123,6 +127,25 @@ def test_approximate_join_adds_nothing_and_misses_little(spark, catalog):
     assert len(missed) <= 0.05 * len(exact) and all(distance > 0 for *_, distance in missed)
 
 
+def test_min_hashes_miss_few_long_sets_at_the_very_bound(spark):
+    """Each set of 60 terms has a subset of 19, the hardest partner that still qualifies."""
+    rng = random.Random(4)
+    wholes = [rng.sample(range(1_000_000), 60) for _ in range(1000)]
+    sets = {f"{size}-{number}": whole[:size] for number, whole in enumerate(wholes) for size in (19, 60)}
+    found = similar_rows(frame(spark, sets), 0.7, join=minhash.likely_similar_groups).count()
+    assert 1000 * (1 - minhash.MISS_RATE) <= found <= 1000
+
+
+def test_pair_count_estimates_on_titles(spark, catalog):
+    overlaps = f"SELECT shared, combined, count(*) FROM {title_overlaps('papers')} WHERE id_a < id_b GROUP BY ALL"
+    overlaps = sql_rows(overlaps, catalog)
+    report = discovery.estimate_similar_pair_count(spark, catalog).collect()
+    assert sorted(row.tenths for row in report) == [5, 6, 7, 8]
+    for tenths, paper_count, estimate in report:
+        exact = sum(pairs for shared, combined, pairs in overlaps if 10 * (combined - shared) < tenths * combined)
+        assert estimate == pytest.approx(exact, rel=0.2, abs=paper_count / 10)
+
+
 def test_pair_count_estimates_hold_for_clustered_sets(spark):
     """A third of the sets are copies, and the rest come in families of eight."""
     terms = "if(id % 3 = 0, array(0), array(id div 12 + 1, id div 12 + 5000, id div 6 + 10000, id + 20000))"

@@ -24,6 +24,10 @@ units AS (SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY paper_
 SELECT a.paper_id, b.paper_id AS neighbour_id, sum(a.x * b.x) AS exact FROM units a JOIN units b USING (word)
 WHERE a.paper_id <> b.paper_id AND b.pub_year <= a.pub_year GROUP BY ALL"""
 
+POSITIVE_ABSTRACT_WEIGHTS = f"""
+SELECT paper_id, bucket, weight FROM ({text_sql.FILTERED_WEIGHTS}) JOIN papers USING (paper_id)
+WHERE field = 'abstract' AND abstract <> '' AND weight > 0"""
+
 
 def share_of_the_best_cosines(recommendations, folder):
     exact = run_sql(ABSTRACT_COSINES, folder).to_pandas()
@@ -45,8 +49,7 @@ def test_recommendations_are_exact_without_pruning(spark, awkward_catalog):
 
 
 def test_abstract_clusters_are_nearly_settled(spark, catalog):
-    written = f"FROM ({text_sql.FILTERED_WEIGHTS}) JOIN papers USING (paper_id) WHERE field = 'abstract' AND abstract <> ''"
-    weights = run_sql(f"SELECT paper_id, bucket, weight {written} AND weight > 0", catalog).to_pandas()
+    weights = run_sql(POSITIVE_ABSTRACT_WEIGHTS, catalog).to_pandas()
     table = weights.pivot(index="paper_id", columns="bucket", values="weight").fillna(0)
     points = table.to_numpy() / np.linalg.norm(table, axis=1, keepdims=True)
 
@@ -103,7 +106,8 @@ def test_spellings_resolve_to_people(spark, tmp_path):
     }
     papers = [(paper, 2000, None, authors) for paper, authors in bylines.items()]
     folder = write_catalog(tmp_path, papers=papers, train_pairs=[("7", "6", 1), ("9", "10", 0), ("3", "4", 0)])
-    people = {row.spelling: (row.person, row.matched_by) for row in network.resolve_author_names(spark, folder).collect()}
+    resolved = network.resolve_author_names(spark, folder).collect()
+    people = {row.spelling: (row.person, row.matched_by) for row in resolved}
     assert {spelling: match for spelling, match in people.items() if match != (spelling, "self")} == {
         "j.a.vorn": ("j.a. vorn", "spelling"),
         "j. vorn": ("j.a. vorn", "evidence"),
