@@ -13,9 +13,9 @@ from citeweave.functions.authors import author_entries, author_names, equal_entr
 from citeweave.functions.columns import ratio_or_zero
 from citeweave.functions.packed import Packing
 from citeweave.functions.pairs import cited_paper, citing_paper, same_journal, year_gap
-from citeweave.operators.joins import attach_endpoints
+from citeweave.operators.joins import attach_endpoints, attach_endpoints_salted
 from citeweave.operators.tfidf import BUCKETS, TEXT_FIELDS, TermHasher, TextWeights
-from citeweave.runtime import materialize, spread
+from citeweave.runtime import materialize
 
 FEATURES = ("abstract_dot", "title_dot", "same_author", "same_journal")
 
@@ -69,7 +69,7 @@ class PaperProfiles:
             "same_journal": same_journal("src_journal", "dst_journal"),
             **extra,
         }
-        both = attach_endpoints(spread(pairs), self.table, how)
+        both = attach_endpoints_salted(pairs, self.table, how)
         return both.select(*pairs.columns, *(value.alias(name) for name, value in features.items()))
 
     def cosines(self, pairs: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class PaperProfiles:
         measured = self.table.withColumns(
             {f"{field}_length": F.sqrt(self._dot(field, field, field)) for field in TEXT_FIELDS}
         )
-        return attach_endpoints(spread(pairs), measured).select(*pairs.columns, *map(cosine, TEXT_FIELDS))
+        return attach_endpoints_salted(pairs, measured).select(*pairs.columns, *map(cosine, TEXT_FIELDS))
 
     def _dot(self, field: str, counts_a: str, counts_b: str) -> Column:
         return _count_packing(self.weights.hasher).dot(counts_a, counts_b, scale=self.weights.idf(field) ** 2)
@@ -107,7 +107,7 @@ def shared_authors(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     lists = papers.select(
         "paper_id", author_entries("authors").alias("entries"), author_names("authors").alias("names")
     )
-    return attach_endpoints(spread(pairs), lists).select(
+    return attach_endpoints_salted(pairs, lists).select(
         *pairs.columns,
         equal_entry_count("src_entries", "dst_entries").alias("shared_raw"),
         F.size(F.array_intersect("src_names", "dst_names")).cast("long").alias("shared_clean"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.jvm import broadcast_threshold, estimated_bytes
-from citeweave.runtime import task_count
+from citeweave.runtime import spread, task_count
 
 PAIRS_PER_TILE = 250_000
 TILES_PER_TASK = 4
@@ -45,7 +45,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     their partitioning. Joining on the key's hash as well as the key makes sure of both.
     """
     keys, own_columns = _key_list(on), rows.columns
-    if estimated_bytes(table) > broadcast_threshold(table.sparkSession):
+    if not _is_broadcast(table):
         route = f"hash({', '.join(keys)}) AS _route"
         rows, table, keys = rows.selectExpr("*", route), table.selectExpr("*", route), ["_route", *keys]
     joined = rows.join(table, keys, how)
@@ -60,8 +60,29 @@ def attach_endpoints(pairs: DataFrame, papers: DataFrame, how: str = "inner", ke
     holds twice multiplies its pairs.
     """
     for end in ("src", "dst"):
-        names = (end if name == key else f"{end}_{name}" for name in papers.columns)
-        pairs = lookup(pairs, papers.toDF(*names), end, how)
+        pairs = lookup(pairs, _as_end(papers, end, key), end, how)
+    return pairs
+
+
+def attach_endpoints_salted(pairs: DataFrame, papers: DataFrame, how: str = "inner") -> DataFrame:
+    """Like :func:`attach_endpoints`, for pairs on which costly work follows.
+
+    Adaptive execution splits a partition only once it is five times the usual size. Here the pairs
+    of any paper that would fill part of a task are dealt over several, and its row is copied to each.
+    A sample only finds those papers and never affects the result. ``pairs`` is evaluated twice.
+    """
+    if pairs.isStreaming or _is_broadcast(papers):
+        return attach_endpoints(spread(pairs), papers, how)
+    salt_counts = F.broadcast(_hot_paper_salts(pairs))
+    salts = F.coalesce("_salts", F.lit(1))
+    copies = papers.join(salt_counts, "paper_id", "left").select(
+        *papers.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    )
+    for end in ("src", "dst"):
+        dealt = pairs.join(salt_counts.withColumnRenamed("paper_id", end), end, "left").select(
+            *pairs.columns, F.pmod(F.xxhash64("src", "dst"), salts).alias(f"{end}_salt")
+        )
+        pairs = lookup(dealt, _as_end(copies, end, "paper_id"), [end, f"{end}_salt"], how).drop(f"{end}_salt")
     return pairs
 
 
@@ -89,6 +110,25 @@ def _key_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _is_broadcast(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
+
+
+def _as_end(papers: DataFrame, end: str, key: str) -> DataFrame:
+    return papers.toDF(*(end if name == key else f"{end}_{name}" for name in papers.columns))
+
+
+def _hot_paper_salts(pairs: DataFrame) -> DataFrame:
+    """Into how many parts (``_salts``) to deal the pairs of each of a bounded number of hot papers."""
+    parts = task_count(pairs.sparkSession) * TILES_PER_TASK
+    ends = pairs.sample(SIZING_SAMPLE, seed=0).select(F.explode(F.array("src", "dst")).alias("paper_id")).dropna()
+    # The rollup's first row counts all ends, of which every pair has two.
+    counts = ends.rollup("paper_id").count().orderBy(F.desc("count")).limit(2 * parts + 1).toArrow()
+    sampled_pairs = max(counts["count"].to_pylist(), default=2) / 2
+    salts = F.ceil(F.col("count") * parts / sampled_pairs).alias("_salts")
+    return pairs.sparkSession.createDataFrame(counts).select("paper_id", salts).where("_salts > 1").dropna()
+
+
 def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str], max_tiles: int) -> DataFrame | None:
     """The grid shapes of at most ``max_tiles`` keys; any other key holds under ``1 / max_tiles`` of the work."""
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))

@@ -35,11 +35,10 @@ def abstract_clusters(papers: DataFrame, stop_words: Sequence[str], k: int = 20,
     usable = vectorized.where(F.col("written") & (F.array_max(vectors.values("abstract_weights")) > 0))
     scaled = Normalizer(inputCol="abstract_weights", outputCol="features").transform(usable)
     points, point_count = materialize_counted(scaled.select("paper_id", "features"))
+    if not point_count:
+        return points.selectExpr("paper_id", "0 AS cluster", "0L AS cluster_size", "0D AS squared_distance")
 
-    if point_count:
-        assigned = KMeans(k=k, seed=seed, predictionCol="cluster").fit(points).transform(points)
-    else:
-        assigned = points.withColumn("cluster", F.lit(0))
+    assigned = KMeans(k=k, seed=seed, predictionCol="cluster").fit(points).transform(points)
     # The fitted centres lag one assignment behind, so the k means are taken anew.
     means = (
         assigned.groupBy("cluster")

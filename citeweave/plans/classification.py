@@ -55,8 +55,8 @@ def discover_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = ("year_a", "year_b", "id_a", "id_b")
     similar = similar_titles(title_sets(catalog.papers).where("pub_year IS NOT NULL"))
     directed = similar.select(citing_paper(*ends).alias("src"), cited_paper(*ends).alias("dst"), "jaccard_distance")
-    classifier = train(training_examples(catalog.train_pairs, profiles))
-    return classifier.score(profiles.compare(unlisted(directed, catalog.train_pairs)))
+    candidates = materialize(unlisted(directed, catalog.train_pairs))
+    return train(training_examples(catalog.train_pairs, profiles)).score(profiles.compare(candidates))
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:

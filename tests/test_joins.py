@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeweave.functions.pairs import uniform
-from citeweave.operators.joins import lookup, tiled_join
+from citeweave.operators.joins import attach_endpoints, attach_endpoints_salted, lookup, tiled_join
 from citeweave.operators.ordering import running, shuffled_positions, top_k
 from tests.helpers import assert_same_rows, plan_of, settings
 
@@ -35,6 +35,20 @@ def test_lookup_is_split_even_between_two_aggregations_on_its_key(spark, how):
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_endpoints_equal_plain_ones_and_deal_a_hot_paper_out(spark, how):
+    papers = spark.range(1000).selectExpr("string(id % 990) AS paper_id", "id AS value")
+    pairs = spark.range(9000).selectExpr(
+        "string(nullif(id % 1100, 7)) AS src", "string(if(id % 3 = 0, 500, id % 1001)) AS dst"
+    )
+    with settings(spark, SMALL_PARTITIONS | {"spark.sql.adaptive.enabled": "false"}):
+        salted = attach_endpoints_salted(pairs, papers, how)
+        assert_same_rows(salted, attach_endpoints(pairs, papers, how))
+        loads = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
+        assert attach_endpoints_salted(pairs.limit(0), papers, how).count() == 0
+    assert max(loads) < sum(loads) / 10
+
+
 def test_tiled_join_equals_a_plain_join_and_balances_a_hot_key(spark):
     left, right = with_hot_key(spark, 12_000, "a"), with_hot_key(spark, 9_000, "b")
     tiled = tiled_join(left, right, "key")
