@@ -58,9 +58,12 @@ def ingest_delivery(spark: SparkSession, files: Delivery, folder: str, delivery:
 def _rows_per_table(spark: SparkSession, files: Delivery) -> dict[str, DataFrame]:
     is_accepted = F.col("outcome") == "accepted"
     papers = _judge_papers(text_files.read_lines(spark, files.papers))
-    lines = union_all([papers, _judge_pairs(spark, files, papers.where(is_accepted))])
-    rows = {name: lines.where(is_accepted & (F.col("source_table") == source)) for source, name in TARGETS.items()}
-    return rows | {QUARANTINE: lines.where(~is_accepted)}
+    pairs = _judge_pairs(spark, files, papers.where(is_accepted))
+    rows = {QUARANTINE: union_all([papers, pairs]).where(~is_accepted)}
+    for source, name in TARGETS.items():
+        judged = papers if name == "papers" else pairs
+        rows[name] = judged.where(is_accepted & (F.col("source_table") == source))
+    return rows
 
 
 def _judge_papers(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,16 +26,29 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create(self._make_path(self._path, name), False).close()
 
-    def create_until_exit(self) -> None:
-        """Create a new folder that disappears when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self.path)
+
+class ScratchFolder(Folder):
+    """A newly made, uniquely named folder that disappears when the application ends.
+
+    This is the only place where the library deletes anything, and it deletes only what it named itself.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/citeweave-{uuid.uuid4().hex}")
+        self._issued: set[str] = set()
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def delete(self) -> None:
-        """Remove the folder and all it holds."""
-        self._files.delete(self._path, True)
+    def new_path(self, name: str) -> str:
+        """An unused path inside the folder."""
+        path = f"{self.path}/{name}-{uuid.uuid4().hex}"
+        self._issued.add(path)
+        return path
+
+    def release(self, path: str) -> None:
+        """Delete what was written to a path from :meth:`new_path`. Any other path raises ``KeyError``."""
+        self._issued.remove(path)
+        self._files.delete(self._make_path(path), True)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

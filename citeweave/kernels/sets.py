@@ -16,7 +16,8 @@ import pyarrow as pa
 from citeweave.kernels.lists import Lists, ranges
 
 MAX_GUESSES = 2_000_000
-MEETINGS_PER_STEP = 100_000
+# Meetings are worked off in steps, each small enough to verify all of its pairs at once.
+TERMS_PER_STEP = 1_000_000
 # Making and sorting one guess takes about as long as ruling out this many meetings.
 GUESS_COST = 8
 
@@ -101,10 +102,12 @@ def similar_sets(
     position_a, position_b = left["position"].to_numpy(), right["position"].to_numpy()
 
     for a, b in _candidates(guesses_a, guesses_b, bound):
+        size_a, size_b = guesses_a.sets.sizes[a], guesses_b.sets.sizes[b]
+        wanted = np.minimum(size_a, size_b) * bound.denominator > np.maximum(size_a, size_b) * bound.numerator
         if ordered:
-            size_a, size_b = guesses_a.sets.sizes[a], guesses_b.sets.sizes[b]
-            in_order = np.where(size_a == size_b, group_a[a] < group_b[b], size_a < size_b)
-            a, b = a[in_order], b[in_order]
+            wanted &= np.where(size_a == size_b, group_a[a] < group_b[b], size_a < size_b)
+        a, b = a[wanted], b[wanted]
+
         sets_a, sets_b = guesses_a.sets.take(a), guesses_b.sets.take(b)
         in_a, in_b = sets_a.common(sets_b)
         pair, first, shared = np.unique(sets_a.rows[in_a], return_index=True, return_counts=True)
@@ -124,7 +127,8 @@ def _candidates(a: _Guesses, b: _Guesses, bound: Fraction) -> Iterator[tuple[np.
     bits_b, allowance_b = b.remainders(bound)
 
     # All guesses of one right row fall into the same step, so repeats can be removed step by step.
-    step = (np.cumsum(np.bincount(b.row, meetings.sizes)) // MEETINGS_PER_STEP)[b.row]
+    terms_met = np.bincount(b.row, meetings.sizes * b.sets.sizes[b.row])
+    step = (np.cumsum(terms_met) // TERMS_PER_STEP)[b.row]
     for guesses in np.split(np.arange(len(step)), np.flatnonzero(np.diff(step)) + 1):
         sizes = meetings.sizes[guesses]
         i, j = ranges(meetings.starts[guesses], sizes), np.repeat(guesses, sizes)

@@ -33,8 +33,8 @@ from citeweave.runtime import materialize_measured, spread, task_count
 # Sizes are counted in terms, so that long sets make smaller tiles. A tile has two sides.
 MIN_TERMS_PER_SIDE = 20_000
 MAX_TERMS_PER_SIDE = 150_000
-# Keys that need no cutting are compared in bundles, each for sets with about this many terms in all.
-TERMS_PER_BUNDLE = 30_000
+# Keys that need no cutting are compared in bundles of about this size.
+TERMS_PER_BUNDLE = 300_000
 MEMBERS_PER_SHARD = 64
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -232,14 +232,14 @@ def _compare_in_tiles(keys: DataFrame, sources: Sequence[SetGroups], comparison:
 
     tasks = task_count(keys.sparkSession)
     term_count = sum(source.term_count for source in sources)
+    filed_term_count = sum(source.filed_term_count for source in sources)
     terms_per_side = min(max(term_count // (TILES_PER_TASK * tasks), MIN_TERMS_PER_SIDE), MAX_TERMS_PER_SIDE)
     if term_count > terms_per_side:
-        most_cut_keys = sum(source.filed_term_count for source in sources) // terms_per_side
-        tiled = _cut_into_tiles(keys, terms_per_side, most_cut_keys)
+        tiled = _cut_into_tiles(keys, terms_per_side, most_cut_keys=filed_term_count // terms_per_side)
     else:
         tiled = keys.withColumn("tile", F.lit(None).cast("long"))
 
-    bundles = tasks * max(1, math.ceil(term_count / TERMS_PER_BUNDLE / tasks))
+    bundles = tasks * max(1, math.ceil(filed_term_count / TERMS_PER_BUNDLE / tasks))
     return (
         tiled.withColumn("bundle", F.pmod(F.hash("key", "tile"), F.lit(bundles)))
         .repartitionById(tasks, "bundle")

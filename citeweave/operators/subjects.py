@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citeweave.functions import text, vectors
 from citeweave.operators.eras import KMEANS_SEED
 from citeweave.operators.tfidf import TermHasher, tfidf
+from citeweave.operators.vocabulary import word_statistics
 from citeweave.runtime import materialize, materialize_counted, spread
 
 # The topic model holds one number per topic and word, so its vocabulary is bounded.
@@ -59,17 +60,13 @@ def topic_mixtures(papers: DataFrame, stop_words: Sequence[str], topics: int = 2
     them tell no subjects apart and are ignored; a paper with no other words gets an even mixture
     and a null topic.
     """
-    abstracts = spread(papers.select("paper_id", "abstract"))
-    worded, paper_count = materialize_counted(
-        abstracts.select("paper_id", text.words("abstract", stop_words).alias("words"))
-    )
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=TOPIC_VOCABULARY, minDF=2, maxDF=max(paper_count // 5, 20)
-    ).fit(worded)
+    paper_count = papers.count()
+    counter = _word_counter(papers, stop_words, max_doc_freq=max(paper_count // 5, 20))
     vocabulary = counter.vocabulary
     if not vocabulary:
-        return _describe_mixtures(worded, F.array_repeat(F.lit(0.0), topics), [[]] * topics)
+        return _describe_mixtures(papers, F.array_repeat(F.lit(0.0), topics), [[]] * topics)
 
+    worded = spread(papers.select("paper_id", "abstract")).withColumn("words", text.tokens("abstract"))
     counted = materialize(counter.transform(worded).select("paper_id", "features"))
     share_per_update = min(1.0, max(TOPIC_EPOCHS / TOPIC_UPDATES, PAPERS_PER_UPDATE / paper_count))
     learner = LDA(k=topics, seed=seed, maxIter=TOPIC_UPDATES, subsamplingRate=share_per_update, learningOffset=2.0)
@@ -81,6 +78,18 @@ def topic_mixtures(papers: DataFrame, stop_words: Sequence[str], topics: int = 2
     return _describe_mixtures(model.transform(counted), vector_to_array("topicDistribution"), leading_words)
 
 
+def _word_counter(papers: DataFrame, stop_words: Sequence[str], max_doc_freq: int) -> CountVectorizerModel:
+    """A counter of the commonest telling words. They are chosen in SQL, so MLlib need not cache every abstract."""
+    chosen = (
+        word_statistics(papers, stop_words)
+        .where(F.col("doc_freq").between(2, max_doc_freq))
+        .orderBy(F.desc("occurrences"), "word")
+        .limit(TOPIC_VOCABULARY)
+    )
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=TOPIC_VOCABULARY)
+    return counter.fit(chosen.select(F.array("word").alias("words")))
+
+
 def _describe_mixtures(papers: DataFrame, shares: Column, leading_words: list[list[str]]) -> DataFrame:
     """The columns of :func:`topic_mixtures`, from topic shares that are all 0 for a paper without known words."""
     topics = len(leading_words)

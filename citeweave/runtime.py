@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,7 +20,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.jvm import Folder, estimated_bytes
+from citeweave.jvm import ScratchFolder, estimated_bytes
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,8 +30,8 @@ TINY_TABLE_BYTES = 2 << 20
 CONCURRENT_JOBS = 6
 
 _lock = threading.Lock()
-_run_folders: dict[tuple[str, str], str] = {}
-_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scratch_folders: dict[tuple[str, str], ScratchFolder] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, tuple[ScratchFolder, str]] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
@@ -48,25 +47,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in this application's own scratch folder, which lasts until it exits."""
+def _scratch_folder(spark: SparkSession) -> ScratchFolder:
     with _lock:
         parent = shared_folder(spark)
         run = (spark.sparkContext.applicationId, parent)
-        if run not in _run_folders:
-            folder = f"{parent}/citeweave-{uuid.uuid4().hex}"
-            Folder(spark, folder).create_until_exit()
-            _run_folders[run] = folder
-    return f"{_run_folders[run]}/{name}-{uuid.uuid4().hex}"
+        if run not in _scratch_folders:
+            _scratch_folders[run] = ScratchFolder(spark, parent)
+        return _scratch_folders[run]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in this application's own scratch folder, which lasts until it exits."""
+    return _scratch_folder(spark).new_path(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    folder = _scratch_folder(rows.sparkSession)
+    path = folder.new_path("table")
     rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _scratch_tables[table] = path
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _scratch_tables[table] = (folder, path)
     _scope.get([]).append(table)
     return table
 
@@ -96,9 +97,9 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def discard(*tables: DataFrame) -> None:
     """Free the space of tables that :func:`materialize` returned. Any other frame is left alone."""
     for table in tables:
-        path = _scratch_tables.pop(table, None)
-        if path:
-            Folder(table.sparkSession, path).delete()
+        if table in _scratch_tables:
+            folder, path = _scratch_tables.pop(table)
+            folder.release(path)
 
 
 @contextmanager

@@ -33,12 +33,12 @@ def filed_under_every_term(sets):
 
 
 @repeatable
-@given(SETS, SETS, st.integers(0, 9), st.booleans(), st.sampled_from([1e-9, 1, 1e9]), st.sampled_from([7, 100_000]))
+@given(SETS, SETS, st.integers(0, 9), st.booleans(), st.sampled_from([1e-9, 1, 1e9]), st.sampled_from([50, 1_000_000]))
 def test_each_similar_pair_is_found_once_however_far_guesses_extend(sets_a, sets_b, tenths, ordered, cost, step):
     sets_b = sets_a if ordered else sets_b
     left, right, bound = filed_under_every_term(sets_a), filed_under_every_term(sets_b), Fraction(tenths, 10)
     found = []
-    with patch.multiple(kernel, GUESS_COST=cost, MEETINGS_PER_STEP=step):
+    with patch.multiple(kernel, GUESS_COST=cost, TERMS_PER_STEP=step):
         for a, b, shared, combined in kernel.similar_sets(left, right, bound, ordered):
             found += zip(left["group"].to_numpy()[a], right["group"].to_numpy()[b], shared, combined)
 

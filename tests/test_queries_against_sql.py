@@ -122,3 +122,18 @@ def test_on_generated_catalog(spark, small_catalog, query, sql):
 @each_query
 def test_on_awkward_catalog(spark, awkward_catalog, query, sql):
     assert_matches_sql(query(spark, awkward_catalog), sql, awkward_catalog)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        pairs.audit_pairs,
+        discovery.link_metrics,
+        discovery.discovery_threshold_sweep,
+        discovery.blocking_quality,
+        classification.rule_baseline_metrics,
+        classification.feature_separation,
+    ],
+)
+def test_reports_keep_their_rows_on_an_empty_catalog(spark, empty_catalog, query):
+    assert_matches_sql(query(spark, empty_catalog), dict(STATED_QUERIES)[query], empty_catalog)

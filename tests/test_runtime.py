@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from citeweave.jvm import ScratchFolder
 from citeweave.runtime import discard, materialize, scratch_scope, shared_folder
 
 
@@ -21,6 +22,12 @@ def test_scratch_tables_live_under_the_checkpoint_folder_until_their_scope_ends(
         table.collect()
 
 
+def test_a_scratch_folder_refuses_to_release_a_path_it_did_not_issue(spark, tmp_path):
+    with pytest.raises(KeyError):
+        ScratchFolder(spark, str(tmp_path)).release(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -77,6 +77,14 @@ def test_a_huge_group_of_copies_is_counted_without_listing_its_pairs(spark):
     assert count_similar_rows(rows, 0.7).agg(F.sum("pairs")).first()[0] == 300_000 * 299_999 // 2
 
 
+def test_a_family_of_near_copies_is_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "MAX_TERMS_PER_SIDE", 600)
+    rows = spark.range(1500).selectExpr("string(id) AS paper_id", "array(int(id), 5000, 5001, 5002) AS terms")
+    loads = [row["count"] for row in count_similar_rows(rows, 0.7).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 1500 * 1499 // 2
+    assert max(loads) < sum(loads) / 3
+
+
 def test_nearest_titles_among_a_huge_group_of_copies(spark):
     papers = spark.range(100_000, 160_000).selectExpr("string(id) paper_id", "2000 pub_year", "'erratum' title")
     papers = papers.union(spark.sql("SELECT 'x', 2000, 'another title'"))
