@@ -80,8 +80,9 @@ def topic_mixtures(papers: DataFrame, stop_words: Sequence[str], topics: int = 2
 
 def _word_counter(papers: DataFrame, stop_words: Sequence[str], max_doc_freq: int) -> CountVectorizerModel:
     """A counter of the commonest telling words. They are chosen in SQL, so MLlib need not cache every abstract."""
+    undated = papers.select("abstract", F.lit(None).cast("int").alias("pub_year"))
     chosen = (
-        word_statistics(papers, stop_words)
+        word_statistics(undated, stop_words)
         .where(F.col("doc_freq").between(2, max_doc_freq))
         .orderBy(F.desc("occurrences"), "word")
         .limit(TOPIC_VOCABULARY)

@@ -67,7 +67,6 @@ def test_topics_recover_planted_subjects(spark):
     rng = random.Random(1)
     abstracts = [" ".join(f"s{number % 6}w{rng.randrange(15)}" for _ in range(30)) for number in range(300)]
     papers = spark.createDataFrame(list(enumerate([*abstracts, None, "the"])), "paper_id int, abstract string")
-    papers = papers.selectExpr("*", "2000 AS pub_year")
     *written, blank, stop_word = topic_mixtures(papers, ["the"], topics=12).orderBy("paper_id").collect()
 
     assert blank.topic is stop_word.topic is None and blank.mixture == pytest.approx([1 / 12] * 12)
