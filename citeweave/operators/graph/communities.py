@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from citeweave.operators.graph.numbering import CitationGraph, describe_groups
 from citeweave.operators.joins import attach_endpoints, lookup
 from citeweave.operators.links import both_directions
-from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured, pack_if_tiny
+from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured
 
 SWEEPS_PER_LEVEL = 4
 MIN_LEVEL_GAIN = 0.15
@@ -70,10 +70,8 @@ def _membership(arcs: DataFrame, volume: int, min_gain: float) -> DataFrame:
 
 def _each_node_alone(arcs: DataFrame, volume: int) -> tuple[DataFrame, float]:
     """The stored state in which every node is its own community, and its modularity."""
-    state = (
-        pack_if_tiny(arcs)
-        .groupBy(F.col("src").alias("node"), F.col("src").alias("community"))
-        .agg(F.expr("double(sum(weight)) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside"))
+    state = arcs.groupBy(F.col("src").alias("node"), F.col("src").alias("community")).agg(
+        F.expr("double(sum(weight)) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
     )
     modularity = F.sum(F.col("inside") / volume - (F.col("strength") / volume) ** 2)
     state, measured = materialize_measured(state, modularity=modularity)
@@ -81,7 +79,7 @@ def _each_node_alone(arcs: DataFrame, volume: int) -> tuple[DataFrame, float]:
 
 
 def _sweep(arcs: DataFrame, state: DataFrame, volume: int, seed: int) -> DataFrame:
-    arcs, state = pack_if_tiny(arcs), pack_if_tiny(state).select("node", "community", "strength")
+    state = state.select("node", "community", "strength")
     sizes = state.groupBy("community").agg(F.sum("strength").alias("size"))
     # A weightless loop makes staying put an option even where no neighbour shares the community.
     ties = arcs.where("src <> dst").unionByName(state.selectExpr("node AS src", "node AS dst", "0 AS weight"))
@@ -105,7 +103,7 @@ def _sweep(arcs: DataFrame, state: DataFrame, volume: int, seed: int) -> DataFra
 
 
 def _merge_communities(arcs: DataFrame, membership: DataFrame) -> DataFrame:
-    placed = attach_endpoints(pack_if_tiny(arcs), membership, key="node")
+    placed = attach_endpoints(arcs, membership, key="node")
     return placed.groupBy("src_community", "dst_community").sum("weight").toDF("src", "dst", "weight")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citeweave.operators.graph.numbering import CitationGraph, describe_groups, for_many_steps
 from citeweave.operators.joins import attach_endpoints, lookup
 from citeweave.operators.links import both_directions
-from citeweave.runtime import discard, materialize, materialize_counted, pack_if_tiny
+from citeweave.runtime import discard, materialize, materialize_counted
 
 # Two steps collapse any star. Later passes look further, since their graphs are much smaller.
 FIRST_RADIUS = 2
@@ -29,7 +29,7 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         renaming = materialize(_least_hash_nearby(edges, FIRST_RADIUS + len(renamings)))
         renamings.append(renaming)
         contracted = (
-            attach_endpoints(pack_if_tiny(edges), renaming, key="node")
+            attach_endpoints(edges, renaming, key="node")
             .where("src_label <> dst_label")
             .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
         )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.graph.numbering import CitationGraph, describe_groups, for_many_steps
 from citeweave.operators.joins import attach_endpoints, lookup, union_all
-from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured, pack_if_tiny, task_count
+from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured, task_count
 
 STEPS_PER_JOB = 6
 SMALL_PIECE_EDGES = 200_000
@@ -67,7 +67,7 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     """Store and count the edges, without most of those that no edge leads into or none continues."""
     edges, remaining = materialize_counted(edges)
     while remaining:
-        rows, before = pack_if_tiny(edges), remaining
+        rows, before = edges, remaining
         entered = lookup(rows, rows.selectExpr("dst AS src").distinct(), "src", "left_semi")
         continued = lookup(entered, rows.selectExpr("src AS dst").distinct(), "dst", "left_semi")
         trimmed, remaining = materialize_counted(continued)
@@ -84,17 +84,17 @@ def _settled_labels(edges: DataFrame) -> DataFrame:
     Descendants are the ancestors in a mirrored copy of the graph (``mirror`` 1), so one propagation
     finds both. Only labels that ``fell`` in the last step are passed on.
     """
-    nodes = pack_if_tiny(edges).selectExpr("explode(array(src, dst)) AS node").distinct()
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
     labels = materialize(nodes.selectExpr("explode(array(0, 1)) AS mirror", "node", "node AS label", "true AS fell"))
     paths = edges.select("src", "dst")
     while True:
         spent = (labels, paths)
         # The first shortcuts lead from each node to itself. These loops let a node keep its label.
         shortcuts = labels.selectExpr("if(mirror = 0, label, node) AS src", "if(mirror = 0, node, label) AS dst")
-        paths = materialize(pack_if_tiny(paths.union(shortcuts)).distinct())
+        paths = materialize(paths.union(shortcuts).distinct())
 
-        reached = _propagate(pack_if_tiny(labels).where("fell"), paths)
-        offers = reached.unionByName(pack_if_tiny(labels).withColumn("fell", F.lit(False)))
+        reached = _propagate(labels.where("fell"), paths)
+        offers = reached.unionByName(labels.withColumn("fell", F.lit(False)))
         labels, measured = materialize_measured(_least_labels(offers, "node", "fell"), falling=F.count_if("fell"))
         discard(*spent)
         if not measured["falling"]:

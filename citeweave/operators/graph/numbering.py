@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.joins import attach_endpoints, lookup
-from citeweave.runtime import materialize, pack_if_tiny
+from citeweave.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ def for_many_steps(routes: DataFrame) -> DataFrame:
     With all null tests stated up front, the optimizer adds no different ones per step, and the
     steps share a single shuffle or broadcast of the table.
     """
-    return pack_if_tiny(routes.where(" AND ".join(f"{name} IS NOT NULL" for name in routes.columns)))
+    return routes.where(" AND ".join(f"{name} IS NOT NULL" for name in routes.columns))
 
 
 def describe_groups(labeled: DataFrame, **summaries: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.columns import total
 from citeweave.operators.graph.numbering import CitationGraph, for_many_steps
 from citeweave.operators.joins import lookup, union_all
-from citeweave.runtime import discard, is_tiny, materialize, materialize_measured, pack_if_tiny
+from citeweave.runtime import discard, materialize, materialize_measured
 
 DAMPING = 0.85
 TOLERANCE = 9.9e-4
@@ -52,12 +52,13 @@ def _mass_per_job(nodes: DataFrame, shares: DataFrame, damping: float, tolerance
     decay = damping**STEPS_PER_JOB
     unexplained = F.abs(F.col("held") - decay * F.col("held_before")) / (1 - decay)
     parts = [nodes.selectExpr("node", "1D AS seen", "1D AS held")]
-    active = pack_if_tiny(parts[0])
-    routes = materialize(_routes_from(active, shares))
+    active = parts[0]
     for job in count(1):
+        routes = materialize(_routes_from(active, shares))
         part, error = materialize_measured(
             _pass_mass_on(active, routes), if_stopped=F.max("held"), if_summed=F.max(unexplained)
         )
+        discard(routes)
         parts.append(part)
         if (error["if_stopped"] or 0) <= STOPPING_SHARE * tolerance:
             break
@@ -67,11 +68,7 @@ def _mass_per_job(nodes: DataFrame, shares: DataFrame, damping: float, tolerance
 
         # Over all jobs these amounts add up to the dropped share of the tolerance.
         negligible = DROPPED_SHARE * tolerance / (job * (job + 1))
-        active = pack_if_tiny(part).where(F.greatest("seen", "held") > negligible)
-        if not is_tiny(shares):
-            discard(routes)
-            routes = materialize(_routes_from(active, shares))
-    discard(routes)
+        active = part.where(F.greatest("seen", "held") > negligible)
     return parts
 
 

@@ -26,8 +26,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 FULL_TASK_BYTES = 32 << 20
-TINY_TABLE_BYTES = 2 << 20
 CONCURRENT_JOBS = 6
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.Lock()
 _scratch_folders: dict[tuple[str, str], ScratchFolder] = {}
@@ -61,20 +61,44 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return _scratch_folder(spark).new_path(name)
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a job's shuffle files as it ends, instead of at some later garbage collection."""
+    with _lock:
+        already_on = spark.conf.get(SHUFFLE_CLEANUP) == "true"
+        spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if not already_on:
+            with _lock:
+                spark.conf.set(SHUFFLE_CLEANUP, False)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
     folder = _scratch_folder(rows.sparkSession)
     path = folder.new_path("table")
-    rows.write.parquet(path)
+    with _shuffle_cleanup(rows.sparkSession):
+        rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _scratch_tables[table] = (folder, path)
     _scope.get([]).append(table)
     return table
 
 
+def materialize_with(build: Callable[..., DataFrame], /, *arguments: Any) -> DataFrame:
+    """Materialize ``build(*arguments)``, then discard the tables that it stored on the way."""
+    with scratch_scope():
+        table = materialize(build(*arguments))
+        _scope.get().pop()
+    _scope.get([]).append(table)
+    return table
+
+
 def measure(table: DataFrame, /, **measures: Column) -> dict[str, Any]:
     """Evaluate aggregates over all rows of a stored table."""
-    (measured,) = pack_if_tiny(table).agg(*(value.alias(name) for name, value in measures.items())).collect()
+    (measured,) = table.agg(*(value.alias(name) for name, value in measures.items())).collect()
     return measured.asDict()
 
 
@@ -127,20 +151,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def is_tiny(table: DataFrame) -> bool:
-    """Whether a stored table is so small that starting a stage costs more than reading all of it."""
-    return estimated_bytes(table) <= TINY_TABLE_BYTES
-
-
-def pack_if_tiny(table: DataFrame) -> DataFrame:
-    """Read a stored table as one partition if it :func:`is_tiny`, as the tail of an iteration tends to be.
-
-    Adaptive execution would shrink each following shuffle to one task anyway; starting from one
-    partition lets the planner leave those shuffles out.
-    """
-    return table.coalesce(1) if is_tiny(table) else table
-
-
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -79,7 +79,6 @@ def test_pagerank_is_within_a_thousandth(spark, catalog):
 
 def test_pagerank_stays_accurate_while_links_drop_out(spark, tmp_path, monkeypatch):
     """A hub's mass runs down a chain into a closed pair, and no table counts as small enough to keep whole."""
-    monkeypatch.setattr(pagerank, "is_tiny", lambda table: False)
     links = [*((leaf, 0) for leaf in range(100, 600)), *pairwise(range(20)), (19, 18)]
     assert_pagerank_within_a_thousandth(spark, network_catalog(tmp_path, links, ["alone"]))
 
