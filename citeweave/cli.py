@@ -139,7 +139,9 @@ def _score(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a catalog."""
-    result = catalog_queries()[options.name](spark, options.data)
+    query = catalog_queries()[options.name]
+    stores = "store" in inspect.signature(query).parameters
+    result = query(spark, options.data, store=options.store) if stores else query(spark, options.data)
     if not options.output:
         return result
     result.write.parquet(options.output)
@@ -183,7 +185,7 @@ def _parser() -> ArgumentParser:
         streaming.add_argument("--every", help="keep running at an interval such as '1 minute'")
         streaming.add_argument("--files-per-batch", type=int, help="work a backlog off in batches of this many files")
 
-    querying = command("query", _query, ["data"], ["output"])
+    querying = command("query", _query, ["data"], ["output", "store"])
     querying.add_argument("name", help="a name that the 'list' command shows")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

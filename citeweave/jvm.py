@@ -56,6 +56,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files a plan reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def scanned_paths(rows: DataFrame) -> set[str]:
+    """The files and folders that a plan's scans were given."""
+    paths = set()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths.update(leaf.relation().location().rootPaths().mkString("\n").split("\n"))
+    return paths
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts a join's input."""
     return spark._jconf.autoBroadcastJoinThreshold()

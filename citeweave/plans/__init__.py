@@ -1,7 +1,7 @@
 """Ready-made queries over a catalog folder.
 
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame. Queries that store
-something write to the application's scratch folder; call the underlying job with a path of your own
-to keep it. Where SQL can state a result, the ``*_sql`` module beside the query holds an independent
-DuckDB statement that the tests compare it with.
+something also take a ``store`` folder, in which it lasts and from which streams and updates resume;
+without one they write to the application's scratch folder. Where SQL can state a result, the ``*_sql``
+module beside the query holds an independent DuckDB statement that the tests compare it with.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.columns import parse_int
 from citeweave.functions.metrics import CONFUSION_CELLS
 from citeweave.jobs import classify, discover, ingest
-from citeweave.runtime import scratch_path
+from citeweave.runtime import releases_scratch, store_path
 from citeweave.sources import text_files
 from citeweave.sources.catalog import Catalog
 from citeweave.sources.text_files import restore_delivery, restore_file
@@ -44,19 +44,21 @@ def cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.union(labels).withColumn("value", parse_int("text"))
 
 
-def ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_delivery(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the good lines into typed tables, quarantine the rest, and count lines per outcome."""
-    return ingest.ingest_delivery(spark, restore_delivery(Catalog(spark, data_dir)), scratch_path(spark, "ingested"))
+    return ingest.ingest_delivery(spark, restore_delivery(Catalog(spark, data_dir)), store_path(spark, store, "ingested"))
 
 
-def classify_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_scratch
+def classify_links_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The whole classification job on the raw files: train a forest, decide the test pairs, report F1."""
     catalog = Catalog(spark, data_dir)
-    files, output = restore_delivery(catalog), scratch_path(spark, "predictions")
+    files, output = restore_delivery(catalog), store_path(spark, store, "predictions")
     report = classify.classify_links(spark, files, output, catalog.stop_words)
     return report.select("train_rows", "test_rows", "actual_links", *CONFUSION_CELLS, "weighted_f1")
 
 
+@releases_scratch
 def discover_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole discovery job on the raw files: link similar titles within year clusters, report F1."""
     catalog = Catalog(spark, data_dir)

@@ -22,6 +22,7 @@ from citeweave.operators.graph.neighbourhood import Neighbourhoods
 from citeweave.operators.graph.numbering import CitationGraph
 from citeweave.operators.links import directed_links, label_from_truth, positive_pairs, unlisted
 from citeweave.operators.titles import nearest_titles
+from citeweave.runtime import releases_scratch
 from citeweave.sources.catalog import Catalog
 
 
@@ -37,12 +38,14 @@ def path_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _known_network(catalog).walks(directed_links(catalog.test_pairs, catalog.papers))
 
 
+@releases_scratch
 def network_score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which untrained neighbour score ranks the test pairs best, by its AUC against the true network."""
     labeled = label_from_truth(neighbour_scores(spark, data_dir), Catalog(spark, data_dir).citations)
     return evaluation.feature_auc(labeled, ("common_neighbours", "jaccard", "adamic_adar", "degree_product"))
 
 
+@releases_scratch
 def paper_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 32-number vector per paper from the known network; a pair's dot product scores a missing link."""
     return embeddings.embed(_known_network(Catalog(spark, data_dir)))
@@ -69,6 +72,7 @@ def author_link_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return authorship.link_history(catalog.test_pairs, positive_pairs(catalog.train_pairs), catalog.papers)
 
 
+@releases_scratch
 def resolve_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each author spelling, judged from the names, co-authors, subjects and known links."""
     catalog = Catalog(spark, data_dir)
@@ -119,21 +123,25 @@ def journal_citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.journal_flows(catalog.papers, catalog.citations)
 
 
+@releases_scratch
 def citation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's influence as its PageRank."""
     return pagerank.pagerank(_graph(spark, data_dir))
 
 
+@releases_scratch
 def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected piece of the network that each paper lies in."""
     return components.connected_components(_graph(spark, data_dir))
 
 
+@releases_scratch
 def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of papers that cite each other in a circle."""
     return cycles.citation_cycles(_graph(spark, data_dir))
 
 
+@releases_scratch
 def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's research community, within which missing links are most likely."""
     return communities.communities(_graph(spark, data_dir))

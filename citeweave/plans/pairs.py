@@ -12,7 +12,7 @@ from citeweave.jobs import challenge
 from citeweave.operators import audit, comparison, discovery, joins, links, sampling
 from citeweave.operators.classifier import assemble
 from citeweave.operators.comparison import FEATURES, PaperProfiles
-from citeweave.runtime import scratch_path
+from citeweave.runtime import releases_scratch, store_path
 from citeweave.sources.catalog import Catalog
 
 
@@ -130,16 +130,18 @@ def hold_out_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.hold_out_edges(links.directed_links(catalog.citations, catalog.papers))
 
 
+@releases_scratch
 def sample_non_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many random unlinked pairs as there are linked ones, to serve as negatives."""
     catalog = Catalog(spark, data_dir)
     return sampling.sample_non_edges(catalog.papers, catalog.citations)
 
 
-def build_challenge_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_scratch
+def build_challenge_sets(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Write balanced training and test files from the complete network, and list their pairs."""
     catalog = Catalog(spark, data_dir)
-    return challenge.build_challenge_sets(catalog.papers, catalog.citations, scratch_path(spark, "challenge"))
+    return challenge.build_challenge_sets(catalog.papers, catalog.citations, store_path(spark, store, "challenge"))
 
 
 def audit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from citeweave.functions import text
 from citeweave.operators import comparison, vocabulary
 from citeweave.operators.tfidf import BUCKETS, TEXT_FIELDS, TermHasher, TextWeights, tfidf, vector_entries
-from citeweave.runtime import scratch_path
+from citeweave.runtime import store_path
 from citeweave.sources.catalog import Catalog
 
 COARSE_BUCKETS = 10
@@ -51,15 +51,15 @@ def hashed_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_entries(TermHasher(catalog.stop_words).count(catalog.papers, TEXT_FIELDS), ["paper_id"])
 
 
-def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_idf(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fit and save the inverse document frequencies of all title and abstract buckets."""
-    return _saved_weights(Catalog(spark, data_dir)).to_frame(spark)
+    return _saved_weights(Catalog(spark, data_dir), store).to_frame(spark)
 
 
-def apply_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_idf(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Weigh the catalog's term counts with weights that were saved and loaded again."""
     catalog = Catalog(spark, data_dir)
-    return vector_entries(_saved_weights(catalog).vectorize(catalog.papers), ["paper_id"])
+    return vector_entries(_saved_weights(catalog, store).vectorize(catalog.papers), ["paper_id"])
 
 
 def tfidf_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.vocabulary_growth(catalog.papers, catalog.stop_words)
 
 
-def _saved_weights(catalog: Catalog) -> TextWeights:
-    path = scratch_path(catalog.spark, "weights")
+def _saved_weights(catalog: Catalog, store: str | None) -> TextWeights:
+    path = store_path(catalog.spark, store, "weights")
     TextWeights.fit(catalog.papers, TermHasher(catalog.stop_words)).save(catalog.spark, path)
     return TextWeights.load(catalog.spark, path)

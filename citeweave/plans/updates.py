@@ -9,93 +9,99 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.jobs.classify import train_model
 from citeweave.jobs.maintenance import LinkStore, PaperStore, WeightStore
+from citeweave.jvm import Folder
+from citeweave.operators.classifier import LinkModel
 from citeweave.operators.comparison import PaperProfiles
 from citeweave.operators.tfidf import TermHasher
-from citeweave.runtime import scratch_path
+from citeweave.runtime import releases_scratch, store_path
 from citeweave.sources.catalog import Catalog
 from citeweave.streaming.candidates import CandidateScores
 from citeweave.streaming.citations import CitationNetwork, DailyCitations, DiscoveryRecall
 from citeweave.streaming.papers import ReferenceArrivals, TitleMatches, WordStatistics
 
 
-def merge_paper_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_paper_changes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored catalog after merging in new, corrected and withdrawn papers."""
-    catalog, store = _stored_catalog(spark, data_dir)
-    store.merge(catalog.paper_changes)
-    return store.papers()
+    catalog, papers = _stored_catalog(spark, data_dir, store)
+    papers.merge(catalog.paper_changes)
+    return papers.papers()
 
 
-def refresh_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_idf(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored abstract weights before and after they are updated from the changed papers."""
-    catalog, store = _stored_catalog(spark, data_dir)
-    weights = WeightStore(store, scratch_path(spark, "weights"), TermHasher(catalog.stop_words), ["abstract"])
+    catalog, papers = _stored_catalog(spark, data_dir, store)
+    weights = WeightStore(papers, store_path(spark, store, "weights"), TermHasher(catalog.stop_words), ["abstract"])
     old = weights.refresh().to_frame(spark).selectExpr("bucket", "doc_freq AS old_doc_freq", "idf AS old_idf")
-    store.merge(catalog.paper_changes)
+    papers.merge(catalog.paper_changes)
     new = weights.refresh().to_frame(spark).selectExpr("bucket", "doc_freq AS new_doc_freq", "idf AS new_idf")
     return old.join(new, "bucket").select("bucket", "old_doc_freq", "new_doc_freq", "old_idf", "new_idf")
 
 
-def refresh_discovered_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_discovered_links(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The links that the stored discovery result gains and loses through the paper changes."""
-    catalog, store = _stored_catalog(spark, data_dir)
-    links = LinkStore(store, scratch_path(spark, "links"))
+    catalog, papers = _stored_catalog(spark, data_dir, store)
+    links = LinkStore(papers, store_path(spark, store, "links"))
     links.refresh()
-    store.merge(catalog.paper_changes)
+    papers.merge(catalog.paper_changes)
     return links.refresh()
 
 
-def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_scratch
+def stream_score_candidates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The test pairs scored as they arrive, by a model that was trained and saved beforehand."""
-    catalog, scores = Catalog(spark, data_dir), CandidateScores(spark, scratch_path(spark, "scores"))
-    profiles = PaperProfiles.fit(catalog.papers, catalog.stop_words)
-    model = train_model(profiles, catalog.train_pairs, scratch_path(spark, "model"))
+    catalog, scores = Catalog(spark, data_dir), CandidateScores(spark, store_path(spark, store, "scores"))
+    profiles, path = PaperProfiles.fit(catalog.papers, catalog.stop_words), store_path(spark, store, "model")
+    saved = Folder(spark, path).names()
+    model = LinkModel.load(spark, path) if saved else train_model(profiles, catalog.train_pairs, path)
     scores.start(catalog.stream("test_pairs"), profiles, model).awaitTermination()
     return scores.read()
 
 
-def stream_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_document_frequency(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The word statistics behind TF-IDF, kept current while papers stream in."""
-    catalog, statistics = Catalog(spark, data_dir), WordStatistics(spark, scratch_path(spark, "words"))
+    catalog, statistics = Catalog(spark, data_dir), WordStatistics(spark, store_path(spark, store, "words"))
     statistics.start(catalog.stream("papers"), catalog.stop_words).awaitTermination()
     return statistics.read()
 
 
-def stream_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_scratch
+def stream_title_matches(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """For each arriving new or corrected paper, the catalog papers with a similar title."""
-    catalog, matches = Catalog(spark, data_dir), TitleMatches(spark, scratch_path(spark, "matches"))
+    catalog, matches = Catalog(spark, data_dir), TitleMatches(spark, store_path(spark, store, "matches"))
     matches.start(catalog.stream("paper_changes"), catalog.papers).awaitTermination()
     return matches.read()
 
 
-def stream_citation_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_citation_network(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored citation network, kept current from the stream of adds and removes."""
-    catalog, network = Catalog(spark, data_dir), CitationNetwork(spark, scratch_path(spark, "network"))
+    catalog, network = Catalog(spark, data_dir), CitationNetwork(spark, store_path(spark, store, "network"))
     network.start(catalog.stream("citation_changes"), catalog.citations).awaitTermination()
     return network.read()
 
 
-def stream_daily_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_citations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The citations that each paper gains and loses per day, despite late and repeated changes."""
-    catalog, days = Catalog(spark, data_dir), DailyCitations(spark, scratch_path(spark, "days"))
+    catalog, days = Catalog(spark, data_dir), DailyCitations(spark, store_path(spark, store, "days"))
     days.start(catalog.stream("citation_changes")).awaitTermination()
     return days.read()
 
 
-def stream_reference_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reference_arrivals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Arriving papers joined with their arriving citations, to spot papers whose links must be predicted."""
-    catalog, arrivals = Catalog(spark, data_dir), ReferenceArrivals(spark, scratch_path(spark, "arrivals"))
+    catalog, arrivals = Catalog(spark, data_dir), ReferenceArrivals(spark, store_path(spark, store, "arrivals"))
     arrivals.start(catalog.stream("paper_changes"), catalog.stream("citation_changes")).awaitTermination()
     return arrivals.read()
 
 
-def stream_discovery_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_scratch
+def stream_discovery_recall(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Day by day, the share of newly reported citations that the discovery rule would have found."""
-    catalog, recall = Catalog(spark, data_dir), DiscoveryRecall(spark, scratch_path(spark, "recall"))
+    catalog, recall = Catalog(spark, data_dir), DiscoveryRecall(spark, store_path(spark, store, "recall"))
     recall.start(catalog.stream("citation_changes"), catalog.papers).awaitTermination()
     return recall.read()
 
 
-def _stored_catalog(spark: SparkSession, data_dir: str) -> tuple[Catalog, PaperStore]:
-    catalog, store = Catalog(spark, data_dir), PaperStore(spark, scratch_path(spark, "catalog"))
-    store.load(catalog.papers)
-    return catalog, store
+def _stored_catalog(spark: SparkSession, data_dir: str, store: str | None) -> tuple[Catalog, PaperStore]:
+    catalog, papers = Catalog(spark, data_dir), PaperStore(spark, store_path(spark, store, "catalog"))
+    papers.load(catalog.papers)
+    return catalog, papers

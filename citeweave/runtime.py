@@ -13,15 +13,17 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any, TypeVar
+from functools import wraps
+from typing import Any, ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.jvm import ScratchFolder, estimated_bytes
+from citeweave.jvm import ScratchFolder, estimated_bytes, scanned_paths
 
+Arguments = ParamSpec("Arguments")
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -61,25 +63,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return _scratch_folder(spark).new_path(name)
 
 
+def store_path(spark: SparkSession, store: str | None, name: str) -> str:
+    """Where a query keeps something: inside the caller's lasting ``store`` folder, or else a scratch path."""
+    return f"{store}/{name}" if store else scratch_path(spark, name)
+
+
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files as it ends, instead of at some later garbage collection."""
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply one of Spark's SQL settings to the jobs and streams that start inside the block."""
     with _lock:
-        already_on = spark.conf.get(SHUFFLE_CLEANUP) == "true"
-        spark.conf.set(SHUFFLE_CLEANUP, True)
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if not already_on:
+        # Of several threads in such a block, only the one that changed the setting puts it back.
+        if before != value:
             with _lock:
-                spark.conf.set(SHUFFLE_CLEANUP, False)
+                spark.conf.set(name, before)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
     folder = _scratch_folder(rows.sparkSession)
     path = folder.new_path("table")
-    with _shuffle_cleanup(rows.sparkSession):
+    # Otherwise the job's shuffle files would stay until some later garbage collection.
+    with session_setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _scratch_tables[table] = (folder, path)
@@ -89,11 +98,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with(build: Callable[..., DataFrame], /, *arguments: Any) -> DataFrame:
     """Materialize ``build(*arguments)``, then discard the tables that it stored on the way."""
-    with scratch_scope():
-        table = materialize(build(*arguments))
-        _scope.get().pop()
-    _scope.get([]).append(table)
-    return table
+    return releases_scratch(lambda: materialize(build(*arguments)))()
 
 
 def measure(table: DataFrame, /, **measures: Column) -> dict[str, Any]:
@@ -138,6 +143,22 @@ def scratch_scope() -> Iterator[None]:
         discard(*tables)
 
 
+def releases_scratch(query: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function discard the tables that it materializes, apart from those that its result reads."""
+
+    @wraps(query)
+    def tidy_query(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        with scratch_scope():
+            result, made = query(*arguments, **options), _scope.get()
+            read = scanned_paths(result)
+            needed = [table for table in made if table in _scratch_tables and scanned_paths(table) <= read]
+            made[:] = [table for table in made if table not in needed]
+        _scope.get([]).extend(needed)
+        return result
+
+    return tidy_query
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose work is far larger than its input."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

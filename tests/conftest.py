@@ -21,6 +21,12 @@ SETTINGS = {
 }
 
 
+def generated_catalog(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session("local[*]", SETTINGS)
@@ -31,12 +37,12 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_catalog() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_catalog("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_catalog() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_catalog("sf0.01")
 
 
 @pytest.fixture(scope="session")

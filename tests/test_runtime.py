@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from citeweave.jvm import ScratchFolder
-from citeweave.runtime import discard, materialize, scratch_scope, shared_folder
+from citeweave.runtime import discard, materialize, releases_scratch, scratch_scope, shared_folder
 
 
 def test_scratch_tables_live_under_the_checkpoint_folder_until_their_scope_ends(spark, tmp_path):
@@ -22,6 +22,19 @@ def test_scratch_tables_live_under_the_checkpoint_folder_until_their_scope_ends(
         table.collect()
 
 
+def test_a_query_keeps_only_the_tables_that_its_result_reads(spark):
+    made = []
+
+    @releases_scratch
+    def query():
+        made.append(materialize(spark.range(3)))
+        return materialize(made[0].where("id > 0")).groupBy().count()
+
+    assert query().collect() == [(2,)]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        made[0].collect()
+
+
 def test_a_scratch_folder_refuses_to_release_a_path_it_did_not_issue(spark, tmp_path):
     with pytest.raises(KeyError):
         ScratchFolder(spark, str(tmp_path)).release(str(tmp_path))
