@@ -38,13 +38,6 @@ def floor_divide(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
 
 
-def round_to_bits(value: ColumnOrName, bits: int) -> Column:
-    """The nearest number that has at most ``bits`` significant binary digits."""
-    value = as_column(value).cast("double")
-    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) - (bits - 1))
-    return F.coalesce(F.rint(value / unit) * unit, value)
-
-
 def parse_int(text: ColumnOrName) -> Column:
     """Read text as a 32-bit decimal integer, outer spaces allowed; anything else is null."""
     text = as_column(text)

@@ -1,9 +1,7 @@
 """Training a link classifier on compared pairs, scoring with it, and keeping it.
 
-A tree learner sorts each feature into at most 32 bins and then only counts rows per bin. So
-features enter a model rounded to a grid that is finer than those bins, and equal rows are counted
-before learning starts. Every row still counts, through its weight, but the pairs are read once
-instead of once per tree level, and what the learner iterates over hardly grows with them.
+The pairs are compared once, and their exact features are stored as a narrow table with equal rows
+counted. Learners get every single row back from that table, so they fit as on the pairs themselves.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.functions.columns import flag, round_to_bits, total
+from citeweave.functions.columns import flag, total
 from citeweave.operators.comparison import FEATURES, PaperProfiles
 from citeweave.operators.tfidf import TextWeights
 from citeweave.runtime import materialize, measure
@@ -30,11 +28,8 @@ DEPTH = 5
 FOREST_SEED = 207336481
 DECISION_THRESHOLD = 0.5
 
-# Eight grid points per doubling; flags and counts up to 16 stay exact.
-SIGNIFICANT_BITS = 4
-# Bagging keeps or drops a weighted row as a whole, so no row may carry more than this share of the weight.
-MAX_ROW_SHARE = 1e-4
-TALLY_ROWS_PER_TASK = 10_000
+# Training uses sqrt(pairs / this) tasks, so their number and their size both stay moderate.
+TASK_SCALE_PAIRS = 3000
 
 # Declaring both classes spares MLlib a pass over the labels and allows training on one class alone.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -56,9 +51,8 @@ def assemble(compared: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
 
 
 def tally(compared: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ()) -> DataFrame:
-    """Store labelled pairs as a model sees them: the ``copies`` of each ``by``, ``label`` and rounded features."""
-    rounded = (round_to_bits(name, SIGNIFICANT_BITS).alias(name) for name in features)
-    return materialize(compared.groupBy(*by, "label", *rounded).agg(F.count("*").alias("copies")))
+    """Store labelled pairs without their ids: the ``copies`` of each ``by``, ``label`` and exact features."""
+    return materialize(compared.groupBy(*by, "label", *features).agg(F.count("*").alias("copies")))
 
 
 def training_examples(labeled: DataFrame, profiles: PaperProfiles) -> DataFrame:
@@ -80,8 +74,7 @@ class Classifier:
 
     def score(self, compared: DataFrame) -> DataFrame:
         """Add the ``probability`` of a link and the 0/1 ``prediction`` to pairs, a stream of them or a tally."""
-        rounded = {f"_{name}": round_to_bits(name, SIGNIFICANT_BITS) for name in self.features}
-        scored = self.model.transform(assemble(compared.withColumns(rounded), list(rounded)))
+        scored = self.model.transform(assemble(compared, self.features))
         scored = scored.select(*compared.columns, vector_to_array("probability")[1].alias("probability"))
         return scored.withColumn("prediction", flag(F.col("probability") > DECISION_THRESHOLD))
 
@@ -91,29 +84,33 @@ class Classifier:
 
 
 def train(examples: DataFrame, learner: Estimator | None = None, features: Sequence[str] = FEATURES) -> Classifier:
-    """Fit a learner, by default :func:`forest`, on a :func:`tally`.
+    """Fit a learner, by default :func:`forest`, on one row for each pair of a :func:`tally`.
 
-    The rows are put into a fixed order first, so the same pairs give the same model however they were stored.
+    The rows are put into a fixed order first, so the same pairs give the same model however they were
+    stored. The copies of a frequent row are dealt over all tasks.
     """
-    size = measure(examples, rows=F.count("*"), pairs=total("copies"))
-    if not size["pairs"]:
+    pairs = measure(examples, pairs=total("copies"))["pairs"]
+    if not pairs:
         raise ValueError("There is no labelled pair of known papers to train on.")
 
-    columns = ["label", *features]
-    counts = (
-        examples.repartition(math.ceil(size["rows"] / TALLY_ROWS_PER_TASK), *columns)
-        .groupBy(columns)
+    columns, tasks = ["label", *features], math.ceil(math.sqrt(pairs / TASK_SCALE_PAIRS))
+    shares = (
+        examples.groupBy(columns)
         .agg(F.sum("copies").alias("copies"))
-        .sortWithinPartitions(columns)
+        .selectExpr("*", f"explode(sequence(0, int(least(copies, {tasks})) - 1)) AS share")
+        .selectExpr(
+            *columns,
+            f"int(pmod(bigint(hash({', '.join(columns)})) + share, {tasks})) AS task",
+            f"int((copies - share - 1) div {tasks} + 1) AS copies",
+        )
     )
-    parts = F.ceil(F.col("copies") / max(1.0, size["pairs"] * MAX_ROW_SHARE)).cast("int")
-    weighted = counts.select(
-        *features,
-        F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
-        F.explode(F.array_repeat(F.col("copies") / parts, parts)).alias("weight"),
+    rows = (
+        shares.repartitionById(tasks, "task")
+        .sortWithinPartitions(columns)
+        .select(*features, F.explode(F.array_repeat(F.col("label").cast("double"), "copies")).alias("label"))
+        .withMetadata("label", _TWO_CLASSES)
     )
-    learner = learner or forest()
-    return Classifier(learner.fit(assemble(weighted, features), {learner.weightCol: "weight"}), features)
+    return Classifier((learner or forest()).fit(assemble(rows, features)), features)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Experiments on the link classifier.
 
 The pairs are compared and tallied once. All models of an experiment are then fitted and judged side
-by side on that tally, so twelve of them cost little more than one.
+by side on that tally.
 """
 
 from __future__ import annotations

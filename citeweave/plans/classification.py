@@ -9,14 +9,16 @@ from citeweave.functions.columns import constant_map, flag
 from citeweave.functions.metrics import CONFUSION_CELLS
 from citeweave.functions.pairs import cited_paper, citing_paper
 from citeweave.jobs.classify import train_model, write_predictions
-from citeweave.operators import evaluation, experiments
-from citeweave.operators.classifier import tally, train, training_examples, usable
+from citeweave.jobs.completion import complete_network
+from citeweave.operators import evaluation, experiments, rules
+from citeweave.operators.classifier import LinkModel, tally, train, training_examples, usable
 from citeweave.operators.comparison import FEATURES, PaperProfiles
 from citeweave.operators.graph.neighbourhood import GRAPH_FEATURES, Neighbourhoods
 from citeweave.operators.joins import lookup, union_named
 from citeweave.operators.links import directed_links, label_from_truth, positive_pairs, unlisted
 from citeweave.operators.titles import similar_titles, title_sets
-from citeweave.runtime import materialize, scratch_path
+from citeweave.operators.unsupervised import decide_without_labels
+from citeweave.runtime import materialize, releases_scratch, store_path
 from citeweave.sources.catalog import Catalog
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -27,14 +29,16 @@ _SUMMARY = ("test_rows", "actual_links", *CONFUSION_CELLS, "weighted_f1")
 _SCORES = (*CONFUSION_CELLS, "precision", "recall", "binary_f1", "weighted_f1")
 
 
-def predict_links(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_scratch
+def predict_links(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Decide for every test pair whether one paper cites the other, and write the decisions."""
     catalog, profiles = _profiled(spark, data_dir)
     classifier = train(training_examples(catalog.train_pairs, profiles))
     scored = classifier.score(profiles.compare(catalog.test_pairs))
-    return write_predictions(scored, scratch_path(spark, "predictions"))
+    return write_predictions(scored, store_path(spark, store, "predictions"))
 
 
+@releases_scratch
 def predict_links_with_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide the distinct test pairs from the shape of the known network as well as from the papers."""
     catalog, profiles = _profiled(spark, data_dir)
@@ -49,6 +53,22 @@ def predict_links_with_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("src", "dst", *GRAPH_FEATURES, "probability", "prediction")
 
 
+@releases_scratch
+def predict_links_unsupervised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide the test pairs of an archive without labelled pairs, by learning from the test pairs themselves."""
+    catalog, profiles = _profiled(spark, data_dir)
+    return decide_without_labels(profiles.compare(catalog.test_pairs))
+
+
+@releases_scratch
+def complete_network_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Write the known network with its likeliest missing links, found without candidate pairs, and list those."""
+    catalog, output = Catalog(spark, data_dir), store_path(spark, store, "network")
+    network = complete_network(catalog.papers, catalog.train_pairs, catalog.stop_words, output)
+    return network.where("status = 'restored'").select("src", "dst", "score")
+
+
+@releases_scratch
 def discover_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find similar-title pairs that nobody has labelled, and let the forest judge them."""
     catalog, profiles = _profiled(spark, data_dir)
@@ -59,10 +79,11 @@ def discover_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(training_examples(catalog.train_pairs, profiles)).score(profiles.compare(candidates))
 
 
-def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_scratch
+def train_forest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Train and save the forest; report each feature's importance and the reloaded model's training accuracy."""
     catalog, profiles = _profiled(spark, data_dir)
-    model = train_model(profiles, catalog.train_pairs, scratch_path(spark, "model"))
+    model = train_model(profiles, catalog.train_pairs, store_path(spark, store, "model"))
     return evaluation.judge(model.predict(usable(catalog.train_pairs), profiles)).select(
         F.explode(constant_map(model.classifier.importances())).alias("feature", "importance"),
         F.lit(model.classifier.model.getNumTrees).alias("trees"),
@@ -72,37 +93,52 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_scratch
+def forest_rules(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every decision rule of the trained forest, with the training pairs that reach it, for audits."""
+    catalog, profiles = _profiled(spark, data_dir)
+    examples, path = training_examples(catalog.train_pairs, profiles), store_path(spark, store, "model")
+    LinkModel(profiles.weights, train(examples)).save(spark, path)
+    return rules.forest_rules(path, examples)
+
+
+@releases_scratch
+def score_pairs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The test pairs' features, probabilities and predictions under a model that was saved and loaded again."""
     catalog, profiles = _profiled(spark, data_dir)
-    model = train_model(profiles, catalog.train_pairs, scratch_path(spark, "model"))
+    model = train_model(profiles, catalog.train_pairs, store_path(spark, store, "model"))
     return model.predict(catalog.test_pairs, profiles)
 
 
+@releases_scratch
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's quality estimated from the labelled pairs alone, on a 70/30 split."""
     report = experiments.holdout_evaluation(_compared_training_pairs(spark, data_dir))
     return report.select("usable_rows", "test_rows", *_SCORES)
 
 
+@releases_scratch
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation of forests with 10 or 30 trees of depth 5 or 8."""
     report = experiments.tune_forest(_compared_training_pairs(spark, data_dir), tree_counts=(10, 30), depths=(5, 8))
     return report.select("trees", "depth", "fold", "usable_rows", *CONFUSION_CELLS, "weighted_f1", "is_best")
 
 
+@releases_scratch
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest beside a single decision tree and a logistic regression on the same features."""
     examples, tests = _tallied_examples_and_tests(spark, data_dir)
     return experiments.compare_learners(examples, tests).select("model", *_SUMMARY)
 
 
+@releases_scratch
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forest loses when each of its four features is left out."""
     examples, tests = _tallied_examples_and_tests(spark, data_dir)
     return experiments.feature_ablation(examples, tests).select("left_out", *_SUMMARY, "f1_loss")
 
 
+@releases_scratch
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a forest trained on the pairs up to 2000 does on each later year."""
     catalog, profiles = _profiled(spark, data_dir)
@@ -112,11 +148,13 @@ def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.temporal_backtest(compared, LAST_TRAINING_YEAR).select("pair_year", "train_rows", *_SUMMARY)
 
 
+@releases_scratch
 def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's precision and recall over decision thresholds, for choosing an operating point."""
     return evaluation.threshold_curve(_scored_tests(spark, data_dir), THRESHOLD_PERCENTS)
 
 
+@releases_scratch
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forest's probabilities can be taken at face value: predicted against true share, by tenths."""
     return evaluation.calibration(_scored_tests(spark, data_dir))
@@ -138,6 +176,7 @@ def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged_title_rule(spark, data_dir).select("test_rows", "weighted_f1")
 
 
+@releases_scratch
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each pair feature alone separates linked from unlinked training pairs."""
     return evaluation.feature_separation(_compared_training_pairs(spark, data_dir), FEATURES)

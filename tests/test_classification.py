@@ -6,17 +6,19 @@ import math
 import shutil
 from collections import Counter
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
-from citeweave.operators.classifier import LinkModel, assemble, forest, tally, train, training_examples, usable
+from citeweave.operators.classifier import LinkModel, assemble, tally, train, training_examples, usable
 from citeweave.operators.comparison import FEATURES, PaperProfiles
-from citeweave.operators.discovery import positive_links
 from citeweave.plans import classification, discovery_sql, network_sql, pairs_sql
 from citeweave.plans.shared_sql import KNOWN_LINKS, with_papers
 from citeweave.sources.catalog import Catalog
-from tests.helpers import assert_same_rows, run_sql, settings, sql_rows
+from tests.helpers import assert_same_rows, run_sql, settings, sql_rows, write_catalog
 
 
 @cache
@@ -84,17 +86,79 @@ def test_a_saved_model_scores_alike_and_symmetrically(spark, awkward_catalog, tm
         reloaded.predict(turned, PaperProfiles.fit(tables.papers, ["gauge"]))
 
 
-def test_a_forest_on_the_tally_is_as_good_as_one_on_the_raw_rows(spark, medium_catalog):
+def test_logistic_regression_equals_plain_mllib_on_the_raw_rows(spark, medium_catalog):
     tables = Catalog(spark, medium_catalog)
-    profiles = PaperProfiles.fit(tables.papers, tables.stop_words)
-    examples, tests = profiles.compare(usable(tables.train_pairs)), profiles.compare(tables.test_pairs)
-    plain = forest().fit(assemble(examples)).transform(assemble(tests))
-    plain = plain.select(*tests.columns, plain.prediction.alias("plain"))
-    both = train(tally(examples)).score(plain).collect()
-
+    examples = PaperProfiles.fit(tables.papers, tables.stop_words).compare(usable(tables.train_pairs))
+    plain = LogisticRegression(tol=1e-12).fit(assemble(examples))
+    ours = train(tally(examples), LogisticRegression(tol=1e-12)).model
+    assert [*ours.coefficients, ours.intercept] == pytest.approx([*plain.coefficients, plain.intercept], rel=1e-5)
+
+
+def test_classes_that_differ_by_one_in_a_hundred_are_told_apart(spark):
+    constant = (f"0 AS {name}" for name in FEATURES[1:])
+    compared = spark.range(200).selectExpr("101D + id % 2 AS abstract_dot", *constant, "int(id % 2) AS label")
+    assert {(row.label, row.prediction) for row in train(tally(compared)).score(compared).collect()} == {(0, 0), (1, 1)}
+
+
+def test_a_learner_gets_every_single_row_in_even_tasks(spark):
+    """A third of the rows are equal."""
+    values = (f"if(id % 3 = 0, 0D, id % 5000 / 7D) AS {name}" for name in FEATURES)
+    compared = spark.range(60_000).selectExpr(*values, "double(sign(id % 3)) AS label")
+    given = train(tally(compared), SimpleNamespace(fit=lambda rows: rows)).model
+    assert_same_rows(given.select(compared.columns), compared)
+    loads = [row["count"] for row in given.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) > 2 and max(loads) < 1.2 * min(loads)
+
+
+def test_published_rules_reproduce_the_forest(spark, catalog, tmp_path):
+    rules = {(row.tree, row.node): row for row in classification.forest_rules(spark, catalog, str(tmp_path)).collect()}
+    tables, model = Catalog(spark, catalog), LinkModel.load(spark, str(tmp_path / "model"))
+    rows = model.predict(usable(tables.train_pairs), PaperProfiles.under(model.weights, tables.papers)).toPandas()
+    reaching = {(tree, 1): np.ones(len(rows), bool) for tree in range(30)}
+    scores = np.zeros(len(rows))
+    for (tree, node), rule in sorted(rules.items()):
+        here = reaching.pop((tree, node))
+        assert (rule.train_rows, rule.positive_rows) == (here.sum(), rows.label[here].sum())
+        assert rule.mean_score == pytest.approx(rows.probability[here].mean())
+        if rule.feature:
+            left = rows[rule.feature].to_numpy() <= rule.threshold
+            reaching[tree, 2 * node], reaching[tree, 2 * node + 1] = here & left, here & ~left
+        else:
+            assert abs(rule.leaf_probability - rows.label[here].mean()) <= 3 / math.sqrt(rule.train_rows)
+            scores[here] += rule.leaf_probability / 30
+    assert not reaching and scores == pytest.approx(rows.probability.to_numpy())
+
+
+def test_pairs_are_decided_without_any_labels(spark, medium_catalog, tmp_path):
+    for table in ("papers", "test_pairs", "stop_words"):
+        shutil.copy(f"{medium_catalog}/{table}.parquet", tmp_path)
+    decided = classification.predict_links_unsupervised(spark, str(tmp_path)).toPandas()
     labels = dict(labeled_tests(medium_catalog))
-    assert np.mean([row.prediction == row.plain for row in both]) >= 0.97
-    assert accuracy(both, medium_catalog) >= np.mean([row.plain == labels[row.src, row.dst] for row in both]) - 0.01
+    assert Counter(zip(decided.src, decided.dst)) == Counter(pair for pair, _ in labeled_tests(medium_catalog))
+    assert np.mean(decided.prediction == [labels[pair] for pair in zip(decided.src, decided.dst)]) >= 0.75
+    assert decided.query("prediction == 1").score.min() > decided.query("prediction == 0").score.max()
+    assert (decided.groupby(list(FEATURES)).score.nunique() == 1).all()
+
+
+def test_restored_links_are_untried_pairs_and_often_true(spark, medium_catalog, without_citations, tmp_path):
+    restored = classification.complete_network_job(spark, without_citations, str(tmp_path)).collect()
+    known, tried, cited = (
+        {frozenset(pair) for pair in sql_rows(f"SELECT src, dst FROM {table}", medium_catalog)}
+        for table in (KNOWN_LINKS, "train_pairs", "citations")
+    )
+    pairs = {frozenset(row[:2]) for row in restored}
+    assert len(restored) == len(pairs - tried) == math.ceil(len(known) / 10) and len(pairs & cited) >= 0.08 * len(pairs)
+    years = dict(sql_rows("SELECT paper_id, pub_year FROM papers", medium_catalog))
+    for src, dst, _ in restored:
+        assert src < dst if len({years[src], years[dst]} - {None}) < 2 else years[src] > years[dst]
+    written = spark.read.parquet(str(tmp_path / "network")).collect()
+    assert {frozenset(row[:2]): row.status for row in written} == dict.fromkeys(known, "known") | dict.fromkeys(pairs, "restored")
+
+
+def test_a_network_without_candidates_is_completed_with_what_is_left(spark, tmp_path):
+    folder = write_catalog(tmp_path, papers=[("1",), ("2",), ("3",)], train_pairs=[("2", "1", 1), ("3", "1", 0)])
+    assert classification.complete_network_job(spark, folder).collect() == [("2", "3", -1.0)]
+    assert classification.predict_links_unsupervised(spark, folder).collect() == []
 
 
 def test_training_does_not_depend_on_row_order_or_partitioning(spark, small_catalog):
@@ -111,7 +175,7 @@ def test_training_does_not_depend_on_row_order_or_partitioning(spark, small_cata
 def test_training_on_one_class_predicts_it_and_on_nothing_fails(spark, label):
     compared = spark.range(20).selectExpr(*(f"id AS {name}" for name in FEATURES), f"{label} AS label")
     examples = tally(compared)
-    assert positive_links(train(examples).score(compared)).count() == 20 * label
+    assert train(examples).score(compared).where("prediction = 1").count() == 20 * label
     with pytest.raises(ValueError, match="no labelled pair"):
         train(examples.limit(0))
 

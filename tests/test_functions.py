@@ -59,12 +59,6 @@ def test_name_forms(evaluate):
     assert shortened == [["jo vorn", "j vorn", "j a vorn"], [], None]
 
 
-def test_rounding_keeps_four_significant_bits(evaluate):
-    values = [0.0, 1.0, 13.0, 16.0, 17.1, 1000.0, -0.3, 2.0**40, None]
-    rounded = [0.0, 1.0, 13.0, 16.0, 18.0, 1024.0, -0.3125, 2.0**40, None]
-    assert evaluate(lambda value: columns.round_to_bits(value, 4), values + rounded, "double") == rounded * 2
-
-
 def test_only_decimal_32_bit_integers_parse(evaluate):
     assert evaluate(columns.parse_int, [" 1999 ", "-1", "+7", "007", "2147483647"]) == [1999, -1, 7, 7, 2147483647]
     assert set(evaluate(columns.parse_int, ["199x", "1.0", "1e3", "", "2147483648", "1 2", "١٢", None])) == {None}
