@@ -5,24 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions import text, vectors
-from citeweave.operators.eras import KMEANS_SEED
+from citeweave.operators.ordering import top_k
 from citeweave.operators.tfidf import TermHasher, tfidf
 from citeweave.operators.vocabulary import word_statistics
-from citeweave.runtime import materialize, materialize_counted, spread
-
-# The topic model holds one number per topic and word, so its vocabulary is bounded.
-TOPIC_VOCABULARY = 1 << 15
-TOPIC_UPDATES = 20
-# Each update draws at least this many papers, and all updates together this multiple of the corpus.
-PAPERS_PER_UPDATE = 2000
-TOPIC_EPOCHS = 1.5
+from citeweave.runtime import materialize, materialize_counted, materialize_measured
+
+KMEANS_SEED = 1
+# The topic model holds one number for each topic and bucket.
+TOPIC_BUCKETS = 1 << 16
 WORDS_PER_TOPIC = 8
 
 
@@ -52,58 +49,56 @@ def abstract_clusters(papers: DataFrame, stop_words: Sequence[str], k: int = 20,
     )
 
 
-def topic_mixtures(papers: DataFrame, stop_words: Sequence[str], topics: int = 20, seed: int = 1) -> DataFrame:
-    """Online latent Dirichlet allocation over the abstracts, with one row per paper.
+def topic_mixtures(
+    papers: DataFrame,
+    stop_words: Sequence[str],
+    topics: int = 20,
+    buckets: int = TOPIC_BUCKETS,
+    passes: int = 8,
+    max_doc_share: float = 0.2,
+    seed: int = 1,
+) -> DataFrame:
+    """Variational latent Dirichlet allocation over the abstracts, with one row per paper.
+
+    Every pass draws from the whole corpus at the full rate, and words are hashed into ``buckets``, so none
+    is too rare to count. Words in more than ``max_doc_share`` of the papers are taken for stop words.
 
     ``mixture`` sums to 1. ``topic`` is its largest entry's position, ``topic_share`` that entry and
-    ``topic_words`` the topic's leading words. Words in a single abstract or in more than a fifth of
-    them tell no subjects apart and are ignored; a paper with no other words gets an even mixture
+    ``topic_words`` the commonest words of the topic's papers. A paper without words gets an even mixture
     and a null topic.
     """
-    paper_count = papers.count()
-    counter = _word_counter(papers, stop_words, max_doc_freq=max(paper_count // 5, 20))
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return _describe_mixtures(papers, F.array_repeat(F.lit(0.0), topics), [[]] * topics)
-
-    worded = spread(papers.select("paper_id", "abstract")).withColumn("words", text.tokens("abstract"))
-    counted = materialize(counter.transform(worded).select("paper_id", "features"))
-    share_per_update = min(1.0, max(TOPIC_EPOCHS / TOPIC_UPDATES, PAPERS_PER_UPDATE / paper_count))
-    learner = LDA(k=topics, seed=seed, maxIter=TOPIC_UPDATES, subsamplingRate=share_per_update, learningOffset=2.0)
-    model = learner.fit(counted)
-    leading_words = [
-        [vocabulary[index] for index in topic.termIndices]
-        for topic in sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    ]
-    return _describe_mixtures(model.transform(counted), vector_to_array("topicDistribution"), leading_words)
-
-
-def _word_counter(papers: DataFrame, stop_words: Sequence[str], max_doc_freq: int) -> CountVectorizerModel:
-    """A counter of the commonest telling words. They are chosen in SQL, so MLlib need not cache every abstract."""
     undated = papers.select("abstract", F.lit(None).cast("int").alias("pub_year"))
-    chosen = (
-        word_statistics(undated, stop_words)
-        .where(F.col("doc_freq").between(2, max_doc_freq))
-        .orderBy(F.desc("occurrences"), "word")
-        .limit(TOPIC_VOCABULARY)
+    # There are fewer such words than the words of an average abstract divided by max_doc_share.
+    common = word_statistics(undated, stop_words).where(F.col("doc_freq") > max_doc_share * papers.count())
+    ignored = ("", *stop_words, *(row.word for row in common.collect()))
+    abstracts = papers.select("paper_id", "abstract", F.col("abstract").alias("word"))
+    counted, measured = materialize_measured(
+        TermHasher(ignored, buckets).count(abstracts, ["word"]), words=F.sum(F.size(vectors.indices("word_counts")))
     )
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=TOPIC_VOCABULARY)
-    return counter.fit(chosen.select(F.array("word").alias("words")))
+    if not measured["words"]:
+        return _describe_mixtures(counted, F.array_repeat(F.lit(0.0), topics), topics, ignored)
 
+    learner = LDA(k=topics, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=0.1)
+    mixed = learner.setFeaturesCol("word_counts").fit(counted).transform(counted)
+    return _describe_mixtures(mixed, vector_to_array("topicDistribution"), topics, ignored)
 
-def _describe_mixtures(papers: DataFrame, shares: Column, leading_words: list[list[str]]) -> DataFrame:
-    """The columns of :func:`topic_mixtures`, from topic shares that are all 0 for a paper without known words."""
-    topics = len(leading_words)
-    even = F.array_repeat(F.lit(1 / topics), topics)
-    return (
-        papers.select("paper_id", shares.alias("shares"))
+
+def _describe_mixtures(papers: DataFrame, shares: Column, topics: int, ignored: Sequence[str]) -> DataFrame:
+    """The columns of :func:`topic_mixtures`, from topic shares that are all 0 for a paper without words."""
+    assigned = (
+        materialize(papers.select("paper_id", "abstract", shares.alias("shares")))
         .withColumn("topic_share", F.nullif(F.array_max("shares"), F.lit(0.0)))
         .withColumn("topic", F.array_position("shares", F.col("topic_share")).cast("int") - 1)
-        .select(
-            "paper_id",
-            "topic",
-            "topic_share",
-            F.get(F.lit(leading_words).cast("array<array<string>>"), "topic").alias("topic_words"),
-            F.when(F.col("topic").isNull(), even).otherwise(F.col("shares")).alias("mixture"),
-        )
+    )
+    uses = assigned.select("topic", "topic_share", F.explode(text.words("abstract", ignored)).alias("word"))
+    weights = uses.groupBy("topic", "word").agg(F.sum("topic_share").alias("weight"))
+    leading = top_k(weights, ["topic"], [F.desc("weight"), "word"], WORDS_PER_TOPIC).orderBy("place").collect()
+    words = F.lit([[row.word for row in leading if row.topic == topic] for topic in range(topics)])
+    even = F.array_repeat(F.lit(1 / topics), topics)
+    return assigned.select(
+        "paper_id",
+        "topic",
+        "topic_share",
+        F.get(words.cast("array<array<string>>"), "topic").alias("topic_words"),
+        F.when(F.col("topic").isNull(), even).otherwise(F.col("shares")).alias("mixture"),
     )

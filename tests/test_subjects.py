@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pytest
 
+from citeweave.operators import abstract_search
 from citeweave.operators.abstract_search import recommend_by_abstract
 from citeweave.operators.subjects import topic_mixtures
 from citeweave.plans import network, subjects, text, text_sql
@@ -48,6 +50,26 @@ def test_recommendations_are_exact_without_pruning(spark, awkward_catalog):
     assert share_of_the_best_cosines(found, awkward_catalog) == pytest.approx(1)
 
 
+def test_a_huge_family_of_near_copies_is_searched_through_representatives(spark, monkeypatch):
+    """Each member lacks one of twelve words and has one of its own, so its best partners lack the same word."""
+    members, words = 50_000, 12
+    shared = f"concat_ws(' ', transform(array_remove(sequence(0L, {words - 1}), id % {words}), word -> 'w' || word))"
+    papers = spark.range(2 * members).selectExpr(
+        "string(id) AS paper_id", "2000 + int(id % 5) AS pub_year", f"if(id < {members}, {shared} || ' own' || id, NULL) AS abstract"
+    )
+    join, matches = abstract_search.tiled_join, []
+
+    def counting(*arguments):
+        matches.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(abstract_search, "tiled_join", counting)
+    found = recommend_by_abstract(papers, ()).selectExpr("count(*)", "avg(cosine)").first()
+    common = (words - 1) * math.log(2 * words / (words - 1)) ** 2
+    assert found[0] == 5 * members and found[1] >= 0.9 * common / (common + math.log(members) ** 2)
+    assert matches[0] <= members * words * 12
+
+
 def test_abstract_clusters_are_nearly_settled(spark, catalog):
     weights = run_sql(POSITIVE_ABSTRACT_WEIGHTS, catalog).to_pandas()
     table = weights.pivot(index="paper_id", columns="bucket", values="weight").fillna(0)
@@ -76,6 +98,22 @@ def test_topics_recover_planted_subjects(spark):
     assert np.mean([row.topic_words[0].startswith(f"s{row.paper_id % 6}") for row in written]) > 0.8
 
 
+def test_a_subject_made_of_rare_words_is_found_in_a_large_vocabulary(spark):
+    """Each of 36,000 other words is more frequent than any word of the rare subject."""
+    rng = random.Random(2)
+
+    def subject(name, words, uses):
+        dealt = rng.sample([f"{name}w{word}" for word in range(words)] * uses, words * uses)
+        return [(name, " ".join(abstract)) for abstract in batched(dealt, words // 2)]
+
+    abstracts = [row for name in "abc" for row in subject(name, 12_000, 12)] + subject("rare", 12_000, 10)
+    papers = spark.createDataFrame(abstracts, "paper_id string, abstract string")
+    rows = topic_mixtures(papers, (), topics=14, buckets=1 << 17).collect()
+    rare, others = (np.array([row.mixture for row in rows if (row.paper_id == "rare") == side]) for side in (True, False))
+    assert (rare @ rare.T).mean() > 3 * (rare @ others.T).mean()
+    assert any(word.startswith("rare") for row in rows if row.paper_id == "rare" for word in row.topic_words)
+
+
 def test_vocabulary_estimates_are_within_five_percent(spark, catalog):
     years = dict(sql_rows("SELECT paper_id, pub_year FROM papers WHERE pub_year IS NOT NULL", catalog))
     report = text.approx_vocabulary(spark, catalog).collect()
@@ -116,3 +154,16 @@ def test_spellings_resolve_to_people(spark, tmp_path):
     assert len(people) == 13
     shared = network.shared_people_count(spark, folder).collect()
     assert sorted(shared) == [("3", "4", 0, 1), ("7", "6", 1, 1), ("9", "10", 0, 0)]
+
+
+def test_shared_journals_and_subjects_add_up_to_a_match(spark, tmp_path):
+    # All names are made up for the test. Each pair of spellings shares this many journals and title words.
+    shared = {"Vorn": (4, 0), "Tesk": (3, 0), "Orlu": (0, 10), "Drax": (0, 9), "Ulm": (2, 5), "Quell": (2, 4)}
+    papers = []
+    for surname, (journals, words) in shared.items():
+        for name in (f"A. {surname}", f"Ada {surname}"):
+            papers.append((2000, " ".join(f"{surname}{word}" for word in range(words)), name))
+            papers += [(2000, None, name, f"{surname} letters {journal}") for journal in range(journals)]
+    folder = write_catalog(tmp_path, papers=[(str(number), *paper) for number, paper in enumerate(papers)])
+    merged = network.resolve_author_names(spark, folder).where("matched_by = 'evidence'").collect()
+    assert sorted(row.spelling for row in merged) == ["ada orlu", "ada ulm", "ada vorn"]
