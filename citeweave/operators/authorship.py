@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.authors import author_names
 from citeweave.operators.joins import attach_endpoints, lookup
-from citeweave.runtime import materialize, spread
+from citeweave.runtime import materialize, spread, task_count
 
 
 def link_history(pairs: DataFrame, known_links: DataFrame, papers: DataFrame) -> DataFrame:
@@ -19,8 +19,10 @@ def link_history(pairs: DataFrame, known_links: DataFrame, papers: DataFrame) ->
     bylines = _bylines(papers)
 
     def name_pairs(rows: DataFrame) -> DataFrame:
-        named = _with_bylines(rows, bylines).withColumn("citing", F.explode_outer("src_names"))
-        return named.select("src", "dst", "citing", F.explode_outer("dst_names").alias("cited"))
+        named = _with_bylines(rows, bylines).selectExpr("src", "dst", "dst_names", "explode_outer(src_names) AS citing")
+        # Each citing name meets the other byline in a task of its own, so two long bylines fill no single one.
+        dealt = named.repartition(task_count(rows.sparkSession), "src", "dst", "citing")
+        return dealt.select("src", "dst", "citing", F.explode_outer("dst_names").alias("cited"))
 
     history = name_pairs(known_links).dropna().groupBy("citing", "cited").agg(F.count("*").alias("links"))
     # Spark's size estimate ignores the growth through both explodes, so it must not choose a broadcast.

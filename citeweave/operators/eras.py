@@ -1,18 +1,16 @@
 """K-means on the publication year.
 
-Spark reduces the papers to one count per year. In one dimension the best clusters are ranges, so
-for a short histogram they are found exactly (Wang and Song, 2011) and do not depend on a random
-start or on partitioning. A longer histogram is clustered by MLlib with the counts as weights.
+Spark reduces the papers to one count per year and runs Lloyd's iteration on those counts. In one
+dimension the best clusters are ranges, so the iteration starts from the best split of a bounded number
+of year ranges (Wang and Song, 2011), and depends neither on chance nor on partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.columns import ratio_or_zero
@@ -20,8 +18,8 @@ from citeweave.functions.pairs import nearest_centre
 from citeweave.runtime import materialize
 
 ERA_COUNT = 3
-KMEANS_SEED = 1
-MAX_EXACT_YEARS = 2048
+STARTING_RANGES = 1024
+SETTLED_WITHIN = 1e-4
 
 
 def year_histogram(papers: DataFrame) -> DataFrame:
@@ -43,14 +41,9 @@ def assign_year_clusters(papers: DataFrame, centres: Sequence[float]) -> DataFra
 def compare_cluster_counts(papers: DataFrame, ks: Sequence[int]) -> DataFrame:
     """Range, size, centre, squared error and silhouette of each cluster, for each feasible ``k``."""
     histogram = materialize(year_histogram(papers))
-
-    def assignment(k: int, centres: list[float]) -> Column:
-        cluster = nearest_centre("pub_year", centres) if len(centres) == k else F.lit(None).cast("int")
-        return F.struct(F.lit(k).alias("k"), cluster.alias("cluster"))
-
-    assignments = [assignment(k, centres) for k, centres in _fit_centres(histogram, ks).items()]
-    years = histogram.select("*", F.inline(F.array(*assignments))).where("cluster IS NOT NULL")
-    means = years.groupBy("k", "cluster").agg(F.expr("sum(double(pub_year) * papers) / sum(papers) AS centre"))
+    feasible = {k: centres for k, centres in _fit_centres(histogram, ks).items() if len(centres) == k}
+    years = _assigned(histogram, feasible)
+    means = years.groupBy("k", "cluster").agg(_mean_year().alias("centre"))
     clusters = (
         years.join(means, ["k", "cluster"])
         .groupBy("k", "cluster")
@@ -81,14 +74,27 @@ def _silhouettes(years: DataFrame, clusters: DataFrame) -> DataFrame:
     return distances.groupBy("k", "cluster").agg((F.sum(score * F.col("papers")) / F.sum("papers")).alias("silhouette"))
 
 
+def _mean_year() -> Column:
+    return F.expr("sum(double(pub_year) * papers) / sum(papers)")
+
+
+def _assigned(histogram: DataFrame, centres: Mapping[int, Sequence[float]]) -> DataFrame:
+    """Each year's nearest ``cluster`` for every ``k``."""
+    choices = F.array(*(F.struct(F.lit(k), nearest_centre("pub_year", centres[k])) for k in centres))
+    return histogram.select("*", F.inline(choices.cast("array<struct<k: int, cluster: int>>")))
+
+
 def _fit_centres(histogram: DataFrame, ks: Sequence[int]) -> dict[int, list[float]]:
-    head = histogram.orderBy("pub_year").take(MAX_EXACT_YEARS + 1)
-    if len(head) <= MAX_EXACT_YEARS:
-        years, counts = np.array(head, float).reshape(-1, 2).T
-        return {k: _best_centres(years, counts, k) for k in ks}
-    points = materialize(histogram.orderBy("pub_year").withColumn("features", array_to_vector(F.array("pub_year"))))
-    models = {k: KMeans(k=k, seed=KMEANS_SEED, weightCol="papers", tol=0.0, maxIter=1000).fit(points) for k in ks}
-    return {k: sorted(float(centre[0]) for centre in model.clusterCenters()) for k, model in models.items()}
+    ranges = histogram.withColumn("range", F.ntile(STARTING_RANGES).over(Window.orderBy("pub_year")))
+    summaries = ranges.groupBy("range").agg(_mean_year(), F.sum("papers")).collect()
+    _, years, counts = np.array(sorted(summaries), float).reshape(-1, 3).T
+    centres = {k: _best_centres(years, counts, k) for k in ks}
+    while True:
+        means = _assigned(histogram, centres).groupBy("k", "cluster").agg(_mean_year()).collect()
+        if all(abs(mean - centres[k][cluster]) <= SETTLED_WITHIN for k, cluster, mean in means):
+            return centres
+        for k, cluster, mean in means:
+            centres[k][cluster] = mean
 
 
 def _best_centres(years: np.ndarray, counts: np.ndarray, k: int) -> list[float]:

@@ -2,8 +2,8 @@
 
 Every node learns its least-numbered ancestor and descendant. Where both are the same node, that is
 its component. No cycle runs between nodes whose labels differ, so the rest falls into independent
-pieces. Large pieces are labelled again, which takes logarithmically many passes with random node
-numbers. The many small ones are searched side by side (Slota et al., IPDPS 2014).
+pieces. All pieces are labelled again side by side, which takes logarithmically many passes with
+random node numbers.
 
 A label also proves a path, so it is kept as a shortcut edge. Shortcuts change no component, but
 they let labels cross a long chain in logarithmically many steps.
@@ -11,19 +11,14 @@ they let labels cross a long chain in logarithmically many steps.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.graph.numbering import CitationGraph, describe_groups, for_many_steps
 from citeweave.operators.joins import attach_endpoints, lookup, union_all
-from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured, task_count
+from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured
 
 STEPS_PER_JOB = 6
-SMALL_PIECE_EDGES = 200_000
 # Trimming goes on while it removes at least this share of the edges.
 WORTHWHILE_TRIM = 0.2
 
@@ -50,16 +45,9 @@ def label_strong_components(edges: DataFrame) -> DataFrame:
 
         undecided = labels.where("ancestor <> descendant").selectExpr("node", "xxhash64(ancestor, descendant) AS piece")
         inside = attach_endpoints(edges, undecided, key="node").where("src_piece = dst_piece")
-        pieces, edge_count = materialize_counted(inside.selectExpr("src", "dst", "src_piece AS piece"))
-        discard(edges)
-
-        large = pieces.groupBy("piece").count().where(F.col("count") > SMALL_PIECE_EDGES)
-        batches = task_count(edges.sparkSession) + edge_count // SMALL_PIECE_EDGES
-        small_pieces = lookup(pieces, large, "piece", "left_anti").groupBy(F.pmod("piece", F.lit(batches)))
-        found.append(small_pieces.applyInArrow(_search_small_pieces, "node bigint, label bigint"))
-        if edge_count <= SMALL_PIECE_EDGES:
-            break
-        edges, remaining = _trim(lookup(pieces, large, "piece", "left_semi").drop("piece"))
+        spent = edges
+        edges, remaining = _trim(inside.select("src", "dst"))
+        discard(spent)
     return union_all(found)
 
 
@@ -67,9 +55,9 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     """Store and count the edges, without most of those that no edge leads into or none continues."""
     edges, remaining = materialize_counted(edges)
     while remaining:
-        rows, before = edges, remaining
-        entered = lookup(rows, rows.selectExpr("dst AS src").distinct(), "src", "left_semi")
-        continued = lookup(entered, rows.selectExpr("src AS dst").distinct(), "dst", "left_semi")
+        before = remaining
+        entered = lookup(edges, edges.selectExpr("dst AS src").distinct(), "src", "left_semi")
+        continued = lookup(entered, edges.selectExpr("src AS dst").distinct(), "dst", "left_semi")
         trimmed, remaining = materialize_counted(continued)
         discard(edges)
         edges = trimmed
@@ -116,27 +104,3 @@ def _least_labels(offers: DataFrame, node: str, is_new: str) -> DataFrame:
     return offers.groupBy("mirror", F.expr(f"{node} AS node")).agg(
         F.expr("min(label) AS label"), F.expr(f"NOT min(label) <=> min(if({is_new}, NULL, label)) AS fell")
     )
-
-
-def _search_small_pieces(edges: pa.Table) -> pa.Table:
-    """The components of one batch of small pieces, by Kosaraju's two depth-first searches."""
-    onward, backward = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        onward[src].append(dst)
-        backward[dst].append(src)
-    labels = _depth_first(reversed(_depth_first(list(onward), onward)), backward)
-    return pa.table({"node": list(labels), "label": list(labels.values())})
-
-
-def _depth_first(roots: Iterable[int], arcs: defaultdict[int, list[int]]) -> dict[int, int]:
-    """Each node with the root it was reached from, in the order in which the search leaves them. Uses ``arcs`` up."""
-    seen, left = set(), {}
-    for root in roots:
-        path = [] if root in seen else [root]
-        while path:
-            seen.add(path[-1])
-            if not arcs[path[-1]]:
-                left[path.pop()] = root
-            elif (node := arcs[path[-1]].pop()) not in seen:
-                path.append(node)
-    return left

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions.columns import total
 from citeweave.operators.graph.numbering import CitationGraph, for_many_steps
 from citeweave.operators.joins import lookup
 from citeweave.operators.links import is_comment
-from citeweave.runtime import materialize_measured
 
 # 2^11 registers per sketch give a standard error of 2.3%.
 REACH_SKETCH_BITS = 11
-SUMMARY_BUFFER_ROWS = 1_000_000
+# A sketch that tracks m items errs by at most 2.7 / m of all rows.
+TRACKED_ITEMS_PER_COUNTER = 6
+MERGING_TASKS = 256
 
 
 def approximate_reach(graph: CitationGraph, steps: int = 3) -> DataFrame:
@@ -42,37 +38,18 @@ def approximate_reach(graph: CitationGraph, steps: int = 3) -> DataFrame:
 
 
 def most_cited(citations: DataFrame, counters: int = 10_000) -> DataFrame:
-    """The heavy hitters among ``n`` citation rows, from one scan and a shuffle of bounded summaries.
+    """The heavy hitters among ``n`` citation rows, from one scan and a merge of bounded sketches.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` ids, so ``estimated_citations``
-    falls short by at most ``n / counters``. Every ``dst`` with more than twice that many rows is
-    reported, and none with that many or fewer.
+    Each task keeps a frequent-items sketch (Anderson et al., IMC 2017), sized so that
+    ``estimated_citations`` is off by at most half of ``n / counters``. Every ``dst`` with more than
+    ``2 * n / counters`` rows is reported, and none with ``n / counters`` or fewer.
     """
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buffered, seen, shrunk_at = [], 0, 0
-        for batch in batches:
-            buffered.append(batch)
-            seen += batch.num_rows
-            if seen - shrunk_at >= SUMMARY_BUFFER_ROWS:
-                buffered, shrunk_at = _shrink_summary(buffered, counters), seen
-        if seen:
-            # The row without an id carries the task's exact row count.
-            yield pa.record_batch([[None], [seen]], schema=buffered[0].schema)
-            yield from _shrink_summary(buffered, counters)
-
-    cited = citations.where(F.col("dst").isNotNull() & ~is_comment()).selectExpr("dst", "1L AS rows")
-    merged = cited.mapInArrow(summarize, "dst string, rows bigint").groupBy("dst").agg(F.sum("rows").alias("rows"))
-    merged, measured = materialize_measured(merged, rows=total(F.when(F.col("dst").isNull(), F.col("rows"))))
-    return merged.where(F.col("dst").isNotNull() & (F.col("rows") * counters > measured["rows"])).select(
-        "dst", F.col("rows").alias("estimated_citations"), F.lit(measured["rows"]).cast("long").alias("total_rows")
+    tracked = TRACKED_ITEMS_PER_COUNTER * counters
+    return (
+        citations.where(F.col("dst").isNotNull() & ~is_comment())
+        .groupBy(F.spark_partition_id() % MERGING_TASKS)
+        .agg(F.expr(f"approx_top_k_accumulate(dst, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_rows"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters})) AS (dst, estimated_citations)", "total_rows")
+        .where(f"estimated_citations > 1.5D * total_rows / {counters}")
     )
-
-
-def _shrink_summary(batches: list[pa.RecordBatch], counters: int) -> list[pa.RecordBatch]:
-    """Keep the largest counts, each lowered by the largest count that is dropped."""
-    counts = pa.Table.from_batches(batches).group_by("dst", use_threads=False).aggregate([("rows", "sum")])
-    counts = counts.sort_by([("rows_sum", "descending")])
-    cut = counts["rows_sum"][counters] if len(counts) > counters else 0
-    kept = counts.slice(0, counters)
-    return pa.table([kept["dst"], pc.subtract(kept["rows_sum"], cut)], schema=batches[0].schema).to_batches()

@@ -42,7 +42,7 @@ def test_too_few_years_form_a_cluster_each(spark, years, centres):
     assert eras.compare_cluster_counts(papers, [2, 3]).count() == (2 if len(centres) == 2 else 0)
 
 
-def test_a_long_histogram_is_clustered_on_spark(spark):
+def test_a_long_histogram_settles_beyond_its_starting_ranges(spark):
     years = [start + offset for start in (0, 50_000, 90_000) for offset in range(1001)]
     assert eras.fit_year_centres(dated(spark, years)) == pytest.approx([500, 50_500, 90_500])
 

@@ -10,11 +10,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from citeweave.operators.graph import cycles, influence, pagerank, suggestions
+from citeweave.operators.graph import influence, suggestions
 from citeweave.plans import network, network_sql, pairs_sql
 from citeweave.plans.shared_sql import KNOWN_LINKS, LINKED_PAIRS, LINKS
 from citeweave.sources.catalog import PAIR_SCHEMA
-from tests.helpers import assert_matches_sql, settings, sql_rows, write_catalog
+from tests.helpers import assert_matches_sql, sql_rows, write_catalog
 
 
 def network_catalog(folder, links, loners=()):
@@ -40,9 +40,7 @@ def test_a_long_ring_is_one_cycle_and_its_tails_are_none(spark, tmp_path):
     assert groups.collect() == [("10500", 2000, 2000)]
 
 
-@pytest.mark.parametrize("small_piece", [8, cycles.SMALL_PIECE_EDGES])
-def test_cycles_in_a_chain_of_small_rings_stay_apart(spark, tmp_path, monkeypatch, small_piece):
-    monkeypatch.setattr(cycles, "SMALL_PIECE_EDGES", small_piece)
+def test_cycles_in_a_chain_of_small_rings_stay_apart(spark, tmp_path):
     folder = network_catalog(tmp_path, [*pairwise(range(150)), *((start + 2, start) for start in range(0, 150, 3))])
     assert_matches_sql(network.citation_cycles(spark, folder), network_sql.CYCLES, folder)
 
@@ -77,8 +75,8 @@ def test_pagerank_is_within_a_thousandth(spark, catalog):
     assert_pagerank_within_a_thousandth(spark, catalog)
 
 
-def test_pagerank_stays_accurate_while_links_drop_out(spark, tmp_path, monkeypatch):
-    """A hub's mass runs down a chain into a closed pair, and no table counts as small enough to keep whole."""
+def test_pagerank_stays_accurate_while_links_drop_out(spark, tmp_path):
+    """A hub's mass runs down a chain into a closed pair."""
     links = [*((leaf, 0) for leaf in range(100, 600)), *pairwise(range(20)), (19, 18)]
     assert_pagerank_within_a_thousandth(spark, network_catalog(tmp_path, links, ["alone"]))
 
@@ -106,7 +104,7 @@ def assert_heavy_hitters(report, counts, counters):
     slack = counts.total() / counters
     assert {dst for dst, count in counts.items() if count > 2 * slack} <= {row.dst for row in report}
     for dst, estimate, total in report:
-        assert total == counts.total() and counts[dst] > slack and 0 <= counts[dst] - estimate <= slack
+        assert total == counts.total() and counts[dst] > slack and abs(counts[dst] - estimate) <= slack / 2
 
 
 def test_most_cited_papers(spark, catalog):
@@ -114,12 +112,10 @@ def test_most_cited_papers(spark, catalog):
     assert_heavy_hitters(network.approx_most_cited(spark, catalog).collect(), Counter(row[0] for row in rows), 10_000)
 
 
-def test_heavy_hitters_when_the_summaries_overflow(spark, monkeypatch):
-    monkeypatch.setattr(influence, "SUMMARY_BUFFER_ROWS", 200)
+def test_heavy_hitters_when_the_summaries_overflow(spark):
     rng = random.Random(2)
     cited = [str(int(rng.paretovariate(0.3))) for _ in range(20_000)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        report = influence.most_cited(spark.createDataFrame([("a", dst) for dst in cited], PAIR_SCHEMA), 50).collect()
+    report = influence.most_cited(spark.createDataFrame([("a", dst) for dst in cited], PAIR_SCHEMA), 50).collect()
     assert_heavy_hitters(report, Counter(cited), 50)
 
 
