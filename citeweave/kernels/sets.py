@@ -1,7 +1,7 @@
 """Comparing the sets that a similarity join has brought together in one tile.
 
-Each row of a tile holds a set (``terms``, ascending), the ``key`` it was filed under, and the
-``position`` of the term that the key stands for.
+Each row of a tile holds a set (``terms``, ascending), the ``key`` it was filed under, the number of
+terms that the key stands for (``depth``) and the ``position`` of the last of them.
 """
 
 from __future__ import annotations
@@ -29,14 +29,14 @@ _PAST_THE_END = -1
 class _Guesses:
     """Every way in which the first ``depth`` terms shared with a partner can lie in each set.
 
-    ``slack`` is, per set, how many of its terms a similar partner may lack. Per guess, ``row`` names
-    the set, ``position`` the last guessed term, and ``key`` digests all guessed terms. A set that may
-    share fewer than ``depth`` terms continues past its end with a term that all sets have in common.
+    Each set has its own ``depth`` and ``slack``: how many of its terms a similar partner may lack. Per guess,
+    ``row`` names the set, ``position`` the last guessed term, and ``key`` digests all guessed terms. A set
+    that may share fewer than ``depth`` terms continues past its end with terms that all sets have in common.
     """
 
     sets: Lists
     slack: np.ndarray
-    depth: int
+    depth: np.ndarray
     row: np.ndarray
     position: np.ndarray
     key: np.ndarray
@@ -44,14 +44,14 @@ class _Guesses:
     @classmethod
     def of(cls, tile: pa.Table, share: Fraction) -> _Guesses:
         """The tile's own keys, for partners that must hold more than ``share`` of a set's terms."""
-        sets, position = Lists.of(tile["terms"]), tile["position"].to_numpy()
+        sets, position, depth = Lists.of(tile["terms"]), tile["position"].to_numpy(), tile["depth"].to_numpy()
         slack = sets.sizes - sets.sizes * share.numerator // share.denominator - 1
-        row = np.flatnonzero(position <= slack)
-        return cls(sets, slack, 1, row, position[row], tile["key"].to_numpy()[row])
+        row = np.flatnonzero(position < slack + depth)
+        return cls(sets, slack, depth, row, position[row], tile["key"].to_numpy()[row])
 
     def choices(self) -> np.ndarray:
         """At how many positions each guess's next shared term can lie."""
-        return self.slack[self.row] + self.depth - self.position
+        return (self.slack + self.depth)[self.row] - self.position
 
     def extended(self) -> _Guesses:
         """The guesses at one more term."""
@@ -71,7 +71,7 @@ class _Guesses:
         parity = np.bitwise_xor.accumulate(np.uint64(1) << (self.sets.values % 64).astype(np.uint64))
         start, size = self.sets.starts[self.row], self.sets.sizes[self.row]
         bits = parity[start + size - 1] ^ parity[start + np.minimum(self.position, size - 1)]
-        shareable = self.depth + size - self.position - 1
+        shareable = self.depth[self.row] + size - self.position - 1
         return bits, shareable - size * float(2 * bound / (1 + bound))
 
 
@@ -91,7 +91,7 @@ class _Meetings:
 def similar_sets(
     left: pa.Table, right: pa.Table, bound: Fraction, ordered: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield the pairs whose Jaccard similarity exceeds ``bound`` and whose key is their first shared term.
+    """Yield the pairs whose Jaccard similarity exceeds ``bound`` and whose key is their first shared terms.
 
     Each item holds left rows, right rows, and the sizes of their intersections and unions. With
     ``ordered``, only pairs whose left set comes first by size and ``group`` are wanted.
@@ -112,10 +112,14 @@ def similar_sets(
         in_a, in_b = sets_a.common(sets_b)
         pair, first, shared = np.unique(sets_a.rows[in_a], return_index=True, return_counts=True)
         a, b, combined = a[pair], b[pair], sets_a.sizes[pair] + sets_b.sizes[pair] - shared
+        depth = guesses_a.depth[a]
+        last, past_the_end = first + np.minimum(depth, shared) - 1, depth - shared - 1
+        last_a = np.where(past_the_end < 0, in_a[last] - sets_a.starts[pair], sets_a.sizes[pair] + past_the_end)
+        last_b = np.where(past_the_end < 0, in_b[last] - sets_b.starts[pair], sets_b.sizes[pair] + past_the_end)
         found = (
             (shared * bound.denominator > combined * bound.numerator)
-            & (in_a[first] - sets_a.starts[pair] == position_a[a])
-            & (in_b[first] - sets_b.starts[pair] == position_b[b])
+            & (last_a == position_a[a])
+            & (last_b == position_b[b])
         )
         yield a[found], b[found], shared[found], combined[found]
 

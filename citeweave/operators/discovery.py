@@ -23,11 +23,6 @@ def drop_self_pairs(pairs: DataFrame, first: str = "src", second: str = "dst") -
     return pairs.where(F.col(first) != F.col(second))
 
 
-def positive_links(decided: DataFrame) -> DataFrame:
-    """Keep the pairs that a rule or a classifier predicts to be linked."""
-    return decided.where("prediction = 1")
-
-
 @dataclass(frozen=True)
 class TitleRule:
     """Two papers are linked if their titles are similar and their years fall in one cluster.

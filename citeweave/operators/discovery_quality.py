@@ -29,17 +29,16 @@ EQUALITY_RULES = {
 }
 
 
-def match_ground_truth(links: DataFrame, citations: DataFrame, directed: bool = True) -> DataFrame:
-    """One ``src, dst`` row per combination of a link and a citation with the same direction, or with either."""
-    truth = _row_counts(citations if directed else both_directions(citations), "copies")
-    matched = lookup(links.select("src", "dst"), truth, ["src", "dst"])
-    return matched.selectExpr("src", "dst", "explode(sequence(1, copies))").select("src", "dst")
+def match_ground_truth(rule: TitleRule, titles: DataFrame, citations: DataFrame, directed: bool = True) -> DataFrame:
+    """One ``src, dst`` row per combination of a link row and a citation with the same direction, or with either.
 
-
-def link_counts(links: DataFrame, citations: DataFrame) -> DataFrame:
-    """One row for any list of links: its rows, the citation rows, and their matching combinations."""
-    both = _row_counts(links, "predicted").join(_row_counts(citations, "truth"), ["src", "dst"], "full")
-    return both.withColumn("hits", F.col("predicted") * F.col("truth")).agg(*_totals(LINK_COUNTS))
+    Each citation is tested on its own, so the rule's links are never listed. A link between different
+    years has two rows, one for each order of its pair.
+    """
+    truth = citations.select("src", "dst") if directed else both_directions(citations)
+    found = rule.explain(truth, titles).where("reason = 'found'")
+    link_rows = "explode(if(src_pub_year = dst_pub_year, array(1), array(1, 2)))"
+    return found.selectExpr("src", "dst", link_rows).select("src", "dst")
 
 
 def score_rule(rule: TitleRule, titles: DataFrame, citations: DataFrame, unique_ids: bool = True) -> DataFrame:

@@ -5,9 +5,10 @@ A row's set is its ``terms``: ascending integers, best numbered so that rare ter
 1. Rows with equal sets are grouped, so any number of copies costs one comparison.
 2. Two similar sets share a term among the first few of each (Bayardo et al., WWW 2007). Each set is
    filed under those leading terms, and only sets with a common key meet.
-3. A key that many sets have is cut into tiles of bounded size, which go to different tasks.
+3. A key that too many sets have is lengthened by the next term that they may share, so the number of keys
+   grows with the input. What stays too large is cut into tiles of bounded size, which go to different tasks.
 4. Within a tile, :mod:`citeweave.kernels.sets` prunes the meetings and verifies the rest on the whole
-   sets. A pair counts only under its first shared term, so no shuffle has to remove repeats.
+   sets. A pair counts only under its first shared terms, so no shuffle has to remove repeats.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ MAX_TERMS_PER_SIDE = 150_000
 # Keys that need no cutting are compared in bundles of about this size.
 TERMS_PER_BUNDLE = 300_000
 MEMBERS_PER_SHARD = 64
+# Sets that still crowd a key of this many terms are near copies, which longer keys would not part.
+MAX_KEY_TERMS = 3
 
-MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_TERMS = 1_000_000
 BATCHES_PER_PROBE = 5
 
@@ -205,7 +207,7 @@ class _Comparison:
 def _file_under_keys(sets: DataFrame, block: Sequence[str], key_count: Column) -> DataFrame:
     """One row per set and leading term, with that term's ``position`` and a ``key`` for it within its block."""
     leading = sets.select("*", F.posexplode(F.slice("terms", 1, key_count)).alias("position", "term"))
-    return leading.select(*sets.columns, "position", F.xxhash64("term", *block).alias("key"))
+    return leading.select(*sets.columns, "position", F.lit(1).alias("depth"), F.xxhash64("term", *block).alias("key"))
 
 
 def _in_one_block(pairs: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -235,7 +237,8 @@ def _compare_in_tiles(keys: DataFrame, sources: Sequence[SetGroups], comparison:
     filed_term_count = sum(source.filed_term_count for source in sources)
     terms_per_side = min(max(term_count // (TILES_PER_TASK * tasks), MIN_TERMS_PER_SIDE), MAX_TERMS_PER_SIDE)
     if term_count > terms_per_side:
-        tiled = _cut_into_tiles(keys, terms_per_side, most_cut_keys=filed_term_count // terms_per_side)
+        placed, added_terms = _with_grids(keys, comparison.bound, terms_per_side)
+        tiled, filed_term_count = _cut_into_tiles(placed).select(*keys.columns, "tile"), filed_term_count + added_terms
     else:
         tiled = keys.withColumn("tile", F.lit(None).cast("long"))
 
@@ -248,21 +251,45 @@ def _compare_in_tiles(keys: DataFrame, sources: Sequence[SetGroups], comparison:
     )
 
 
-def _cut_into_tiles(keys: DataFrame, terms_per_side: int, most_cut_keys: int) -> DataFrame:
-    """Add ``tile``, which is null for a key that is small enough as it is.
+def _with_grids(keys: DataFrame, bound: Fraction, terms_per_side: int, depth: int = 1) -> tuple[DataFrame, int]:
+    """Add the ``height`` and ``width`` in tiles that each row's key needs, and count the terms filed anew.
 
-    A larger key becomes a grid. Each left set goes to all tiles of one row and each right set to
-    all tiles of one column, so any two of them meet in exactly one tile.
+    An oversized key is replaced by longer ones wherever that copies its sets less often than its grid would.
     """
 
     def strips(on_side: str) -> Column:
         return F.expr(f"greatest(ceil(sum(if({on_side}, size(terms), 0)) / {terms_per_side}), 1)")
 
-    grids = keys.groupBy("key").agg(strips("on_left").alias("height"), strips("on_right").alias("width"))
-    grids = grids.where("height * width > 1")
-    if most_cut_keys <= MAX_BROADCAST_KEYS:
-        grids = F.broadcast(grids)
+    last_choice = exact_key_count(bound) + depth - 1
+    height, width = strips("on_left"), strips("on_right")
+    tiled_terms = F.sum(F.size("terms")) * F.least(height, width) * 2
+    refiled_terms = F.sum(F.size("terms").cast("long") * (last_choice - F.col("position")))
+    worth_refiling = (refiled_terms < tiled_terms) & F.lit(depth < MAX_KEY_TERMS)
+    sizes = keys.groupBy("key").agg(
+        height.alias("height"), width.alias("width"), F.when(worth_refiling, refiled_terms).alias("refiled")
+    )
+    grids, measured = materialize_measured(sizes.where("height * width > 1"), refiled=total("refiled"))
     placed = lookup(keys, grids, "key", "left").fillna(1, ["height", "width"])
+    if not measured["refiled"]:
+        return placed, 0
+
+    # Past its end, every set goes on with the same made-up terms, for partners that share no further real one.
+    longer = (
+        placed.where("refiled IS NOT NULL")
+        .withColumn("position", F.explode(F.sequence(F.col("position") + 1, last_choice)))
+        .withColumn("key", F.expr("xxhash64(key, get(terms, position), greatest(position - size(terms), -1))"))
+        .withColumn("depth", F.lit(depth + 1))
+    )
+    deeper, added_terms = _with_grids(longer.select(keys.columns), bound, terms_per_side, depth + 1)
+    return placed.where("refiled IS NULL").unionByName(deeper), measured["refiled"] + added_terms
+
+
+def _cut_into_tiles(placed: DataFrame) -> DataFrame:
+    """Add ``tile``, which is null for a key that is small enough as it is.
+
+    A larger key becomes a grid. Each left set goes to all tiles of one row and each right set to
+    all tiles of one column, so any two of them meet in exactly one tile.
+    """
     placed = placed.selectExpr(
         "*",
         "if(on_left, pmod(xxhash64(group), height), NULL) AS own_row",
@@ -271,14 +298,13 @@ def _cut_into_tiles(keys: DataFrame, terms_per_side: int, most_cut_keys: int) ->
     cells = """explode(if(height * width = 1, array(0L), array_union(
         if(on_left, sequence(own_row * width, own_row * width + width - 1), array()),
         if(on_right, sequence(own_column, height * width - 1, width), array())))) AS cell"""
-    in_cells = placed.selectExpr("*", cells).withColumns(
+    return placed.selectExpr("*", cells).withColumns(
         {
             "on_left": F.expr("cell div width <=> own_row"),
             "on_right": F.expr("cell % width <=> own_column"),
             "tile": F.expr("if(height * width = 1, NULL, xxhash64(key, cell))"),
         }
     )
-    return in_cells.select(*keys.columns, "tile")
 
 
 def _shard_count(copies: str) -> Column:

@@ -10,6 +10,7 @@ from citeweave.operators import discovery, discovery_quality, eras, evaluation,
 from citeweave.operators.discovery import TitleRule
 from citeweave.operators.tfidf import TermHasher, tfidf
 from citeweave.operators.titles import title_sets
+from citeweave.runtime import releases_scratch
 from citeweave.sources.catalog import Catalog
 
 
@@ -79,6 +80,7 @@ def positive_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return TitleRule().links(title_sets(Catalog(spark, data_dir).papers))
 
 
+@releases_scratch
 def discovered_link_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discovered links chained into families of papers, each with the paper it starts from."""
     return TitleRule().families(title_sets(Catalog(spark, data_dir).papers))
@@ -91,12 +93,13 @@ def discover_by_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of a discovered link and a true citation in the same direction."""
-    return discovery_quality.match_ground_truth(positive_links(spark, data_dir), Catalog(spark, data_dir).citations)
+    catalog = Catalog(spark, data_dir)
+    return discovery_quality.match_ground_truth(TitleRule(), title_sets(catalog.papers), catalog.citations)
 
 
 def link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of discovered link rows, true citation rows and hits."""
-    return discovery_quality.link_counts(positive_links(spark, data_dir), Catalog(spark, data_dir).citations)
+    return link_metrics(spark, data_dir).where("counting = 'rows'").select(*discovery_quality.LINK_COUNTS)
 
 
 def link_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +113,7 @@ def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.metrics_report(link_metrics(spark, data_dir), ["counting"])
 
 
+@releases_scratch
 def discovery_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discovery's precision and recall at distance bounds from 0.1 to 0.7, with and without the era rule."""
     catalog = Catalog(spark, data_dir)

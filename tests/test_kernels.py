@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from citeweave.kernels import sets as kernel
 
 TILE_SCHEMA = pa.schema(
-    {"group": pa.int64(), "terms": pa.list_(pa.int32()), "position": pa.int32(), "key": pa.int64()}
+    {"group": pa.int64(), "terms": pa.list_(pa.int32()), "position": pa.int32(), "depth": pa.int32(), "key": pa.int64()}
 )
 
 # Few enough terms for sets to overlap; some share a parity bit, and some lie at the ends of the range.
@@ -23,21 +25,26 @@ SETS = st.lists(st.frozensets(TERMS, min_size=1), max_size=25)
 repeatable = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
 
-def filed_under_every_term(sets):
-    rows = [
-        {"group": group, "terms": terms, "position": position, "key": term}
-        for group, terms in enumerate(map(sorted, sets))
-        for position, term in enumerate(terms)
-    ]
+def filed_under_every_key(sets, longest):
+    """Keys have between one and ``longest`` terms, depending on their first one."""
+    rows = []
+    for group, terms in enumerate(map(sorted, sets)):
+        extended = [*terms, 2**40, 2**41]
+        for first, term in enumerate(terms):
+            depth = 1 + term % longest
+            for later in combinations(range(first + 1, len(extended)), depth - 1):
+                key = zlib.crc32(repr([term, *(extended[position] for position in later)]).encode())
+                rows.append({"group": group, "terms": terms, "position": (first, *later)[-1], "depth": depth, "key": key})
     return pa.Table.from_pylist(rows, TILE_SCHEMA)
 
 
+@pytest.mark.parametrize("longest", [1, 3])
 @repeatable
 @given(SETS, SETS, st.integers(0, 9), st.booleans(), st.sampled_from([1e-9, 1, 1e9]), st.sampled_from([50, 1_000_000]))
-def test_each_similar_pair_is_found_once_however_far_guesses_extend(sets_a, sets_b, tenths, ordered, cost, step):
+def test_each_similar_pair_is_found_once_however_far_guesses_extend(longest, sets_a, sets_b, tenths, ordered, cost, step):
     sets_b = sets_a if ordered else sets_b
-    left, right, bound = filed_under_every_term(sets_a), filed_under_every_term(sets_b), Fraction(tenths, 10)
-    found = []
+    left, right = filed_under_every_key(sets_a, longest), filed_under_every_key(sets_b, longest)
+    bound, found = Fraction(tenths, 10), []
     with patch.multiple(kernel, GUESS_COST=cost, TERMS_PER_STEP=step):
         for a, b, shared, combined in kernel.similar_sets(left, right, bound, ordered):
             found += zip(left["group"].to_numpy()[a], right["group"].to_numpy()[b], shared, combined)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 
@@ -77,6 +78,30 @@ def test_a_huge_group_of_copies_is_counted_without_listing_its_pairs(spark):
     assert count_similar_rows(rows, 0.7).agg(F.sum("pairs")).first()[0] == 300_000 * 299_999 // 2
 
 
+def test_links_among_a_huge_group_of_copies_are_judged_without_listing_them(spark, tmp_path):
+    papers = [(str(number), 2000 + number % 2, "erratum") for number in range(300_000)] + [("x", 2000, "other")]
+    folder = write_catalog(tmp_path, papers=papers, citations=[("1", "0")] * 5000 + [("2", "0"), ("0", "1"), ("x", "0")])
+    assert discovery.link_counts(spark, folder).collect() == [(300_000 * 299_999, 5003, 10_001)]
+    assert Counter(discovery.match_ground_truth(spark, folder).collect()) == {("1", "0"): 10_000, ("2", "0"): 1}
+
+
+def test_longer_keys_shuffle_far_fewer_rows_than_tiles_alone(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "MAX_TERMS_PER_SIDE", 150)
+    rng = random.Random(5)
+    rows = frame(spark, {str(number): rng.sample(range(200), 10) for number in range(12_000)})
+    cut, shuffled = set_join._cut_into_tiles, []
+
+    def counting(placed):
+        shuffled.append(cut(placed).count())
+        return cut(placed)
+
+    monkeypatch.setattr(set_join, "_cut_into_tiles", counting)
+    for key_terms in (set_join.MAX_KEY_TERMS, 1):
+        monkeypatch.setattr(set_join, "MAX_KEY_TERMS", key_terms)
+        count_similar_rows(rows, 0.7)
+    assert shuffled[0] < shuffled[1] / 4
+
+
 def test_a_family_of_near_copies_is_shared_among_tasks(spark, monkeypatch):
     monkeypatch.setattr(set_join, "MAX_TERMS_PER_SIDE", 600)
     rows = spark.range(1500).selectExpr("string(id) AS paper_id", "array(int(id), 5000, 5001, 5002) AS terms")
