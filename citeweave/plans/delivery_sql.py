@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 _NOT_BLANK = r"regexp_matches(line, '[^ \t]')"
+_NOT_ONLY_CONTROLS = r"regexp_matches(line, '[^\x00-\x20]')"
 _CSV_FIELD = r',("(?:[^"\\]|\\.)*"|[^,]*)'
 
 
@@ -22,7 +23,7 @@ _PAPER_FIELDS = rf"""(
 PARSED_PAPERS = f"""
 SELECT f[1] AS paper_id, {_integer("f[2]")} AS pub_year, f[3] AS title, f[4] AS authors, f[5] AS journal,
        f[6] AS abstract
-FROM {_PAPER_FIELDS} WHERE {_NOT_BLANK}"""
+FROM {_PAPER_FIELDS} WHERE {_NOT_ONLY_CONTROLS}"""
 
 PARSED_LABELED_PAIRS = f"""
 SELECT f[1] AS src, f[2] AS dst, {_integer("f[3]")} AS label FROM {_split("train_lines", "' '")} WHERE {_NOT_BLANK}"""
@@ -37,7 +38,7 @@ FROM {_split("citation_lines", "chr(9)")} WHERE {_NOT_BLANK}"""
 
 INTEGER_FIELDS = f"""
 SELECT *, {_integer("text")} AS value FROM (
-    SELECT 'pub_year' AS field, f[2] AS text FROM {_PAPER_FIELDS} WHERE {_NOT_BLANK}
+    SELECT 'pub_year' AS field, f[2] AS text FROM {_PAPER_FIELDS} WHERE {_NOT_ONLY_CONTROLS}
     UNION ALL SELECT 'label', f[3] FROM {_split("train_lines", "' '")} WHERE {_NOT_BLANK})"""
 
 LINE_OUTCOMES = f"""

@@ -21,8 +21,11 @@ CITATION_SEPARATOR = "\t"
 COMMENT_MARK = "#"
 
 PAPER_FIELDS = ", ".join(f"{name} string" for name in PAPER_COLUMNS)
-# Surplus fields are ignored, but the parser gives up on a line that has more than maxColumns.
-PAPER_CSV_OPTIONS = {"header": "false", "quote": '"', "escape": "\\", "mode": "PERMISSIVE", "maxColumns": "1000000"}
+PAPER_CSV_OPTIONS = {"header": "false", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+# Spark's CSV parser fails on a line of more fields than this, so a longer line loses its surplus fields first.
+PARSER_MAX_FIELDS = 20_480
+_CSV_FIELD = r'(?:"(?:[^"\\]++|\\"|\\[^"\\])*+"|[^,"]*+)'
+_DECLARED_FIELDS = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{0,{len(PAPER_COLUMNS) - 1}}}"
 
 # The catalog table that archives the lines of each file.
 LINE_TABLES = {"papers": "paper_lines", "train": "train_lines", "test": "test_lines", "citations": "citation_lines"}
@@ -49,11 +52,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_paper_fields(spark: SparkSession, path: str) -> DataFrame:
-    """The paper CSV as six text columns. Empty and missing fields are null.
+    """The paper CSV as six text columns. Empty and missing fields are null, and any further ones are ignored.
 
-    Spark's CSV reader also takes a line of nothing but control characters for blank.
+    A line of nothing but spaces and control characters is skipped.
     """
-    return spark.read.schema(PAPER_FIELDS).options(**PAPER_CSV_OPTIONS).csv(path)
+    lines = read_lines(spark, path).where(F.col("line").rlike(r"[^\x00-\x20]"))
+    return lines.select(_paper_fields(F.col("line")).alias("paper")).select("paper.*")
 
 
 def read_papers(spark: SparkSession, path: str) -> DataFrame:
@@ -63,10 +67,16 @@ def read_papers(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_paper_lines(lines: DataFrame) -> DataFrame:
     """Add the columns of :func:`read_papers` beside each ``line``."""
-    parsed = lines.withColumn("paper", F.from_csv("line", PAPER_FIELDS, PAPER_CSV_OPTIONS))
+    parsed = lines.withColumn("paper", _paper_fields(F.col("line")))
     return parsed.select(*lines.columns, "paper.*").withColumn("pub_year", parse_int("pub_year"))
 
 
+def _paper_fields(line: Column) -> Column:
+    short_enough = F.octet_length(line) < PARSER_MAX_FIELDS
+    declared = F.when(short_enough, line).otherwise(F.regexp_extract(line, _DECLARED_FIELDS, 0))
+    return F.from_csv(declared, PAPER_FIELDS, PAPER_CSV_OPTIONS)
+
+
 def parse_pair_lines(lines: DataFrame, separator: str) -> DataFrame:
     """Add ``fields``, ``src``, ``dst`` and ``label`` beside each ``line``.
 

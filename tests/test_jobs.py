@@ -73,10 +73,11 @@ def test_worked_discovery_scores(spark, files):
 
 
 def test_links_match_the_truth_in_their_direction_or_in_either(spark, files):
-    links = spark.createDataFrame([("2", "1"), ("2", "3"), ("3", "1")], PAIR_SCHEMA)
-    truth = text_files.read_citations(spark, files.citations)
-    assert match_ground_truth(links, truth).collect() == [("2", "1")]
-    assert sorted(match_ground_truth(links, truth, directed=False).collect()) == [("2", "1"), ("2", "3")]
+    titles = title_sets(text_files.read_papers(spark, files.papers))
+    truth = spark.createDataFrame([("2", "3"), ("1", "3"), ("6", "4")], PAIR_SCHEMA)
+    assert match_ground_truth(TitleRule(), titles, truth).collect() == [("2", "3")]
+    either = match_ground_truth(TitleRule(), titles, truth, directed=False).collect()
+    assert sorted(either) == [("2", "3"), ("3", "1"), ("3", "1"), ("3", "2")]
 
 
 def test_discover_command_can_skip_papers_without_a_title(run, files):
@@ -129,11 +130,22 @@ def test_query_update_and_list_commands(run, awkward_catalog, tmp_path, capsys):
 def test_no_paper_line_breaks_the_reader(spark, tmp_path):
     # Deliberately corrupted lines, made up for the test.
     lines = ['1,1999,"never closed', '2,1999,a"b"c,"d"e', "3,1999,\\", '"', "," * 50_000, "#4,1999", "5,\x00"]
-    blank_to_the_csv_reader = ["", " \t", "\x00", "\f"]
-    (tmp_path / "papers").write_text("\n".join(lines + blank_to_the_csv_reader))
+    without_an_id = ["", " \t", "\x00", "\f"]
+    (tmp_path / "papers").write_text("\n".join(lines + without_an_id))
     assert len(text_files.read_papers(spark, str(tmp_path / "papers")).collect()) == len(lines)
 
 
+def test_surplus_fields_of_a_huge_line_are_ignored(spark, tmp_path):
+    # Deliberately oversized lines, made up for the test.
+    surplus, commas = ",x" * 1_100_000, 'a, \\"b\\", \\alpha ' * 40_000
+    lines = [f'1,1999,t,"a,b",,"{commas}"{surplus}', f'2,1999,"{commas}"', f'3,1999,"odd"quote{surplus}', f'4,"{surplus}']
+    (tmp_path / "papers").write_text("\n".join(lines))
+    papers = sorted(text_files.read_papers(spark, str(tmp_path / "papers")).collect())
+    text = commas.replace('\\"', '"')
+    assert papers[:2] == [("1", 1999, "t", "a,b", None, text), ("2", 1999, text, None, None, None)]
+    assert [paper.paper_id for paper in papers[2:]] == ["3", "4"]
+
+
 def test_classification_job_uses_every_row(spark, catalog, awkward_catalog):
     copies = Counter(row[0] for row in sql_rows(delivery_sql.PARSED_PAPERS, catalog) if row[0] is not None)
     cited = {frozenset(row[:2]) for row in sql_rows(delivery_sql.PARSED_CITATIONS, catalog)}
