@@ -56,8 +56,13 @@ class PaperProfiles:
             raise ValueError("These profiles were counted with other stop words or buckets than the weights.")
         return PaperProfiles(self.table, weights)
 
+    def needed_by(self, pairs: DataFrame) -> PaperProfiles:
+        """Only the profiles of the papers that some pairs name."""
+        ids = pairs.select(F.explode(F.array("src", "dst")).alias("paper_id")).distinct()
+        return PaperProfiles(materialize(self.table.join(materialize(ids), "paper_id", "left_semi")), self.weights)
+
     def compare(self, pairs: DataFrame, how: str = "inner", **extra: Column) -> DataFrame:
-        """Add the four symmetric ``FEATURES`` to each ``src, dst`` row, batch or stream.
+        """Add the four symmetric ``FEATURES`` to each ``src, dst`` row.
 
         The dot products are not normalised. With ``how="left"`` a pair with an unknown paper stays,
         and its features are 0. ``extra`` columns may use the profiles' ``src_*`` and ``dst_*``.

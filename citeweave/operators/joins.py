@@ -71,7 +71,7 @@ def attach_endpoints_salted(pairs: DataFrame, papers: DataFrame, how: str = "inn
     of any paper that would fill part of a task are dealt over several, and its row is copied to each.
     A sample only finds those papers and never affects the result. ``pairs`` is evaluated twice.
     """
-    if pairs.isStreaming or _is_broadcast(papers):
+    if _is_broadcast(papers):
         return attach_endpoints(spread(pairs), papers, how)
     salt_counts = F.broadcast(_hot_paper_salts(pairs))
     salts = F.coalesce("_salts", F.lit(1))

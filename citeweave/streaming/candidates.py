@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citeweave.operators.classifier import LinkModel
 from citeweave.operators.comparison import FEATURES, PaperProfiles
-from citeweave.streaming.running import start
+from citeweave.sources.stored import StoredTable
+from citeweave.streaming.running import start_batches
 
 
 class CandidateScores:
-    """A Parquet folder with one row per streamed pair.
+    """A stored table with one row per streamed pair.
 
-    The stream has no state, and its file sink commits each batch once.
+    The stream has no state. Each micro-batch picks out the profiles that it needs, so the catalog is
+    not shuffled, and deals the pairs of a hot paper over many tasks.
     """
 
     SCHEMA = (
@@ -23,22 +25,24 @@ class CandidateScores:
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+        self.folder = folder
+        self.table = StoredTable(spark, f"{folder}/scores", self.SCHEMA)
 
     def start(
         self, pairs: DataFrame, profiles: PaperProfiles, model: LinkModel, every: str | None = None
     ) -> StreamingQuery:
         """Score a stream of ``src, dst`` against a fixed catalog. A pair with an unknown paper stays, unscored."""
-        both_known = F.col("src_title").isNotNull() & F.col("dst_title").isNotNull()
-        scored = model.predict(pairs.select("src", "dst"), profiles, "left", known=both_known)
-        rows = scored.select(
-            "src",
-            "dst",
-            F.when(F.col("known"), "scored").otherwise("unknown_paper").alias("status"),
-            *(F.when(F.col("known"), F.col(name)).alias(name) for name in (*FEATURES, "probability", "prediction")),
-        )
-        return start(rows.writeStream.format("parquet").option("path", f"{self.folder}/scores"), self.folder, every)
+
+        def score(batch: DataFrame, label: str) -> None:
+            both_known = F.col("src_title").isNotNull() & F.col("dst_title").isNotNull()
+            scored = model.predict(batch, profiles.needed_by(batch), "left", known=both_known)
+            status = F.when(F.col("known"), "scored").otherwise("unknown_paper").alias("status")
+            figures = (*FEATURES, "probability", "prediction")
+            if_known = (F.when(F.col("known"), F.col(name)).alias(name) for name in figures)
+            self.table.append(scored.select("src", "dst", status, *if_known), label)
+
+        return start_batches(pairs.select("src", "dst"), score, self.folder, every)
 
     def read(self) -> DataFrame:
         """All committed rows."""
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/scores")
+        return self.table.read()

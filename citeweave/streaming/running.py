@@ -7,7 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from citeweave.runtime import materialize, scratch_scope
+from citeweave.runtime import materialize, scratch_scope, session_setting
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Takes a micro-batch and its label. A replayed batch has the same label, which stored tables skip.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -30,10 +33,14 @@ def start_batches(stream: DataFrame, handle: BatchHandler, folder: str, every: s
 
 
 def start_distinct_changes(changes: DataFrame, handle: BatchHandler, folder: str, every: str | None) -> StreamingQuery:
-    """Like :func:`start_batches`, with each ``change_id`` passed on once. The state holds only those ids."""
+    """Like :func:`start_batches`, with each ``change_id`` passed on once.
+
+    No change is ever too late, so the state holds all those ids. It is kept in RocksDB, off the heap.
+    """
 
     def on_batch(batch: DataFrame, label: str) -> None:
         # Computing the batch exactly once commits its state, even if the handler skips or rereads it.
         handle(materialize(batch), label)
 
-    return start_batches(changes.dropDuplicates(["change_id"]), on_batch, folder, every)
+    with session_setting(changes.sparkSession, STATE_STORE, ROCKSDB):
+        return start_batches(changes.dropDuplicates(["change_id"]), on_batch, folder, every)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -24,7 +25,7 @@ from citeweave.sources.stored import KeyedTable
 from citeweave.sources.text_files import restore_delivery
 from citeweave.streaming.candidates import CandidateScores
 from tests.awkward import awkward_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, hours, write_catalog, write_table
+from tests.helpers import assert_matches_sql, assert_same_rows, hours, settings, write_catalog, write_table
 
 PARTS = 3
 
@@ -155,16 +156,44 @@ def test_a_stream_resumes_after_stops_around_its_commits(spark, awkward_catalog,
     assert_matches_sql(run().read(), FINAL_RESULTS[stream], awkward_catalog)
 
 
-def test_streamed_scores_equal_batch_scores(spark, awkward_catalog, tmp_path):
+def test_streamed_scores_equal_batch_scores_despite_stops(spark, awkward_catalog, tmp_path, stop_at):
     inbox, tables = Catalog(spark, str(tmp_path / "inbox")), Catalog(spark, awkward_catalog)
     profiles = PaperProfiles.fit(tables.papers, tables.stop_words)
     model = train_model(profiles, tables.train_pairs, str(tmp_path / "model"))
-    scores = CandidateScores(spark, str(tmp_path / "job"))
+
+    def run():
+        scores = CandidateScores(spark, str(tmp_path / "job"))
+        scores.start(inbox.stream("test_pairs", files_per_batch=1), profiles, model).awaitTermination()
+        return scores.read()
+
     for part in range(PARTS):
         deliver(tmp_path / "inbox", part)
-        scores.start(inbox.stream("test_pairs"), profiles, model).awaitTermination()
-
-    rows = scores.read()
+    with stop_at("batch-0", after=True):
+        run()
+    with stop_at("batch-1"):
+        run()
+    rows = run()
     assert_same_rows(rows.select("src", "dst"), tables.test_pairs)
     assert_same_rows(rows.where("status = 'scored'").drop("status"), model.predict(tables.test_pairs, profiles))
     assert {row[2:] for row in rows.where("status <> 'scored'").collect()} == {("unknown_paper", *[None] * 6)}
+
+
+def test_a_hot_paper_in_a_stream_is_scored_by_all_tasks(spark, small_catalog, tmp_path):
+    tables = Catalog(spark, small_catalog)
+    profiles = PaperProfiles.fit(tables.papers, tables.stop_words)
+    model = train_model(profiles, tables.train_pairs, str(tmp_path / "model"))
+    ids = [row.paper_id for row in tables.papers.collect()]
+    write_table(tmp_path / "test_pairs.parquet", "test_pairs", [(src, dst) for src in ids for dst in ids[:100] + ids[:1] * 100])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        stream = Catalog(spark, str(tmp_path)).stream("test_pairs")
+        CandidateScores(spark, str(tmp_path / "job")).start(stream, profiles, model).awaitTermination()
+    loads = [pq.read_metadata(path).num_rows for path in (tmp_path / "job" / "scores").rglob("part-*.parquet")]
+    assert sum(loads) == 200 * len(ids) and max(loads) < sum(loads) / 3
+
+
+def test_a_query_resumes_from_a_lasting_store_with_its_state_in_rocksdb(spark, awkward_catalog, tmp_path):
+    for part in range(PARTS):
+        deliver(tmp_path / "inbox", part)
+        days = updates.stream_daily_citations(spark, str(tmp_path / "inbox"), str(tmp_path / "store"))
+    assert_matches_sql(days, updates_sql.DAILY_CITATIONS, awkward_catalog)
+    assert "RocksDB" in (tmp_path / "store" / "days" / "checkpoint" / "offsets" / str(PARTS - 1)).read_text()
