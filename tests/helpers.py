@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from citeweave.sources.catalog import SCHEMAS
 
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
+# Plan nodes that compare all rows with all others, or call Python once per row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def hours(count: float) -> datetime:
@@ -94,6 +98,31 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def only_scalable_plans() -> Iterator[None]:
+    """Fail if the plan of any table that is written or collected inside the block has an unscalable step."""
+    found = []
+
+    def checked(owner: type, name: str, frame_of: Callable = lambda frame: frame) -> AbstractContextManager:
+        action = getattr(owner, name)
+
+        def check_and_run(self, *arguments, **options):
+            plan = frame_of(self)._jdf.queryExecution().executedPlan().toString()
+            found.extend(step for step in UNSCALABLE_STEPS if step in plan)
+            return action(self, *arguments, **options)
+
+        return patch.object(owner, name, check_and_run)
+
+    with (
+        checked(DataFrameWriter, "parquet", lambda writer: writer._df),
+        checked(DataFrameWriter, "text", lambda writer: writer._df),
+        checked(ClassicDataFrame, "collect"),
+        checked(ClassicDataFrame, "toArrow"),
+    ):
+        yield
+    assert not found, found
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

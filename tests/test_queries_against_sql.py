@@ -20,7 +20,7 @@ from citeweave.plans import (
     updates,
     updates_sql,
 )
-from tests.helpers import assert_matches_sql, plan_of
+from tests.helpers import assert_matches_sql, only_scalable_plans
 
 STATED_QUERIES = [
     (delivery.read_papers, delivery_sql.PARSED_PAPERS),
@@ -107,16 +107,11 @@ STATED_QUERIES = [
 NAMES = [query.__name__ for query, _ in STATED_QUERIES]
 each_query = pytest.mark.parametrize(("query", "sql"), STATED_QUERIES, ids=NAMES)
 
-# Plan nodes that compare all rows with all others, or call Python once per row.
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 @each_query
 def test_on_generated_catalog(spark, small_catalog, query, sql):
-    result = query(spark, small_catalog)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, sql, small_catalog)
+    with only_scalable_plans():
+        assert_matches_sql(query(spark, small_catalog), sql, small_catalog)
 
 
 @each_query
