@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.jvm import file_count
 from citeweave.llm.chat import rotate_perspectives
 from citeweave.llm.columns import text_of, words
 from citeweave.llm.decontamination import find_contamination
@@ -35,7 +36,7 @@ END_OF_DOCUMENT_ID = 2
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder. A single small file is dealt over all cores."""
     table = spark.read.parquet(f"{folder}/{name}.parquet")
-    return spread(table) if len(table.inputFiles()) == 1 else table
+    return spread(table) if file_count(table) == 1 else table
 
 
 def stepped_weights(sources: Sequence[Source]) -> dict[Source, int]:
