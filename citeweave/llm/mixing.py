@@ -26,6 +26,8 @@ Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 SLABS_PER_TASK = 8
+MIN_SHARDS = 64
+WORDS_PER_SHARD = 4_000_000
 # Bounds the tree's table of sources by shards, which is broadcast.
 MAX_QUOTA_CELLS = 4_000_000
 # NumPy's hypergeometric sampler takes fewer than 1e9 items.
@@ -54,7 +56,7 @@ def plan_mix(
     source_column: str = "source",
     budget_share: float = 1.0,
     max_repeats: int = 3,
-    shards: int = 256,
+    shards: int | None = None,
     block_words: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
@@ -68,10 +70,12 @@ def plan_mix(
     Documents are taken whole, so a source misses its target by at most half of one document and a word, and
     its documents' numbers of copies differ by at most one. A null source is a source of its own. A text
     without words has size 0 and is never taken. Repeated rows and ids are separate documents. The result
-    depends on the rows and the seed, not on their order or partitioning. Choose ``shards`` so that one task
-    can sort a shard; too many sources times shards, or too many blocks, raise ``ValueError``.
+    depends on the rows and the seed, not on their order or partitioning.
+
+    By default the number of ``shards`` follows the size of the mix. Blocks are longer than ``block_words`` if
+    there would be over ``MAX_BLOCKS``. More sources times shards than ``MAX_QUOTA_CELLS`` raise ``ValueError``.
     """
-    if min(shards, block_words, max_repeats) < 1 or budget_share < 0:
+    if min(block_words, max_repeats, 1 if shards is None else shards) < 1 or budget_share < 0:
         raise ValueError("Shards, block size and repeats must be positive, and the budget must not be negative.")
     spark, text = documents.sparkSession, text_of(text_column)
     rank = F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(id_column), text), 1)
@@ -85,9 +89,12 @@ def plan_mix(
     )
     slab_sizes = carried.rows.groupBy("source", "slab").agg(F.sum("size").alias("slab_size"))
     slabs = materialize(slab_sizes.withColumn("slab_start", sum_before("slab_size", ["source"], ["slab"])))
-    sizes = _source_sizes(slabs, MAX_QUOTA_CELLS // shards)
+    sizes = _source_sizes(slabs, MAX_QUOTA_CELLS // (shards or MIN_SHARDS))
     targets = source_targets(sizes, weights(list(sizes)) if callable(weights) else weights, budget_share, max_repeats)
-    plan = spark.createDataFrame(_source_plan(sizes, targets, shards, block_words, np.random.default_rng(seed)))
+    mixed_words = math.ceil(sum(targets.values()))
+    shards = shards or min(max(mixed_words // WORDS_PER_SHARD, MIN_SHARDS), MAX_QUOTA_CELLS // max(len(sizes), 1))
+    block_words = max(block_words, mixed_words // MAX_BLOCKS + 1)
+    plan = spark.createDataFrame(_source_plan(sizes, targets, shards, block_words, seed))
 
     middle = F.col("slab_start") + sum_before("size", ["source", "slab"], ["rank"]) + F.expr("size DIV 2")
     planned = (
@@ -109,20 +116,21 @@ def mix_sources(
     source_column: str = "source",
     **options: Any,
 ) -> DataFrame:
-    """The mix that :func:`plan_mix` describes: one row for each copy, with its ``epoch``, ``shard`` and ``shuffle_key``.
+    """The mix of :func:`plan_mix`: one row for each copy, with its ``epoch``, ``shard`` and ``shuffle_key``.
 
     A shard lies in one partition, in the order of ``shuffle_key``.
     """
     carried = Carried(documents, doc_id=named(id_column), text=named(text_column), source=named(source_column))
     copies = plan_mix(carried.rows, weights, **options).select(*carried.aliases, F.inline("copies"))
-    shuffled = copies.repartition("shard").sortWithinPartitions("shard", "shuffle_key")
+    dealt = copies.repartitionById(task_count(documents.sparkSession), "shard")
+    shuffled = dealt.sortWithinPartitions("shard", "shuffle_key")
     return carried.restore(shuffled, "epoch", "shard", "shuffle_key")
 
 
 def source_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], budget_share: float, max_repeats: int
 ) -> dict[Source, Fraction]:
-    """Share the budget by weight. A target stops at ``max_repeats`` times its source, and the excess is shared again."""
+    """Share the budget by weight. A target stops at ``max_repeats`` times its source; the excess is shared again."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("Weights must not be negative.")
     weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
@@ -142,7 +150,8 @@ def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -
     left_shards = shards // 2
     each, extra = divmod(int(quotas.sum()), shards)
     left = random.multivariate_hypergeometric(quotas, each * left_shards + min(extra, left_shards))
-    return np.vstack([split_quotas(left, left_shards, random), split_quotas(quotas - left, shards - left_shards, random)])
+    halves = [(left, left_shards), (quotas - left, shards - left_shards)]
+    return np.vstack([split_quotas(*half, random) for half in halves])
 
 
 def _source_sizes(slabs: DataFrame, max_sources: int) -> dict[Source, int]:
@@ -153,20 +162,19 @@ def _source_sizes(slabs: DataFrame, max_sources: int) -> dict[Source, int]:
 
 
 def _source_plan(
-    sizes: Mapping[Source, int], targets: Mapping[Source, Fraction], shards: int, block_words: int, random: np.random.Generator
+    sizes: Mapping[Source, int], targets: Mapping[Source, Fraction], shards: int, block_words: int, seed: int
 ) -> pa.Table:
     """One row for each source, with an affine permutation of its blocks and the first draw of every shard."""
     quotas = np.array([-(-round(targets[source]) // block_words) for source in sizes], np.int64)
-    if quotas.sum() > MAX_BLOCKS:
-        raise ValueError(f"The mix has over {MAX_BLOCKS} blocks; choose a larger block_words.")
+    random = np.random.default_rng(seed)
     dealt = split_quotas(quotas, shards, random)
     rows = []
     for source, blocks, first_draws in zip(sizes, quotas.tolist(), (dealt.cumsum(axis=0) - dealt).T):
         multiplier, increment = random.integers(1, MAX_BLOCKS, 2).tolist()
         while blocks and math.gcd(multiplier, blocks) > 1:
             multiplier += 1
-        target = targets[source]
-        row = ((source,), sizes[source], float(target), round(target), blocks, multiplier, increment, first_draws.tolist())
+        size, target = sizes[source], targets[source]
+        row = ((source,), size, float(target), round(target), blocks, multiplier, increment, first_draws.tolist())
         rows.append(dict(zip(PLAN_SCHEMA.names, row)))
     return pa.Table.from_pylist(rows, PLAN_SCHEMA)
 
@@ -190,7 +198,8 @@ def _copies(block_words: int, max_repeats: int, shards: int) -> Column:
 
 def _last_at_most(ascending: Column, length: int, value: Column) -> Column:
     """Binary search for the last index whose entry is at most ``value``; the first entry must be."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        strides, F.lit(0), lambda index, stride: F.when(F.get(ascending, index + stride) <= value, index + stride).otherwise(index)
-    )
+
+    def advance(index: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, index + stride) <= value, index + stride).otherwise(index)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(length.bit_length()))]), F.lit(0), advance)
