@@ -61,13 +61,10 @@ def rotate_perspectives(
     """
     if max_turns < 1:
         raise ValueError("A part needs at least one turn.")
-    number = named(turn_column).cast("long")
-    part = F.struct(
-        named(conversation_column).alias("conversation"), floor_divide(F.coalesce(number, F.lit(0)), max_turns).alias("stretch")
-    )
-    message = F.struct(
-        number.alias("turn"), named(speaker_column).cast("string").alias("speaker"), text_of(text_column).alias("content")
-    )
+    number, speaker = named(turn_column).cast("long"), named(speaker_column).cast("string")
+    stretch = floor_divide(F.coalesce(number, F.lit(0)), max_turns)
+    part = F.struct(named(conversation_column).alias("conversation"), stretch.alias("stretch"))
+    message = F.struct(number.alias("turn"), speaker.alias("speaker"), text_of(text_column).alias("content"))
     place = F.struct(part.alias("part"), number.alias("turn"))
     messages = turns.select(place, message).toDF("place", "message")
 
@@ -77,10 +74,10 @@ def rotate_perspectives(
         .groupBy("place.part", F.coalesce(floor_divide(position, max_turns), F.lit(0)).alias("piece"))
         .agg(F.sort_array(F.collect_set("message")).alias("messages"))
     )
-    is_system = F.lit(list(system_speakers)).cast("array<string>")
-    participants = F.array_except(F.array_compact("messages.speaker"), is_system)
+    system = F.lit(list(system_speakers)).cast("array<string>")
+    participants = F.array_except(F.array_compact("messages.speaker"), system)
     perspective = F.col("perspective")
-    segments = F.transform("messages", lambda message: _segment(message, perspective, is_system, template))
+    segments = F.transform("messages", lambda message: _segment(message, perspective, system, template))
     return (
         dialogues.select("*", F.explode_outer(participants).alias("perspective"))
         .withColumn("rendered", let(segments, _rendered))
@@ -123,9 +120,11 @@ def _rendered(segments: Column) -> Column:
         start = state["offset"] + F.length(segment["head"])
         end = start + F.length(segment["body"])
         extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("offset"), F.when(segment["own"], extended).otherwise(state["spans"]).alias("spans"))
+        spans = F.when(segment["own"], extended).otherwise(state["spans"])
+        return F.struct((end + 1).alias("offset"), spans.alias("spans"))
 
-    nothing_yet = F.struct(F.lit(0).alias("offset"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
+    no_spans = F.array().cast("array<struct<start: int, end: int>>")
+    nothing_yet = F.struct(F.lit(0).alias("offset"), no_spans.alias("spans"))
     lines = F.transform(segments, lambda segment: F.concat(segment["head"], segment["body"], F.lit("\n")))
     return F.struct(
         F.concat_ws("", lines).alias("text"),

@@ -85,7 +85,9 @@ def find_contamination(
     return carried.restore(flat, *FINDINGS.names, "contaminated")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", **options: Any) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, *, text_column: str = "text", **options: Any
+) -> DataFrame:
     """The unchanged rows in which :func:`find_contamination`, given ``options``, finds nothing."""
     carried = Carried(documents, text=named(text_column))
     return carried.restore(find_contamination(carried.rows, benchmark, **options).where("NOT contaminated"))

@@ -83,7 +83,8 @@ class SuffixTreeModel:
         if not 0 < min_share <= 1 or smoothing <= 0:
             raise ValueError("min_share must lie in (0, 1], and smoothing must be positive.")
         texts = documents.select(text_of(text_column).alias("text"))
-        counted = texts.mapInArrow(_count_tokens, "token binary, count long").groupBy("token").agg(total("count").alias("count"))
+        partial_counts = texts.mapInArrow(_count_tokens, "token binary, count long")
+        counted = partial_counts.groupBy("token").agg(total("count").alias("count"))
         token_counts, sizes = materialize_measured(counted, tokens=total("count"), distinct=F.count("*"))
         is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * sizes["tokens"]))
         alphabet = token_counts.where(is_frequent & (F.length("token") <= MAX_SYMBOL_BYTES)).toArrow().sort_by("token")
@@ -104,13 +105,15 @@ class SuffixTreeModel:
         seen c times among N of V kinds has the probability ``(c + 0.5) / (N + 0.5 * (V + 1))``. A null or empty
         text is just the end token. A model fitted on no rows gives every text the score 0.
         """
-        carried = Carried(documents, head=self._score_frequent(text_of(text_column)), row=F.monotonically_increasing_id())
+        head = self._score_frequent(text_of(text_column))
+        carried = Carried(documents, head=head, row=F.monotonically_increasing_id())
         carried.leave_behind(text_column)
         scored = materialize(carried.rows.select(*carried.aliases, "row", "head.*"))
+        log_count = F.log10(F.col("count") + ROOT_PSEUDO_COUNT)
         rare = (
             lookup(scored.select("row", F.explode("rare").alias("token")), self.token_counts, "token")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + ROOT_PSEUDO_COUNT)).alias("rare_log_counts"))
+            .agg(F.count("*").alias("n_rare"), F.sum(log_count).alias("rare_log_counts"))
         )
         base_score = (
             F.col("log_counts")
@@ -186,7 +189,8 @@ def _grow(
     if deeper:
         retained[suffix[deeper[0].retained]] = True
     boost = (lift - escape[context]) * retained[context]
-    return Level(keys[0], retained, np.append(escape * retained, 0) / math.log(10), np.append(boost, 0) / math.log(10)), *deeper
+    escape, boost = (np.append(logs, 0) / math.log(10) for logs in (escape * retained, boost))
+    return Level(keys[0], retained, escape, boost), *deeper
 
 
 def _tokens(texts: pa.Array) -> Words:

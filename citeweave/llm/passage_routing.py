@@ -46,10 +46,13 @@ def candidate_passages(texts: DataFrame, window_words: int) -> DataFrame:
     is_ordinary = F.col("uses") <= MAX_ANCHOR_USES
     group = F.shiftright("first_place", GROUP_BITS)
     anchor_words = max(window_words // 3, 1)
-    passages = materialize_with(_route, whole, window_words, anchor_words, F.when(is_ordinary, group).otherwise(0), is_ordinary)
+    ordinary_group = F.when(is_ordinary, group).otherwise(0)
+    passages = materialize_with(_route, whole, window_words, anchor_words, ordinary_group, is_ordinary)
+
     crowded = passages.where("NOT in_reference").select(*KEY, "text")
     is_outermost = F.expr("place IN (first_place, last_place)")
-    return passages.where("in_reference").union(materialize_with(_route, crowded, window_words, window_words, group, is_outermost))
+    rerouted = materialize_with(_route, crowded, window_words, window_words, group, is_outermost)
+    return passages.where("in_reference").union(rerouted)
 
 
 def _route(texts: DataFrame, window_words: int, anchor_words: int, group: Column, in_reference: Column) -> DataFrame:
@@ -83,7 +86,8 @@ def _anchor_runs(batch: pa.RecordBatch, window_words: int, anchor_words: int) ->
     windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - window_words + 1, 0))
     if not len(windows):
         return
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64).take(codes)
+    distinct_words = vocabulary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct_words), np.uint64).take(codes)
     ngrams = np.zeros(len(hashes) - anchor_words + 1, np.uint64)
     for shift in range(anchor_words):
         ngrams *= HASH_MULTIPLIER

@@ -89,7 +89,7 @@ def assess_quality(
     return carried.restore(judged, *judged.columns[len(carried.aliases) :])
 
 
-def drop_low_quality(documents: DataFrame, text_column: str = "text", **options: Any) -> DataFrame:
+def drop_low_quality(documents: DataFrame, *, text_column: str = "text", **options: Any) -> DataFrame:
     """The unchanged rows that :func:`assess_quality`, given ``options``, keeps."""
     carried = Carried(documents, text=named(text_column))
     return carried.restore(assess_quality(carried.rows, **options).where("kept"))
@@ -124,7 +124,8 @@ def _repeated_word_count(all_words: Column) -> Column:
     shifts = range(REPEAT_WINDOW_WORDS)
 
     def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(all_words[start + shift] for shift in shifts)).alias("words"), start.alias("start"))
+        joined = F.concat_ws(" ", *(all_words[start + shift] for shift in shifts))
+        return F.struct(joined.alias("words"), start.alias("start"))
 
     def covered_words(windows: Column) -> Column:
         def of_both(rank: Column) -> Column:

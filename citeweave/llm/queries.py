@@ -64,7 +64,9 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def stored_token_ids(spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def stored_token_ids(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write all documents as grammar-compressed token ids, and report each document as read back from the files.
 
     The store goes to ``output``, or else to a scratch folder. ``tokenizers`` is the local folder of the
@@ -118,7 +120,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", held_out, "text")
     model = SuffixTreeModel.fit(documents.where("NOT held_out"))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return model.score(documents).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = model.score(documents)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.columns import total
 from citeweave.llm.columns import Carried, named, sum_before, text_of, word_count
 from citeweave.operators.joins import lookup
-from citeweave.runtime import discard, materialize, materialize_measured, materialize_with, task_count
+from citeweave.runtime import discard, materialize, materialize_with, measure, task_count
 
 DIMENSIONS = ("size", "tokens", "rows")
 ROW_OVERHEAD_BYTES = 8
@@ -60,14 +60,15 @@ def assign_shards(
         tokens=F.greatest(named(token_column).cast("long"), F.lit(0)) if token_column else word_count(text),
         rows=F.lit(1),
     )
-    loads, totals = materialize_measured(carried.rows.drop(*carried.aliases), **{name: total(name) for name in DIMENSIONS})
+    loads = materialize(carried.rows.drop(*carried.aliases))
+    totals = measure(loads, **{name: total(name) for name in DIMENSIONS})
     capacity = {name: max(totals[name], 1) / shards for name in DIMENSIONS}
     unit = _packing_unit(loads, capacity["size"] * (1 + max_overflow), shards)
     lanes = totals["rows"] // max(lane_rows, 64 * shards) + 1
     placement = materialize_with(_place, loads.withColumn("unit", unit), capacity, shards, lanes)
 
     slab_sizes = lookup(loads.withColumn("unit", unit), placement, "unit").groupBy("shard", "slab").count()
-    slab_starts = materialize(slab_sizes.select("shard", "slab", sum_before("count", ["shard"], ["slab"]).alias("start")))
+    slab_starts = materialize(slab_sizes.withColumn("start", sum_before("count", ["shard"], ["slab"])))
     discard(loads)
     placed = lookup(carried.rows.withColumn("unit", unit), placement, "unit")
     # There are at most SLABS_PER_TASK slabs for each task and one more for each shard.
@@ -118,7 +119,8 @@ def _place(loads: DataFrame, capacity: dict[str, float], shards: int, lanes: int
         vectors = _vectors(lane)
         # Each lane breaks ties from a different shard, so that their leftovers do not pile up in one.
         order = np.roll(np.arange(shards, dtype=np.int32), lane["lane"][0].as_py())
-        return pa.table({"unit": lane["unit"], "shard": order[pack_vectors(vectors, shares[order] * vectors.sum(axis=0))]})
+        bins = pack_vectors(vectors, shares[order] * vectors.sum(axis=0))
+        return pa.table({"unit": lane["unit"], "shard": order[bins]})
 
     light = units.where(~is_heavy).withColumn("lane", F.pmod("unit", F.lit(lanes)))
     schema = "unit long, shard int"

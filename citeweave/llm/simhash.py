@@ -120,8 +120,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_bucket: int =
 
 def _row_key(id_column: str, text_column: str) -> Column:
     """Identifies a row by id and text, and orders rows by id with nulls last."""
-    own_id = named(id_column)
-    return F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), F.xxhash64(text_of(text_column)).alias("digest"))
+    own_id, digest = named(id_column), F.xxhash64(text_of(text_column))
+    return F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), digest.alias("digest"))
 
 
 def _signed(documents: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
@@ -157,7 +157,7 @@ def _probing(probes: DataFrame, width: int, max_distance: int) -> DataFrame:
         for bits in combinations(range(width), radius)
     ]
     flipped = (
-        probes.selectExpr("fingerprint", "target", "open_from", f"inline(array({', '.join(flips)})) AS (half, flip, need)")
+        probes.selectExpr("*", f"inline(array({', '.join(flips)})) AS (half, flip, need)")
         .where(f"need <= {max_distance} - bit_count(fingerprint ^ target)")
         .withColumn("flipped", F.expr(f"target ^ shiftleft(flip, open_from + half * {width})"))
         # Both ends of a pair would find each other by the same flips; only the end that they lower looks.

@@ -78,11 +78,14 @@ def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int, max_broa
     reference_words = total(F.when(F.col("in_reference"), F.col("n_words")))
     shard_count = measure(passages, words=reference_words)["words"] // shard_words + 1
     passages = passages.withColumn("shard", F.pmod(F.xxhash64("group"), F.lit(shard_count)))
-    shards = materialize(passages.groupBy("shard").agg(reference_words.alias("held"), F.sum("n_words").alias("streamed")))
+    shards = materialize(
+        passages.groupBy("shard").agg(reference_words.alias("held"), F.sum("n_words").alias("streamed"))
+    )
 
     busiest = shards.orderBy(F.desc("streamed"), "shard").take(MAX_BROADCAST_SHARDS)
     held_so_far = accumulate(row.held for row in busiest)
-    is_broadcast = F.col("shard").isin([row.shard for row, held in zip(busiest, held_so_far) if held <= max_broadcast_words])
+    within_limit = [row.shard for row, held in zip(busiest, held_so_far) if held <= max_broadcast_words]
+    is_broadcast = F.col("shard").isin(within_limit)
     lanes = shards.select("shard", F.ceil(F.col("streamed") / (STREAMED_SHARDS_PER_LANE * shard_words)).alias("lanes"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, digest long, first_word int, end_word int"
     spans = _match_broadcast(passages.where(is_broadcast), min_words, schema).union(
@@ -130,14 +133,15 @@ def _automaton(reference: pa.Table) -> SuffixAutomaton:
 
 
 def _matches(passages: pa.Table | pa.RecordBatch, automata: Iterable[SuffixAutomaton], min_words: int) -> pa.Table:
-    """The maximal spans, in words of the document, over which each passage's matching statistics reach ``min_words``."""
-    found = []
-    for row, (automaton, offset, text) in enumerate(zip(automata, passages["offset"].to_pylist(), as_bytes(passages["text"]))):
+    """The maximal spans, in words of the document, of the matches that reach ``min_words`` in each passage."""
+    found, offsets = [], passages["offset"].to_pylist()
+    for row, (text, offset, automaton) in enumerate(zip(as_bytes(passages["text"]), offsets, automata)):
         statistics = enumerate(automaton.matching_statistics(text.split()), offset + 1)
         longest_from = {end - length: end for end, length in statistics if length >= min_words}
         found += [(row, *span) for span in merge_spans(longest_from.items())]
     rows, firsts, ends = np.array(found, np.int32).reshape(-1, 3).T
-    return pa.table({"id": passages["id"].take(rows), "digest": passages["digest"].take(rows), "first_word": firsts, "end_word": ends})
+    keys = {name: passages[name].take(rows) for name in ("id", "digest")}
+    return pa.table({**keys, "first_word": firsts, "end_word": ends})
 
 
 def _removal(text: Column, spans: Column) -> Column:

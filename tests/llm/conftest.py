@@ -9,7 +9,8 @@ from tests.llm.corpora import ODD_DOCUMENTS, prose, write_corpus
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
-    benchmark = [(1, prose(908, 15).title()), (1, "ONE!"), (20, "ha " * 12), (3, "ha, ha"), (4, None), (5, "?!"), (None, "😀")]
+    benchmark = [(1, prose(908, 15).title()), (1, "ONE!"), (20, "ha " * 12), (3, "ha, ha")]
+    benchmark += [(4, None), (5, "?!"), (None, "😀")]
     return write_corpus(tmp_path_factory.mktemp("odd_corpus"), documents=ODD_DOCUMENTS, benchmark=benchmark)
 
 

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMAS = {
-    "documents": pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string())]),
-    "benchmark": pa.schema([("item_id", pa.int64()), ("text", pa.string())]),
-    "conversations": pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("text", pa.string())]),
+    "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}),
+    "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
+    "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
 }
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 SYLLABLES = "ba ché do fu gri ho ju ka lö mi no pe ra si tu".split()
 # Names that the operators use for working columns, and one that needs quoting.
-CLASHING_NAMES = "id row digest position line count group unit slab rank found head verdict _route _carried_0 a.`b".split()
+CLASHING_NAMES = "id row digest position count group unit slab rank found head verdict _route _carried_0 a.`b".split()
 
 
 def prose(seed: int, words: int, line_words: int = 12) -> str:
@@ -71,7 +71,8 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def read_rows(folder: str, name: str = "documents") -> list[tuple]:
     """A corpus table as tuples."""
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=SCHEMAS[name].names).to_pylist()]
+    table = pq.read_table(f"{folder}/{name}.parquet", columns=SCHEMAS[name].names)
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def with_clashing_columns(table: DataFrame, *more: str) -> DataFrame:

@@ -30,9 +30,10 @@ def test_renderings_equal_those_of_a_loop(spark, medium_catalog):
 
 
 def test_three_speakers_give_three_examples(spark):
-    turns = [(7, 3, "cy", "ok"), (7, 0, "system", "be kind"), (7, 1, "ana", "hé 😀"), (7, 2, "bo b", "hi"), (7, 4, "ana", "bye")]
-    rows = {row.perspective: row for row in rotate_perspectives(frame(spark, turns, "conversations"), template=SHORT).collect()}
-    assert rows["ana"].text == "<s>sys\nbe kind</s>\n<s>me\nhé 😀</s>\n<s>@bo_b\nhi</s>\n<s>@cy\nok</s>\n<s>me\nbye</s>\n"
+    turns = [(7, 3, "cy", "ok"), (7, 0, "system", "chat"), (7, 1, "ana", "hé 😀"), (7, 2, "bo b", "hi")]
+    table = frame(spark, [*turns, (7, 4, "ana", "bye")], "conversations")
+    rows = {row.perspective: row for row in rotate_perspectives(table, template=SHORT).collect()}
+    assert rows["ana"].text == "<s>sys\nchat</s>\n<s>me\nhé 😀</s>\n<s>@bo_b\nhi</s>\n<s>@cy\nok</s>\n<s>me\nbye</s>\n"
     assert rows["ana"].turn_mask == [False, True, False, False, True]
     assert {name: trained_on(row) for name, row in rows.items()} == {
         "ana": ["hé 😀</s>", "bye</s>"],

@@ -20,7 +20,8 @@ from tests.llm.test_token_store import definition
 
 
 def contamination(table, id_column, text_column):
-    return find_contamination(table, frame(table.sparkSession, [(1, prose(1, 12))], "benchmark"), text_column=text_column)
+    benchmark = frame(table.sparkSession, [(1, prose(1, 12))], "benchmark")
+    return find_contamination(table, benchmark, text_column=text_column)
 
 
 def language_model(table, id_column, text_column):

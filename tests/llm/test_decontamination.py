@@ -39,7 +39,7 @@ def test_hits_equal_a_look_up_of_every_window(spark, corpus):
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
-    benchmark = spark.createDataFrame([("q", "What is six times seven?", "Forty-two")], "key string, question string, answer string")
+    benchmark = spark.createDataFrame([("q", "What is six times seven?", "Forty-two")], ["key", "question", "answer"])
     text = "Été 😀 -- WHAT is\n six  times seven... forty twofold? Forty, two."
     found = find_contamination(
         frame(spark, [(1, text)]), benchmark, item_id_column="key", item_text_columns=("question", "answer")

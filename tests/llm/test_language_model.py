@@ -35,8 +35,8 @@ class PlainTree:
         for context, tokens in self.successors.items():
             seen = {token: self.counts[*context, token] for token in tokens}
             seen["never seen"] = self.counts[context] - sum(seen.values())
-            lifts = (n * math.log(self.chance(context, token) / self.chance(context[1:], token)) for token, n in seen.items())
-            if sum(lifts) > len(tokens) * math.log(self.tokens):
+            lift = {token: self.chance(context, token) / self.chance(context[1:], token) for token in seen}
+            if sum(seen[token] * math.log(lift[token]) for token in seen) > len(tokens) * math.log(self.tokens):
                 self.retained.update(context[start:] for start in range(len(context)))
 
     @cache
@@ -61,18 +61,21 @@ class PlainTree:
 
 def test_scores_equal_those_of_a_tree_of_dictionaries(spark, corpus):
     documents = [
-        (doc_id, doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1, text) for doc_id, text, _ in read_rows(corpus)
+        (doc_id, doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1, text)
+        for doc_id, text, _ in read_rows(corpus)
     ]
     tree = PlainTree([text for _, held_out, text in documents if not held_out])
     expected = []
     for doc_id, held_out, text in documents:
         known = [(token,) in tree.counts for token in tokens_of(text)]
-        expected.append((doc_id, held_out, len(known), sum(known), tree.tokens, tree.score(text, 0), tree.score(text, 3)))
+        scores = tree.score(text, depth=0), tree.score(text, depth=3)
+        expected.append((doc_id, held_out, len(known), sum(known), tree.tokens, *scores))
 
     def in_order(rows):
         return sorted(map(tuple, rows), key=lambda row: (repr(row[:5]), row[5]))
 
-    for actual, wanted in zip(in_order(language_model_scores(spark, corpus).collect()), in_order(expected), strict=True):
+    scored = language_model_scores(spark, corpus).collect()
+    for actual, wanted in zip(in_order(scored), in_order(expected), strict=True):
         assert actual[:5] == wanted[:5] and actual[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
 

@@ -33,7 +33,8 @@ def test_lines_match_apart_from_outer_space_and_ascii_case(spark):
     first = "all rights reserved\nété à la mer\nnine char\nall rights reserved"
     second = "nine char\n\tALL Rights reserved\r\nÉTÉ À LA MER\n\nall rights reserved"
     result = remove_repeated_lines(frame(spark, [(2, second), (1, first)])).orderBy("doc_id").collect()
-    assert [(row.dropped_lines, row.kept_text) for row in result] == [([], first), ([1, 4], "nine char\nÉTÉ À LA MER\n")]
+    assert [row.dropped_lines for row in result] == [[], [1, 4]]
+    assert [row.kept_text for row in result] == [first, "nine char\nÉTÉ À LA MER\n"]
 
 
 def test_a_higher_threshold_can_remove_a_line_everywhere(spark):

@@ -15,8 +15,8 @@ from tests.llm.corpora import bag, frame, prose, read_rows, windows_of, words_of
 
 def counted(doc_id, text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
-    uses = Counter(windows_of(words, 3))
-    repeated = {start + shift for start, window in enumerate(windows_of(words, 3)) if uses[window] > 1 for shift in range(3)}
+    uses = Counter(windows := windows_of(words, 3))
+    repeated = {start + shift for start, window in enumerate(windows) if uses[window] > 1 for shift in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
@@ -55,7 +55,8 @@ def test_a_custom_table_has_inclusive_limits(spark):
 
 def test_verdicts_agree_with_the_labels(spark, medium_catalog):
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{medium_catalog}/labels.parquet").to_pylist()}
-    judged = [row for row in quality_verdicts(spark, medium_catalog).collect() if row.doc_id in labels and row.n_words >= 50]
+    long_enough = quality_verdicts(spark, medium_catalog).where("n_words >= 50").collect()
+    judged = [row for row in long_enough if row.doc_id in labels]
     assert sum(row.kept == labels[row.doc_id] for row in judged) >= 0.99 * len(judged) > 300
 
 

@@ -73,7 +73,8 @@ def test_the_threshold_is_exact_and_other_white_space_stays(spark):
 def test_matching_statistics_give_the_longest_repeated_suffix(passages, query):
     runs = Counter(text[start:end] for text in passages for end in range(len(text) + 1) for start in range(end))
     expected = [
-        max((end - start for start in range(end) if runs[query[start:end]] > 1), default=0) for end in range(1, len(query) + 1)
+        max((end - start for start in range(end) if runs[query[start:end]] > 1), default=0)
+        for end in range(1, len(query) + 1)
     ]
     automaton = SuffixAutomaton.from_bytes(SuffixAutomaton.of(passages).to_bytes())
     assert list(automaton.matching_statistics(query)) == expected

@@ -23,6 +23,7 @@ from tests import helpers
 from tests.llm.corpora import bag, frame, prose, read_rows
 
 FRAGMENTS = [*"aZ7.,'s!é😀 \n\t\r\x00\x1c\x85\xa0   　", "  ", "'ll", "...", "<|endoftext|>", "word"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text()
 
 
 @cache
@@ -63,7 +64,7 @@ def test_any_range_of_ids_can_be_read_across_shards_and_parts(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=500)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=5))
+@given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_cached_encoding_equals_encoding_whole_texts(name, texts):
     library, cached = both_encoders(name)
     ids, bounds = cached.encode(pa.array(texts))
