@@ -46,7 +46,8 @@ def cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_delivery(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the good lines into typed tables, quarantine the rest, and count lines per outcome."""
-    return ingest.ingest_delivery(spark, restore_delivery(Catalog(spark, data_dir)), store_path(spark, store, "ingested"))
+    files = restore_delivery(Catalog(spark, data_dir))
+    return ingest.ingest_delivery(spark, files, store_path(spark, store, "ingested"))
 
 
 @releases_scratch

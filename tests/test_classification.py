@@ -151,8 +151,8 @@ def test_restored_links_are_untried_pairs_and_often_true(spark, medium_catalog,
     years = dict(sql_rows("SELECT paper_id, pub_year FROM papers", medium_catalog))
     for src, dst, _ in restored:
         assert src < dst if len({years[src], years[dst]} - {None}) < 2 else years[src] > years[dst]
-    written = spark.read.parquet(str(tmp_path / "network")).collect()
-    assert {frozenset(row[:2]): row.status for row in written} == dict.fromkeys(known, "known") | dict.fromkeys(pairs, "restored")
+    written = {frozenset(row[:2]): row.status for row in spark.read.parquet(str(tmp_path / "network")).collect()}
+    assert written == dict.fromkeys(known, "known") | dict.fromkeys(pairs, "restored")
 
 
 def test_a_network_without_candidates_is_completed_with_what_is_left(spark, tmp_path):

@@ -138,7 +138,7 @@ def test_no_paper_line_breaks_the_reader(spark, tmp_path):
 def test_surplus_fields_of_a_huge_line_are_ignored(spark, tmp_path):
     # Deliberately oversized lines, made up for the test.
     surplus, commas = ",x" * 1_100_000, 'a, \\"b\\", \\alpha ' * 40_000
-    lines = [f'1,1999,t,"a,b",,"{commas}"{surplus}', f'2,1999,"{commas}"', f'3,1999,"odd"quote{surplus}', f'4,"{surplus}']
+    lines = [f'1,1999,t,"a,b",,"{commas}"{surplus}', f'2,1999,"{commas}"', f'3,"odd"quote{surplus}', f'4,"{surplus}']
     (tmp_path / "papers").write_text("\n".join(lines))
     papers = sorted(text_files.read_papers(spark, str(tmp_path / "papers")).collect())
     text = commas.replace('\\"', '"')

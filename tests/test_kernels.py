@@ -34,14 +34,16 @@ def filed_under_every_key(sets, longest):
             depth = 1 + term % longest
             for later in combinations(range(first + 1, len(extended)), depth - 1):
                 key = zlib.crc32(repr([term, *(extended[position] for position in later)]).encode())
-                rows.append({"group": group, "terms": terms, "position": (first, *later)[-1], "depth": depth, "key": key})
+                rows.append(dict(zip(TILE_SCHEMA.names, (group, terms, (first, *later)[-1], depth, key))))
     return pa.Table.from_pylist(rows, TILE_SCHEMA)
 
 
 @pytest.mark.parametrize("longest", [1, 3])
 @repeatable
 @given(SETS, SETS, st.integers(0, 9), st.booleans(), st.sampled_from([1e-9, 1, 1e9]), st.sampled_from([50, 1_000_000]))
-def test_each_similar_pair_is_found_once_however_far_guesses_extend(longest, sets_a, sets_b, tenths, ordered, cost, step):
+def test_each_similar_pair_is_found_once_however_far_guesses_extend(
+    longest, sets_a, sets_b, tenths, ordered, cost, step
+):
     sets_b = sets_a if ordered else sets_b
     left, right = filed_under_every_key(sets_a, longest), filed_under_every_key(sets_b, longest)
     bound, found = Fraction(tenths, 10), []

@@ -183,7 +183,8 @@ def test_a_hot_paper_in_a_stream_is_scored_by_all_tasks(spark, small_catalog, tm
     profiles = PaperProfiles.fit(tables.papers, tables.stop_words)
     model = train_model(profiles, tables.train_pairs, str(tmp_path / "model"))
     ids = [row.paper_id for row in tables.papers.collect()]
-    write_table(tmp_path / "test_pairs.parquet", "test_pairs", [(src, dst) for src in ids for dst in ids[:100] + ids[:1] * 100])
+    pairs = [(src, dst) for src in ids for dst in ids[:100] + ids[:1] * 100]
+    write_table(tmp_path / "test_pairs.parquet", "test_pairs", pairs)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         stream = Catalog(spark, str(tmp_path)).stream("test_pairs")
         CandidateScores(spark, str(tmp_path / "job")).start(stream, profiles, model).awaitTermination()

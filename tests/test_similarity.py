@@ -80,7 +80,8 @@ def test_a_huge_group_of_copies_is_counted_without_listing_its_pairs(spark):
 
 def test_links_among_a_huge_group_of_copies_are_judged_without_listing_them(spark, tmp_path):
     papers = [(str(number), 2000 + number % 2, "erratum") for number in range(300_000)] + [("x", 2000, "other")]
-    folder = write_catalog(tmp_path, papers=papers, citations=[("1", "0")] * 5000 + [("2", "0"), ("0", "1"), ("x", "0")])
+    citations = [("1", "0")] * 5000 + [("2", "0"), ("0", "1"), ("x", "0")]
+    folder = write_catalog(tmp_path, papers=papers, citations=citations)
     assert discovery.link_counts(spark, folder).collect() == [(300_000 * 299_999, 5003, 10_001)]
     assert Counter(discovery.match_ground_truth(spark, folder).collect()) == {("1", "0"): 10_000, ("2", "0"): 1}
 

@@ -55,7 +55,9 @@ def test_a_huge_family_of_near_copies_is_searched_through_representatives(spark,
     members, words = 50_000, 12
     shared = f"concat_ws(' ', transform(array_remove(sequence(0L, {words - 1}), id % {words}), word -> 'w' || word))"
     papers = spark.range(2 * members).selectExpr(
-        "string(id) AS paper_id", "2000 + int(id % 5) AS pub_year", f"if(id < {members}, {shared} || ' own' || id, NULL) AS abstract"
+        "string(id) AS paper_id",
+        "2000 + int(id % 5) AS pub_year",
+        f"if(id < {members}, {shared} || ' own' || id, NULL) AS abstract",
     )
     join, matches = abstract_search.tiled_join, []
 
@@ -109,7 +111,8 @@ def test_a_subject_made_of_rare_words_is_found_in_a_large_vocabulary(spark):
     abstracts = [row for name in "abc" for row in subject(name, 12_000, 12)] + subject("rare", 12_000, 10)
     papers = spark.createDataFrame(abstracts, "paper_id string, abstract string")
     rows = topic_mixtures(papers, (), topics=14, buckets=1 << 17).collect()
-    rare, others = (np.array([row.mixture for row in rows if (row.paper_id == "rare") == side]) for side in (True, False))
+    rare = np.array([row.mixture for row in rows if row.paper_id == "rare"])
+    others = np.array([row.mixture for row in rows if row.paper_id != "rare"])
     assert (rare @ rare.T).mean() > 3 * (rare @ others.T).mean()
     assert any(word.startswith("rare") for row in rows if row.paper_id == "rare" for word in row.topic_words)
 
