@@ -20,12 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm.batches import in_steps, offsets
+from citeweave.llm.batches import in_steps, offsets, steps
 from citeweave.llm.columns import named, sum_before, text_of
 from citeweave.llm.grammar import Grammar
 from citeweave.llm.tokenizing import Encoder
 
 ID_BYTES = 4
+# The encoder looks each distinct word of a call up once, so it gets the texts of several shards at a time.
+SHARDS_PER_ENCODING = 10
 
 
 @dataclass(frozen=True)
@@ -61,15 +63,14 @@ class TokenStore:
             state, part, offset = worker_state.value, TaskContext.get().partitionId(), 0
             if "encoder" not in state:
                 state["encoder"] = Encoder(state["definition"])
-            for shard in in_steps(batches, shard_bytes):
-                ids, bounds = state["encoder"].encode(shard["text"])
+            for doc_ids, ids, bounds in _encoded_shards(batches, state["encoder"], shard_bytes):
                 ids = np.insert(ids.astype(np.uint32), bounds[1:], end_id)
                 yield pa.record_batch(
                     {
                         "part": [part],
                         "offset": [offset],
                         "n_tokens": [len(ids)],
-                        "doc_ids": pa.ListArray.from_arrays([0, len(shard)], shard["id"]),
+                        "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
                         "doc_tokens": [np.diff(bounds) + 1],
                         "grammar": [Grammar.compress(ids).to_bytes()],
                     }
@@ -130,3 +131,14 @@ class TokenStore:
         parts = F.broadcast(self.spark.read.parquet(f"{self.path}/parts"))
         shards = self.spark.read.parquet(f"{self.path}/shards").join(parts, "part")
         return shards.withColumn("start", F.col("part_start") + F.col("offset"))
+
+
+def _encoded_shards(
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, shard_bytes: int
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Each shard's document ids, its token ids, and the offsets that bound its documents among those."""
+    for batch in in_steps(batches, SHARDS_PER_ENCODING * shard_bytes):
+        ids, bounds = encoder.encode(batch["text"])
+        for shard in steps(batch["text"], shard_bytes):
+            own = bounds[shard.start : shard.stop + 1]
+            yield batch["id"][shard], ids[own[0] : own[-1]], own - own[0]
