@@ -7,6 +7,8 @@ packed together. What capacity they leave is shared among many lanes, which pack
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,8 @@ from citeweave.operators.joins import lookup
 from citeweave.runtime import discard, materialize, materialize_with, measure, task_count
 
 DIMENSIONS = ("size", "tokens", "rows")
+# Each dimension's weight in the dot product. Where not all three can be even, bytes come first.
+IMPORTANCE = (8, 1, 1)
 ROW_OVERHEAD_BYTES = 8
 SLABS_PER_TASK = 8
 PIECES_PER_SHARD = 16
@@ -84,14 +88,15 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def pack_vectors(vectors: np.ndarray, capacity: np.ndarray) -> np.ndarray:
+def pack_vectors(vectors: np.ndarray, capacity: np.ndarray, importance: Sequence[float] = IMPORTANCE) -> np.ndarray:
     """The bin of each row of ``vectors``, where ``capacity`` has one row for each bin.
 
     A dimension in which a bin is overfull counts as full, so that it can still fill up in the others.
     """
     residual, bins = capacity.copy(), np.empty(len(vectors), np.int32)
-    for index in np.argsort(-vectors.sum(axis=1), kind="stable"):
-        best = bins[index] = (residual @ vectors[index]).argmax()
+    weighted = vectors * importance
+    for index in np.argsort(-weighted.sum(axis=1), kind="stable"):
+        best = bins[index] = (residual @ weighted[index]).argmax()
         residual[best] = np.maximum(residual[best] - vectors[index], 0)
     return bins
 

@@ -28,7 +28,7 @@ def test_every_row_gets_one_slot_beside_its_copies(spark, corpus):
 
 def test_a_vector_goes_where_its_own_dimensions_are_free():
     vectors = np.array([[0.9, 0.1], [0.1, 0.8], [0.3, 0.0], [0.0, 0.2]])
-    assert pack_vectors(vectors, np.ones((2, 2))).tolist() == [0, 1, 1, 0]
+    assert pack_vectors(vectors, np.ones((2, 2)), (1, 1)).tolist() == [0, 1, 1, 0]
 
 
 def test_lanes_balance_bytes_tokens_and_rows_whatever_the_partitioning(spark):
