@@ -47,7 +47,7 @@ class Grammar:
         return cls(terminals, rules, lengths, sequence)
 
     def expand(self, start: int, stop: int) -> np.ndarray:
-        """Ids ``start`` to ``stop`` of the original. The lengths tell which symbols to expand and where their ids go."""
+        """Ids ``start`` to ``stop`` of the original. The lengths tell what to expand and where its ids go."""
         bounds = offsets(self.lengths.take(self.sequence))
         first, end = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, stop)
         symbols, places = self.sequence[first:end], bounds[first:end] - bounds[first]
@@ -61,7 +61,7 @@ class Grammar:
         return self.terminals.astype("<u4").take(expanded[start - bounds[first] : stop - bounds[first]])
 
     def to_bytes(self) -> bytes:
-        """Four pairs of (entry count, bytes per entry) as 32-bit numbers, then the four arrays. All is little-endian."""
+        """Four 32-bit pairs of (entry count, bytes per entry), then the four arrays. All is little-endian."""
         arrays = [self.terminals, self.rules.ravel(), self.lengths, self.sequence]
         narrow = [array.astype(f"<u{np.min_scalar_type(array.max(initial=0)).itemsize}") for array in arrays]
         header = np.array([(array.size, array.itemsize) for array in narrow], "<u4")

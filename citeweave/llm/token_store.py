@@ -25,6 +25,7 @@ from citeweave.llm.columns import named, sum_before, text_of
 from citeweave.llm.grammar import Grammar
 from citeweave.llm.tokenizing import Encoder
 
+SHARD_SCHEMA = "part long, offset long, n_tokens long, doc_ids array<{id_type}>, doc_tokens array<long>, grammar binary"
 ID_BYTES = 4
 # The encoder looks each distinct word of a call up once, so it gets the texts of several shards at a time.
 SHARDS_PER_ENCODING = 10
@@ -80,8 +81,7 @@ class TokenStore:
         text = text_of(text_column)
         texts = documents.select(named(id_column), F.xxhash64(text), text).toDF("id", "digest", "text")
         order = [F.asc_nulls_last("id"), "digest"]
-        id_type = texts.schema["id"].dataType.simpleString()
-        schema = f"part long, offset long, n_tokens long, doc_ids array<{id_type}>, doc_tokens array<long>, grammar binary"
+        schema = SHARD_SCHEMA.format(id_type=texts.schema["id"].dataType.simpleString())
         shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compress_range, schema)
         shards.write.option("parquet.enable.dictionary", False).parquet(f"{path}/shards")
 
@@ -112,7 +112,7 @@ class TokenStore:
         return shards.mapInArrow(expand_shards, f"doc_id {id_type}, start long, n_tokens long, ids binary")
 
     def between(self, start: int, stop: int) -> DataFrame:
-        """Ids ``start`` to ``stop`` of the whole corpus, expanding no others: a ``start`` and ``ids`` for each shard."""
+        """Ids ``start`` to ``stop`` of the whole corpus: a ``start`` and ``ids`` for each shard that has some."""
 
         def expand_overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in (row for batch in batches for row in batch.to_pylist()):

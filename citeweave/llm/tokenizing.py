@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import string
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,7 @@ class Encoder:
         if not self._piecewise:
             strings = [text.decode(errors="replace") for text in as_bytes(texts)]
             each = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            return np.array([token for ids in each for token in ids], self._id_type), offsets(np.array(list(map(len, each))))
+            return np.fromiter(chain.from_iterable(each), self._id_type), offsets(np.array(list(map(len, each))))
 
         data, text_bounds = b"".join(as_bytes(texts)), offsets(pc.binary_length(texts).to_numpy())
         cuts = _piece_bounds(data, text_bounds)
@@ -90,7 +90,7 @@ def _splits_at_word_ends(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
