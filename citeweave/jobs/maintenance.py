@@ -13,12 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions import vectors
 from citeweave.operators.changes import CHANGE_ORDER, latest, unchanged
 from citeweave.operators.discovery import TitleRule
 from citeweave.operators.joins import attach_endpoints, union_named
-from citeweave.operators.tfidf import BUCKETS, STORED_WEIGHTS_SCHEMA, TermHasher, TextWeights, fit_counts
-from citeweave.operators.titles import encode_titles, universal_buckets
-from citeweave.runtime import materialize_counted, scratch_scope
+from citeweave.operators.tfidf import BUCKETS, STORED_WEIGHTS_SCHEMA, TermHasher, TextWeights
+from citeweave.operators.titles import encode_buckets, universal_buckets
+from citeweave.runtime import materialize, materialize_counted, scratch_scope
 from citeweave.sources.catalog import PAIR_SCHEMA, PAPER_COLUMNS, PAPER_SCHEMA
 from citeweave.sources.stored import KeyedTable, StoredTable
 
@@ -64,6 +65,10 @@ class PaperStore:
         present = self.table.read(version).where("op = 'upsert'")
         return present.select(*PAPER_COLUMNS, F.col("change_id").alias("last_change_id"))
 
+    def changes_since(self, version: int) -> DataFrame:
+        """The deciding change of each paper that changed after a version."""
+        return latest(self.table.appended_since(version), ["paper_id"])
+
     def changed_since(self, version: int) -> DataFrame:
         """The distinct ``paper_id`` of all changes merged after a version."""
         return self.table.appended_since(version).select("paper_id").distinct()
@@ -103,11 +108,13 @@ class LinkStore:
     """
 
     SCHEMA = f"{PAIR_SCHEMA}, status string, catalog_version int"
+    TITLE_SCHEMA = "paper_id string, pub_year int, buckets array<int>, catalog_version int"
 
     def __init__(self, catalog: PaperStore, path: str, rule: TitleRule | None = None, buckets: int = BUCKETS) -> None:
         self.catalog, self.rule, self.hasher = catalog, rule or TitleRule(), TermHasher(buckets=buckets)
         newest = partial(latest, order=["catalog_version"])
         self.table = KeyedTable(catalog.spark, f"{path}/links", self.SCHEMA, ["src", "dst"], newest)
+        self.titles = KeyedTable(catalog.spark, f"{path}/titles", self.TITLE_SCHEMA, ["paper_id"], newest)
         self.title_weights = StoredTable(catalog.spark, f"{path}/title_weights", STORED_WEIGHTS_SCHEMA)
 
     def links(self) -> DataFrame:
@@ -117,7 +124,7 @@ class LinkStore:
     def refresh(self) -> DataFrame:
         """Catch up with the catalog; return the links that this call gained and lost as ``src, dst, status``.
 
-        After the first call, only the changed papers' titles are searched for.
+        After the first call, only the changed papers' titles are tokenised and searched for.
         """
         known, current, start = _reflected_version(self.table), self.catalog.version, self.table.version
         if known != current:
@@ -126,11 +133,22 @@ class LinkStore:
                 self.table.merge(difference, _label(current))
         return self.table.appended_since(start).select("src", "dst", "status")
 
+    def _title_buckets(self) -> DataFrame:
+        """Bring the stored ``buckets`` of all titles up to date, and return them. A deleted paper has none."""
+        known, current = _reflected_version(self.titles), self.catalog.version
+        papers = self.catalog.table.read() if known is None else self.catalog.changes_since(known)
+        counted = self.hasher.count(papers.select("paper_id", "pub_year", "op", "title"), ["title"])
+        buckets = F.when(F.col("op") == "upsert", vectors.indices("title_counts")).alias("buckets")
+        self.titles.merge(
+            counted.select("paper_id", "pub_year", buckets, F.lit(current).alias("catalog_version")), _label(current)
+        )
+        return materialize(self.titles.read().where("buckets IS NOT NULL").drop("catalog_version"))
+
     def _difference(self, known: int | None) -> DataFrame:
-        papers = self.catalog.papers().select("paper_id", "pub_year", "title")
-        counted, weights = fit_counts(papers, self.hasher, ["title"])
+        stored = self._title_buckets()
+        weights = TextWeights.from_buckets(stored, self.hasher, {"title": F.col("buckets")})
         self.title_weights.replace(weights.to_stored(self.catalog.spark), _label(self.catalog.version))
-        titles = encode_titles(counted, weights)
+        titles = encode_buckets(stored, weights)
         if known is None:
             return self.rule.distinct_links(titles).withColumn("status", F.lit("added"))
 

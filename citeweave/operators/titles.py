@@ -35,18 +35,21 @@ def universal_buckets(weights: TextWeights) -> list[int]:
 
 
 def encode_titles(counted: DataFrame, weights: TextWeights, keep_universal: bool = False) -> DataFrame:
-    """Replace ``title_counts`` by ``buckets``, the title's set, and ``terms``, that set numbered by rarity."""
+    """Replace ``title_counts`` by the ``buckets`` and ``terms`` of :func:`encode_buckets`."""
+    used = counted.withColumn("buckets", vectors.indices("title_counts")).drop("title_counts")
+    return encode_buckets(used, weights, keep_universal)
+
+
+def encode_buckets(titles: DataFrame, weights: TextWeights, keep_universal: bool = False) -> DataFrame:
+    """Reduce the ``buckets`` that a title uses to its set, and add ``terms``, that set numbered by rarity."""
     # Never null, and saying so spares later joins from computing the set again just to test that.
-    buckets = F.coalesce(vectors.indices("title_counts"), F.array().cast("array<int>"))
+    buckets = F.coalesce("buckets", F.array().cast("array<int>"))
     ignored = [] if keep_universal else universal_buckets(weights)
     if ignored:
         buckets = F.array_except(buckets, constant_array(ignored))
     rarity_rank = constant_array(np.argsort(np.argsort(weights.doc_freq["title"], kind="stable")))
-    return (
-        counted.withColumn("buckets", buckets)
-        .withColumn("terms", F.sort_array(F.transform("buckets", lambda bucket: rarity_rank[bucket])))
-        .drop("title_counts")
-    )
+    terms = F.sort_array(F.transform("buckets", lambda bucket: rarity_rank[bucket]))
+    return titles.withColumn("buckets", buckets).withColumn("terms", terms)
 
 
 def title_sets(papers: DataFrame, keep: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:

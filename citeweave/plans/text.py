@@ -94,7 +94,10 @@ def vectorize_new_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different words share a bucket at several vector sizes, for choosing one."""
+    """How many different words share a bucket at several vector sizes, for choosing one.
+
+    The largest size shows what is left of collisions in the limit; text weights take at most ``MAX_BUCKETS``.
+    """
     catalog = Catalog(spark, data_dir)
     return vocabulary.hash_collisions(catalog.papers, catalog.stop_words, VECTOR_SIZES)
 
