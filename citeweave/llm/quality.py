@@ -5,7 +5,7 @@ The table is compiled into one projection of built-in expressions: no shuffle an
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -120,21 +120,28 @@ def _matching(lines: Column, pattern: str) -> Column:
 
 
 def _repeated_word_count(all_words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so a text of n words costs n log n steps."""
+    """Only the windows whose hash repeats are spelled out and compared. A text of n words costs n log n steps."""
     shifts = range(REPEAT_WINDOW_WORDS)
 
-    def window(start: Column) -> Column:
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*(all_words[start + shift] for shift in shifts)), 32) + start
+
+    def spelled(hash_and_start: Column) -> Column:
+        start = hash_and_start.bitwiseAND(0x7FFFFFFF).cast("int")
         joined = F.concat_ws(" ", *(all_words[start + shift] for shift in shifts))
         return F.struct(joined.alias("words"), start.alias("start"))
 
-    def covered_words(windows: Column) -> Column:
-        def of_both(rank: Column) -> Column:
-            return F.array(*(windows[rank - back]["start"] + shift for back in (0, 1) for shift in shifts))
+    starts = F.sequence(F.lit(0), F.size(all_words) - REPEAT_WINDOW_WORDS)
+    suspects = _sharing_a_key(F.transform(starts, hashed), lambda packed: F.shiftright(packed, 32))
+    repeats = _sharing_a_key(F.transform(suspects, spelled), lambda window: window["words"])
+    covered = F.flatten(F.transform(repeats, lambda window: F.array(*(window["start"] + shift for shift in shifts))))
+    return F.when(F.size(all_words) > REPEAT_WINDOW_WORDS, F.size(F.array_distinct(covered))).otherwise(0)
 
-        ranks = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(ranks, lambda rank: windows[rank]["words"] == windows[rank - 1]["words"])
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, of_both))))
 
-    starts = F.sequence(F.lit(0), F.size(all_words) - REPEAT_WINDOW_WORDS)
-    counted = let(F.sort_array(F.transform(starts, window)), covered_words)
-    return F.when(F.size(all_words) > REPEAT_WINDOW_WORDS, counted).otherwise(0)
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` another one has too. Sorting the items must bring equal keys together."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, rank: key(item).isin([key(F.get(ordered, rank + by)) for by in (-1, 1)]))
+
+    return let(F.sort_array(items), beside_an_equal)

@@ -63,4 +63,4 @@ def test_verdicts_agree_with_the_labels(spark, medium_catalog):
 def test_the_plan_has_no_shuffle_and_no_python(spark, medium_catalog):
     plan = plan_of(drop_low_quality(spark.read.parquet(f"{medium_catalog}/documents.parquet")))
     assert not re.search("Exchange|Python|Arrow|Generate", plan)
-    assert plan.count("sort_array") == 1
+    assert plan.count("xxhash64") == 1, "the counts are evaluated once, however many rules use them"
