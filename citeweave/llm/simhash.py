@@ -87,7 +87,9 @@ def drop_near_duplicates(
     leaders = materialize_with(_leaders, signed, max_distance).where("row = leader").select("row")
     discard(signed)
     contents = F.xxhash64(F.struct("*").cast("string"))
-    carried = Carried(documents, row=_row_key(id_column, text_column), contents=contents)
+    # With the very type of the stored keys, the ranking and the join share one shuffle of the texts.
+    row = _row_key(id_column, text_column).cast(leaders.schema["row"].dataType)
+    carried = Carried(documents, row=row, contents=contents)
     single = top_k(carried.rows, ["row"], ["contents"], 1)
     return carried.restore(single.join(leaders, "row", "left_semi"))
 
