@@ -21,7 +21,7 @@ PRIME = 2038074743
 SEED = 328749633
 SIGNATURE_SLOTS = 45
 
-MISS_RATE = 0.03
+MISS_RATE = 0.05
 # Larger sets all keep as many min-hashes as an endless set needs.
 LARGEST_TABULATED_SET = 100
 
@@ -63,7 +63,7 @@ def likely_similar_groups(
 ) -> DataFrame:
     """An approximate :func:`~citeweave.operators.set_join.similar_groups`.
 
-    Each set is filed under its few smallest hashes, at most twelve by default however long it is.
+    Each set is filed under its few smallest hashes, at most ten by default however long it is.
     Every meeting is verified on the whole sets, so no wrong pair is returned. A similar pair is
     missed with probability at most ``miss_rate``, and a close one far less often. A set that has
     copies keeps all the keys of the exact join, since one miss there would lose many pairs.
@@ -71,9 +71,11 @@ def likely_similar_groups(
     bound = similarity_bound(max_distance)
     if not bound:
         raise ValueError("MinHash needs a distance bound below 1.")
-    risk_per_set = miss_rate / 2
-    by_size = constant_array(sketch_size(size, bound, risk_per_set) for size in range(1, LARGEST_TABULATED_SET + 1))
-    for_any_size = math.ceil(math.log(risk_per_set) / math.log(1 - bound))
+    # The smaller set of a pair shares a larger part of its terms, so it needs only a small part of the risk.
+    roles = [(bound, 0.8 * miss_rate), (2 * bound / (1 + bound), 0.2 * miss_rate)]
+    sizes = range(1, LARGEST_TABULATED_SET + 1)
+    by_size = constant_array(max(sketch_size(size, *role) for role in roles) for size in sizes)
+    for_any_size = max(math.ceil(math.log(risk) / math.log(1 - share)) for share, risk in roles)
     kept_hashes = F.coalesce(F.try_element_at(by_size, F.size("terms")), F.lit(for_any_size))
     key_count = F.when(F.col("copies") == 1, kept_hashes).otherwise(exact_key_count(bound))
 

@@ -254,7 +254,7 @@ def _compare_in_tiles(keys: DataFrame, sources: Sequence[SetGroups], comparison:
 def _with_grids(keys: DataFrame, bound: Fraction, terms_per_side: int, depth: int = 1) -> tuple[DataFrame, int]:
     """Add the ``height`` and ``width`` in tiles that each row's key needs, and count the terms filed anew.
 
-    An oversized key is replaced by longer ones wherever that copies its sets less often than its grid would.
+    An oversized key is replaced by longer ones wherever that halves the copies that its grid would make.
     """
 
     def strips(on_side: str) -> Column:
@@ -264,7 +264,7 @@ def _with_grids(keys: DataFrame, bound: Fraction, terms_per_side: int, depth: in
     height, width = strips("on_left"), strips("on_right")
     tiled_terms = F.sum(F.size("terms")) * F.least(height, width) * 2
     refiled_terms = F.sum(F.size("terms").cast("long") * (last_choice - F.col("position")))
-    worth_refiling = (refiled_terms < tiled_terms) & F.lit(depth < MAX_KEY_TERMS)
+    worth_refiling = (2 * refiled_terms < tiled_terms) & F.lit(depth < MAX_KEY_TERMS)
     sizes = keys.groupBy("key").agg(
         height.alias("height"), width.alias("width"), F.when(worth_refiling, refiled_terms).alias("refiled")
     )
