@@ -35,27 +35,35 @@ def candidate_passages(texts: DataFrame, window_words: int) -> DataFrame:
     """The stored passages of ``texts`` (``id, digest, text``) that hold all windows which may occur twice.
 
     A passage has ``id``, ``digest``, ``offset`` (its first word in the document), ``n_words``, ``text``, ``group``
-    and ``in_reference``. No occurrence of a window lies in two passages. A group's reference passages are
-    bounded in size and hold each of the group's repeated windows at least twice.
+    and ``in_reference``. A window that occurs once lies in at most one passage. A group's reference passages
+    are bounded in size and hold each of the group's repeated windows at least twice.
 
-    An anchor with too many uses would overfill its group. Its passages are routed again with whole windows
-    as anchors, where the first and the last occurrence suffice as reference. A repeat can be missed only if
-    two such windows collide in 64 bits.
+    An anchor with too many uses would overfill its group. Equal passages of such anchors form a group of
+    their own, and one of each is routed again with whole windows as anchors. In both cases the first and the
+    last occurrence suffice as reference, so a repeat can be missed only if their 64-bit hashes collide.
     """
-    whole = texts.withColumn("offset", F.lit(0))
-    is_ordinary = F.col("uses") <= MAX_ANCHOR_USES
-    group = F.shiftright("first_place", GROUP_BITS)
-    anchor_words = max(window_words // 3, 1)
-    ordinary_group = F.when(is_ordinary, group).otherwise(0)
-    passages = materialize_with(_route, whole, window_words, anchor_words, ordinary_group, is_ordinary)
+    whole, anchor_words = texts.withColumn("offset", F.lit(0)), max(window_words // 3, 1)
+    passages = materialize_with(_route, whole, window_words, anchor_words, F.col("uses") <= MAX_ANCHOR_USES)
 
-    crowded = passages.where("NOT in_reference").select(*KEY, "text")
     is_outermost = F.expr("place IN (first_place, last_place)")
-    rerouted = materialize_with(_route, crowded, window_words, window_words, group, is_outermost)
-    return passages.where("in_reference").union(rerouted)
+    crowded = passages.where("NOT in_reference").withColumns({"anchor": F.xxhash64("text"), "first": F.lit(0)})
+    crowded = materialize(_with_uses(crowded, min_uses=1))
+    copied = crowded.where("uses > 1").withColumns({"group": F.col("anchor"), "in_reference": is_outermost})
+    distinct = crowded.where("place = first_place").select(*KEY, "text")
+    rerouted = materialize_with(_route, distinct, window_words, window_words, is_outermost)
+    return passages.where("in_reference").union(copied.select(passages.columns)).union(rerouted)
+
+
+def _with_uses(runs: DataFrame, min_uses: int) -> DataFrame:
+    """The runs whose ``anchor`` has enough ``uses``, with their own ``place`` and the anchor's first and last."""
+    placed = runs.withColumn("place", F.expr("shiftright(xxhash64(id, digest), 1) + offset + first"))
+    anchors = placed.groupBy("anchor").agg(
+        F.count("*").alias("uses"), F.min("place").alias("first_place"), F.max("place").alias("last_place")
+    )
+    return lookup(placed, anchors.where(F.col("uses") >= min_uses), "anchor")
 
 
-def _route(texts: DataFrame, window_words: int, anchor_words: int, group: Column, in_reference: Column) -> DataFrame:
+def _route(texts: DataFrame, window_words: int, anchor_words: int, in_reference: Column) -> DataFrame:
     key_schema = f"id {texts.schema['id'].dataType.simpleString()}, digest long, offset int"
 
     def find_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,13 +74,10 @@ def _route(texts: DataFrame, window_words: int, anchor_words: int, group: Column
         return (_cut_passages(batch, window_words) for batch in in_steps(batches))
 
     runs = materialize(texts.mapInArrow(find_runs, f"{key_schema}, first int, count int, anchor long"))
-    runs = runs.withColumn("place", F.expr("shiftright(xxhash64(id, digest), 1) + offset + first"))
-    anchors = runs.groupBy("anchor").agg(
-        F.count("*").alias("uses"), F.min("place").alias("first_place"), F.max("place").alias("last_place")
-    )
+    group = F.shiftright("first_place", GROUP_BITS)
     routed = F.struct("first", "count", group.alias("group"), in_reference.alias("in_reference"))
     routes = materialize(
-        lookup(runs, anchors.where("uses > 1"), "anchor")
+        _with_uses(runs, min_uses=2)
         .groupBy(F.struct(*KEY).alias("row"))
         .agg(F.sort_array(F.collect_set(routed)).alias("runs"))
     )
