@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.llm.columns import WHITESPACE, Carried, ascii_lower, let, named, text_of
+from citeweave.llm.columns import WHITESPACE, Carried, ascii_lower, named, text_of
 from citeweave.operators.joins import lookup
 from citeweave.runtime import discard, materialize
 
@@ -59,7 +59,7 @@ def remove_repeated_lines(
             {
                 "n_lines": F.size(all_lines).cast("long"),
                 "n_dropped": F.size("dropped_lines").cast("long"),
-                "kept_text": let(all_lines, lambda bound: _join_except(bound, F.col("dropped_lines"))),
+                "kept_text": _join_except(all_lines, F.col("dropped_lines")),
             }
         )
     )
@@ -77,5 +77,14 @@ def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
 
 
 def _join_except(lines: Column, positions: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
-    return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+    """Join the lines that are not at the ascending ``positions``, in linear time.
+
+    No lambda here uses the variable of another: Spark 4.1 cannot pass such an expression to a Python function.
+    """
+
+    def flags_up_to(position: Column, rank: Column) -> Column:
+        previous = F.coalesce(F.get(positions, rank - 1), F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(False), position - previous - 1), F.lit([True]))
+
+    is_dropped = F.flatten(F.transform(positions, flags_up_to))
+    return F.concat_ws("\n", F.zip_with(lines, is_dropped, lambda line, drop: F.when(drop, None).otherwise(line)))
