@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -19,8 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.llm.batches import offsets
 from citeweave.llm.columns import Carried, let, named, sum_before, text_of, word_count
-from citeweave.runtime import materialize, task_count
+from citeweave.operators.joins import lookup
+from citeweave.operators.ordering import top_k
+from citeweave.runtime import discard, materialize, task_count
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
@@ -32,6 +36,8 @@ WORDS_PER_SHARD = 4_000_000
 MAX_QUOTA_CELLS = 4_000_000
 # NumPy's hypergeometric sampler takes fewer than 1e9 items.
 MAX_BLOCKS = 900_000_000
+# So many documents on either side of a stream's cut may change places to meet the target.
+CUT_NEIGHBOURS = 32
 
 PLAN_SCHEMA = pa.schema(
     [
@@ -67,10 +73,10 @@ def plan_mix(
     Adds ``size`` (words), ``source_size``, ``target`` (the source's words in the mix), ``taken`` (``size``
     times the number of copies) and ``copies``: for each copy its ``epoch``, ``shard`` and ``shuffle_key``.
 
-    Documents are taken whole, so a source misses its target by at most half of one document and a word, and
-    its documents' numbers of copies differ by at most one. A null source is a source of its own. A text
-    without words has size 0 and is never taken. Repeated rows and ids are separate documents. The result
-    depends on the rows and the seed, not on their order or partitioning.
+    Documents are taken whole, and within a source their numbers of copies differ by at most one. The last few
+    are chosen to add up to the target, usually to the word; at worst it is missed by half a document and a word.
+    A null source is a source of its own. A text without words has size 0 and is never taken. Repeated rows and
+    ids are separate documents. The result depends on the rows and the seed, not on their order or partitioning.
 
     By default the number of ``shards`` follows the size of the mix. Blocks are longer than ``block_words`` if
     there would be over ``MAX_BLOCKS``. More sources times shards than ``MAX_QUOTA_CELLS`` raise ``ValueError``.
@@ -87,7 +93,8 @@ def plan_mix(
         rank=rank,
         slab=F.shiftright(rank, 63 - (SLABS_PER_TASK * task_count(spark)).bit_length()),
     )
-    slab_sizes = carried.rows.groupBy("source", "slab").agg(F.sum("size").alias("slab_size"))
+    lengths = materialize(carried.rows.drop(*carried.aliases))
+    slab_sizes = lengths.groupBy("source", "slab").agg(F.sum("size").alias("slab_size"))
     slabs = materialize(slab_sizes.withColumn("slab_start", sum_before("slab_size", ["source"], ["slab"])))
     sizes = _source_sizes(slabs, MAX_QUOTA_CELLS // (shards or MIN_SHARDS))
     targets = source_targets(sizes, weights(list(sizes)) if callable(weights) else weights, budget_share, max_repeats)
@@ -96,10 +103,11 @@ def plan_mix(
     block_words = max(block_words, mixed_words // MAX_BLOCKS + 1)
     plan = spark.createDataFrame(_source_plan(sizes, targets, shards, block_words, seed))
 
-    middle = F.col("slab_start") + sum_before("size", ["source", "slab"], ["rank"]) + F.expr("size DIV 2")
+    moves = materialize(_moves_at_cuts(_laid_out(lengths, slabs), plan))
+    discard(lengths)
     planned = (
-        carried.rows.join(slabs, ["source", "slab"])
-        .withColumn("middle", middle)
+        lookup(_laid_out(carried.rows, slabs), moves, ["source", "middle"], "left")
+        .withColumn("middle", F.coalesce("moved_middle", "middle"))
         .join(F.broadcast(plan), "source")
         .withColumn("copies", _copies(block_words, max_repeats, shards))
         .withColumn("taken", F.col("size") * F.size("copies"))
@@ -154,6 +162,49 @@ def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -
     return np.vstack([split_quotas(*half, random) for half in halves])
 
 
+def nearest_subset(sizes: Sequence[int], goal: int) -> list[bool]:
+    """Which sizes to take for the sum nearest to ``goal``, which must lie between 0 and their total.
+
+    The smaller of two equally near sums wins, and a later size is taken only if the earlier ones cannot do without.
+    """
+    # Bit n of sums[i] tells whether some of the first i sizes add up to n.
+    sums = list(accumulate(sizes, lambda reached, size: reached | reached << size, initial=1))
+    from_goal, up_to_goal = sums[-1] >> goal, sums[-1] & (2 << goal) - 1
+    below, above = up_to_goal.bit_length() - 1, goal + (from_goal & -from_goal).bit_length() - 1
+    missing = below if goal - below <= above - goal else above
+    taken = [False] * len(sizes)
+    for index in reversed(range(len(sizes))):
+        if not sums[index] >> missing & 1:
+            taken[index] = True
+            missing -= sizes[index]
+    return taken
+
+
+def _laid_out(documents: DataFrame, slabs: DataFrame) -> DataFrame:
+    """Add ``middle``, the place of each document's middle word in its source's stream."""
+    start = F.col("slab_start") + sum_before("size", ["source", "slab"], ["rank"])
+    return documents.join(slabs, ["source", "slab"]).withColumn("middle", start + F.expr("size DIV 2"))
+
+
+def _moves_at_cuts(laid_out: DataFrame, plan: DataFrame) -> DataFrame:
+    """A ``moved_middle`` for the documents around each stream's cut, such that those before it fill it best."""
+
+    def rearrange(neighbours: pa.Table) -> pa.Table:
+        neighbours = neighbours.sort_by("middle")
+        sizes = neighbours["size"].to_numpy()
+        start = neighbours["middle"][0].as_py() - int(sizes[0]) // 2
+        taken = nearest_subset(sizes.tolist(), neighbours["cut"][0].as_py() - start)
+        order = np.argsort(np.logical_not(taken), kind="stable")
+        middles = start + offsets(sizes[order])[:-1] + sizes[order] // 2
+        return neighbours.select(["source", "middle"]).take(order).append_column("moved_middle", pa.array(middles))
+
+    cuts = plan.selectExpr("source", "try_mod(stream_words, source_size) AS cut").where("cut > 0")
+    sided = laid_out.where("size > 0").join(F.broadcast(cuts), "source").withColumn("side", F.expr("middle < cut"))
+    neighbours = top_k(sided, ["source", "side"], [F.expr("abs(middle - cut)")], CUT_NEIGHBOURS)
+    schema = "source struct<name: string>, middle long, moved_middle long"
+    return neighbours.select("source", "middle", "size", "cut").groupBy("source").applyInArrow(rearrange, schema)
+
+
 def _source_sizes(slabs: DataFrame, max_sources: int) -> dict[Source, int]:
     sizes = slabs.groupBy("source.name").agg(F.sum("slab_size")).orderBy(F.asc_nulls_last("name")).take(max_sources + 1)
     if len(sizes) > max_sources:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import compress, product
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from citeweave.llm.mixing import mix_sources, plan_mix, source_targets, split_quotas
+from citeweave.llm.mixing import mix_sources, nearest_subset, plan_mix, source_targets, split_quotas
 from citeweave.llm.queries import source_mix
 from tests.helpers import settings
 from tests.llm.corpora import bag, frame, prose, read_rows, words_of
@@ -39,6 +42,21 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus):
         assert copies <= {0, 1, 2, 3} and max(copies) - min(copies) <= 1
 
 
+@pytest.mark.parametrize("budget_share", [0.3, 1.8])
+def test_short_documents_make_up_for_a_long_one_at_the_cut(spark, budget_share):
+    sizes = [1000, *range(1, 45), 5, 5]
+    documents = frame(spark, [(size, prose(size, size), source) for source in ("web", None) for size in sizes])
+    planned = plan_mix(documents, {"web": 1, None: 1}, budget_share=budget_share)
+    assert dict(planned.groupBy("source").sum("taken").collect()) == dict.fromkeys(("web", None), 2000 * budget_share)
+
+
+@given(st.lists(st.integers(1, 60), max_size=8), st.floats(0, 1))
+def test_no_subset_is_nearer_than_the_nearest(sizes, share):
+    goal = round(share * sum(sizes))
+    sums = {sum(compress(sizes, taken)) for taken in product((False, True), repeat=len(sizes))}
+    assert sum(compress(sizes, nearest_subset(sizes, goal))) == min(sums, key=lambda size: (abs(size - goal), size))
+
+
 def test_unweighted_and_exhausted_sources_give_way():
     sizes = {"big": 1000, "small": 10, "empty": 0, "unwanted": 90}
     weights = {"big": 1, "small": 5, "empty": 5}
