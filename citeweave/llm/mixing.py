@@ -94,7 +94,9 @@ def plan_mix(
         slab=F.shiftright(rank, 63 - (SLABS_PER_TASK * task_count(spark)).bit_length()),
     )
     lengths = materialize(carried.rows.drop(*carried.aliases))
-    slab_sizes = lengths.groupBy("source", "slab").agg(F.sum("size").alias("slab_size"))
+    slab_sizes = lengths.groupBy("source", "slab").agg(
+        F.sum("size").alias("slab_size"), F.count_if(F.col("size") > 0).alias("slab_texts")
+    )
     slabs = materialize(slab_sizes.withColumn("slab_start", sum_before("slab_size", ["source"], ["slab"])))
     sizes = _source_sizes(slabs, MAX_QUOTA_CELLS // (shards or MIN_SHARDS))
     targets = source_targets(sizes, weights(list(sizes)) if callable(weights) else weights, budget_share, max_repeats)
@@ -103,7 +105,7 @@ def plan_mix(
     block_words = max(block_words, mixed_words // MAX_BLOCKS + 1)
     plan = spark.createDataFrame(_source_plan(sizes, targets, shards, block_words, seed))
 
-    moves = materialize(_moves_at_cuts(_laid_out(lengths, slabs), plan))
+    moves = materialize(_moves_at_cuts(_laid_out(lengths, _slabs_at_cuts(slabs, plan))))
     discard(lengths)
     planned = (
         lookup(_laid_out(carried.rows, slabs), moves, ["source", "middle"], "left")
@@ -186,7 +188,21 @@ def _laid_out(documents: DataFrame, slabs: DataFrame) -> DataFrame:
     return documents.join(slabs, ["source", "slab"]).withColumn("middle", start + F.expr("size DIV 2"))
 
 
-def _moves_at_cuts(laid_out: DataFrame, plan: DataFrame) -> DataFrame:
+def _slabs_at_cuts(slabs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The few slabs that hold the neighbours of each stream's ``cut``, the place where its last epoch ends."""
+    cuts = plan.selectExpr("source", "try_mod(stream_words, source_size) AS cut").where("cut > 0")
+    nearby = (
+        slabs.where("slab_texts > 0")
+        .join(F.broadcast(cuts), "source")
+        .withColumn("side", F.expr("CASE WHEN slab_start >= cut THEN 1 WHEN slab_start + slab_size <= cut THEN -1 END"))
+        .withColumn("distance", F.expr("abs(slab_start - cut)"))
+        .withColumn("nearer_texts", sum_before("slab_texts", ["source", "side"], ["distance"]))
+        .where(F.col("nearer_texts") < CUT_NEIGHBOURS)
+    )
+    return nearby.select("source", "slab", "slab_start", "cut")
+
+
+def _moves_at_cuts(laid_out: DataFrame) -> DataFrame:
     """A ``moved_middle`` for the documents around each stream's cut, such that those before it fill it best."""
 
     def rearrange(neighbours: pa.Table) -> pa.Table:
@@ -198,8 +214,7 @@ def _moves_at_cuts(laid_out: DataFrame, plan: DataFrame) -> DataFrame:
         middles = start + offsets(sizes[order])[:-1] + sizes[order] // 2
         return neighbours.select(["source", "middle"]).take(order).append_column("moved_middle", pa.array(middles))
 
-    cuts = plan.selectExpr("source", "try_mod(stream_words, source_size) AS cut").where("cut > 0")
-    sided = laid_out.where("size > 0").join(F.broadcast(cuts), "source").withColumn("side", F.expr("middle < cut"))
+    sided = laid_out.where("size > 0").withColumn("side", F.expr("middle < cut"))
     neighbours = top_k(sided, ["source", "side"], [F.expr("abs(middle - cut)")], CUT_NEIGHBOURS)
     schema = "source struct<name: string>, middle long, moved_middle long"
     return neighbours.select("source", "middle", "size", "cut").groupBy("source").applyInArrow(rearrange, schema)
