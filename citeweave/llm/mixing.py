@@ -97,7 +97,8 @@ def plan_mix(
     slab_sizes = lengths.groupBy("source", "slab").agg(
         F.sum("size").alias("slab_size"), F.count_if(F.col("size") > 0).alias("slab_texts")
     )
-    slabs = materialize(slab_sizes.withColumn("slab_start", sum_before("slab_size", ["source"], ["slab"])))
+    slab_start, texts_before = (sum_before(amount, ["source"], ["slab"]) for amount in ("slab_size", "slab_texts"))
+    slabs = materialize(slab_sizes.withColumns({"slab_start": slab_start, "texts_before": texts_before}))
     sizes = _source_sizes(slabs, MAX_QUOTA_CELLS // (shards or MIN_SHARDS))
     targets = source_targets(sizes, weights(list(sizes)) if callable(weights) else weights, budget_share, max_repeats)
     mixed_words = math.ceil(sum(targets.values()))
@@ -191,14 +192,18 @@ def _laid_out(documents: DataFrame, slabs: DataFrame) -> DataFrame:
 def _slabs_at_cuts(slabs: DataFrame, plan: DataFrame) -> DataFrame:
     """The few slabs that hold the neighbours of each stream's ``cut``, the place where its last epoch ends."""
     cuts = plan.selectExpr("source", "try_mod(stream_words, source_size) AS cut").where("cut > 0")
-    nearby = (
-        slabs.where("slab_texts > 0")
-        .join(F.broadcast(cuts), "source")
-        .withColumn("side", F.expr("CASE WHEN slab_start >= cut THEN 1 WHEN slab_start + slab_size <= cut THEN -1 END"))
-        .withColumn("distance", F.expr("abs(slab_start - cut)"))
-        .withColumn("nearer_texts", sum_before("slab_texts", ["source", "side"], ["distance"]))
-        .where(F.col("nearer_texts") < CUT_NEIGHBOURS)
+    reach = (
+        slabs.join(F.broadcast(cuts), "source")
+        .where("slab_start <= cut AND cut < slab_start + slab_size")
+        .selectExpr(
+            "source",
+            "cut",
+            f"texts_before - {CUT_NEIGHBOURS} AS low",
+            f"texts_before + slab_texts + {CUT_NEIGHBOURS} AS high",
+        )
     )
+    # Like the plan, both broadcasts hold at most one row for each source.
+    nearby = slabs.join(F.broadcast(reach), "source").where("low < texts_before + slab_texts AND texts_before < high")
     return nearby.select("source", "slab", "slab_start", "cut")
 
 
