@@ -1,9 +1,10 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, Machine Learning 1996).
 
-The root predicts from the counts of all training tokens, which stay in a distributed table. The tree grows
-one level for each pass over the corpus: Spark counts what follows every frequent context, and a context is
-retained if its prediction diverges enough from that of its suffix. A token is then scored by the longest
-retained context that precedes it.
+The root predicts from the counts of all training tokens. The tree grows one level for each pass over the
+corpus: Spark counts what follows every frequent context, and a context is retained if its prediction diverges
+enough from that of its suffix. A token is then scored by the longest retained context that precedes it.
+
+All levels are distributed tables, keyed by ``gram``: the bytes of an n-gram's tokens with a space between them.
 """
 
 from __future__ import annotations
@@ -22,31 +23,32 @@ from pyspark.sql import functions as F
 from citeweave.functions.columns import total
 from citeweave.llm.batches import Words, in_steps, offsets, split_words, steps
 from citeweave.llm.columns import Carried, text_of
-from citeweave.operators.joins import lookup
-from citeweave.runtime import materialize, materialize_measured
+from citeweave.operators.joins import lookup, union_all
+from citeweave.runtime import discard, materialize, materialize_measured
 
 END_TOKEN = b""
 ROOT_PSEUDO_COUNT = 0.5
 STEP_BYTES = 8 << 20
-# Longer words are counted and scored by the root alone, which bounds the bytes of the broadcast alphabet.
-MAX_SYMBOL_BYTES = 64
-HEAD_SCORES = "n_tokens long, n_frequent long, log_counts double, context_gain double, rare array<binary>"
+# These bound what is broadcast and never affect a score: all other n-grams are joined.
+BROADCAST_GRAMS = 500_000
+BROADCAST_GRAM_BYTES = 64
+MAX_SIEVE_SLOTS = 1 << 22
+GRAMS_PER_SLOT = 4
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+HEAD_SCORES = "n_tokens long, known long, log_lift double, gain double, rare array<struct<gram: binary, times: long>>"
+WEIGHTS = ("known", "log_lift", "gain")
 
 
 @dataclass(frozen=True)
 class Level:
-    """The contexts of one length, and the frequent n-grams that extend them by a token.
+    """The ``retained`` contexts of one length, and the frequent n-grams (``successors``) that extend them by a token.
 
-    An n-gram's key joins the numbers of two n-grams of the level below: its context (high 32 bits) and
-    itself without the first token. Moving from a context's suffix to the context adds ``escape[context]``
-    to every token's log10 probability, and ``boost[n-gram]`` on top of that to its frequent successors.
-    Both are 0 where the context is not ``retained``, and end in a 0 that stands for the number -1.
+    Both hold ``gram, count, gain``. Moving from a context's suffix to the context adds the context's gain to
+    every token's log10 probability, and the n-gram's gain on top of that to a frequent successor's.
     """
 
-    keys: np.ndarray
-    retained: np.ndarray
-    escape: np.ndarray
-    boost: np.ndarray
+    retained: DataFrame
+    successors: DataFrame
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,6 @@ class SuffixTreeModel:
     token_counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    alphabet: pa.Table
     levels: tuple[Level, ...]
 
     @classmethod
@@ -66,37 +67,36 @@ class SuffixTreeModel:
         *,
         text_column: str = "text",
         max_depth: int = 3,
-        min_share: float = 2e-6,
         min_count: int = 3,
         smoothing: float = 20.0,
         penalty: float = 1.0,
     ) -> SuffixTreeModel:
         """Learn contexts of up to ``max_depth`` words from all rows; a repeated row counts each time.
 
-        A word sequence is frequent if it makes up ``min_share`` of the tokens and occurs ``min_count`` times,
-        so a level holds at most ``1 / min_share`` entries whatever the corpus, and can be broadcast. After a
+        A word sequence is frequent if it occurs ``min_count`` times, whatever the size of the corpus. After a
         context seen n times, a frequent successor seen c times has the probability ``(c + smoothing * q) /
         (n + smoothing)``, where q is its probability after the context's suffix. All other tokens share the
         rest in proportion to their q. A context is retained if n times its Kullback-Leibler divergence from its
         suffix exceeds ``penalty * ln(tokens)`` for each frequent successor, or if a longer one ending in it is.
         """
-        if not 0 < min_share <= 1 or smoothing <= 0:
-            raise ValueError("min_share must lie in (0, 1], and smoothing must be positive.")
+        if smoothing <= 0:
+            raise ValueError("smoothing must be positive.")
         texts = documents.select(text_of(text_column).alias("text"))
         partial_counts = texts.mapInArrow(_count_tokens, "token binary, count long")
         counted = partial_counts.groupBy("token").agg(total("count").alias("count"))
         token_counts, sizes = materialize_measured(counted, tokens=total("count"), distinct=F.count("*"))
-        is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * sizes["tokens"]))
-        alphabet = token_counts.where(is_frequent & (F.length("token") <= MAX_SYMBOL_BYTES)).toArrow().sort_by("token")
-
-        keys, counts = [], [alphabet["count"].to_numpy()]
-        while len(keys) < max_depth and len(counts[-1]):
-            frequent = _count_extensions(texts, alphabet, keys).where(is_frequent).toArrow().sort_by("key")
-            keys.append(frequent["key"].to_numpy())
-            counts.append(frequent["count"].to_numpy())
-        root = (counts[0] + ROOT_PSEUDO_COUNT) / _root_total(sizes["tokens"], sizes["distinct"])
-        levels = _grow(keys, counts, root, smoothing, penalty * math.log(max(sizes["tokens"], 1)))
-        return cls(token_counts, sizes["tokens"], sizes["distinct"], alphabet, levels)
+        is_frequent = F.col("count") >= min_count
+        root = (F.col("count") + ROOT_PSEUDO_COUNT) / _root_total(sizes["tokens"], sizes["distinct"])
+
+        tables = [token_counts.where(is_frequent).select(F.col("token").alias("gram"), "count", root.alias("chance"))]
+        while len(tables) <= max_depth and not tables[-1].isEmpty():
+            length = len(tables) + 1
+            frequent = materialize(_count_extensions(texts, tables[-1], length).where(is_frequent))
+            tables.append(materialize(_with_chances(frequent, tables[-1], length, smoothing)))
+            discard(frequent)
+        levels = _prune(tables[1:], smoothing, penalty * math.log(max(sizes["tokens"], 1)))
+        discard(*tables[1:])
+        return cls(token_counts, sizes["tokens"], sizes["distinct"], levels)
 
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Replace the text by ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` and ``score``.
@@ -105,58 +105,51 @@ class SuffixTreeModel:
         seen c times among N of V kinds has the probability ``(c + 0.5) / (N + 0.5 * (V + 1))``. A null or empty
         text is just the end token. A model fitted on no rows gives every text the score 0.
         """
-        head = self._score_frequent(text_of(text_column))
+        weights = materialize(self._weights())
+        in_head = _fits_broadcast(weights)
+        head = self._score_head(text_of(text_column), weights, in_head)
         carried = Carried(documents, head=head, row=F.monotonically_increasing_id())
         carried.leave_behind(text_column)
         scored = materialize(carried.rows.select(*carried.aliases, "row", "head.*"))
-        log_count = F.log10(F.col("count") + ROOT_PSEUDO_COUNT)
         rare = (
-            lookup(scored.select("row", F.explode("rare").alias("token")), self.token_counts, "token")
+            lookup(scored.select("row", F.inline("rare")), weights.where(~in_head), "gram")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(log_count).alias("rare_log_counts"))
-        )
-        base_score = (
-            F.col("log_counts")
-            + F.coalesce("rare_log_counts", F.lit(0.0))
-            + (F.col("n_tokens") - F.col("n_known")) * math.log10(ROOT_PSEUDO_COUNT)
-            - F.col("n_tokens") * math.log10(_root_total(self.train_tokens, self.distinct_tokens))
+            .agg(*(F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in WEIGHTS))
         )
+        known, log_lift, gain = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in WEIGHTS)
+        unseen = math.log10(ROOT_PSEUDO_COUNT / _root_total(self.train_tokens, self.distinct_tokens))
         totals = (
             scored.join(rare, "row", "left")
-            .withColumn("n_known", F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)))
-            .withColumn("base_score", base_score)
-            .withColumn("score", F.col("base_score") + F.col("context_gain"))
+            .withColumn("n_known", known)
+            .withColumn("base_score", F.col("n_tokens") * unseen + log_lift)
+            .withColumn("score", F.col("base_score") + gain)
         )
         return carried.restore(totals, "n_tokens", "n_known", "base_score", "score")
 
-    def _score_frequent(self, text: Column) -> Column:
-        """All that the broadcast part of the model can say of a text, and the ``rare`` tokens that it lacks."""
-        levels = [(level.keys, level.escape, level.boost) for level in self.levels]
-        shared = self.token_counts.sparkSession.sparkContext.broadcast((self.alphabet, levels))
+    def _weights(self) -> DataFrame:
+        """What each occurrence of a ``gram`` adds to a text's totals.
+
+        A single token is ``known``, and at the root lies ``log_lift`` above an unseen one. A context is always
+        followed by a token, so an n-gram's ``gain`` is the sum of those it has as a context and as a successor.
+        """
+        log_lift = F.log10(F.col("count") / ROOT_PSEUDO_COUNT + 1)
+        root = self.token_counts.select("token", "count", F.lit(1), log_lift, F.lit(0.0))
+        deeper = [table for level in self.levels for table in (level.retained, level.successors)]
+        return (
+            union_all([root.toDF("gram", "count", *WEIGHTS), *deeper])
+            .groupBy("gram", "count")
+            .agg(*(total(name).alias(name) for name in WEIGHTS))
+        )
+
+    def _score_head(self, text: Column, weights: DataFrame, in_head: Column) -> Column:
+        """All that the broadcast part of the model can say of a text, and the ``rare`` n-grams to look up."""
+        head, sieve = weights.where(in_head).drop("count").toArrow(), _sieve(weights.where("known = 0"))
+        shared, longest = weights.sparkSession.sparkContext.broadcast((head, sieve)), len(self.levels) + 1
 
         @F.arrow_udf(HEAD_SCORES)
         def score_texts(texts: pa.Array) -> pa.Array:
-            alphabet, levels = shared.value
-            indexes = [pd.Index(keys) for keys, _, _ in levels]
-            log_counts = np.append(np.log10(alphabet["count"].to_numpy() + ROOT_PSEUDO_COUNT), 0)
-            results = []
-            for step in steps(texts, STEP_BYTES):
-                tokens = _tokens(texts[step])
-                numbers, starts = _ngram_numbers(tokens, alphabet, indexes), tokens.bounds[:-1]
-                gain = np.zeros(len(tokens.codes))
-                for (_, escape, boost), shorter, longer in zip(levels, numbers, numbers[1:]):
-                    gain += escape[_preceding(shorter, starts)] + boost[longer]
-                is_rare = numbers[0] < 0
-                rare_bounds = offsets(is_rare)[tokens.bounds]
-                columns = {
-                    "n_tokens": np.diff(tokens.bounds),
-                    "n_frequent": np.diff(tokens.bounds - rare_bounds),
-                    "log_counts": np.add.reduceat(log_counts[numbers[0]], starts),
-                    "context_gain": np.add.reduceat(gain, starts),
-                    "rare": pa.ListArray.from_arrays(rare_bounds, tokens.vocabulary.take(tokens.codes[is_rare])),
-                }
-                results.append(pa.record_batch(columns).to_struct_array())
-            return pa.concat_arrays(results)
+            parts = (_tokens(texts[step]) for step in steps(texts, STEP_BYTES))
+            return pa.concat_arrays([_score_tokens(tokens, *shared.value, longest) for tokens in parts])
 
         return score_texts(text)
 
@@ -165,32 +158,71 @@ def _root_total(tokens: int, distinct: int) -> float:
     return tokens + ROOT_PSEUDO_COUNT * (distinct + 1)
 
 
-def _grow(
-    keys: list[np.ndarray], counts: list[np.ndarray], shorter: np.ndarray, smoothing: float, entry_cost: float
-) -> tuple[Level, ...]:
-    """The levels for ``keys``. ``counts`` starts one level lower, whose n-grams have the probabilities ``shorter``."""
-    if not keys:
-        return ()
-    context, suffix = np.divmod(keys[0], 1 << 32)
-    seen, followed = counts[0], counts[1]
+def _part_of_gram(tokens: int) -> Column:
+    """So many of the first tokens of ``gram``, or of the last if the number is negative."""
+    return F.substring_index(F.col("gram").cast("string"), " ", tokens).cast("binary")
 
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(seen))
 
-    expected = shorter[suffix]
-    predicted = (followed + smoothing * expected) / (seen[context] + smoothing)
-    others, others_expected = seen - per_context(followed), np.maximum(1 - per_context(expected), 1e-12)
-    escape = np.log((others / others_expected + smoothing) / (seen + smoothing))
-    lift = np.log(predicted / expected)
-    divergence = per_context(followed * lift) + others * escape
-    retained = divergence > entry_cost * per_context(None)
+def _with_chances(grams: DataFrame, shorter: DataFrame, length: int, smoothing: float) -> DataFrame:
+    """Add the last token's ``chance`` after its ``context``, and the one ``expected`` after the context's suffix."""
+    parted = grams.withColumns({"context": _part_of_gram(length - 1), "suffix": _part_of_gram(1 - length)})
+    parted = lookup(parted, shorter.selectExpr("gram AS suffix", "chance AS expected"), "suffix").drop("suffix")
+    parted = lookup(parted, shorter.selectExpr("gram AS context", "count AS seen"), "context")
+    return parted.withColumn("chance", (F.col("count") + smoothing * F.col("expected")) / (F.col("seen") + smoothing))
 
-    deeper = _grow(keys[1:], counts[1:], predicted, smoothing, entry_cost)
+
+def _prune(tables: list[DataFrame], smoothing: float, entry_cost: float, depth: int = 1) -> tuple[Level, ...]:
+    """The levels for ``tables`` of frequent n-grams, the first of which has contexts of ``depth`` words."""
+    if not tables:
+        return ()
+    deeper = _prune(tables[1:], smoothing, entry_cost, depth + 1)
+    seen, lift = F.col("seen"), F.log(F.col("chance") / F.col("expected"))
+    others, others_expected = seen - F.sum("count"), F.greatest(1 - F.sum("expected"), F.lit(1e-12))
+    escape = F.log((others / others_expected + smoothing) / (seen + smoothing))
+    diverges = F.sum(F.col("count") * lift) + others * escape > entry_cost * F.count("*")
+    contexts = tables[0].groupBy("context", "seen").agg(escape.alias("escape"), diverges.alias("retained"))
     if deeper:
-        retained[suffix[deeper[0].retained]] = True
-    boost = (lift - escape[context]) * retained[context]
-    escape, boost = (np.append(logs, 0) / math.log(10) for logs in (escape * retained, boost))
-    return Level(keys[0], retained, escape, boost), *deeper
+        suffixes = deeper[0].retained.select(_part_of_gram(-depth).alias("context"), F.lit(True).alias("extended"))
+        contexts = lookup(contexts, suffixes.distinct(), "context", "left")
+        contexts = contexts.withColumn("retained", F.col("retained") | F.col("extended").isNotNull())
+
+    retained = materialize(contexts.where("retained").select("context", "seen", "escape"))
+    boost = ((lift - F.col("escape")) / math.log(10)).alias("gain")
+    successors = materialize(lookup(tables[0], retained.drop("seen"), "context").select("gram", "count", boost))
+    escapes = retained.select("context", "seen", F.col("escape") / math.log(10))
+    return Level(escapes.toDF(*successors.columns), successors), *deeper
+
+
+def _fits_broadcast(weights: DataFrame) -> Column:
+    """Holds for the most frequent short n-grams, at most ``BROADCAST_GRAMS`` of them."""
+    is_short = F.length("gram") <= BROADCAST_GRAM_BYTES
+    tally = weights.where(is_short).groupBy("count").agg(F.count("*").alias("grams")).toArrow()
+    tally = tally.sort_by([("count", "descending")])
+    beyond = tally["count"].to_numpy()[np.cumsum(tally["grams"].to_numpy()) > BROADCAST_GRAMS]
+    return is_short & (F.col("count") > int(beyond.max(initial=0)))
+
+
+def _score_tokens(tokens: Words, head: pa.Table, sieve: np.ndarray, longest: int) -> pa.Array:
+    sizes = np.diff(tokens.bounds)
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    grams, codes, texts, token_hashes = tokens.vocabulary, tokens.codes, owners, _token_hashes(tokens)
+    for length in range(2, longest + 1):
+        ends, spelled = _spell(tokens, _may_hold(sieve, _gram_hashes(token_hashes, length)), length)
+        found = spelled.dictionary_encode()
+        codes, texts = np.append(codes, found.indices.to_numpy() + len(grams)), np.append(texts, owners[ends])
+        grams = pa.concat_arrays([grams, found.dictionary])
+
+    numbers = pc.index_in(grams, value_set=head["gram"]).fill_null(-1).to_numpy()[codes]
+    columns = {"n_tokens": sizes}
+    for name in WEIGHTS:
+        values = np.append(head[name].to_numpy(), 0)
+        columns[name] = np.bincount(texts, values[numbers]).astype(values.dtype)
+    is_rare = numbers < 0
+    pairs, times = np.unique((texts[is_rare].astype(np.int64) << 32) | codes[is_rare], return_counts=True)
+    rare_texts, rare_codes = np.divmod(pairs, 1 << 32)
+    rare = pa.record_batch({"gram": grams.take(rare_codes), "times": times}).to_struct_array()
+    columns["rare"] = pa.ListArray.from_arrays(offsets(np.bincount(rare_texts, minlength=len(sizes))), rare)
+    return pa.record_batch(columns).to_struct_array()
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -205,40 +237,69 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens.vocabulary, "count": np.bincount(tokens.codes)})
 
 
-def _count_extensions(texts: DataFrame, alphabet: pa.Table, keys: list[np.ndarray]) -> DataFrame:
-    """Count the n-grams of the next level. One can be frequent only if both its shorter n-grams are."""
-    shared = texts.sparkSession.sparkContext.broadcast((alphabet, keys))
+def _count_extensions(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """Count the n-grams of the next level. One can be frequent only if both its ``shorter`` n-grams are."""
+    sieve = texts.sparkSession.sparkContext.broadcast(_sieve(shorter))
 
     def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet, keys = shared.value
-        indexes = list(map(pd.Index, keys))
         for batch in in_steps(batches, STEP_BYTES):
             tokens = _tokens(batch["text"])
-            _, found = _extensions(_ngram_numbers(tokens, alphabet, indexes)[-1], tokens.bounds[:-1])
-            yield pa.record_batch(list(np.unique(found, return_counts=True)), ["key", "count"])
+            passed = _may_hold(sieve.value, _gram_hashes(_token_hashes(tokens), length - 1))
+            _, spelled = _spell(tokens, passed & np.roll(passed, 1), length)
+            yield pa.record_batch(spelled.value_counts().flatten(), ["gram", "count"])
+
+    return texts.mapInArrow(count_batches, "gram binary, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+
+
+def _spell(tokens: Words, wanted: np.ndarray, length: int) -> tuple[np.ndarray, pa.Array]:
+    """The ``wanted`` tokens that end an n-gram of this length within their text, and those n-grams."""
+    positions = np.arange(len(wanted)) - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
+    ends = np.flatnonzero(wanted & (positions >= length - 1))
+    words = (tokens.vocabulary.take(tokens.codes[ends - back]) for back in reversed(range(length)))
+    return ends, pc.binary_join_element_wise(*words, b" ")
+
+
+def _token_hashes(tokens: Words) -> np.ndarray:
+    return pd.util.hash_array(tokens.vocabulary.to_numpy(zero_copy_only=False), categorize=False)[tokens.codes]
+
+
+def _gram_hashes(token_hashes: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` tokens that end at each token."""
+    hashes = token_hashes
+    for _ in range(length - 1):
+        hashes = np.roll(hashes, 1) * HASH_BASE + token_hashes
+    return hashes
+
 
-    return texts.mapInArrow(count_batches, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+def _sieve(grams: DataFrame) -> np.ndarray:
+    """A Bloom filter of bounded size that all ``grams`` pass. Others that pass cost work, and change no result."""
+    sieve = np.zeros(min(grams.count() // GRAMS_PER_SLOT + 1, MAX_SIEVE_SLOTS), np.int64)
+    slots = len(sieve)
 
+    def mark_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = pc.split_pattern(batch["gram"], " ")
+            words, bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+            token_hashes = _token_hashes(Words(words.dictionary, words.indices.to_numpy(), bounds))
+            lengths = np.diff(bounds)
+            for length in np.unique(lengths):
+                hashes = _gram_hashes(token_hashes, length)[bounds[1:][lengths == length] - 1]
+                yield pa.record_batch(list(_marks(hashes, slots)), ["slot", "bits"])
 
-def _ngram_numbers(tokens: Words, alphabet: pa.Table, indexes: list[pd.Index]) -> list[np.ndarray]:
-    """For each length, the number of the frequent n-gram that ends at each token, or -1."""
-    symbols = pc.index_in(tokens.vocabulary, value_set=alphabet["token"]).fill_null(-1).to_numpy()
-    numbers = [symbols[tokens.codes]]
-    for index in indexes:
-        places, keys = _extensions(numbers[-1], tokens.bounds[:-1])
-        numbers.append(np.full(len(tokens.codes), -1, np.int32))
-        numbers[-1][places] = index.get_indexer(keys)
-    return numbers
+    marks = grams.select("gram").mapInArrow(mark_batches, "slot int, bits long")
+    filled = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    sieve[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve
 
 
-def _extensions(numbers: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent n-grams overlap into one that is a token longer, and its key."""
-    contexts = _preceding(numbers, text_starts)
-    places = np.flatnonzero((contexts >= 0) & (numbers >= 0))
-    return places, (contexts[places].astype(np.int64) << 32) | numbers[places]
+def _marks(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's slot in a sieve, and the three bits that it sets there."""
+    bits = np.zeros(len(hashes), np.uint64)
+    for shift in (14, 20, 26):
+        bits |= np.uint64(1) << ((hashes >> shift) & 63)
+    return (((hashes >> 32) * slots) >> 32).astype(np.int32), bits.view(np.int64)
 
 
-def _preceding(numbers: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    contexts = np.roll(numbers, 1)
-    contexts[text_starts] = -1
-    return contexts
+def _may_hold(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots, bits = _marks(hashes, len(sieve))
+    return (sieve[slots] & bits) == bits

@@ -10,6 +10,7 @@ from functools import cache
 
 import pytest
 
+from citeweave.llm import language_model
 from citeweave.llm.language_model import SuffixTreeModel
 from citeweave.llm.queries import language_model_scores
 from tests.llm.corpora import frame, read_rows, windows_of, words_of
@@ -84,13 +85,31 @@ def test_long_contexts_are_retained_only_where_they_predict(spark):
     draw = random.Random(0)
     texts = [" ".join(f"{word} then {word}s" for word in draw.choices("abcd", k=40)) for _ in range(220)]
     model = SuffixTreeModel.fit(frame(spark, enumerate(texts[:200])))
-    assert [int(level.retained.sum()) for level in model.levels] == [9, 4, 0]
+    assert [level.retained.count() for level in model.levels] == [9, 4, 0]
     unseen = model.score(frame(spark, enumerate(texts[200:]))).collect()
     first_word, later_words, end = math.log10(10 / 121), 39 * math.log10(39 / 160), math.log10(1 / 40)
     assert [row.score for row in unseen] == pytest.approx([first_word + later_words + end] * 20, abs=1)
     assert all(row.base_score < -90 for row in unseen)
 
 
+def test_a_phrase_seen_three_times_is_learnt_among_millions_of_tokens(spark):
+    phrase = "one rare telling phrase"
+    texts = [" ".join(f"w{number}" for number in range(1000))] * 2000 + [phrase] * 3
+    scored = SuffixTreeModel.fit(frame(spark, enumerate(texts))).score(frame(spark, [(1, phrase)])).first()
+    assert scored.score > scored.base_score + 10
+    assert scored.score == pytest.approx(PlainTree(texts).score(phrase, depth=3), rel=1e-9)
+
+
+def test_contexts_that_do_not_fit_the_broadcast_score_the_same(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BROADCAST_GRAMS", 5)
+    monkeypatch.setattr(language_model, "MAX_SIEVE_SLOTS", 1)
+    draw, words = random.Random(0), ["a", "b", "é", "x" * 500]
+    texts = [" ".join(f"{word} then {word}s" for word in draw.choices(words, k=20)) for _ in range(50)]
+    documents, tree = frame(spark, enumerate(texts)), PlainTree(texts[:40])
+    scored = sorted(SuffixTreeModel.fit(documents.where("doc_id < 40")).score(documents).collect())
+    assert [row.score for row in scored] == pytest.approx([tree.score(text, depth=3) for text in texts], rel=1e-9)
+
+
 def test_the_tree_beats_its_root_on_held_out_documents(spark, medium_catalog):
     held_out = language_model_scores(spark, medium_catalog).where("held_out").toPandas()
     assert held_out.base_score.sum() < held_out.score.sum() < 0
