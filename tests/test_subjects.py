@@ -72,6 +72,26 @@ def test_a_huge_family_of_near_copies_is_searched_through_representatives(spark,
     assert matches[0] <= members * words * 12
 
 
+@pytest.mark.parametrize("paper_count", [1800, 300_000])
+def test_members_of_a_family_are_found_by_a_combination_of_common_words(spark, paper_count):
+    """Made-up abstracts of 50 template words and 5 of 40 slot words. Among more papers the template weighs more."""
+    members, draw = 600, random.Random(0)
+    held = np.zeros((members, 90))
+    for row in held:
+        row[[*range(50), *draw.sample(range(50, 90), 5)]] = 1
+    rows = [(str(number), 2000, " ".join(f"w{w}" for w in np.flatnonzero(row))) for number, row in enumerate(held)]
+    others = spark.range(members, paper_count).selectExpr("string(id)", "2000", "NULL")
+    papers = spark.createDataFrame(rows, "paper_id string, pub_year int, abstract string").union(others)
+    weights = held * np.log((paper_count + 1) / (held.sum(axis=0) + 1))
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    best = np.sort(units @ units.T - np.eye(members))[:, -5:]
+
+    found = recommend_by_abstract(papers, ()).toPandas()
+    recall = (found.cosine >= best[found.paper_id.astype(int), 0] - 1e-9).sum() / best.size
+    assert recall >= 0.99
+    assert found.cosine.sum() >= 0.9 * best.sum()
+
+
 def test_abstract_clusters_are_nearly_settled(spark, catalog):
     weights = run_sql(POSITIVE_ABSTRACT_WEIGHTS, catalog).to_pandas()
     table = weights.pivot(index="paper_id", columns="bucket", values="weight").fillna(0)
