@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.columns import floor_divide
-from citeweave.llm.columns import let, named, sum_before, text_of
-from citeweave.operators.joins import lookup
+from citeweave.llm.columns import let, named, text_of
+from citeweave.operators.joins import lookup, union_all
+from citeweave.operators.ordering import running
 from citeweave.runtime import materialize
 
 UNKNOWN_SPEAKER = "unknown"
@@ -55,26 +56,31 @@ def rotate_perspectives(
     A null text is empty, and null conversation ids form one conversation. A repeated row counts once, and
     turns of the same number are ordered by speaker and text. Other input columns are ignored.
 
-    No row grows without bound and no turn is lost: a long dialogue is rendered in parts, one for each
-    ``max_turns`` turn numbers, with the perspectives of those who speak in it. Turns without a number open
-    the part of turn 0. A part that tied numbers overfill is dealt into pieces of about ``max_turns`` turns.
+    No row grows without bound and no turn is lost: a dialogue of more than ``max_turns`` turns, however they
+    are numbered, is cut after every ``max_turns`` of them. Each ``piece``, counted from 0, has the perspectives
+    of those who speak in it. Turns without a number come first. Turns of one number that span a cut are dealt
+    over its sides by hash, which gives pieces of about ``max_turns`` turns. A later piece first repeats the
+    system messages that open the dialogue and the latest one since; ``first_turn`` disregards those.
     """
     if max_turns < 1:
         raise ValueError("A part needs at least one turn.")
     number, speaker = named(turn_column).cast("long"), named(speaker_column).cast("string")
-    stretch = floor_divide(F.coalesce(number, F.lit(0)), max_turns)
-    part = F.struct(named(conversation_column).alias("conversation"), stretch.alias("stretch"))
+    dialogue = F.struct(named(conversation_column).alias("conversation"))
     message = F.struct(number.alias("turn"), speaker.alias("speaker"), text_of(text_column).alias("content"))
-    place = F.struct(part.alias("part"), number.alias("turn"))
-    messages = turns.select(place, message).toDF("place", "message")
+    place = F.struct(dialogue.alias("dialogue"), number.alias("turn"))
+    messages = turns.select(dialogue, place, message).toDF("dialogue", "place", "message")
+    system = F.lit(list(system_speakers)).cast("array<string>")
 
-    position = F.col("earlier") + F.pmod(F.xxhash64("message"), F.col("tied"))
+    sizes = messages.groupBy("dialogue").count()
+    long_ones = lookup(messages, materialize(sizes.where(F.col("count") > max_turns).drop("count")), "dialogue")
+    overflowing = materialize(_overflowing_turns(long_ones, max_turns))
+    repeated = _repeated_messages(_in_pieces(long_ones, overflowing, max_turns), system)
+    repeats, originals = (F.sort_array(F.collect_set(name)) for name in ("repeated", "message"))
     dialogues = (
-        lookup(messages, materialize(_overflowing_turns(messages, max_turns)), "place", "left")
-        .groupBy("place.part", F.coalesce(floor_divide(position, max_turns), F.lit(0)).alias("piece"))
-        .agg(F.sort_array(F.collect_set("message")).alias("messages"))
+        union_all([_in_pieces(messages, overflowing, max_turns), repeated])
+        .groupBy("dialogue", "piece")
+        .agg(F.concat(repeats, originals).alias("messages"), F.min("message.turn").alias("first_turn"))
     )
-    system = F.lit(list(system_speakers)).cast("array<string>")
     participants = F.array_except(F.array_compact("messages.speaker"), system)
     perspective = F.col("perspective")
     segments = F.transform("messages", lambda message: _segment(message, perspective, system, template))
@@ -82,8 +88,8 @@ def rotate_perspectives(
         dialogues.select("*", F.explode_outer(participants).alias("perspective"))
         .withColumn("rendered", let(segments, _rendered))
         .select(
-            F.col("part.conversation").alias(conversation_column),
-            F.array_min("messages.turn").alias("first_turn"),
+            F.col("dialogue.conversation").alias(conversation_column),
+            "first_turn",
             "piece",
             "perspective",
             F.size("messages").alias("n_turns"),
@@ -93,10 +99,35 @@ def rotate_perspectives(
 
 
 def _overflowing_turns(messages: DataFrame, max_turns: int) -> DataFrame:
-    """The turn numbers that reach beyond a part's first piece, with their ``tied`` and ``earlier`` row counts."""
-    counted = messages.groupBy("place").agg(F.count("*").alias("tied"))
-    placed = counted.withColumn("earlier", sum_before("tied", ["place.part"], ["place.turn"]))
-    return placed.where(F.col("earlier") + F.col("tied") > max_turns)
+    """The turn numbers that reach beyond a dialogue's first piece, with their ``tied`` and ``earlier`` turn counts."""
+    counted = materialize(messages.distinct().groupBy("dialogue", "place").agg(F.count("*").alias("tied")))
+    stretch = F.call_function("div", F.col("place.turn"), F.lit(max_turns))
+    placed = running(counted, {"tied": F.sum}, ["place.turn"], stretch, by=["dialogue"])
+    return placed.where(F.col("tied_so_far") > max_turns).selectExpr("place", "tied", "tied_so_far - tied AS earlier")
+
+
+def _in_pieces(messages: DataFrame, overflowing: DataFrame, max_turns: int) -> DataFrame:
+    rank = F.col("earlier") + F.pmod(F.xxhash64("message"), F.col("tied"))
+    piece = F.coalesce(floor_divide(rank, max_turns), F.lit(0)).alias("piece")
+    return lookup(messages, overflowing, "place", "left").select("dialogue", piece, "message")
+
+
+def _repeated_messages(pieces: DataFrame, system_speakers: Column) -> DataFrame:
+    """The system messages of earlier pieces that are ``repeated`` at the start of each ``piece``."""
+    is_system = F.coalesce(F.array_contains(system_speakers, F.col("message.speaker")), F.lit(False))
+    # A struct keeps a null number, which precedes all others, from being skipped by the minimum.
+    summaries = pieces.groupBy("dialogue", "piece").agg(
+        F.collect_set(F.when(is_system, F.col("message"))).alias("system"),
+        F.min(F.when(~is_system, F.struct("message.turn"))).alias("first_spoken"),
+    )
+
+    def opens(message: Column) -> Column:
+        return F.coalesce(F.struct(message["turn"].alias("turn")) <= F.col("first_spoken"), F.lit(True))
+
+    earlier = Window.partitionBy("dialogue").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    opening, latest = F.first(F.filter("system", opens)).over(earlier), F.max(F.array_max("system")).over(earlier)
+    inherited = summaries.withColumn("inherited", F.array_compact(F.array_append(opening, latest)))
+    return inherited.select("dialogue", "piece", F.explode("inherited").alias("repeated"))
 
 
 def _segment(message: Column, perspective: Column, system_speakers: Column, template: ChatTemplate) -> Column:

@@ -72,3 +72,27 @@ def test_a_huge_dialogue_is_rendered_in_bounded_parts_without_losing_a_turn(spar
     parts = {(row.first_turn, row.piece): re.findall(r"\nt(-?\d+)<", row.text) for row in rows}
     untied = [int(number) for _, numbers in sorted(parts.items()) for number in numbers if int(number) % 2]
     assert untied == list(range(-19, 2000, 2))
+
+
+def contents(row):
+    return re.findall(r"\n(\w+)</s>", row.text)
+
+
+def test_a_short_dialogue_stays_whole_however_its_turns_are_numbered(spark):
+    numberings = [(0, 1000, 2000), (511, 512, 513), (None, -1, 0)]
+    script = [("system", "rules"), ("ana", "question"), ("bo", "answer")]
+    turns = [(conv, turn, *line) for conv, numbers in enumerate(numberings) for turn, line in zip(numbers, script)]
+    rows = rotate_perspectives(frame(spark, turns * 200, "conversations"), template=SHORT).collect()
+    assert [contents(row) for row in rows] == [["rules", "question", "answer"]] * 6
+
+
+def test_a_long_dialogue_is_cut_by_rank_and_repeats_its_system_messages(spark):
+    script = ["s0", "s1", "t2", "t3", "t4", "s5", "t6", "t7", "t8"]
+    speakers = {"s": "system", "t": "ana"}
+    turns = [(None, rank**3 - 9 if rank else None, speakers[text[0]], text) for rank, text in enumerate(script)]
+    rows = rotate_perspectives(frame(spark, turns * 2, "conversations"), template=SHORT, max_turns=4).collect()
+    assert sorted((row.piece, row.first_turn, contents(row), trained_on(row)) for row in rows) == [
+        (0, -8, ["s0", "s1", "t2", "t3"], ["t2</s>", "t3</s>"]),
+        (1, 55, ["s0", "s1", "t4", "s5", "t6", "t7"], ["t4</s>", "t6</s>", "t7</s>"]),
+        (2, 503, ["s0", "s1", "s5", "t8"], ["t8</s>"]),
+    ]
