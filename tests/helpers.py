@@ -137,3 +137,31 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def shuffles(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
+    """The rows and bytes of each shuffle behind the tables written in the block, with no automatic broadcasts."""
+    found, write = [], DataFrameWriter.parquet
+
+    def visit(step) -> None:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            visit(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            visit(step.plan())
+        elif step.nodeName() == "Exchange":
+            found.append(tuple(step.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize")))
+        for child in map(step.children().apply, range(step.children().size())):
+            visit(child)
+
+    def measure_and_write(writer, *arguments, **options):
+        rows = writer._df.select("*")
+        rows._jdf.collectAsList()
+        visit(rows._jdf.queryExecution().executedPlan())
+        return write(writer, *arguments, **options)
+
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(DataFrameWriter, "parquet", measure_and_write),
+    ):
+        yield found
