@@ -7,7 +7,8 @@ counted. Learners get every single row back from that table, so they fit as on t
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -84,7 +85,19 @@ class Classifier:
 
 
 def train(examples: DataFrame, learner: Estimator | None = None, features: Sequence[str] = FEATURES) -> Classifier:
-    """Fit a learner, by default :func:`forest`, on one row for each pair of a :func:`tally`.
+    """Fit a learner, by default :func:`forest`, on the :func:`training_rows` of a :func:`tally`."""
+    with training_rows(examples, features) as rows:
+        return fit_rows(rows, learner, features)
+
+
+def fit_rows(rows: DataFrame, learner: Estimator | None = None, features: Sequence[str] = FEATURES) -> Classifier:
+    """Fit a learner, by default :func:`forest`, on :func:`training_rows` that several learners may share."""
+    return Classifier((learner or forest()).fit(rows), features)
+
+
+@contextmanager
+def training_rows(examples: DataFrame, features: Sequence[str] = FEATURES) -> Iterator[DataFrame]:
+    """One row for each pair of a :func:`tally`, cached inside the block because learners read them many times.
 
     The rows are put into a fixed order first, so the same pairs give the same model however they were
     stored. The copies of a frequent row are dealt over all tasks.
@@ -109,8 +122,13 @@ def train(examples: DataFrame, learner: Estimator | None = None, features: Seque
         .sortWithinPartitions(columns)
         .select(*features, F.explode(F.array_repeat(F.col("label").cast("double"), "copies")).alias("label"))
         .withMetadata("label", _TWO_CLASSES)
+        .persist()
     )
-    return Classifier((learner or forest()).fit(assemble(rows, features)), features)
+    try:
+        rows.count()
+        yield assemble(rows, features)
+    finally:
+        rows.unpersist()
 
 
 @dataclass(frozen=True)
