@@ -12,16 +12,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.operators.graph.numbering import CitationGraph, describe_groups
-from citeweave.operators.joins import attach_endpoints, lookup
+from citeweave.operators.joins import attach_endpoints, lookup, union_all
 from citeweave.operators.links import both_directions
 from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured
 
 SWEEPS_PER_LEVEL = 4
 MIN_LEVEL_GAIN = 0.15
+# The arcs of the largest hubs are handled in parts of about this many. Any other node has a tiny share of all arcs.
+ARCS_PER_PART = 1000
+MAX_HUBS = 10_000
 
 _NEGLIGIBLE_GAIN = 1e-9
 
@@ -54,14 +57,16 @@ def _membership(arcs: DataFrame, volume: int, min_gain: float) -> DataFrame:
     levels = []
     state, modularity = _each_node_alone(arcs, volume)
     while True:
+        hubs = materialize(state.where("parts > 1").select("node", "parts").orderBy(F.desc("parts")).limit(MAX_HUBS))
+        neighbours = materialize(_neighbour_lists(arcs, hubs))
         for sweep in range(SWEEPS_PER_LEVEL):
-            moved = materialize(_sweep(arcs, state, volume, seed=len(levels) * SWEEPS_PER_LEVEL + sweep))
+            moved = materialize(_sweep(neighbours, hubs, state, volume, seed=len(levels) * SWEEPS_PER_LEVEL + sweep))
             discard(state)
             state = moved
         levels.append(state.select("node", "community"))
 
         merged = materialize(_merge_communities(arcs, levels[-1]))
-        discard(arcs)
+        discard(arcs, hubs, neighbours)
         arcs, before = merged, modularity
         state, modularity = _each_node_alone(arcs, volume)
         if modularity - before <= min_gain * max(before, 0) + _NEGLIGIBLE_GAIN:
@@ -71,30 +76,56 @@ def _membership(arcs: DataFrame, volume: int, min_gain: float) -> DataFrame:
 def _each_node_alone(arcs: DataFrame, volume: int) -> tuple[DataFrame, float]:
     """The stored state in which every node is its own community, and its modularity."""
     state = arcs.groupBy(F.col("src").alias("node"), F.col("src").alias("community")).agg(
-        F.expr("double(sum(weight)) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
+        F.expr("double(sum(weight)) AS strength"),
+        F.expr("sum(if(src = dst, weight, 0)) AS inside"),
+        F.expr(f"int(ceil(count(*) / {ARCS_PER_PART})) AS parts"),
     )
     modularity = F.sum(F.col("inside") / volume - (F.col("strength") / volume) ** 2)
     state, measured = materialize_measured(state, modularity=modularity)
     return state, measured["modularity"]
 
 
-def _sweep(arcs: DataFrame, state: DataFrame, volume: int, seed: int) -> DataFrame:
+def _with_parts(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(hubs), "node", "left").fillna(1, ["parts"])
+
+
+def _neighbour_lists(arcs: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``neighbours`` and the ``weights`` of the arcs to them, a hub in several rows."""
+    return (
+        _with_parts(arcs.where("src <> dst").withColumnRenamed("src", "node"), hubs)
+        .selectExpr("node", "pmod(hash(dst), parts) AS part", "dst", "weight")
+        .repartition("node", "part")
+        .groupBy("node", "part")
+        .agg(F.collect_list(F.struct("dst", "weight")).alias("arcs"))
+        .selectExpr("node", "arcs.dst AS neighbours", "arcs.weight AS weights")
+    )
+
+
+def _sweep(neighbours: DataFrame, hubs: DataFrame, state: DataFrame, volume: int, seed: int) -> DataFrame:
+    """Every node offers its community to its neighbours. These offers are the only shuffle with a row per arc."""
     state = state.select("node", "community", "strength")
     sizes = state.groupBy("community").agg(F.sum("strength").alias("size"))
-    # A weightless loop makes staying put an option even where no neighbour shares the community.
-    ties = arcs.where("src <> dst").unionByName(state.selectExpr("node AS src", "node AS dst", "0 AS weight"))
+    placed = lookup(state, sizes, "community").withColumnRenamed("community", "target")
+    offered = lookup(neighbours, placed, "node").selectExpr(
+        "target", "size", "inline(arrays_zip(neighbours, weights)) AS (node, weight)"
+    )
+    # A weightless offer to itself makes staying put an option, and tells each part of a node where the node stands.
+    offers = _with_parts(union_all([offered, placed.withColumn("weight", F.lit(0))]), hubs)
+    part = "explode(if(strength IS NULL, array(pmod(hash(target), parts)), sequence(0, parts - 1))) AS part"
+    received = Window.partitionBy("node", "part")
     options = (
-        attach_endpoints(ties, lookup(state, sizes, "community"), key="node")
-        .where(f"xxhash64({seed}, dst_community) <= xxhash64({seed}, src_community)")
-        .selectExpr(
-            "src AS node",
-            "src_strength AS strength",
-            "dst_community AS target",
-            "dst_size - if(dst_community = src_community, src_strength, 0) AS others_strength",
-            "weight",
+        offers.selectExpr("node", "target", "size", "weight", "strength", part)
+        .repartition("node", "part")
+        .groupBy("node", "part", "target", "size")
+        .agg(F.sum("weight").alias("pull"), F.max("strength").alias("own_strength"))
+        .withColumns(
+            {
+                "strength": F.max("own_strength").over(received),
+                "home": F.max(F.when(F.col("own_strength").isNotNull(), F.col("target"))).over(received),
+                "others_strength": F.expr("size - coalesce(own_strength, 0)"),
+            }
         )
-        .groupBy("node", "strength", "target", "others_strength")
-        .agg(F.sum("weight").alias("pull"))
+        .where(f"xxhash64({seed}, target) <= xxhash64({seed}, home)")
     )
     gain = F.col("pull") - F.col("strength") * F.col("others_strength") / volume
     # A tie-break too small to outweigh a real gain keeps the ordering a plain number, which aggregates fastest.
