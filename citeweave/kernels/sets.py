@@ -20,6 +20,8 @@ MAX_GUESSES = 2_000_000
 TERMS_PER_STEP = 1_000_000
 # Making and sorting one guess takes about as long as ruling out this many meetings.
 GUESS_COST = 8
+# A crowded tile with more terms on its two sides is filed under longer keys, in parts of about this size.
+TERMS_PER_PART = 300_000
 
 _KEY_MIXER = 0x2545F4914F6CDD1D
 _PAST_THE_END = -1
@@ -62,6 +64,15 @@ class _Guesses:
         key = np.repeat(self.key, choices) * _KEY_MIXER + term
         return replace(self, depth=self.depth + 1, row=row, position=position, key=key)
 
+    def parts(self, count: int) -> Iterator[tuple[np.ndarray, _Guesses]]:
+        """Deal the guesses out by key. Each part has a set per guess, and comes with the rows that those sets had."""
+        part = self.key % count
+        order = np.argsort(part)
+        for some in np.split(order, np.searchsorted(part[order], np.arange(1, count))):
+            rows = self.row[some]
+            sets = self.sets.take(rows), self.slack[rows], self.depth[rows]
+            yield rows, _Guesses(*sets, np.arange(len(rows)), self.position[some], self.key[some])
+
     def remainders(self, bound: Fraction) -> tuple[np.ndarray, np.ndarray]:
         """Per guess, a 64-bit parity map of the terms after it, and an allowance.
 
@@ -99,7 +110,31 @@ def similar_sets(
     guesses_a = _Guesses.of(left, 2 * bound / (1 + bound) if ordered else bound)
     guesses_b = _Guesses.of(right, bound)
     group_a, group_b = left["group"].to_numpy(), right["group"].to_numpy()
-    position_a, position_b = left["position"].to_numpy(), right["position"].to_numpy()
+
+    if not _is_crowded(guesses_a, guesses_b):
+        yield from _verified(guesses_a, guesses_b, group_a, group_b, bound, ordered)
+        return
+    longer = guesses_a.extended(), guesses_b.extended()
+    count = sum(side.sets.sizes[side.row].sum() for side in longer) // TERMS_PER_PART + 1
+    for (rows_a, part_a), (rows_b, part_b) in zip(*(side.parts(count) for side in longer)):
+        for a, b, shared, combined in _verified(part_a, part_b, group_a[rows_a], group_b[rows_b], bound, ordered):
+            yield rows_a[a], rows_b[b], shared, combined
+
+
+def _is_crowded(a: _Guesses, b: _Guesses) -> bool:
+    """Whether a tile is large, and its meetings would cost more than copying each set for its longer keys."""
+    if len(a.sets.values) + len(b.sets.values) <= TERMS_PER_PART:
+        return False
+    copied_terms = sum(side.choices() @ side.sets.sizes[side.row] for side in (a, b))
+    return copied_terms * GUESS_COST < _Meetings(a.key, b.key).count
+
+
+def _verified(
+    guesses_a: _Guesses, guesses_b: _Guesses, group_a: np.ndarray, group_b: np.ndarray, bound: Fraction, ordered: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The items of :func:`similar_sets` among sets that have at most one guess each."""
+    position_a, position_b = np.zeros(len(group_a), np.int64), np.zeros(len(group_b), np.int64)
+    position_a[guesses_a.row], position_b[guesses_b.row] = guesses_a.position, guesses_b.position
 
     for a, b in _candidates(guesses_a, guesses_b, bound):
         size_a, size_b = guesses_a.sets.sizes[a], guesses_b.sets.sizes[b]

@@ -6,7 +6,8 @@ A row's set is its ``terms``: ascending integers, best numbered so that rare ter
 2. Two similar sets share a term among the first few of each (Bayardo et al., WWW 2007). Each set is
    filed under those leading terms, and only sets with a common key meet.
 3. A key that too many sets have is lengthened by the next term that they may share, so the number of keys
-   grows with the input. What stays too large is cut into tiles of bounded size, which go to different tasks.
+   grows with the input. If its sets are varied and fit one task, that task lengthens it and nothing more is
+   shuffled. What stays too large is cut into tiles of bounded size, which go to different tasks.
 4. Within a tile, :mod:`citeweave.kernels.sets` prunes the meetings and verifies the rest on the whole
    sets. A pair counts only under its first shared terms, so no shuffle has to remove repeats.
 """
@@ -29,7 +30,7 @@ from citeweave.functions.pairs import pairs_among
 from citeweave.functions.sets import similarity_bound
 from citeweave.kernels.sets import similar_sets
 from citeweave.operators.joins import TILES_PER_TASK, lookup, union_all
-from citeweave.runtime import materialize_measured, spread, task_count
+from citeweave.runtime import materialize, materialize_measured, spread, task_count
 
 # Sizes are counted in terms, so that long sets make smaller tiles. A tile has two sides.
 MIN_TERMS_PER_SIDE = 20_000
@@ -39,6 +40,11 @@ TERMS_PER_BUNDLE = 300_000
 MEMBERS_PER_SHARD = 64
 # Sets that still crowd a key of this many terms are near copies, which longer keys would not part.
 MAX_KEY_TERMS = 3
+# One task lengthens a key of varied sets that would fill up to this many sides.
+SIDES_PER_WHOLE_KEY = 24
+# How varied they are is judged by so many min-hashes of a sample with about so many terms per side.
+LIKENESS_HASHES = 4
+SAMPLED_TERMS_PER_SIDE = 2000
 
 MAX_BROADCAST_TERMS = 1_000_000
 BATCHES_PER_PROBE = 5
@@ -254,7 +260,8 @@ def _compare_in_tiles(keys: DataFrame, sources: Sequence[SetGroups], comparison:
 def _with_grids(keys: DataFrame, bound: Fraction, terms_per_side: int, depth: int = 1) -> tuple[DataFrame, int]:
     """Add the ``height`` and ``width`` in tiles that each row's key needs, and count the terms filed anew.
 
-    An oversized key is replaced by longer ones wherever that halves the copies that its grid would make.
+    An oversized key that no single task can take is replaced by longer ones wherever that halves the copies that
+    its grid would make.
     """
 
     def strips(on_side: str) -> Column:
@@ -266,10 +273,19 @@ def _with_grids(keys: DataFrame, bound: Fraction, terms_per_side: int, depth: in
     refiled_terms = F.sum(F.size("terms").cast("long") * (last_choice - F.col("position")))
     worth_refiling = (2 * refiled_terms < tiled_terms) & F.lit(depth < MAX_KEY_TERMS)
     sizes = keys.groupBy("key").agg(
-        height.alias("height"), width.alias("width"), F.when(worth_refiling, refiled_terms).alias("refiled")
+        height.alias("height"),
+        width.alias("width"),
+        F.when(worth_refiling, refiled_terms).alias("refiled"),
+        F.count("*").alias("sets"),
     )
-    grids, measured = materialize_measured(sizes.where("height * width > 1"), refiled=total("refiled"))
-    placed = lookup(keys, grids, "key", "left").fillna(1, ["height", "width"])
+    fits_a_task = (F.greatest("height", "width") <= SIDES_PER_WHOLE_KEY) & F.lit(depth < MAX_KEY_TERMS)
+    grids, measured = materialize_measured(
+        sizes.where("height * width > 1"), refiled=total("refiled"), fitting=F.count_if(fits_a_task)
+    )
+    if measured["fitting"]:
+        whole = _varied_keys(keys, materialize(grids.where(fits_a_task)), terms_per_side)
+        grids, measured = materialize_measured(grids.join(whole, "key", "left_anti"), refiled=total("refiled"))
+    placed = lookup(keys, grids.drop("sets"), "key", "left").fillna(1, ["height", "width"])
     if not measured["refiled"]:
         return placed, 0
 
@@ -284,6 +300,20 @@ def _with_grids(keys: DataFrame, bound: Fraction, terms_per_side: int, depth: in
     return placed.where("refiled IS NULL").unionByName(deeper), measured["refiled"] + added_terms
 
 
+def _varied_keys(keys: DataFrame, grids: DataFrame, terms_per_side: int) -> DataFrame:
+    """The keys of ``grids`` with fewer pairs of alike sets than a tenth of all pairs in one of their tiles.
+
+    The sample only decides where sets are compared and never affects the result.
+    """
+    stride = max(terms_per_side // SAMPLED_TERMS_PER_SIDE, 1)
+    min_hashes = (f"array_min(transform(terms, term -> hash({seed}, term)))" for seed in range(LIKENESS_HASHES))
+    sample = keys.where(f"pmod(hash(group), {stride}) = 0").selectExpr("key", f"hash({', '.join(min_hashes)}) AS band")
+    bands = lookup(sample, grids, "key", "left_semi").groupBy("key", "band").count()
+    alike = bands.groupBy("key").agg(F.expr(f"sum(count * (count - 1D)) * {stride**2} AS alike"))
+    varied = "coalesce(alike, 0) < sets / height * sets / width / 10"
+    return grids.join(alike, "key", "left").where(varied).select("key")
+
+
 def _cut_into_tiles(placed: DataFrame) -> DataFrame:
     """Add ``tile``, which is null for a key that is small enough as it is.
 
