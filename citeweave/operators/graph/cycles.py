@@ -2,8 +2,8 @@
 
 Every node learns its least-numbered ancestor and descendant. Where both are the same node, that is
 its component. No cycle runs between nodes whose labels differ, so the rest falls into independent
-pieces. All pieces are labelled again side by side, which takes logarithmically many passes with
-random node numbers.
+pieces. Small pieces are dealt out to tasks that finish them. The others are labelled again side by side,
+which takes logarithmically many passes with random node numbers.
 
 A label also proves a path, so it is kept as a shortcut edge. Shortcuts change no component, but
 they let labels cross a long chain in logarithmically many steps.
@@ -14,13 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.kernels.cycles import strong_components
 from citeweave.operators.graph.numbering import CitationGraph, describe_groups, for_many_steps
-from citeweave.operators.joins import attach_endpoints, lookup, union_all
-from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured
+from citeweave.operators.joins import attach_endpoints, is_broadcast, lookup, union_all
+from citeweave.runtime import discard, materialize, materialize_counted, materialize_measured, task_count
 
 STEPS_PER_JOB = 6
 # Trimming goes on while it removes at least this share of the edges.
 WORTHWHILE_TRIM = 0.2
+# Pieces of up to this many edges are small, and are finished in bundles of about this size.
+EDGES_PER_BUNDLE = 200_000
 
 
 def citation_cycles(graph: CitationGraph) -> DataFrame:
@@ -45,12 +48,27 @@ def label_strong_components(edges: DataFrame) -> DataFrame:
 
         undecided = labels.where("ancestor <> descendant").selectExpr("node", "xxhash64(ancestor, descendant) AS piece")
         inside = attach_endpoints(edges, undecided, key="node").where("src_piece = dst_piece")
-        spent = edges
-        edges, remaining = _trim(inside.select("src", "dst"))
-        discard(spent)
+        inside, inside_count = materialize_counted(inside.selectExpr("src", "dst", "src_piece AS piece"))
+        discard(edges)
+        large = materialize(inside.groupBy("piece").count().where(F.col("count") > EDGES_PER_BUNDLE))
+        found.append(materialize(_finish_pieces(lookup(inside, large, "piece", "left_anti"), inside_count)))
+        edges, remaining = _trim(lookup(inside, large, "piece", "left_semi").drop("piece"))
+        discard(inside, large)
     return union_all(found)
 
 
+def _finish_pieces(edges: DataFrame, edge_count: int) -> DataFrame:
+    """``node, label`` within each small ``piece``."""
+    tasks = task_count(edges.sparkSession)
+    bundles = tasks * (edge_count // (EDGES_PER_BUNDLE * tasks) + 1)
+    return (
+        edges.selectExpr("src", "dst", f"int(pmod(piece, {bundles})) AS bundle")
+        .repartitionById(tasks, "bundle")
+        .groupBy("bundle")
+        .applyInArrow(strong_components, "node long, label long")
+    )
+
+
 def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     """Store and count the edges, without most of those that no edge leads into or none continues."""
     edges, remaining = materialize_counted(edges)
@@ -94,7 +112,9 @@ def _propagate(labels: DataFrame, paths: DataFrame) -> DataFrame:
     """Pass some labels on for a few steps. Nodes that they do not reach take no part."""
     routes = for_many_steps(paths.selectExpr("stack(2, 0, src, dst, 1, dst, src) AS (mirror, node, receiver)"))
     for _ in range(STEPS_PER_JOB):
-        offers = lookup(labels, routes, ["node", "mirror"]).where("fell OR receiver = node")
+        # Hashing the few labels spares each step from sorting all routes again.
+        senders = labels if is_broadcast(routes) else labels.hint("shuffle_hash")
+        offers = lookup(senders, routes, ["node", "mirror"]).where("fell OR receiver = node")
         labels = _least_labels(offers, "receiver", "receiver <> node")
     return labels
 

@@ -45,7 +45,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     their partitioning. Joining on the key's hash as well as the key makes sure of both.
     """
     keys, own_columns = _key_list(on), rows.columns
-    if not _is_broadcast(table):
+    if not is_broadcast(table):
         route = f"hash({', '.join(keys)}) AS _route"
         rows, table, keys = rows.selectExpr("*", route), table.selectExpr("*", route), ["_route", *keys]
     joined = rows.join(table, keys, how)
@@ -71,7 +71,7 @@ def attach_endpoints_salted(pairs: DataFrame, papers: DataFrame, how: str = "inn
     of any paper that would fill part of a task are dealt over several, and its row is copied to each.
     A sample only finds those papers and never affects the result. ``pairs`` is evaluated twice.
     """
-    if _is_broadcast(papers):
+    if is_broadcast(papers):
         return attach_endpoints(spread(pairs), papers, how)
     salt_counts = F.broadcast(_hot_paper_salts(pairs))
     salts = F.coalesce("_salts", F.lit(1))
@@ -110,7 +110,8 @@ def _key_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _is_broadcast(table: DataFrame) -> bool:
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark takes a table for small enough to broadcast."""
     return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
 
 
