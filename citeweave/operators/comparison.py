@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from citeweave.functions import vectors
 from citeweave.functions.authors import author_entries, author_names, equal_entry_count, same_author
 from citeweave.functions.columns import ratio_or_zero
-from citeweave.functions.packed import Packing
+from citeweave.functions.packed import CountPacking
 from citeweave.functions.pairs import cited_paper, citing_paper, same_journal, year_gap
 from citeweave.operators.joins import attach_endpoints, attach_endpoints_salted
 from citeweave.operators.tfidf import BUCKETS, TEXT_FIELDS, TermHasher, TextWeights
@@ -19,6 +19,8 @@ from citeweave.runtime import materialize
 
 FEATURES = ("abstract_dot", "title_dot", "same_author", "same_journal")
 
+_PACKING = CountPacking()
+
 
 def normalize_papers(papers: DataFrame) -> DataFrame:
     """Lower-case title, authors and journal. Nothing is trimmed."""
@@ -42,7 +44,7 @@ class PaperProfiles:
         """Profiles under title and abstract weights fitted on these same papers."""
         hasher = TermHasher(tuple(stop_words), buckets)
         table = _store_profiles(papers, hasher)
-        used = {field: _count_packing(hasher).indices(field) for field in TEXT_FIELDS}
+        used = {field: _PACKING.indices(field) for field in TEXT_FIELDS}
         return cls(table, TextWeights.from_buckets(table, hasher, used))
 
     @classmethod
@@ -90,17 +92,13 @@ class PaperProfiles:
         return attach_endpoints_salted(pairs, measured).select(*pairs.columns, *map(cosine, TEXT_FIELDS))
 
     def _dot(self, field: str, counts_a: str, counts_b: str) -> Column:
-        return _count_packing(self.weights.hasher).dot(counts_a, counts_b, scale=self.weights.idf(field) ** 2)
-
-
-def _count_packing(hasher: TermHasher) -> Packing:
-    return Packing("uint16" if hasher.buckets <= 1 << 16 else "uint32", "uint32")
+        return _PACKING.dot(counts_a, counts_b, scale=self.weights.idf(field) ** 2)
 
 
 def _store_profiles(papers: DataFrame, hasher: TermHasher) -> DataFrame:
     def packed(field: str) -> Column:
         counts = f"{field}_counts"
-        return _count_packing(hasher).pack(vectors.indices(counts), vectors.values(counts)).alias(field)
+        return _PACKING.pack(vectors.indices(counts), vectors.values(counts)).alias(field)
 
     counted = hasher.count(normalize_papers(papers), TEXT_FIELDS)
     authors = author_entries("authors").alias("authors")
