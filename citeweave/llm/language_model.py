@@ -6,7 +6,7 @@ enough from that of its suffix. A token is then scored by the longest retained c
 
 All levels are distributed tables, keyed by ``gram``: the bytes of an n-gram's tokens with a space between them.
 The texts' own n-grams far outnumber those of the tables, so they cross shuffles in parcels: one row for all that a
-batch of texts has in one hash ``bucket``, with a line break between its ``grams``.
+batch of texts has in one hash ``bucket``, with a line break between its ``grams`` and their numbers as plain bytes.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.columns import total
+from citeweave.jvm import estimated_bytes
 from citeweave.llm.batches import Words, in_steps, offsets, split_words, steps
 from citeweave.llm.columns import Carried, text_of
 from citeweave.operators.joins import lookup, union_all
@@ -30,18 +32,23 @@ from citeweave.runtime import discard, materialize, materialize_measured, sessio
 
 END_TOKEN = b""
 ROOT_PSEUDO_COUNT = 0.5
-STEP_BYTES = 8 << 20
+# A task's working memory is a multiple of the text that it takes on at a time.
+STEP_BYTES = 4 << 20
 # These bound what is broadcast and never affect a score: all other n-grams are joined.
 BROADCAST_GRAMS = 500_000
 BROADCAST_GRAM_BYTES = 64
 MAX_SIEVE_SLOTS = 1 << 22
 GRAMS_PER_SLOT = 4
+SLOTS_PER_STRETCH = 1 << 13
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 # A task holds about this many n-grams of one bucket at a time.
 GRAMS_PER_BUCKET = 2_000_000
+BYTES_PER_COUNTED_TOKEN = 8
+MAX_TOKEN_BUCKETS = 1 << 12
 # Many n-grams are looked up in several passes, so that only a part of their shuffle is on disk at once.
 MAX_LOOKUP_PASSES = 4
-RARE_PARCEL = "struct<bucket: int, grams: binary, row: array<long>, times: array<int>>"
+COUNT_PARCEL = "bucket int, grams binary, counts binary"
+RARE_PARCEL = "struct<bucket: int, grams: binary, row: binary, times: binary>"
 HEAD_SCORES = f"n_tokens long, known long, log_lift double, gain double, n_rare long, rare array<{RARE_PARCEL}>"
 RARE_SUMS = "row long, known_sum long, log_lift_sum double, gain_sum double"
 WEIGHTS = ("known", "log_lift", "gain")
@@ -90,8 +97,7 @@ class SuffixTreeModel:
         if smoothing <= 0:
             raise ValueError("smoothing must be positive.")
         texts = documents.select(text_of(text_column).alias("text"))
-        partial_counts = texts.mapInArrow(_count_tokens, "token binary, count long")
-        counted = partial_counts.groupBy("token").agg(total("count").alias("count"))
+        counted = _token_counts(texts)
         token_counts, sizes = materialize_measured(counted, tokens=total("count"), distinct=F.count("*"))
         is_frequent = F.col("count") >= min_count
         root = (F.col("count") + ROOT_PSEUDO_COUNT) / _root_total(sizes["tokens"], sizes["distinct"])
@@ -100,9 +106,8 @@ class SuffixTreeModel:
         tables = [token_counts.where(is_frequent).select(F.col("token").alias("gram"), "count", root.alias("chance"))]
         while len(tables) <= max_depth and not tables[-1].isEmpty():
             length = len(tables) + 1
-            frequent = materialize(_frequent_extensions(texts, tables[-1], length, min_count, buckets))
+            frequent = _frequent_extensions(texts, tables[-1], length, min_count, buckets)
             tables.append(materialize(_with_chances(frequent, tables[-1], length, smoothing)))
-            discard(frequent)
         levels = _prune(tables[1:], smoothing, penalty * math.log(max(sizes["tokens"], 1)))
         discard(*tables[1:])
         return cls(token_counts, sizes["tokens"], sizes["distinct"], levels)
@@ -120,11 +125,14 @@ class SuffixTreeModel:
         carried = Carried(documents, body=text_of(text_column), row=F.monotonically_increasing_id())
         carried.leave_behind(text_column)
         with_head = carried.rows.withColumn("head", self._score_head("body", "row", weights, in_head, buckets))
-        with session_setting(documents.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        with (
+            session_setting(documents.sparkSession, "spark.sql.parquet.compression.codec", "zstd"),
+            session_setting(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(STEP_BYTES)),
+        ):
             scored, sizes = materialize_measured(
                 with_head.select(*carried.aliases, "row", "head.*"), rare=total("n_rare")
             )
-        rare = _rare_totals(scored.select(F.inline("rare")), weights.where(~in_head), sizes["rare"], buckets)
+        rare = _rare_totals(scored.select(F.inline("rare")), weights, sizes["rare"], buckets)
         known, log_lift, gain = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in WEIGHTS)
         unseen = math.log10(ROOT_PSEUDO_COUNT / _root_total(self.train_tokens, self.distinct_tokens))
         totals = (
@@ -139,20 +147,18 @@ class SuffixTreeModel:
         """What each occurrence of a ``gram`` adds to a text's totals.
 
         A single token is ``known``, and at the root lies ``log_lift`` above an unseen one. A context is always
-        followed by a token, so an n-gram's ``gain`` is the sum of those it has as a context and as a successor.
+        followed by a token, so an n-gram adds both its ``gain`` as a context and that as a successor, in two rows.
         """
         log_lift = F.log10(F.col("count") / ROOT_PSEUDO_COUNT + 1)
-        root = self.token_counts.select("token", "count", F.lit(1), log_lift, F.lit(0.0))
+        root = self.token_counts.select("token", "count", F.lit(1).cast("long"), log_lift, F.lit(0.0))
         deeper = [table for level in self.levels for table in (level.retained, level.successors)]
-        return (
-            union_all([root.toDF("gram", "count", *WEIGHTS), *deeper])
-            .groupBy("gram", "count")
-            .agg(*(total(name).alias(name) for name in WEIGHTS))
-        )
+        return union_all([root.toDF("gram", "count", *WEIGHTS), *deeper]).fillna(0, list(WEIGHTS))
 
     def _score_head(self, text: str, row: str, weights: DataFrame, in_head: Column, buckets: int) -> Column:
         """All that the broadcast part of the model can say of a text, and parcels of ``rare`` n-grams to look up."""
-        head, sieve = weights.where(in_head).select("gram", *WEIGHTS).toArrow(), _sieve(weights.where("known = 0"))
+        head = _one_row_per_gram(weights.where(in_head).select("gram", *WEIGHTS).toArrow())
+        head = head.append_column("hash", pa.array(_spelled_hashes(head["gram"].combine_chunks())))
+        head, sieve = head.sort_by("hash").combine_chunks(), _sieve(weights.where("known = 0"))
         shared, longest = weights.sparkSession.sparkContext.broadcast((head, sieve)), len(self.levels) + 1
 
         @F.arrow_udf(HEAD_SCORES)
@@ -179,27 +185,40 @@ def _buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (((hashes >> 32) * buckets) >> 32).astype(np.int32)
 
 
-def _parcels(grams: pa.Array, codes: np.ndarray, buckets: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with the ``grams[codes]`` that fall into it and a list of each of their ``values``."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+def _parcels(grams: pa.Array, buckets: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row for each of the ascending ``buckets``, with its ``grams`` and the bytes of each of their ``values``."""
     sizes = np.bincount(buckets)
     bounds = offsets(sizes[sizes > 0])
-    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, grams.take(codes[order])), b"\n")
-    lists = {name: pa.ListArray.from_arrays(bounds, column[order]) for name, column in values.items()}
-    return pa.record_batch({"bucket": np.flatnonzero(sizes).astype(np.int32), "grams": joined, **lists})
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, grams), b"\n")
+    packed = {
+        name: pa.array([column[start:end].tobytes() for start, end in pairwise(bounds.tolist())], pa.binary())
+        for name, column in values.items()
+    }
+    return pa.record_batch({"bucket": np.flatnonzero(sizes).astype(np.int32), "grams": joined, **packed})
+
+
+def _values_in(parcels: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels[name].to_pylist()), kind)
 
 
 def _grams_in(parcels: pa.Table) -> pa.ChunkedArray:
     return pc.list_flatten(pc.split_pattern(parcels["grams"], "\n"))
 
 
+def _one_row_per_gram(weights: pa.Table) -> pa.Table:
+    sums = weights.group_by("gram", use_threads=False).aggregate([(name, "sum") for name in WEIGHTS])
+    return sums.rename_columns({f"{name}_sum": name for name in WEIGHTS})
+
+
 def _rare_totals(parcels: DataFrame, weights: DataFrame, gram_count: int, buckets: int) -> DataFrame:
     """What the n-grams in ``parcels`` add to the totals of each ``row``, as ``rare_<name>``."""
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
+        held = _one_row_per_gram(held)
         numbers = pc.index_in(_grams_in(asked), value_set=held["gram"].combine_chunks()).fill_null(-1).to_numpy()
         found = np.flatnonzero(numbers >= 0)
-        rows, times = (pc.list_flatten(asked[name]).to_numpy()[found] for name in ("row", "times"))
+        pa.default_memory_pool().release_unused()
+        rows, times = _values_in(asked, "row", np.int64)[found], _values_in(asked, "times", np.int32)[found]
         terms = pa.table({"row": rows, **{name: times * held[name].to_numpy()[numbers[found]] for name in WEIGHTS}})
         return terms.group_by("row", use_threads=False).aggregate([(name, "sum") for name in WEIGHTS])
 
@@ -273,43 +292,68 @@ def _score_tokens(
 ) -> pa.Array:
     sizes = np.diff(tokens.bounds)
     owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    grams, codes, texts, token_hashes = tokens.vocabulary, tokens.codes, owners, _token_hashes(tokens)
-    homes = _buckets(token_hashes, buckets)
-    for length in range(2, longest + 1):
-        hashes = _gram_hashes(token_hashes, length)
-        ends, spelled = _spell(tokens, _may_hold(sieve, hashes), length)
-        found = spelled.dictionary_encode()
-        codes, texts = np.append(codes, found.indices.to_numpy() + len(grams)), np.append(texts, owners[ends])
-        grams, homes = pa.concat_arrays([grams, found.dictionary]), np.append(homes, _buckets(hashes[ends], buckets))
-
-    numbers = pc.index_in(grams, value_set=head["gram"]).fill_null(-1).to_numpy()[codes]
-    columns = {"n_tokens": sizes}
-    for name in WEIGHTS:
-        values = np.append(head[name].to_numpy(), 0)
-        columns[name] = np.bincount(texts, values[numbers]).astype(values.dtype)
-    is_rare = numbers < 0
-    pairs, times = np.unique((texts[is_rare].astype(np.int64) << 32) | codes[is_rare], return_counts=True)
-    rare_texts, rare_codes = np.divmod(pairs, 1 << 32)
-    bucket_by_code = np.zeros(len(grams), np.int32)
-    bucket_by_code[codes[is_rare]] = homes[is_rare]
-    rare = _parcels(grams, rare_codes, bucket_by_code[rare_codes], row=rows[rare_texts], times=times.astype(np.int32))
-    columns["n_rare"] = np.bincount(rare_texts, minlength=len(sizes))
+    columns = {"n_tokens": sizes} | {name: np.zeros(len(sizes), head[name].to_numpy().dtype) for name in WEIGHTS}
+    token_hashes, places, rare_parts = _token_hashes(tokens), _places(tokens), []
+    ends, hashes = np.arange(len(owners)), token_hashes
+    for length in range(1, longest + 1):
+        if length > 1:
+            # The tree holds the suffix of each of its n-grams, so only those that passed can be extended.
+            hashes = hashes + token_hashes.take(ends - length + 1, mode="clip") * pow(int(HASH_BASE), length - 1, 2**64)
+            passed = np.flatnonzero((places[ends] >= length - 1) & _may_hold(sieve, hashes))
+            ends, hashes = ends[passed], hashes[passed]
+        order, is_new = _runs(tokens, ends, hashes, length)
+        grams, gram_hashes = _spell(tokens, ends[order[is_new]], length), hashes[order[is_new]]
+        texts = owners[ends[order]]
+        uses = np.flatnonzero(is_new | (np.diff(texts, prepend=-1) != 0))
+        texts, codes, times = texts[uses], np.cumsum(is_new[uses]) - 1, np.diff(uses, append=len(order))
+
+        numbers = _head_numbers(head, grams, gram_hashes)[codes]
+        common, rare = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
+        for name in WEIGHTS:
+            np.add.at(columns[name], texts[common], times[common] * head[name].to_numpy()[numbers[common]])
+        homes = _buckets(gram_hashes[codes[rare]], buckets)
+        rare_parts.append((grams.take(codes[rare]), homes, texts[rare], times[rare].astype(np.int32)))
+
+    grams, *details = zip(*rare_parts)
+    homes, texts, times = map(np.concatenate, details)
+    order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
+    rare = _parcels(pa.concat_arrays(grams).take(order), homes[order], row=rows[texts[order]], times=times[order])
+    columns["n_rare"] = np.bincount(texts, minlength=len(sizes))
     # A parcel names the rows that it serves, so any of the texts can carry it.
     carriers = np.arange(len(sizes) + 1) * len(rare) // len(sizes)
     columns["rare"] = pa.ListArray.from_arrays(carriers, rare.to_struct_array())
     return pa.record_batch(columns).to_struct_array()
 
 
+def _head_numbers(head: pa.Table, grams: pa.Array, hashes: np.ndarray) -> np.ndarray:
+    """Each n-gram's row in ``head``, or -1 unless the first row with its hash also has its bytes."""
+    held, numbers = head["hash"].to_numpy(), np.full(len(grams), -1)
+    if len(held):
+        nearest = np.minimum(np.searchsorted(held, hashes), len(held) - 1)
+        likely = np.flatnonzero(held[nearest] == hashes)
+        found = likely[pc.equal(head["gram"].take(nearest[likely]), grams.take(likely)).to_numpy()]
+        numbers[found] = nearest[found]
+    return numbers
+
+
 def _tokens(texts: pa.Array) -> Words:
     vocabulary, codes, bounds = split_words(pc.ascii_lower(texts))
     with_end = pa.concat_arrays([vocabulary, pa.array([END_TOKEN])])
     return Words(with_end, np.insert(codes, bounds[1:], len(vocabulary)), bounds + np.arange(len(bounds)))
 
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_steps(batches, STEP_BYTES):
-        tokens = _tokens(batch["text"])
-        yield pa.record_batch({"token": tokens.vocabulary, "count": np.bincount(tokens.codes)})
+def _token_counts(texts: DataFrame) -> DataFrame:
+    """Each ``token`` with its ``count``. Spark takes a table of unknown size for endless, hence the bucket limit."""
+    buckets = min(_bucket_count(texts, estimated_bytes(texts) // BYTES_PER_COUNTED_TOKEN), MAX_TOKEN_BUCKETS)
+
+    def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_steps(batches, STEP_BYTES):
+            tokens = _tokens(batch["text"])
+            homes = _buckets(_token_hashes(tokens._replace(codes=np.arange(len(tokens.vocabulary)))), buckets)
+            order, counts = np.argsort(homes), np.bincount(tokens.codes).astype(np.int32)
+            yield _parcels(tokens.vocabulary.take(order), homes[order], counts=counts[order])
+
+    return _added_up(texts.mapInArrow(count_batches, COUNT_PARCEL), 1).toDF("token", "count")
 
 
 def _frequent_extensions(texts: DataFrame, shorter: DataFrame, length: int, min_count: int, buckets: int) -> DataFrame:
@@ -321,31 +365,51 @@ def _frequent_extensions(texts: DataFrame, shorter: DataFrame, length: int, min_
             tokens = _tokens(batch["text"])
             token_hashes = _token_hashes(tokens)
             passed = _may_hold(sieve.value, _gram_hashes(token_hashes, length - 1))
-            ends, spelled = _spell(tokens, passed & np.roll(passed, 1), length)
-            found = spelled.dictionary_encode()
-            codes, homes = found.indices.to_numpy(), np.zeros(len(found.dictionary), np.int32)
-            homes[codes] = _buckets(_gram_hashes(token_hashes, length)[ends], buckets)
-            yield _parcels(found.dictionary, np.arange(len(homes)), homes, counts=np.bincount(codes).astype(np.int32))
+            ends = np.flatnonzero(passed & np.roll(passed, 1) & (_places(tokens) >= length - 1))
+            hashes = _gram_hashes(token_hashes, length)[ends]
+            order, is_new = _runs(tokens, ends, hashes, length)
+            firsts, counts = order[is_new], np.diff(np.flatnonzero(is_new), append=len(order)).astype(np.int32)
+            yield _parcels(_spell(tokens, ends[firsts], length), _buckets(hashes[firsts], buckets), counts=counts)
+
+    return _added_up(texts.mapInArrow(count_batches, COUNT_PARCEL), min_count)
+
+
+def _added_up(counted: DataFrame, min_count: int) -> DataFrame:
+    """Each ``gram`` of the ``counted`` parcels whose whole ``count`` reaches ``min_count``."""
 
     def add_up(parcels: pa.Table) -> pa.Table:
         found = _grams_in(parcels).combine_chunks().dictionary_encode()
-        counts = np.bincount(found.indices.to_numpy(), pc.list_flatten(parcels["counts"]).to_numpy()).astype(np.int64)
+        pa.default_memory_pool().release_unused()
+        counts = np.bincount(found.indices.to_numpy(), _values_in(parcels, "counts", np.int32)).astype(np.int64)
         return pa.table({"gram": found.dictionary, "count": counts}).filter(counts >= min_count)
 
-    return (
-        texts.mapInArrow(count_batches, "bucket int, grams binary, counts array<int>")
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(add_up, "gram binary, count long")
-    )
+    tasks = task_count(counted.sparkSession)
+    return counted.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(add_up, "gram binary, count long")
+
+
+def _places(tokens: Words) -> np.ndarray:
+    """How many tokens of its text precede each token."""
+    return np.arange(len(tokens.codes)) - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
 
 
-def _spell(tokens: Words, wanted: np.ndarray, length: int) -> tuple[np.ndarray, pa.Array]:
-    """The ``wanted`` tokens that end an n-gram of this length within their text, and those n-grams."""
-    positions = np.arange(len(wanted)) - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
-    ends = np.flatnonzero(wanted & (positions >= length - 1))
+def _runs(tokens: Words, ends: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order n-grams by their hashes' leading bits and then by place, and mark each that differs from the one before.
+
+    A clash of hashes can only cut an n-gram's run in two, and the parts are added up later.
+    """
+    low_bits = np.uint64((1 << len(ends).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(ends), dtype=np.uint64)) & low_bits).view(np.int64)
+    ends, is_new = ends[order], np.arange(len(ends)) == 0
+    for back in range(length):
+        codes = tokens.codes[ends - back]
+        is_new[1:] |= codes[1:] != codes[:-1]
+    return order, is_new
+
+
+def _spell(tokens: Words, ends: np.ndarray, length: int) -> pa.Array:
+    """The n-grams of this length that end at the given tokens."""
     words = (tokens.vocabulary.take(tokens.codes[ends - back]) for back in reversed(range(length)))
-    return ends, pc.binary_join_element_wise(*words, b" ")
+    return pc.binary_join_element_wise(*words, b" ")
 
 
 def _token_hashes(tokens: Words) -> np.ndarray:
@@ -377,12 +441,19 @@ def _sieve(grams: DataFrame) -> np.ndarray:
     slots = len(sieve)
 
     def mark_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, starts = np.zeros(slots, np.int64), np.arange(0, slots, SLOTS_PER_STRETCH)
         for batch in batches:
-            yield pa.record_batch(list(_marks(_spelled_hashes(batch["gram"]), slots)), ["slot", "bits"])
+            np.bitwise_or.at(own, *_marks(_spelled_hashes(batch["gram"]), slots))
+        yield pa.record_batch({"start": starts, "bits": [part.tobytes() for part in np.split(own, starts[1:])]})
+
+    def merge(parts: pa.Table) -> pa.Table:
+        bits = np.bitwise_or.reduce(_values_in(parts, "bits", np.int64).reshape(len(parts), -1))
+        return pa.table({"start": parts["start"][:1], "bits": [bits.tobytes()]})
 
-    marks = grams.select("gram").mapInArrow(mark_batches, "slot int, bits long")
-    filled = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    sieve[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    stretches = grams.select("gram").mapInArrow(mark_batches, "start long, bits binary")
+    merged = stretches.groupBy("start").applyInArrow(merge, stretches.schema).toArrow()
+    if len(merged):
+        sieve[:] = _values_in(merged.sort_by("start"), "bits", np.int64)
     return sieve
 
 

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
 from citeweave.llm import language_model
@@ -125,6 +126,30 @@ def test_rare_grams_are_looked_up_in_parcels_and_passes(spark, monkeypatch):
     assert max(count for count, _ in shuffled) < 300 * 100 / 4
 
 
+def test_a_task_scores_a_large_partition_in_small_batches(spark, monkeypatch):
+    def one_step(texts, step_bytes):
+        assert texts.nbytes < 2 * step_bytes
+        return [slice(None)]
+
+    # Made-up texts of 1 kB, all in one partition.
+    text = "one two three " * 70
+    documents = materialize(frame(spark, enumerate([text] * 200)).coalesce(1))
+    model = SuffixTreeModel.fit(documents, max_depth=0)
+    monkeypatch.setattr(language_model, "STEP_BYTES", 10_000)
+    monkeypatch.setattr(language_model, "steps", one_step)
+    expected = PlainTree([text] * 200).score(text, depth=0)
+    assert [row.score for row in model.score(documents).collect()] == pytest.approx([expected] * 200, rel=1e-9)
+
+
+def test_clashing_hashes_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_token_hashes", lambda tokens: np.zeros(len(tokens.codes), np.uint64))
+    draw = random.Random(0)
+    texts = [" ".join(f"{word} then {word}s" for word in draw.choices("abcd", k=20)) for _ in range(50)]
+    documents, tree = frame(spark, enumerate(texts)), PlainTree(texts)
+    scored = sorted(SuffixTreeModel.fit(documents).score(documents).collect())
+    assert [row.score for row in scored] == pytest.approx([tree.score(text, depth=3) for text in texts], rel=1e-9)
+
+
 def test_the_tree_beats_its_root_on_held_out_documents(spark, medium_catalog):
     held_out = language_model_scores(spark, medium_catalog).where("held_out").toPandas()
     assert held_out.base_score.sum() < held_out.score.sum() < 0
