@@ -51,7 +51,8 @@ def positive_pairs(labeled: DataFrame) -> DataFrame:
 
 def unlisted(pairs: DataFrame, listed: DataFrame) -> DataFrame:
     """The pairs that ``listed`` holds in neither direction."""
-    return lookup(pairs, both_directions(listed).distinct(), ["src", "dst"], "left_anti")
+    rest = lookup(_ascending(pairs), _ascending(listed).select("src", "dst"), ["src", "dst"], "left_anti")
+    return _turn(rest).drop("_turned")
 
 
 def label_from_truth(pairs: DataFrame, citations: DataFrame) -> DataFrame:
@@ -59,10 +60,19 @@ def label_from_truth(pairs: DataFrame, citations: DataFrame) -> DataFrame:
 
     Every row stays exactly once. For evaluation only.
     """
-    both_ways = citations.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
-    truth = both_ways.groupBy("src", "dst").agg(F.max("forward").alias("_forward"))
-    return lookup(pairs, truth, ["src", "dst"], "left").select(
+    ways = F.expr("bool_or(NOT _turned) AS _upward"), F.expr("bool_or(_turned) AS _downward")
+    truth = _ascending(citations).groupBy("src", "dst").agg(*ways)
+    return _turn(lookup(_ascending(pairs), truth, ["src", "dst"], "left")).select(
         *pairs.columns,
-        flag(F.col("_forward").isNotNull()).alias("label"),
-        flag(F.col("_forward")).alias("directed_label"),
+        flag(F.col("_upward").isNotNull()).alias("label"),
+        flag(F.expr("if(_turned, _downward, _upward)")).alias("directed_label"),
     )
+
+
+def _ascending(pairs: DataFrame) -> DataFrame:
+    """Put the smaller id first, so that one row matches both directions, and note which rows were ``_turned``."""
+    return _turn(pairs.withColumn("_turned", F.col("src") > F.col("dst")))
+
+
+def _turn(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({"src": F.expr("if(_turned, dst, src)"), "dst": F.expr("if(_turned, src, dst)")})
