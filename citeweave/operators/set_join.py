@@ -96,8 +96,7 @@ class SetIndex(SetGroups):
     def __init__(self, rows: DataFrame, block: Sequence[str] = ()) -> None:
         super().__init__(rows, block)
         self.attributes = [name for name in rows.columns if name not in ("terms", *block)]
-        shard = F.pmod(F.xxhash64(*self.attributes), _shard_count("copies")).alias("shard")
-        self.members = lookup(rows, self.table, ["terms", *block]).select("group", shard, *self.attributes)
+        self.members = _members(rows, self.table, block, self.attributes)
 
     def members_of(self, group_pairs: DataFrame, side: str) -> DataFrame:
         """Replace the group on one side ('a' or 'b') of :func:`_by_shard` pairs by each of its members."""
@@ -154,14 +153,21 @@ def similar_rows(
     rows: DataFrame, max_distance: float, block: Sequence[str] = (), join: GroupJoin = similar_groups
 ) -> DataFrame:
     """Each similar pair of rows, with ``paper_id_a`` before ``paper_id_b``, other attributes suffixed alike."""
-    index = SetIndex(rows, block)
-    group_pairs = join(index, max_distance).unionByName(index.own_pairs().where("copies_a > 1"))
-    pairs = index.members_of(index.members_of(_by_shard(group_pairs), "a"), "b")
+    attributes = [name for name in rows.columns if name not in ("terms", *block)]
+    # A set without copies takes its one row along, so the pairs among such sets are never shuffled.
+    sole = {name: F.when(F.count("*") == 1, F.first(name)) for name in attributes}
+    groups = SetGroups(rows, block, **sole)
+    group_pairs = join(groups, max_distance).unionByName(groups.own_pairs().where("copies_a > 1"))
+    numbers = (f"if(copies_a + copies_b > 2, group_{side}, NULL) AS group_{side}" for side in "ab")
+    columns = [*(f"{name}_{side}" for name in attributes for side in "ab"), "shared", "combined"]
+    found = materialize(group_pairs.selectExpr(*columns, *numbers, "copies_a", "copies_b"))
+    opened = _open_copies(found.where("group_a IS NOT NULL"), rows, groups, attributes)
     # Within one group every pair arises in both orders; across groups it arises once, in either order.
-    pairs = pairs.where("paper_id_a < paper_id_b OR (paper_id_a > paper_id_b AND group_a <> group_b)")
+    opened = opened.where("paper_id_a < paper_id_b OR (paper_id_a > paper_id_b AND group_a <> group_b)")
+    pairs = found.where("group_a IS NULL AND paper_id_a <> paper_id_b").select(columns).union(opened.select(columns))
     ordered = (
         f"if(paper_id_a < paper_id_b, {name}_{side}, {name}_{other}) AS {name}_{side}"
-        for name in index.attributes
+        for name in attributes
         for side, other in ("ab", "ba")
     )
     return pairs.selectExpr(*ordered, "shared", "combined")
@@ -337,6 +343,23 @@ def _cut_into_tiles(placed: DataFrame) -> DataFrame:
     )
 
 
+def _members(rows: DataFrame, groups: DataFrame, block: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """The ``group``, ``shard`` and ``attributes`` of each row that belongs to one of these groups."""
+    shard = F.pmod(F.xxhash64(*attributes), _shard_count("copies")).alias("shard")
+    return lookup(rows, groups, ["terms", *block]).select("group", shard, *attributes)
+
+
+def _open_copies(group_pairs: DataFrame, rows: DataFrame, groups: SetGroups, attributes: Sequence[str]) -> DataFrame:
+    """Repeat each pair for all members of those of its two groups that have copies."""
+    repeated = materialize(groups.table.where("copies > 1").drop(*attributes))
+    members, pairs = materialize(_members(rows, repeated, groups.block, attributes)), _by_shard(group_pairs)
+    for side in "ab":
+        keys, looked_up = [f"group_{side}", f"shard_{side}"], [f"_{name}" for name in attributes]
+        filled = {f"{name}_{side}": F.coalesce(f"{name}_{side}", f"_{name}") for name in attributes}
+        pairs = lookup(pairs, members.toDF(*keys, *looked_up), keys, "left").withColumns(filled).drop(*looked_up)
+    return pairs
+
+
 def _shard_count(copies: str) -> Column:
     return F.ceil(F.col(copies) / MEMBERS_PER_SHARD)
 
