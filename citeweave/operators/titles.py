@@ -20,7 +20,7 @@ from citeweave.operators.ordering import top_k
 from citeweave.operators.sampling import SEED
 from citeweave.operators.set_join import SetGroups, similar_groups, similar_rows
 from citeweave.operators.tfidf import BUCKETS, TermHasher, TextWeights, fit_counts
-from citeweave.runtime import task_count
+from citeweave.runtime import materialize, task_count
 
 MAX_DISTANCE = 0.7
 JOIN_METHODS = {"exact": similar_groups, "minhash": likely_similar_groups}
@@ -119,12 +119,15 @@ def nearest_titles(papers: DataFrame, k: int = 5, max_distance: float = MAX_DIST
         top_k(offers, ["group"], order, k + 1)
         .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct(order))).alias("ranking"))
-        .join(groups.table.select("group", *set_and_year), "group")
     )
+    # A group that was not cut to ``k + 1`` ids lists all its papers. Only the others are found again by their sets.
+    crowded = materialize(groups.table.where(F.col("copies") > k).select("group", *set_and_year))
+    copies = lookup(titles, crowded, set_and_year).select("group", "paper_id")
+    listed = groups.table.where(F.col("copies") <= k).select("group", F.explode("ids").alias("paper_id"))
 
     others = F.filter("ranking", lambda offer: offer["neighbour_id"] != F.col("paper_id"))
     return (
-        lookup(titles, rankings, set_and_year)
+        lookup(listed.union(copies), rankings, "group")
         .select("paper_id", F.posexplode(F.slice(others, 1, k)).alias("index", "offer"))
         .selectExpr("paper_id", "index + 1 AS place", "offer.neighbour_id", "offer.jaccard_distance")
     )
