@@ -12,7 +12,7 @@ from citeweave.functions.metrics import retrieval_scores
 from citeweave.functions.pairs import nearest_centre, pairs_among, year_gap
 from citeweave.operators.discovery import TitleRule
 from citeweave.operators.joins import attach_endpoints, lookup, union_all, union_named, with_all_keys
-from citeweave.operators.links import both_directions, is_real_citation, undirected_links
+from citeweave.operators.links import both_directions, distinct_pairs, is_real_citation, undirected_links
 from citeweave.operators.set_join import count_similar_rows
 from citeweave.operators.titles import at_each_threshold
 from citeweave.runtime import materialize, materialize_measured
@@ -78,7 +78,7 @@ def threshold_sweep(titles: DataFrame, citations: DataFrame, tenths: Sequence[in
     similar = count_similar_rows(papers, max(tenths) / 10, split_by=["cluster"]).selectExpr(
         "shared", "combined", "cluster_a = cluster_b AS same_era", "pairs AS predicted"
     )
-    linked = attach_endpoints(undirected_links(citations, titles), papers).selectExpr(
+    linked = attach_endpoints(distinct_pairs(citations), papers).selectExpr(
         "size(array_intersect(src_terms, dst_terms)) AS shared",
         "greatest(size(src_terms) + size(dst_terms) - shared, 1) AS combined",
         "src_cluster = dst_cluster AS same_era",
