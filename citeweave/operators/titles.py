@@ -49,6 +49,9 @@ def encode_buckets(titles: DataFrame, weights: TextWeights, keep_universal: bool
         buckets = F.array_except(buckets, constant_array(ignored))
     rarity_rank = constant_array(np.argsort(np.argsort(weights.doc_freq["title"], kind="stable")))
     terms = F.sort_array(F.transform("buckets", lambda bucket: rarity_rank[bucket]))
+    if weights.hasher.buckets <= np.iinfo(np.int16).max:
+        # A set is shuffled once for each of its keys and citations, so its terms are kept narrow.
+        terms = terms.cast("array<smallint>")
     return titles.withColumn("buckets", buckets).withColumn("terms", terms)
 
 
