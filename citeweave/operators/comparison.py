@@ -33,7 +33,8 @@ class PaperProfiles:
 
     The stored ``table`` has ``paper_id, pub_year, authors, journal`` and the packed term counts of
     ``title`` and ``abstract``. Counts are smaller than weights and valid under any fit, so the
-    ``weights`` are applied only when two papers are compared.
+    ``weights`` are applied only when two papers are compared. A profile is shuffled with each of its
+    pairs, so the entries of ``authors`` stay one comma-separated text, which is null if there are none.
     """
 
     table: DataFrame
@@ -72,7 +73,7 @@ class PaperProfiles:
         features = {
             "abstract_dot": self._dot("abstract", "src_abstract", "dst_abstract"),
             "title_dot": self._dot("title", "src_title", "dst_title"),
-            "same_author": same_author("src_authors", "dst_authors"),
+            "same_author": same_author(F.split("src_authors", ","), F.split("dst_authors", ",")),
             "same_journal": same_journal("src_journal", "dst_journal"),
             **extra,
         }
@@ -101,7 +102,8 @@ def _store_profiles(papers: DataFrame, hasher: TermHasher) -> DataFrame:
         return _PACKING.pack(vectors.indices(counts), vectors.values(counts)).alias(field)
 
     counted = hasher.count(normalize_papers(papers), TEXT_FIELDS)
-    authors = author_entries("authors").alias("authors")
+    entries = author_entries("authors")
+    authors = F.when(F.size(entries) > 0, F.array_join(entries, ",")).alias("authors")
     return materialize(counted.select("paper_id", "pub_year", authors, "journal", *map(packed, TEXT_FIELDS)))
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from citeweave.operators.comparison import PaperProfiles
+from citeweave.runtime import materialize
+from citeweave.sources.catalog import PAIR_SCHEMA, PAPER_SCHEMA
+from tests.helpers import shuffles
 
 
 def test_an_abstract_takes_under_two_bytes_per_word(spark):
@@ -11,3 +14,18 @@ def test_an_abstract_takes_under_two_bytes_per_word(spark):
     blank = (f"'' AS {name}" for name in ("title", "authors", "journal"))
     papers = spark.range(50).selectExpr("string(id) AS paper_id", "2000 AS pub_year", abstract, *blank)
     assert all(50 < len(row.abstract) < 120 for row in PaperProfiles.fit(papers, ()).table.collect())
+
+
+def test_authors_travel_as_one_text_and_still_match_entry_by_entry(spark):
+    # Made-up bylines, each with the entries that it stands for.
+    many = [f"a{number}" for number in range(100)]
+    bylines = {",".join(many): many, "A7,": ["a7"], " a7": [" a7"], ",b": ["", "b"], "": [""], ",,": [], None: []}
+    entries = {str(number): set(listed) for number, listed in enumerate(bylines.values())}
+    rows = [(paper_id, 2000, "", byline, "", "") for paper_id, byline in zip(entries, bylines)]
+    profiles = PaperProfiles.fit(spark.createDataFrame(rows, PAPER_SCHEMA), ())
+    pairs = [(src, dst) for src in entries for dst in entries] + [("0", "1")] * 200
+    with shuffles(spark) as shuffled:
+        compared = materialize(profiles.compare(spark.createDataFrame(pairs, PAIR_SCHEMA)))
+    expected = [(src, dst, int(bool(entries[src] & entries[dst]))) for src, dst in pairs]
+    assert sorted(compared.select("src", "dst", "same_author").collect()) == sorted(expected)
+    assert max(size for _, size in shuffled) < 600 * len(pairs)
