@@ -68,16 +68,19 @@ class TitleRule:
 
         Each row is tested directly, without a similarity join. Both years are added too.
         """
+        src_cluster, dst_cluster = (nearest_centre(f"{end}_pub_year", self.centres) for end in ("src", "dst"))
         reason = (
             F.when(F.expr("src_terms IS NULL OR dst_terms IS NULL"), "unknown_paper")
-            .when(F.expr("src = dst"), "self_citation")
+            .when(F.col("_cites_itself"), "self_citation")
             .when(F.expr("src_pub_year IS NULL OR dst_pub_year IS NULL"), "no_year")
             .when(~closer_than("src_terms", "dst_terms", self.max_distance), "titles_differ")
-            .when(F.expr("src_cluster <> dst_cluster"), "different_era")
+            .when(src_cluster != dst_cluster, "different_era")
             .when(F.expr("src_pub_year < dst_pub_year"), "cites_newer")
             .otherwise("found")
         )
-        both = attach_endpoints(citations, self.clustered(titles), "left")
+        # Ids are compared before the joins and clusters found after them, so neither has to be carried along.
+        marked = citations.withColumn("_cites_itself", F.expr("src = dst"))
+        both = attach_endpoints(marked, titles.select("paper_id", "pub_year", "terms"), "left")
         return both.select(*citations.columns, "src_pub_year", "dst_pub_year", reason.alias("reason"))
 
     def families(self, titles: DataFrame) -> DataFrame:

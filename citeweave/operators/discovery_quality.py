@@ -53,9 +53,8 @@ def score_rule(rule: TitleRule, titles: DataFrame, citations: DataFrame, unique_
         """stack(2, 'rows', 2 * pairs,
                     'distinct', if(pub_year_a = pub_year_b, 2, 1) * pairs) AS (counting, predicted)"""
     )
-    explained = rule.explain(_row_counts(citations, "copies"), titles).withColumns(
-        {"found": (F.col("reason") == "found").cast("long"), "real": is_real_citation().cast("long")}
-    )
+    counted = _row_counts(citations, "copies").withColumn("real", is_real_citation().cast("long"))
+    explained = rule.explain(counted, titles).withColumn("found", (F.col("reason") == "found").cast("long"))
     truth_and_hits = explained.selectExpr(
         """stack(2, 'rows', copies, found * copies * if(src_pub_year = dst_pub_year, 1, 2),
                     'distinct', real, found) AS (counting, truth, hits)"""
