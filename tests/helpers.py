@@ -140,7 +140,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def shuffles(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
+def shuffles(spark: SparkSession, size: str = "dataSize") -> Iterator[list[tuple[int, int]]]:
     """The rows and bytes of each shuffle behind the tables written in the block, with no automatic broadcasts."""
     found, write = [], DataFrameWriter.parquet
 
@@ -150,7 +150,7 @@ def shuffles(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
         elif step.nodeName().endswith("QueryStage"):
             visit(step.plan())
         elif step.nodeName() == "Exchange":
-            found.append(tuple(step.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize")))
+            found.append(tuple(step.metrics().apply(name).value() for name in ("shuffleRecordsWritten", size)))
         for child in map(step.children().apply, range(step.children().size())):
             visit(child)
 
