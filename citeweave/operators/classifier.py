@@ -107,15 +107,13 @@ def training_rows(examples: DataFrame, features: Sequence[str] = FEATURES) -> It
         raise ValueError("There is no labelled pair of known papers to train on.")
 
     columns, tasks = ["label", *features], math.ceil(math.sqrt(pairs / TASK_SCALE_PAIRS))
-    shares = (
-        examples.groupBy(columns)
-        .agg(F.sum("copies").alias("copies"))
-        .selectExpr("*", f"explode(sequence(0, int(least(copies, {tasks})) - 1)) AS share")
-        .selectExpr(
-            *columns,
-            f"int(pmod(bigint(hash({', '.join(columns)})) + share, {tasks})) AS task",
-            f"int((copies - share - 1) div {tasks} + 1) AS copies",
-        )
+    # Only a tally that counts by further columns can hold equal rows.
+    if set(examples.columns) != {*columns, "copies"}:
+        examples = examples.groupBy(columns).agg(F.sum("copies").alias("copies"))
+    shares = examples.selectExpr("*", f"explode(sequence(0, int(least(copies, {tasks})) - 1)) AS share").selectExpr(
+        *columns,
+        f"int(pmod(bigint(hash({', '.join(columns)})) + share, {tasks})) AS task",
+        f"int((copies - share - 1) div {tasks} + 1) AS copies",
     )
     rows = (
         shares.repartitionById(tasks, "task")

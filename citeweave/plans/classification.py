@@ -212,7 +212,7 @@ def _tallied_examples_and_tests(spark: SparkSession, data_dir: str) -> tuple[Dat
     catalog, profiles = _profiled(spark, data_dir)
     examples, tests = profiles.compare(usable(catalog.train_pairs)), _labeled_tests(catalog, profiles)
     both = tally(union_named("fold", train=examples, test=tests), by=["fold"])
-    return both.where("fold = 'train'"), both.where("fold = 'test'")
+    return both.where("fold = 'train'").drop("fold"), both.where("fold = 'test'")
 
 
 def _judged_title_rule(spark: SparkSession, data_dir: str) -> DataFrame:
