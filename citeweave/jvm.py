@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -74,3 +76,23 @@ def scanned_paths(rows: DataFrame) -> set[str]:
 def broadcast_threshold(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts a join's input."""
     return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def random_seeds(spark: SparkSession, seed: int) -> Iterator[int]:
+    """The endless series of seeds that MLlib's learners derive from one."""
+    generator = spark._jvm.java.util.Random(seed)
+    while True:
+        yield generator.nextLong()
+
+
+def gamma_draws(spark: SparkSession, shape: float, count: int, seed: int) -> np.ndarray:
+    """Gamma-distributed numbers of mean 1, from the generator that MLlib uses."""
+    jvm, key = spark._jvm, spark.sparkContext._gateway.new_array(spark._jvm.int, 2)
+    # The gateway would pass a small seed as a 32-bit number, which starts another series.
+    key[0], key[1] = np.array([seed >> 32, seed & 0xFFFFFFFF]).astype(np.int32).tolist()
+    generator = getattr(jvm, "org.apache.commons.math3.random.MersenneTwister")(key)
+    basis = getattr(jvm, "breeze.stats.distributions.RandBasis")(generator)
+    gamma = getattr(jvm, "breeze.stats.distributions.Gamma")(shape, 1 / shape, basis)
+    packed = getattr(jvm, "java.nio.ByteBuffer").allocate(8 * count)
+    packed.asDoubleBuffer().put(gamma.sample(count).toArray(getattr(jvm, "scala.reflect.ClassTag").Double()))
+    return np.frombuffer(packed.array(), ">f8").astype(float)

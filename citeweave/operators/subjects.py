@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from citeweave.functions import text, vectors
 from citeweave.operators.ordering import top_k
 from citeweave.operators.tfidf import TermHasher, tfidf
+from citeweave.operators.topic_model import TopicModel
 from citeweave.operators.vocabulary import word_statistics
-from citeweave.runtime import materialize, materialize_counted, materialize_measured
+from citeweave.runtime import materialize, materialize_counted, materialize_measured, session_setting
 
 KMEANS_SEED = 1
 # The topic model holds one number for each topic and bucket.
 TOPIC_BUCKETS = 1 << 16
 WORDS_PER_TOPIC = 8
+# A task infers the mixtures of this many bytes of word counts at a time.
+MIXTURE_BATCH_BYTES = 8 << 20
 
 
 def abstract_clusters(papers: DataFrame, stop_words: Sequence[str], k: int = 20, seed: int = KMEANS_SEED) -> DataFrame:
@@ -78,9 +81,9 @@ def topic_mixtures(
     if not measured["words"]:
         return _describe_mixtures(counted, F.array_repeat(F.lit(0.0), topics), topics, ignored)
 
-    learner = LDA(k=topics, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=0.1)
-    mixed = learner.setFeaturesCol("word_counts").fit(counted).transform(counted)
-    return _describe_mixtures(mixed, vector_to_array("topicDistribution"), topics, ignored)
+    spark, model = papers.sparkSession, TopicModel.fit(counted, "word_counts", buckets, topics, passes, seed)
+    with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(MIXTURE_BATCH_BYTES)):
+        return _describe_mixtures(counted, model.shares(spark, "word_counts"), topics, ignored)
 
 
 def _describe_mixtures(papers: DataFrame, shares: Column, topics: int, ignored: Sequence[str]) -> DataFrame:
