@@ -43,12 +43,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark broadcasts the table if its size allows. Otherwise adaptive execution splits a hot key's
     partition, but only where both inputs come straight from a shuffle and no later step relies on
     their partitioning. Joining on a flag derived from the key as well as on the key makes sure of both.
-    The flag is almost always false, so it takes next to no room in a compressed shuffle.
+    The flag is almost always false, so it takes next to no room in a compressed shuffle. It comes last
+    because Spark sorts quickly only as far as the first key tells rows apart.
     """
     keys, own_columns = _key_list(on), rows.columns
     if not is_broadcast(table):
         route = f"hash({', '.join(keys)}) = 0 AS _route"
-        rows, table, keys = rows.selectExpr("*", route), table.selectExpr("*", route), ["_route", *keys]
+        rows, table, keys = rows.selectExpr("*", route), table.selectExpr("*", route), [*keys, "_route"]
     joined = rows.join(table, keys, how)
     names = dict.fromkeys(own_columns + joined.columns)
     return joined.selectExpr(*(f"`{name}`" for name in names if name != "_route"))

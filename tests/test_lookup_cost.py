@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.classic.dataframe import DataFrame
 
 from citeweave.operators.joins import lookup
 from citeweave.runtime import materialize
-from tests.helpers import shuffles
+from tests.helpers import plan_of, settings, shuffles
 
 
 def test_a_lookup_writes_about_as_much_as_a_plain_join(spark):
@@ -19,3 +21,10 @@ def test_a_lookup_writes_about_as_much_as_a_plain_join(spark):
         return sum(size for _, size in shuffled)
 
     assert written(lookup) < 1.15 * written(DataFrame.join)
+
+
+def test_both_sides_of_a_lookup_are_sorted_by_the_key_first(spark):
+    rows = spark.range(1000).selectExpr("string(id % 10) AS key")
+    table = spark.range(10).selectExpr("string(id) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert re.findall(r"Sort \[(\w+)#", plan_of(lookup(rows, table, "key"))) == ["key", "key"]
